@@ -11,6 +11,11 @@ import pytest
 
 from keyloom.session import build_session
 
+REPO_ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+# Python workers import the package too; make it importable for them.
+os.environ["PYTHONPATH"] = os.pathsep.join(
+    p for p in (REPO_ROOT, os.environ.get("PYTHONPATH", "")) if p)
+
 RAW_TABLES = ("keyed_lines", "email_lines", "phone_lines", "text_files", "number_files",
               "txn_messages", "seq_ticks")
 

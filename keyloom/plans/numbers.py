@@ -155,7 +155,7 @@ def files_from(spark: SparkSession, input_path: str, input_format: str = "table"
     """
     if input_format == "table":
         return distinct_copies(spark.read.parquet(input_path).select("file_id", "path", "body"))
-    whole = spark.read.option("wholetext", "true").text(input_path)
+    whole = spark.read.text(input_path, wholetext=True)
     path = F.input_file_name()
     return whole.select(F.xxhash64(path).alias("file_id"), path.alias("path"),
                         F.col("value").alias("body"))

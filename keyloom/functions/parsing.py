@@ -38,11 +38,12 @@ def int32_value(text: str | Column) -> Column:
 
     Valid means an optional sign and ASCII digits only ('+12', '007' and '-0'
     are valid; ' 12', '1.5' and '' are not), within the signed 32-bit range.
-    The value stays 64-bit so later arithmetic never wraps.
+    Once the pattern has matched, a 32-bit ``try_cast`` is exact: it yields
+    NULL only on overflow.  The value is widened so later arithmetic never
+    wraps.
     """
     t = _col(text)
-    wide = F.when(t.rlike(INT_PATTERN), t.try_cast("bigint"))
-    return F.when(wide.between(INT32_MIN, INT32_MAX), wide)
+    return F.when(t.rlike(INT_PATTERN), t.try_cast("int")).cast("bigint")
 
 
 def pair_fields(line: str | Column) -> tuple[Column, Column, Column]:
@@ -65,8 +66,8 @@ def split_records(body: str | Column, delimiter: str = RECORD_DELIMITER) -> Colu
 
     A NULL body gives NULL (no records); an empty body gives an empty array.
     """
-    parts = F.split(_col(body), _regex_quote(delimiter), -1)
-    return _drop_last_if_empty(parts)
+    quoted = _regex_quote(delimiter)
+    return _split_ended(_col(body), quoted, f"({quoted})\\z")
 
 
 def split_lines(body: str | Column) -> Column:
@@ -75,13 +76,13 @@ def split_lines(body: str | Column) -> Column:
     A last line without an end counts, an end at the very end adds no empty
     line, and blank lines are kept.  NULL stays NULL; '' gives no lines.
     """
-    parts = F.split(_col(body), LINE_END, -1)
-    return _drop_last_if_empty(parts)
+    return _split_ended(_col(body), LINE_END, f"({LINE_END})\\z")
 
 
-def _drop_last_if_empty(parts: Column) -> Column:
-    n = F.size(parts)
-    return F.when(F.element_at(parts, -1) == "", F.slice(parts, 1, n - 1)).otherwise(parts)
+def _split_ended(body: Column, separator: str, final_separator: str) -> Column:
+    """Split on ``separator`` after removing one separator at the very end."""
+    parts = F.split(F.regexp_replace(body, final_separator, ""), separator, -1)
+    return F.when(body == "", F.array().cast("array<string>")).otherwise(parts)
 
 
 def _regex_quote(literal: str) -> str:

@@ -157,9 +157,10 @@ def combine_custom(df: DataFrame, key: str, value: str, fn: CombineFn,
     """Per-key user aggregate with partial results.
 
     Stage 1 (``mapInPandas``): each task folds all its rows into one pickled
-    accumulator per key.  Stage 2 (``groupBy(key).applyInPandas``): the
-    partials of a key are merged and extracted.  Only partials cross the
-    shuffle, never raw rows.
+    accumulator per key.  Stage 2: the partials are hash-partitioned by key,
+    so every partial of a key meets in one task, where ``mapInPandas`` merges
+    and extracts them.  Only partials cross the shuffle, never raw rows, and
+    the Python calls are per batch and per key, not per pandas group.
     """
     key_type = df.schema[key].dataType.simpleString()
 
@@ -167,18 +168,25 @@ def combine_custom(df: DataFrame, key: str, value: str, fn: CombineFn,
         accs: dict = {}
         for pdf in batches:
             pdf = pdf.dropna(subset=[value])
-            for k, vals in pdf.groupby(key, sort=False, dropna=False)[value]:
+            if not len(pdf):
+                continue
+            values = pdf[value].to_numpy()
+            for k, idx in pdf.groupby(key, sort=False, dropna=False).indices.items():
                 acc = accs.get(k)
-                accs[k] = fn.add_batch(fn.create() if acc is None else acc, vals)
+                accs[k] = fn.add_batch(fn.create() if acc is None else acc, pd.Series(values[idx]))
         if accs:
             yield pd.DataFrame({key: list(accs.keys()),
                                 "acc": [pickle.dumps(a) for a in accs.values()]})
 
-    def final(pdf: pd.DataFrame) -> pd.DataFrame:
-        acc = fn.create()
-        for blob in pdf["acc"]:
-            acc = fn.merge(acc, pickle.loads(blob))
-        return pd.DataFrame({key: [pdf[key].iloc[0]], out: [fn.extract(acc)]})
+    def final(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        merged: dict = {}
+        for pdf in batches:
+            for k, blob in zip(pdf[key].tolist(), pdf["acc"].tolist()):
+                acc = pickle.loads(blob)
+                merged[k] = acc if k not in merged else fn.merge(merged[k], acc)
+        if merged:
+            yield pd.DataFrame({key: list(merged.keys()),
+                                out: [fn.extract(a) for a in merged.values()]})
 
     partials = df.select(key, value).mapInPandas(partial, f"{key} {key_type}, acc binary")
-    return partials.groupBy(key).applyInPandas(final, f"{key} {key_type}, {out} {result_type}")
+    return partials.repartition(key).mapInPandas(final, f"{key} {key_type}, {out} {result_type}")

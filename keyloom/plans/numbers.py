@@ -44,39 +44,40 @@ def valid_records(spark: SparkSession, tables_dir: str, columns=("file_id", "bod
     return records(number_files(spark, tables_dir, columns)).where("valid")
 
 
-def _file_figures(body: Column) -> dict[str, Column]:
-    """Per-file counts and sums computed inside one row with array functions."""
-    recs = split_records(body)
-    vals = F.transform(recs, lambda r: int32_value(r))
-    good = F.filter(vals, lambda v: v.isNotNull())
-    even = F.filter(good, lambda v: F.pmod(v, F.lit(2)) == 0)
-    odd = F.filter(good, lambda v: F.pmod(v, F.lit(2)) == 1)
-
-    def total(arr: Column) -> Column:
-        return F.aggregate(arr, F.lit(0).cast("bigint"), lambda acc, v: acc + v)
-
-    return {
-        "records": F.coalesce(F.size(recs), F.lit(0)),
-        "valid": F.size(good).cast("bigint"),
-        "total": total(good),
-        "even_records": F.size(even).cast("bigint"),
-        "even_total": total(even),
-        "odd_records": F.size(odd).cast("bigint"),
-        "odd_total": total(odd),
-    }
+FIGURES = ("records", "valid", "total", "even_records", "even_total", "odd_records", "odd_total")
 
 
-def file_figures(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row per distinct file with a body: its record counts and sums.
+def figures_per_file(files: DataFrame, body: str = "body") -> DataFrame:
+    """Record counts and sums per file, computed without moving bodies.
 
-    Figures are computed per raw row before copies are removed, so the
-    de-duplication shuffles a few numbers per file instead of its body.
+    Records are exploded inside the scan stage and aggregated per
+    (file_id, path) with a map-side partial step, so only a few numbers per
+    file cross the shuffle.  Redelivered copies of a file add exact
+    multiples of its figures; every copy has exactly one first record, so
+    dividing by the number of first records removes them.  An empty body
+    still yields its file with zeros.
     """
-    raw = read_table(spark, tables_dir, "number_files", ("file_id", "path", "body"))
-    figs = _file_figures(F.col("body"))
-    per_row = raw.where(F.col("body").isNotNull()).select(
-        "file_id", "path", *[c.alias(n) for n, c in figs.items()])
-    return distinct_copies(per_row)
+    recs = files.where(F.col(body).isNotNull()).select(
+        "file_id", "path", F.posexplode_outer(split_records(body)).alias("pos", "record"))
+    v = int32_value("record")
+    even = F.pmod(v, F.lit(2)) == 0
+    zero = F.lit(0).cast("bigint")
+    sums = recs.groupBy("file_id", "path").agg(
+        F.count(F.when(F.col("pos") == 0, 1)).alias("copies"),
+        F.count("pos").alias("records"),
+        F.count(v).alias("valid"),
+        F.coalesce(F.sum(v), zero).alias("total"),
+        F.count(F.when(even, 1)).alias("even_records"),
+        F.coalesce(F.sum(F.when(even, v)), zero).alias("even_total"),
+        F.count(F.when(~even, 1)).alias("odd_records"),
+        F.coalesce(F.sum(F.when(~even, v)), zero).alias("odd_total"))
+    return sums.select("file_id", "path",
+                       *[F.expr(f"{c} div greatest(copies, 1)").alias(c) for c in FIGURES])
+
+
+def file_figures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per distinct file with a body: its record counts and sums."""
+    return figures_per_file(read_table(spark, tables_dir, "number_files", ("file_id", "path", "body")))
 
 
 def even_plus_ten(spark: SparkSession, tables_dir: str) -> DataFrame:

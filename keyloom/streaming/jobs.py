@@ -25,7 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 from keyloom.functions.render import render_groups
 from keyloom.operators.ingest import explode_lines, ingest_int_pairs, ingest_json, ingest_pairs
 from keyloom.operators.route import DEFAULT_KEYWORD_RULES, keyword_route
-from keyloom.plans.numbers import _file_figures
+from keyloom.plans.numbers import figures_per_file
 from keyloom.plans.transactions import DIGEST_BAGS, PANE_DELAY_SECONDS
 from keyloom.session import fresh_dir, table_path
 from keyloom.streaming.common import read_batches, run_to_end, start, stream_table, write_batch
@@ -166,9 +166,9 @@ def run_stream_number_total(spark: SparkSession, source: str, out_root: str, che
             bad = recs.where(int32_value("record").isNull()).select(
                 "file_id", "path", (F.col("pos") + 1).cast("int").alias("record_no"), "record")
             write_batch(bad, os.path.join(out_root, "quarantine"), batch_id)
-            figs = _file_figures(F.col("body"))
-            partial = b.agg(F.coalesce(F.sum(figs["total"]), F.lit(0).cast("bigint")).alias("total"),
-                            F.coalesce(F.sum(figs["valid"]), F.lit(0).cast("bigint")).alias("records"))
+            figs = figures_per_file(b, "body")
+            partial = figs.agg(F.coalesce(F.sum("total"), F.lit(0).cast("bigint")).alias("total"),
+                               F.coalesce(F.sum("valid"), F.lit(0).cast("bigint")).alias("records"))
             write_batch(partial, os.path.join(out_root, "partials"), batch_id)
         _persisted(batch, work)
 

@@ -2,9 +2,22 @@
 and holds every element of that key arriving in [t, t + delay).
 
 Later elements never extend a pane, so these are neither tumbling nor
-session windows.  Pane boundaries depend only on the distinct (key, time)
-pairs, so the cut runs on those pairs alone and the assignment is joined
-back to the rows on (key, time), a balanced equi-join.
+session windows, and the cut is sequential by nature: each pane start
+depends on the previous one.  To keep a hot key from serialising the job,
+the cut runs in three distributed phases over the distinct (key, time)
+pairs, split into time blocks of ``BLOCK_PANES`` pane lengths:
+
+1. Per (key, block), in parallel: the block is summarised as a step
+   function from its entry (the earliest time a new pane may open there,
+   set by the pane carried in from the previous block) to its exit (the end
+   of its last pane).  All possible entries are followed at once.
+2. Per key, over those small summaries in block order: each block's true
+   entry and the start of the pane it inherits.
+3. Per (key, block), in parallel: the block's panes are cut from its true
+   entry, and every time gets its pane start.
+
+The assignment is then joined back to the rows on (key, time).  The result
+equals a plain sequential cut (tests check this against one).
 """
 
 from __future__ import annotations
@@ -17,41 +30,191 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MICROS_PER_SECOND = 1_000_000
+BLOCK_PANES = 32
+
 
+def _runs(batches: Iterator[pd.DataFrame], by: list[str], cols: list[str]
+          ) -> Iterator[tuple[bool, dict[str, np.ndarray]]]:
+    """Runs of equal ``by`` values in a sorted partition, as column arrays.
 
-def _cut_sorted(batches: Iterator[pd.DataFrame], delay_us: int) -> Iterator[pd.DataFrame]:
-    """Cut panes over rows sorted by (key, t), carrying the open pane across batches."""
-    cur_key: object = object()
-    start = deadline = 0
+    Yields ``(batch_done, run)``: ``run`` maps each of ``cols`` to its slice;
+    ``batch_done`` is true on the last complete run of an input batch, so
+    callers can emit one output frame per input batch.  A run that continues
+    into the next batch is held back and joined with its continuation.
+    """
+    pending: dict[str, np.ndarray] | None = None
+    pending_key = None
     for pdf in batches:
-        keys = pdf["k"].to_numpy(dtype=object)
-        ts = pdf["t"].to_numpy(dtype=np.int64)
-        out = np.empty(len(ts), dtype=np.int64)
-        for i in range(len(ts)):
-            if keys[i] != cur_key or ts[i] >= deadline:
-                cur_key, start = keys[i], ts[i]
-                deadline = start + delay_us
-            out[i] = start
-        yield pd.DataFrame({"k": pdf["k"], "t": pdf["t"], "s": out})
+        n = len(pdf)
+        if not n:
+            continue
+        arrays = {c: pdf[c].to_numpy() for c in cols}
+        keys = list(zip(*[pdf[c].tolist() for c in by]))
+        cuts = [0] + [i for i in range(1, n) if keys[i] != keys[i - 1]] + [n]
+        runs = list(zip(cuts[:-1], cuts[1:]))
+        for j, (a, b) in enumerate(runs):
+            run = {c: arr[a:b] for c, arr in arrays.items()}
+            if pending is not None and keys[a] == pending_key:
+                run = {c: np.concatenate([pending[c], run[c]]) for c in cols}
+            elif pending is not None:
+                yield False, pending
+            pending, pending_key = None, None
+            if j == len(runs) - 1:
+                pending, pending_key = run, keys[a]
+            else:
+                yield j == len(runs) - 2, run
+    if pending is not None:
+        yield True, pending
+
+
+class _Frames:
+    """Collects output rows column-wise and hands out one frame at a time."""
+
+    def __init__(self, columns: list[str]):
+        self.columns = columns
+        self.parts: dict[str, list] = {c: [] for c in columns}
+        self.size = 0
+
+    def add(self, **values) -> None:
+        for c in self.columns:
+            v = values[c]
+            self.parts[c].append(v if isinstance(v, (list, np.ndarray)) else [v])
+        self.size += len(values[self.columns[0]]) if isinstance(
+            values[self.columns[0]], (list, np.ndarray)) else 1
+
+    def take(self) -> pd.DataFrame | None:
+        if not self.size:
+            return None
+        frame = pd.DataFrame({c: [x for part in self.parts[c] for x in part] for c in self.columns})
+        self.parts = {c: [] for c in self.columns}
+        self.size = 0
+        return frame
+
+
+def _summarise_blocks(batches: Iterator[pd.DataFrame], delay_us: int,
+                      block_us: int) -> Iterator[pd.DataFrame]:
+    """Phase 1: per (key, block), the step function entry -> exit.
+
+    An entry e matters only through the first time c >= e, and e is below
+    the block start plus one delay, so the candidates are the times in that
+    first stretch plus the first time after it.  Each candidate's chain of
+    pane starts is followed to the block's end (all candidates together,
+    vectorised); runs of candidates with equal exits are kept as
+    (last candidate of the run, exit) pairs.
+    """
+    out = _Frames(["k", "b", "run_ends", "exits"])
+    for done, run in _runs(batches, ["k", "b"], ["k", "b", "t"]):
+        ts = np.unique(run["t"].astype(np.int64))
+        b = int(run["b"][0])
+        bs = b * block_us
+        n_cand = min(int(np.searchsorted(ts, bs + delay_us, "left")) + 1, len(ts))
+        cand = ts[:n_cand]
+        cur = cand.copy()
+        alive = np.ones(n_cand, dtype=bool)
+        while alive.any():
+            live = np.flatnonzero(alive)
+            idx = np.searchsorted(ts, cur[live] + delay_us, "left")
+            ok = idx < len(ts)
+            cur[live[ok]] = ts[idx[ok]]
+            alive[live[~ok]] = False
+        exits = cur + delay_us
+        last_of_run = np.flatnonzero(np.r_[exits[1:] != exits[:-1], True])
+        out.add(k=run["k"][0], b=b, run_ends=[cand[last_of_run].tolist()],
+                exits=[exits[last_of_run].tolist()])
+        if done and (frame := out.take()) is not None:
+            yield frame
+    if (frame := out.take()) is not None:
+        yield frame
+
+
+def _resolve_entries(batches: Iterator[pd.DataFrame], delay_us: int,
+                     block_us: int) -> Iterator[pd.DataFrame]:
+    """Phase 2: per key, walk its block summaries in order.
+
+    Yields each block's true entry and the start of the pane carried into it
+    (NULL when no earlier pane reaches into the block).
+    """
+    out = _Frames(["k", "b", "entry", "inherited"])
+    for done, run in _runs(batches, ["k"], ["k", "b", "run_ends", "exits"]):
+        order = np.argsort(run["b"], kind="stable")
+        carry_exit = None
+        entries, inherited = [], []
+        for i in order:
+            bs = int(run["b"][i]) * block_us
+            ends, exits = run["run_ends"][i], run["exits"][i]
+            reaches = carry_exit is not None and carry_exit > bs
+            e = carry_exit if reaches else bs
+            entries.append(e)
+            inherited.append(carry_exit - delay_us if reaches else None)
+            j = int(np.searchsorted(np.asarray(ends, dtype=np.int64), e, "left"))
+            if j < len(ends):
+                carry_exit = int(exits[j])
+        out.add(k=list(run["k"][order]), b=list(run["b"][order]), entry=entries, inherited=inherited)
+        if done and (frame := out.take()) is not None:
+            yield frame.astype({"inherited": "Int64"})
+    if (frame := out.take()) is not None:
+        yield frame.astype({"inherited": "Int64"})
+
+
+def _cut_blocks(batches: Iterator[pd.DataFrame], delay_us: int) -> Iterator[pd.DataFrame]:
+    """Phase 3: per (key, block), header row first, cut panes from the entry."""
+    out = _Frames(["k", "t", "s"])
+    for done, run in _runs(batches, ["k", "b"], ["k", "is_time", "t", "entry", "inherited"]):
+        is_time = run["is_time"] == 1
+        if is_time.any():
+            has_head = not is_time[0]
+            start = run["inherited"][0] if has_head else None
+            deadline = int(run["entry"][0]) if has_head else None
+            if start is not None and pd.isna(start):
+                start = None
+            ts = run["t"][is_time].astype(np.int64)
+            starts = np.empty(len(ts), dtype=np.int64)
+            for i, t in enumerate(ts.tolist()):
+                if deadline is None or t >= deadline:
+                    start, deadline = t, t + delay_us
+                starts[i] = start
+            out.add(k=list(run["k"][is_time]), t=ts, s=starts)
+        if done and (frame := out.take()) is not None:
+            yield frame
+    if (frame := out.take()) is not None:
+        yield frame
+
+
+def _assign_starts(times: DataFrame, key_type: str, delay_us: int, block_panes: int) -> DataFrame:
+    """Distinct ``(k, t)`` pairs -> ``(k, t, s)`` with s the pane start."""
+    block_us = delay_us * max(int(block_panes), 1)
+    blocked = times.withColumn("b", F.floor(F.col("t") / F.lit(block_us)).cast("bigint"))
+    summaries = (blocked.repartition("k", "b").sortWithinPartitions("k", "b", "t")
+                 .mapInPandas(lambda it: _summarise_blocks(it, delay_us, block_us),
+                              f"k {key_type}, b bigint, run_ends array<bigint>, exits array<bigint>"))
+    resolved = (summaries.repartition("k").sortWithinPartitions("k", "b")
+                .mapInPandas(lambda it: _resolve_entries(it, delay_us, block_us),
+                             f"k {key_type}, b bigint, entry bigint, inherited bigint"))
+    heads = resolved.select("k", "b", F.lit(0).alias("is_time"), F.lit(None).cast("bigint").alias("t"),
+                            "entry", "inherited")
+    rows = blocked.select("k", "b", F.lit(1).alias("is_time"), "t",
+                          F.lit(None).cast("bigint").alias("entry"),
+                          F.lit(None).cast("bigint").alias("inherited"))
+    both = heads.unionByName(rows).repartition("k", "b").sortWithinPartitions("k", "b", "is_time", "t")
+    return both.mapInPandas(lambda it: _cut_blocks(it, delay_us), f"k {key_type}, t bigint, s bigint")
 
 
 def pane_starts(df: DataFrame, key: str, ts: str, delay_seconds: float,
-                out: str = "pane_start") -> DataFrame:
+                out: str = "pane_start", block_panes: int = BLOCK_PANES) -> DataFrame:
     """Add the start of each row's pane (``out``, a timestamp) to ``df``.
 
-    Rows whose key or time is NULL are dropped.  The sequential cut runs per
-    key over the sorted distinct times of that key, streaming through Arrow
-    batches with constant memory.
+    Rows whose key or time is NULL are dropped.
     """
     delay_us = int(round(delay_seconds * MICROS_PER_SECOND))
     key_type = df.schema[key].dataType.simpleString()
     rows = df.where(F.col(key).isNotNull() & F.col(ts).isNotNull()) \
-             .withColumn("__t", F.unix_micros(F.col(ts)))
-    times = rows.select(F.col(key).alias("k"), F.col("__t").alias("t")).distinct()
-    ordered = times.repartition("k").sortWithinPartitions("k", "t")
-    cut = ordered.mapInPandas(lambda it: _cut_sorted(it, delay_us), f"k {key_type}, t bigint, s bigint")
-    joined = rows.join(cut, (rows[key] == cut["k"]) & (rows["__t"] == cut["t"]))
-    return joined.drop("k", "t", "__t").withColumn(out, F.timestamp_micros("s")).drop("s")
+             .withColumn("__pane_t", F.unix_micros(F.col(ts)))
+    times = rows.select(F.col(key).alias("k"), F.col("__pane_t").alias("t")).distinct()
+    cut = _assign_starts(times, key_type, delay_us, block_panes).select(
+        F.col("k").alias("__pane_k"), F.col("t").alias("__pane_ct"), F.col("s").alias("__pane_s"))
+    joined = rows.join(cut, (rows[key] == cut["__pane_k"]) & (rows["__pane_t"] == cut["__pane_ct"]))
+    return (joined.withColumn(out, F.timestamp_micros("__pane_s"))
+                  .drop("__pane_k", "__pane_t", "__pane_ct", "__pane_s"))
 
 
 def timed_panes(df: DataFrame, key: str, ts: str, delay_seconds: float,

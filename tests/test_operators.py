@@ -180,3 +180,44 @@ def test_flat_map_and_tags(spark):
 
     tagged = flat_map_tagged(df, split, "id bigint", ["long", "short"])
     assert sorted(r["id"] for r in tagged_output(tagged, "short").collect()) == [2, 3]
+
+
+def _sequential_starts(times, delay):
+    starts, deadline = {}, None
+    for t in sorted(set(times)):
+        if deadline is None or t >= deadline:
+            start, deadline = t, t + delay
+        starts[t] = start
+    return starts
+
+
+@settings(max_examples=6, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(["a", "b", "hot"]), st.integers(0, 400)), min_size=1, max_size=120),
+       st.sampled_from([1, 2, 3, 32]), st.sampled_from([7, 10, 25]))
+def test_block_parallel_cut_equals_sequential(spark, pairs, block_panes, delay):
+    base = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+    rows = [(k, base + dt.timedelta(seconds=s)) for k, s in pairs]
+    df = spark.createDataFrame(rows, "k string, t timestamp")
+    got = {(r["k"], r["t"]): r["pane_start"] for r in pane_starts(df, "k", "t", delay, block_panes=block_panes).collect()}
+    for k in {k for k, _ in pairs}:
+        secs = [s for kk, s in pairs if kk == k]
+        want = _sequential_starts(secs, delay)
+        for s in secs:
+            key = (k, (base + dt.timedelta(seconds=s)).replace(tzinfo=None))
+            assert got[key].replace(tzinfo=None) == (base + dt.timedelta(seconds=want[s])).replace(tzinfo=None)
+
+
+def test_block_parallel_cut_periodic_chains(spark):
+    # Ticks every 6 seconds with a 10-second delay never merge two chains:
+    # entries 0 and 6 give disjoint start sequences, so every block depends
+    # on the one before it.
+    base = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+    secs = list(range(0, 600, 6))
+    df = spark.createDataFrame([("p", base + dt.timedelta(seconds=s)) for s in secs], "k string, t timestamp")
+    want = _sequential_starts(secs, 10)
+    for bp in (1, 2, 5):
+        got = {r["t"].replace(tzinfo=None): r["pane_start"].replace(tzinfo=None)
+               for r in pane_starts(df, "k", "t", 10, block_panes=bp).collect()}
+        for s in secs:
+            t = (base + dt.timedelta(seconds=s)).replace(tzinfo=None)
+            assert got[t] == (base + dt.timedelta(seconds=want[s])).replace(tzinfo=None)

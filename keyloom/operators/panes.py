@@ -157,23 +157,23 @@ def _resolve_entries(batches: Iterator[pd.DataFrame], delay_us: int,
 
 
 def _cut_blocks(batches: Iterator[pd.DataFrame], delay_us: int) -> Iterator[pd.DataFrame]:
-    """Phase 3: per (key, block), header row first, cut panes from the entry."""
-    out = _Frames(["k", "t", "s"])
-    for done, run in _runs(batches, ["k", "b"], ["k", "is_time", "t", "entry", "inherited"]):
-        is_time = run["is_time"] == 1
-        if is_time.any():
-            has_head = not is_time[0]
-            start = run["inherited"][0] if has_head else None
-            deadline = int(run["entry"][0]) if has_head else None
-            if start is not None and pd.isna(start):
-                start = None
-            ts = run["t"][is_time].astype(np.int64)
-            starts = np.empty(len(ts), dtype=np.int64)
-            for i, t in enumerate(ts.tolist()):
-                if deadline is None or t >= deadline:
-                    start, deadline = t, t + delay_us
-                starts[i] = start
-            out.add(k=list(run["k"][is_time]), t=ts, s=starts)
+    """Phase 3: per (key, block), cut panes from the block's true entry.
+
+    Emits one row per distinct time: its pane start and how many input
+    rows share it.
+    """
+    out = _Frames(["k", "t", "s", "n"])
+    for done, run in _runs(batches, ["k", "b"], ["k", "t", "entry", "inherited"]):
+        start = run["inherited"][0]
+        start = None if start is None or pd.isna(start) else int(start)
+        deadline = int(run["entry"][0])
+        ts, counts = np.unique(run["t"].astype(np.int64), return_counts=True)
+        starts = np.empty(len(ts), dtype=np.int64)
+        for i, t in enumerate(ts.tolist()):
+            if t >= deadline:
+                start, deadline = t, t + delay_us
+            starts[i] = start
+        out.add(k=[run["k"][0]] * len(ts), t=ts, s=starts, n=counts)
         if done and (frame := out.take()) is not None:
             yield frame
     if (frame := out.take()) is not None:
@@ -181,36 +181,47 @@ def _cut_blocks(batches: Iterator[pd.DataFrame], delay_us: int) -> Iterator[pd.D
 
 
 def _assign_starts(times: DataFrame, key_type: str, delay_us: int, block_panes: int) -> DataFrame:
-    """Distinct ``(k, t)`` pairs -> ``(k, t, s)`` with s the pane start."""
+    """``(k, t)`` rows (repeats allowed) -> one ``(k, t, s, n)`` row per distinct pair.
+
+    ``s`` is the pane start and ``n`` the number of input rows at that time.
+    The times are hash-partitioned by (key, block) for phase 1 and again for
+    phase 3, where the small per-block table is joined to them; the big side
+    moves as narrow (key, time) rows only.
+    """
     block_us = delay_us * max(int(block_panes), 1)
-    blocked = times.withColumn("b", F.floor(F.col("t") / F.lit(block_us)).cast("bigint"))
-    summaries = (blocked.repartition("k", "b").sortWithinPartitions("k", "b", "t")
-                 .mapInPandas(lambda it: _summarise_blocks(it, delay_us, block_us),
-                              f"k {key_type}, b bigint, run_ends array<bigint>, exits array<bigint>"))
+    blocked = (times.withColumn("b", F.floor(F.col("t") / F.lit(block_us)).cast("bigint"))
+                    .repartition("k", "b").sortWithinPartitions("k", "b", "t"))
+    summaries = blocked.mapInPandas(
+        lambda it: _summarise_blocks(it, delay_us, block_us),
+        f"k {key_type}, b bigint, run_ends array<bigint>, exits array<bigint>")
     resolved = (summaries.repartition("k").sortWithinPartitions("k", "b")
                 .mapInPandas(lambda it: _resolve_entries(it, delay_us, block_us),
                              f"k {key_type}, b bigint, entry bigint, inherited bigint"))
-    heads = resolved.select("k", "b", F.lit(0).alias("is_time"), F.lit(None).cast("bigint").alias("t"),
-                            "entry", "inherited")
-    rows = blocked.select("k", "b", F.lit(1).alias("is_time"), "t",
-                          F.lit(None).cast("bigint").alias("entry"),
-                          F.lit(None).cast("bigint").alias("inherited"))
-    both = heads.unionByName(rows).repartition("k", "b").sortWithinPartitions("k", "b", "is_time", "t")
-    return both.mapInPandas(lambda it: _cut_blocks(it, delay_us), f"k {key_type}, t bigint, s bigint")
+    # A join keeps no row order (and may become a broadcast join at run
+    # time), so the (key, block) runs are re-sorted within their partitions.
+    located = (blocked.join(resolved, ["k", "b"]).select("k", "b", "t", "entry", "inherited")
+               .sortWithinPartitions("k", "b", "t"))
+    return located.mapInPandas(lambda it: _cut_blocks(it, delay_us),
+                               f"k {key_type}, t bigint, s bigint, n bigint")
+
+
+def _times(df: DataFrame, key: str, ts: str) -> DataFrame:
+    rows = df.where(F.col(key).isNotNull() & F.col(ts).isNotNull())
+    return rows.select(F.col(key).alias("k"), F.unix_micros(F.col(ts)).alias("t"))
 
 
 def pane_starts(df: DataFrame, key: str, ts: str, delay_seconds: float,
                 out: str = "pane_start", block_panes: int = BLOCK_PANES) -> DataFrame:
     """Add the start of each row's pane (``out``, a timestamp) to ``df``.
 
-    Rows whose key or time is NULL are dropped.
+    Rows whose key or time is NULL are dropped.  The pane starts are joined
+    back to the rows on (key, time).
     """
     delay_us = int(round(delay_seconds * MICROS_PER_SECOND))
     key_type = df.schema[key].dataType.simpleString()
     rows = df.where(F.col(key).isNotNull() & F.col(ts).isNotNull()) \
              .withColumn("__pane_t", F.unix_micros(F.col(ts)))
-    times = rows.select(F.col(key).alias("k"), F.col("__pane_t").alias("t")).distinct()
-    cut = _assign_starts(times, key_type, delay_us, block_panes).select(
+    cut = _assign_starts(_times(df, key, ts), key_type, delay_us, block_panes).select(
         F.col("k").alias("__pane_k"), F.col("t").alias("__pane_ct"), F.col("s").alias("__pane_s"))
     joined = rows.join(cut, (rows[key] == cut["__pane_k"]) & (rows["__pane_t"] == cut["__pane_ct"]))
     return (joined.withColumn(out, F.timestamp_micros("__pane_s"))
@@ -234,7 +245,14 @@ def timed_panes(df: DataFrame, key: str, ts: str, delay_seconds: float,
 
 
 def pane_counts(df: DataFrame, key: str, ts: str, delay_seconds: float,
-                out: str = "messages") -> DataFrame:
-    """Rows per pane without building the bags."""
-    cut = pane_starts(df, key, ts, delay_seconds)
-    return cut.groupBy(key, "pane_start").agg(F.count(F.lit(1)).alias(out))
+                out: str = "messages", block_panes: int = BLOCK_PANES) -> DataFrame:
+    """Rows per pane without building the bags.
+
+    Counts travel with the cut (rows per distinct time), so no join back to
+    the rows is needed.
+    """
+    delay_us = int(round(delay_seconds * MICROS_PER_SECOND))
+    key_type = df.schema[key].dataType.simpleString()
+    cut = _assign_starts(_times(df, key, ts), key_type, delay_us, block_panes)
+    return cut.groupBy("k", "s").agg(F.sum("n").alias(out)).select(
+        F.col("k").alias(key), F.timestamp_micros("s").alias("pane_start"), out)

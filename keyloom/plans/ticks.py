@@ -9,9 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyloom.functions.render import render_value
 from keyloom.operators.panes import timed_panes
-from keyloom.operators.windows import batch_sizes, group_into_batches, tumbling_windows
-from keyloom.sources import seq_ticks
+from keyloom.operators.transform import with_key
+from keyloom.operators.windows import (batch_sizes, group_into_batches, tumbling_windows,
+                                       with_timestamps)
+from keyloom.sources import generate_sequence, seq_ticks
+from keyloom.sources.sinks import write_lines
 
 BATCH_SIZE = 100
 WINDOW = "1 second"
@@ -54,3 +58,28 @@ def tick_timed_panes(spark: SparkSession, tables_dir: str,
     """Per source, panes that open at a tick and close ``delay`` later."""
     ticks = timed_ticks(spark, tables_dir)
     return timed_panes(ticks, "source", "ts", delay_seconds, {"tick_ids": "tick_id"})
+
+
+def window_batch_sizes(spark: SparkSession, start: int = 1, end: int = 10000, key: str = "000",
+                       batch_size: int = BATCH_SIZE, length: str = WINDOW,
+                       timestamp=None) -> DataFrame:
+    """Batch sizes over a generated sequence: the bounded windowed-batching job.
+
+    Values ``start <= v < end`` get one key and an event time from
+    ``timestamp`` (a column expression over ``value``; default the query's
+    clock, which puts every value in one window), fall into tumbling windows
+    and are cut into batches of up to ``batch_size``; one row per batch with
+    its size.
+    """
+    seq = generate_sequence(spark, start, end)
+    timed = with_key(with_timestamps(seq, timestamp), key, "key")
+    counts = tumbling_windows(timed, "ts", length, end=None).groupBy("key", "window_start") \
+        .agg(F.count(F.lit(1)).alias("c"))
+    return batch_sizes(counts, "c", batch_size, "size")
+
+
+def run_window_batch_sizes(spark: SparkSession, output_path: str, **kwargs) -> DataFrame:
+    """Whole job: write each batch size as one decimal line."""
+    sizes = window_batch_sizes(spark, **kwargs)
+    write_lines(sizes, output_path, render_value("size"))
+    return sizes

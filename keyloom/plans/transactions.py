@@ -112,6 +112,25 @@ def fan_out_output(fanned: DataFrame, tag: str) -> DataFrame:
     return fanned.where(F.col("tag") == tag).select("message_id", "state", "value")
 
 
+def run_transaction_fan_out(spark: SparkSession, input_path: str, paths: dict[str, str]) -> DataFrame:
+    """Write each fan-out tag ('first_name', 'product', 'city') to its own folder.
+
+    The decoded pairs are cached once and each tag's folder is written from
+    the cache, so the messages are read and decoded once.
+    """
+    raw = distinct_copies(spark.read.parquet(input_path).select("message_id", "publish_time", "payload"))
+    msgs = ingest_json(raw, "payload").where("valid").select("message_id", "state", "first_name",
+                                                           "product", "city")
+    fanned = fan_out(msgs, "state", ["first_name", "product", "city"], "tag", "value") \
+        .select("message_id", "state", "tag", "value").persist()
+    try:
+        for tag, path in paths.items():
+            write_table(fan_out_output(fanned, tag), path)
+    finally:
+        fanned.unpersist()
+    return fanned
+
+
 def state_field_cogroup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per state, the sorted names, products and cities of all its messages."""
     msgs = valid_messages(spark, tables_dir)

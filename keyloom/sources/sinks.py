@@ -41,3 +41,13 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite",
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+
+
+def write_pane_lines(lines: DataFrame, path: str, shards: int = 1, line: str = "value") -> None:
+    """Write one firing's pane lines as ``shards`` files.
+
+    ``repartition`` (not ``coalesce``) keeps the upstream stateful stage
+    parallel and only the final write narrow.
+    """
+    lines.select(F.col(line).cast("string").alias("value")).repartition(shards) \
+         .write.mode("overwrite").text(path)

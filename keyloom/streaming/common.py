@@ -16,19 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from keyloom.sources.paths import stream_source_path
+
 BATCH_COLUMN = "batch_id"
 DEFAULT_TIMEOUT_SECONDS = 1800
 
 
-def stream_source_path(path: str) -> str:
-    """A path the file stream source accepts: folders as they are; a single
-    file as a glob that matches only itself (the source lists a folder or a
-    glob, never a bare file)."""
-    if "://" not in path and os.path.isfile(path):
-        return path[:-1] + "[" + path[-1] + "]"
-    return path
-
-
 def stream_table(spark: SparkSession, path: str, columns: tuple[str, ...] | None = None,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Read a parquet table (file, folder or glob) as a stream of new files.

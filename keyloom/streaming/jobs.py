@@ -28,6 +28,8 @@ from keyloom.operators.route import DEFAULT_KEYWORD_RULES, keyword_route
 from keyloom.plans.numbers import figures_per_file
 from keyloom.plans.transactions import DIGEST_BAGS, PANE_DELAY_SECONDS
 from keyloom.session import fresh_dir, table_path
+from keyloom.sources.messages import read_messages
+from keyloom.sources.sinks import write_pane_lines
 from keyloom.streaming.common import read_batches, run_to_end, start, stream_table, write_batch
 from keyloom.streaming.live_panes import live_panes, open_panes
 from keyloom.functions.parsing import split_records, int32_value
@@ -311,8 +313,8 @@ DIGEST_SCHEMA = ("state string, pane_start timestamp, pane_end timestamp, first_
 
 def run_transaction_digest(spark: SparkSession, source: str, out_root: str, checkpoint: str,
                            delay_seconds: float = PANE_DELAY_SECONDS, lateness: str = "10 minutes",
-                           available_now: bool = True, max_files_per_trigger: int | None = None
-                           ) -> list[StreamingQuery]:
+                           available_now: bool = True, max_files_per_trigger: int | None = None,
+                           shards: int = 1, fmt: str = "parquet") -> list[StreamingQuery]:
     """The live digest: per state, a pane closes ``delay`` after its first message.
 
     Each firing writes its panes as a table (``out_root/panes``) and as digest
@@ -320,15 +322,17 @@ def run_transaction_digest(spark: SparkSession, source: str, out_root: str, chec
     (``out_root/lines``); invalid messages go to ``out_root/quarantine`` from a
     second query over the same source.  Returns both queries.
     """
-    msgs = ingest_json(_messages(spark, source, max_files_per_trigger), "payload")
+    opts = {"maxFilesPerTrigger": str(max_files_per_trigger)} if max_files_per_trigger else None
+    msgs = ingest_json(read_messages(spark, source, fmt, options=opts)
+                       .dropDuplicates(["message_id"]), "payload")
     valid = msgs.where("valid").select("state", "publish_time", *DIGEST_BAGS.values())
     panes = live_panes(valid, "state", "publish_time", DIGEST_BAGS, delay_seconds, lateness)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         def work(b: DataFrame) -> None:
             write_batch(b, os.path.join(out_root, "panes"), batch_id)
-            lines = b.select(render_groups("state", *DIGEST_BAGS).alias("value")).repartition(1)
-            write_batch(lines, os.path.join(out_root, "lines"), batch_id, fmt="text")
+            lines = b.select(render_groups("state", *DIGEST_BAGS).alias("value"))
+            write_pane_lines(lines, os.path.join(out_root, "lines", f"batch_id={batch_id}"), shards)
         _persisted(batch, work)
 
     quarantine = msgs.where(~F.col("valid")).select("message_id", "publish_time", "payload", "reason")

@@ -119,3 +119,33 @@ def test_digest_replay_job(spark, tables, scratch):
     assert all(ln.count(" : [") == 3 for ln in lines)
     q = spark.read.parquet(os.path.join(scratch, "q"))
     assert q.where(F.col("reason") == "not_json").count() >= 0
+
+
+def test_window_batch_sizes_job(spark, scratch):
+    import datetime as dt
+    from keyloom.plans import ticks
+    # Value as epoch milliseconds: ten 1-second windows, the short batch in the first.
+    sizes = ticks.window_batch_sizes(spark, timestamp=F.timestamp_millis(F.col("value")))
+    assert sorted(r["size"] for r in sizes.collect()) == [99] + [100] * 99
+    out = os.path.join(scratch, "sizes")
+    ticks.run_window_batch_sizes(spark, out)
+    clock = [int(v) for v in _lines(spark, out)]
+    assert sum(clock) == 9999 and max(clock) <= 100
+
+
+def test_fan_out_job(spark, tables, scratch):
+    paths = {t: os.path.join(scratch, t) for t in ("first_name", "product", "city")}
+    transactions.run_transaction_fan_out(spark, table_path(tables, "txn_messages"), paths)
+    n = transactions.valid_messages(spark, tables).count()
+    assert all(spark.read.parquet(p).count() == n for p in paths.values())
+
+
+def test_digest_stream_writes_pane_lines(spark, tables, scratch):
+    from keyloom.streaming import jobs
+    from keyloom.streaming.common import run_to_end
+    out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
+    for q in jobs.run_transaction_digest(spark, table_path(tables, "txn_messages"), out, ck):
+        run_to_end(q)
+    fired = jobs.digest_view(spark, out).count()
+    lines = spark.read.text(os.path.join(out, "lines"), lineSep="\n").count()
+    assert lines == fired

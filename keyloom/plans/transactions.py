@@ -18,27 +18,41 @@ from keyloom.operators.ingest import ingest_json
 from keyloom.operators.panes import pane_counts, timed_panes
 from keyloom.operators.route import fan_out
 from keyloom.operators.sketches import approx_quantiles
-from keyloom.sources import txn_messages
 from keyloom.sources.sinks import write_lines, write_table
-from keyloom.sources.tables import distinct_copies
+from keyloom.sources.tables import distinct_copies, read_table
 
 PANE_DELAY_SECONDS = 600
 DIGEST_BAGS = {"first_names": "first_name", "products": "product", "cities": "city"}
 SENDER_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 
-def decoded(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct messages with outcome, text fields and numeric amount."""
-    return ingest_json(txn_messages(spark, tables_dir), "payload").drop("payload")
+MESSAGE_FIELDS = ("message_id", "publish_time", "outcome", "valid", "first_name", "state", "product",
+                  "city", "last_name", "tr_time_str", "amount")
 
 
-def valid_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return decoded(spark, tables_dir).where("valid")
+def decoded(spark: SparkSession, tables_dir: str,
+            columns: tuple[str, ...] = MESSAGE_FIELDS) -> DataFrame:
+    """Distinct messages, decoded, with only ``columns``.
+
+    Payloads are decoded straight from the scan and copies are removed
+    afterwards on the selected decoded columns: decoding is deterministic, so
+    copies decode alike, and the shuffle that removes them carries a few
+    narrow fields instead of whole payloads.  The JSON parser extracts only
+    the fields a report keeps.
+    """
+    raw = read_table(spark, tables_dir, "txn_messages", ("message_id", "publish_time", "payload"))
+    need = tuple(dict.fromkeys(("message_id",) + tuple(columns)))
+    return distinct_copies(ingest_json(raw, "payload").select(*need))
+
+
+def valid_messages(spark: SparkSession, tables_dir: str,
+                   columns: tuple[str, ...] = MESSAGE_FIELDS) -> DataFrame:
+    return decoded(spark, tables_dir, tuple(columns) + ("valid",)).where("valid")
 
 
 def state_amount_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per state: valid messages, how many have a numeric amount, and their total."""
-    return valid_messages(spark, tables_dir).groupBy("state").agg(
+    return valid_messages(spark, tables_dir, ("state", "amount")).groupBy("state").agg(
         F.count(F.lit(1)).alias("messages"),
         F.count("amount").alias("amounts"),
         F.coalesce(F.sum("amount"), F.lit(0.0)).alias("amount_total"))
@@ -46,19 +60,19 @@ def state_amount_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def state_mean_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean numeric amount per state (states without one are left out)."""
-    return (valid_messages(spark, tables_dir).where(F.col("amount").isNotNull())
+    return (valid_messages(spark, tables_dir, ("state", "amount")).where(F.col("amount").isNotNull())
             .groupBy("state").agg((F.sum("amount") / F.count("amount")).alias("mean_amount")))
 
 
 def state_product_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid messages per (state, product)."""
-    return valid_messages(spark, tables_dir).groupBy("state", "product").agg(
+    return valid_messages(spark, tables_dir, ("state", "product")).groupBy("state", "product").agg(
         F.count(F.lit(1)).alias("messages"))
 
 
 def invalid_message_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct messages by validation outcome: exactly four rows."""
-    counts = decoded(spark, tables_dir).groupBy("outcome").agg(F.count(F.lit(1)).alias("n"))
+    counts = decoded(spark, tables_dir, ("outcome",)).groupBy("outcome").agg(F.count(F.lit(1)).alias("n"))
     wide = counts.agg(*[F.coalesce(F.sum(F.when(F.col("outcome") == o, F.col("n"))),
                                    F.lit(0).cast("bigint")).alias(o) for o in OUTCOMES])
     rows = F.array(*[F.struct(F.lit(o).alias("reason"), F.col(o).alias("messages")) for o in OUTCOMES])
@@ -76,7 +90,7 @@ def late_transaction_counts(spark: SparkSession, tables_dir: str, late_minutes:
     after its sender time.  Columns: state, messages (valid, with a readable
     sender time), late, max_delay_minutes.
     """
-    msgs = valid_messages(spark, tables_dir)
+    msgs = valid_messages(spark, tables_dir, ("publish_time", "state", "tr_time_str"))
     sent = F.try_to_timestamp(F.col("tr_time_str"), F.lit(SENDER_TIME_FORMAT))
     gap = (F.unix_micros("publish_time") - F.unix_micros(sent)) / 60e6
     timed = msgs.select("state", gap.alias("gap")).where(F.col("gap").isNotNull())
@@ -95,14 +109,13 @@ def late_transaction_counts(spark: SparkSession, tables_dir: str, late_minutes:
 def approx_amount_quantiles(spark: SparkSession, tables_dir: str,
                             qs=(0.5, 0.9, 0.99)) -> DataFrame:
     """Approximate median, 90th and 99th percentile of numeric amount per state."""
-    amounts = valid_messages(spark, tables_dir).where(F.col("amount").isNotNull())
+    amounts = valid_messages(spark, tables_dir, ("state", "amount")).where(F.col("amount").isNotNull())
     return approx_quantiles(amounts, "amount", qs, "state", "amount")
 
 
 def transaction_fan_out(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Three state-keyed pairs per message: first name, product and city."""
-    msgs = valid_messages(spark, tables_dir).select("message_id", "state", "first_name",
-                                                    "product", "city")
+    msgs = valid_messages(spark, tables_dir, ("state", "first_name", "product", "city"))
     return fan_out(msgs, "state", ["first_name", "product", "city"], "tag", "value") \
         .select("message_id", "state", "tag", "value")
 
@@ -133,7 +146,7 @@ def run_transaction_fan_out(spark: SparkSession, input_path: str, paths: dict[st
 
 def state_field_cogroup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per state, the sorted names, products and cities of all its messages."""
-    msgs = valid_messages(spark, tables_dir)
+    msgs = valid_messages(spark, tables_dir, ("state", "first_name", "product", "city"))
     return msgs.groupBy("state").agg(*[F.sort_array(F.collect_list(c)).alias(n)
                                        for n, c in DIGEST_BAGS.items()])
 
@@ -141,7 +154,7 @@ def state_field_cogroup(spark: SparkSession, tables_dir: str) -> DataFrame:
 def digest_pane_counts(spark: SparkSession, tables_dir: str,
                        delay_seconds: float = PANE_DELAY_SECONDS) -> DataFrame:
     """Messages per state and digest pane, without building the bags."""
-    msgs = valid_messages(spark, tables_dir).select("message_id", "state", "publish_time")
+    msgs = valid_messages(spark, tables_dir, ("state", "publish_time"))
     return pane_counts(msgs, "state", "publish_time", delay_seconds, "messages")
 
 
@@ -153,7 +166,7 @@ def digest_panes(msgs: DataFrame, delay_seconds: float = PANE_DELAY_SECONDS) ->
 def transaction_digest_replay(spark: SparkSession, tables_dir: str,
                               delay_seconds: float = PANE_DELAY_SECONDS) -> DataFrame:
     """Batch backfill of the digest, panes cut on arrival time."""
-    msgs = valid_messages(spark, tables_dir).select("state", "publish_time", *DIGEST_BAGS.values())
+    msgs = valid_messages(spark, tables_dir, ("state", "publish_time", *DIGEST_BAGS.values()))
     return digest_panes(msgs, delay_seconds)
 
 

@@ -241,9 +241,20 @@ LANDED_SCHEMA = ("message_id string, publish_time timestamp, first_name string,
 STATE_PARTIAL_SCHEMA = "state string, messages bigint, amount_total double, batch_id bigint"
 
 
-def _messages(spark, source, max_files_per_trigger):
-    return stream_table(spark, source, MESSAGE_COLUMNS, max_files_per_trigger) \
-        .dropDuplicates(["message_id"])
+def _messages(spark, source, max_files_per_trigger, fmt: str = "parquet"):
+    """Decoded messages, redelivered ids dropped.
+
+    Payloads are decoded before the stateful de-duplication (copies decode
+    alike), and a payload is carried on only for invalid messages, which the
+    quarantine needs; valid ones cross the shuffle as their narrow fields.
+    """
+    opts = {"maxFilesPerTrigger": str(max_files_per_trigger)} if max_files_per_trigger else None
+    raw = read_messages(spark, source, fmt, options=opts)
+    dec = ingest_json(raw, "payload")
+    return dec.select("message_id", "publish_time", "valid", "reason", "first_name", "state",
+                      "product", "city", "last_name", "tr_time_str", "amount",
+                      F.when(~F.col("valid"), F.col("payload")).alias("payload")) \
+              .dropDuplicates(["message_id"])
 
 
 def run_land_transaction_messages(spark: SparkSession, source: str, out_root: str,
@@ -261,7 +272,7 @@ def run_land_transaction_messages(spark: SparkSession, source: str, out_root: st
             write_batch(b.where(~F.col("valid")).select("message_id", "publish_time", "payload",
                                                         "reason"),
                         os.path.join(out_root, "quarantine"), batch_id)
-        _persisted(ingest_json(batch, "payload"), work)
+        _persisted(batch, work)
 
     return start(msgs, handle, checkpoint, available_now)
 
@@ -284,7 +295,7 @@ def run_stream_state_totals(spark: SparkSession, source: str, out_root: str, che
     msgs = _messages(spark, source, max_files_per_trigger)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        good = ingest_json(batch, "payload").where("valid")
+        good = batch.where("valid")
         partial = good.groupBy("state").agg(F.count(F.lit(1)).alias("messages"),
                                             F.coalesce(F.sum("amount"), F.lit(0.0)).alias("amount_total"))
         write_batch(partial, os.path.join(out_root, "partials"), batch_id)
@@ -322,9 +333,7 @@ def run_transaction_digest(spark: SparkSession, source: str, out_root: str, chec
     (``out_root/lines``); invalid messages go to ``out_root/quarantine`` from a
     second query over the same source.  Returns both queries.
     """
-    opts = {"maxFilesPerTrigger": str(max_files_per_trigger)} if max_files_per_trigger else None
-    msgs = ingest_json(read_messages(spark, source, fmt, options=opts)
-                       .dropDuplicates(["message_id"]), "payload")
+    msgs = _messages(spark, source, max_files_per_trigger, fmt)
     valid = msgs.where("valid").select("state", "publish_time", *DIGEST_BAGS.values())
     panes = live_panes(valid, "state", "publish_time", DIGEST_BAGS, delay_seconds, lateness)
 

@@ -221,3 +221,15 @@ def test_block_parallel_cut_periodic_chains(spark):
         for s in secs:
             t = (base + dt.timedelta(seconds=s)).replace(tzinfo=None)
             assert got[t] == (base + dt.timedelta(seconds=want[s])).replace(tzinfo=None)
+
+
+def test_batches_split_hot_group(spark):
+    # One group of 1,000 rows ranked in sub-buckets of 64 ids must equal the
+    # plain ranking.
+    rows = [("hot", i * 3) for i in range(1000)] + [("cold", 5), ("cold", 1)]
+    df = spark.createDataFrame(rows, "k string, id bigint")
+    split = group_into_batches(df, ["k"], "id", 100, "id", "batch_no", "m", split_span=64)
+    plain = group_into_batches(df, ["k"], "id", 100, "id", "batch_no", "m", split_span=None)
+    got = sorted((r["k"], r["batch_no"], tuple(r["m"])) for r in split.collect())
+    assert got == sorted((r["k"], r["batch_no"], tuple(r["m"])) for r in plain.collect())
+    assert [len(m) for k, b, m in got if k == "hot"] == [100] * 10

@@ -63,10 +63,8 @@ def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, 6) if abs(v) < 1e12 else float(f"{v:.12g}")
+    if isinstance(v, float) and math.isnan(v):
+        return "nan"
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if hasattr(v, "tzinfo") and v.tzinfo is not None:
@@ -74,15 +72,27 @@ def _norm(v):
     return v
 
 
+def _sort_key(row: tuple) -> str:
+    return repr(tuple(round(x, 3) if isinstance(x, float) else x for x in row))
+
+
 def rows_of_spark(df) -> list[tuple]:
-    return sorted((tuple(_norm(x) for x in r) for r in df.collect()), key=repr)
+    return sorted((tuple(_norm(x) for x in r) for r in df.collect()), key=_sort_key)
 
 
 def rows_of_duck(con, sql: str) -> list[tuple]:
-    return sorted((tuple(_norm(x) for x in r) for r in con.execute(sql).fetchall()), key=repr)
+    return sorted((tuple(_norm(x) for x in r) for r in con.execute(sql).fetchall()), key=_sort_key)
+
+
+def _same(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, (float, int)) and not isinstance(b, bool):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-6)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_same(x, y) for x, y in zip(a, b))
+    return a == b
 
 
 def assert_same_rows(got: list[tuple], want: list[tuple]) -> None:
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
     for g, w in zip(got, want):
-        assert g == w, f"{g} != {w}"
+        assert _same(g, w), f"{g} != {w}"

@@ -8,7 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_root, rows_of_spark
+from conftest import assert_same_rows, data_root, duck, rows_of_duck, rows_of_spark
 from keyloom import streaming as S
 from keyloom.plans import contacts, keyed, numbers, text, ticks, transactions
 from keyloom.session import table_path
@@ -81,3 +81,15 @@ def test_tick_panes_restart(spark, tables, scratch):
     run_to_end(jobs.run_stream_tick_panes(spark, src, out, ck, lateness="30 days"))
     view = jobs.tick_panes_view(spark, out, ck)
     assert rows_of_spark(view) == rows_of_spark(ticks.tick_timed_panes(spark, tables))
+
+
+STREAM_SQL_DIR = os.path.join(os.path.dirname(os.path.dirname(os.path.abspath(__file__))),
+                              "keyloom", "streaming")
+
+
+@pytest.mark.parametrize("name", ["stream_keyed_totals", "stream_number_total",
+                                  "stream_state_totals", "land_transaction_messages"])
+def test_drained_views_against_sql(spark, tables, name):
+    with open(os.path.join(STREAM_SQL_DIR, f"{name}.sql"), encoding="utf-8") as fh:
+        sql = fh.read()
+    assert_same_rows(rows_of_spark(getattr(S, name)(spark, tables)), rows_of_duck(duck(tables), sql))

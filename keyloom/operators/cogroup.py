@@ -16,23 +16,31 @@ from pyspark.sql import functions as F
 
 
 def cogroup_many(inputs: Sequence[DataFrame], key: str = "key", value: str = "value",
-                 names: Sequence[str] | None = None, sort_values: bool = True) -> DataFrame:
+                 names: Sequence[str] | None = None, sort_values: bool = True,
+                 distinct_by: str | None = None) -> DataFrame:
     """Full-outer co-group of N ``(key, value)`` inputs.
 
     Returns ``key`` and one array column per input (named by ``names``).
     Every value is kept, an absent side is an empty array, and each array is
     sorted so the result does not depend on arrival order.  Values are
     wrapped in a struct while collected, so a NULL value survives.
+
+    With ``distinct_by`` (an id column of every input), redelivered copies
+    (rows repeating an id within one input) are removed inside the same
+    aggregation: each side collects a set of (value, id) pairs, so no
+    separate de-duplication shuffle is needed.
     """
     names = list(names or [f"values_{i}" for i in range(len(inputs))])
     tagged = None
     for i, df in enumerate(inputs):
+        fields = [F.col(value).alias("v")] + ([F.col(distinct_by).alias("id")] if distinct_by else [])
         part = df.select(F.col(key).alias("__key"), F.lit(i).alias("__side"),
-                         F.struct(F.col(value).alias("v")).alias("__val"))
+                         F.struct(*fields).alias("__val"))
         tagged = part if tagged is None else tagged.unionByName(part)
+    collect = F.collect_set if distinct_by else F.collect_list
     aggs = []
     for i, name in enumerate(names):
-        bag = F.collect_list(F.when(F.col("__side") == i, F.col("__val")))
+        bag = collect(F.when(F.col("__side") == i, F.col("__val")))
         if sort_values:
             bag = F.array_sort(bag)
         aggs.append(F.transform(bag, lambda s: s["v"]).alias(name))

@@ -16,7 +16,7 @@ from keyloom.operators.ingest import ingest_pairs
 from keyloom.operators.route import union_all
 from keyloom.sources import contact_lines
 from keyloom.sources.sinks import write_lines, write_table
-from keyloom.sources.tables import distinct_copies
+from keyloom.sources.tables import distinct_copies, read_table
 
 KINDS = ("email", "phone")
 LINE_COLUMNS = ("line_id", "path", "line_no", "line")
@@ -36,13 +36,20 @@ def _valid(parsed: dict[str, DataFrame]) -> dict[str, DataFrame]:
 
 
 def book_from(valid: dict[str, DataFrame]) -> DataFrame:
-    """Co-group valid pairs: one row per name, sorted email and phone bags."""
-    return cogroup_many([valid["email"], valid["phone"]], "name", "value", ("emails", "phones"))
+    """Co-group valid pairs: one row per name, sorted email and phone bags.
+
+    Copies of a line (same line_id) are removed inside the co-group, so
+    the raw lines are shuffled once.
+    """
+    return cogroup_many([valid["email"], valid["phone"]], "name", "value", ("emails", "phones"),
+                        distinct_by="line_id")
 
 
 def contact_book(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every name of either table with all its emails and all its phones."""
-    return book_from(_valid(_parsed(spark, tables_dir, ("line_id", "line"))))
+    raw = {k: parse_contacts(read_table(spark, tables_dir, f"{k}_lines", ("line_id", "line")), k)
+           for k in KINDS}
+    return book_from(_valid(raw))
 
 
 def contact_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -145,10 +145,17 @@ def run_transaction_fan_out(spark: SparkSession, input_path: str, paths: dict[st
 
 
 def state_field_cogroup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per state, the sorted names, products and cities of all its messages."""
-    msgs = valid_messages(spark, tables_dir, ("state", "first_name", "product", "city"))
-    return msgs.groupBy("state").agg(*[F.sort_array(F.collect_list(c)).alias(n)
-                                       for n, c in DIGEST_BAGS.items()])
+    """Per state, the sorted names, products and cities of all its messages.
+
+    Messages are decoded from the scan and grouped once: each bag collects a
+    set of (value, message_id) pairs, which drops redelivered copies inside
+    the aggregation instead of in a separate shuffle.
+    """
+    raw = read_table(spark, tables_dir, "txn_messages", ("message_id", "payload"))
+    msgs = ingest_json(raw, "payload").where("valid")
+    bags = [F.transform(F.array_sort(F.collect_set(F.struct(F.col(c).alias("v"), "message_id"))),
+                        lambda s: s["v"]).alias(n) for n, c in DIGEST_BAGS.items()]
+    return msgs.groupBy("state").agg(*bags)
 
 
 def digest_pane_counts(spark: SparkSession, tables_dir: str,

@@ -241,7 +241,23 @@ LANDED_SCHEMA = ("message_id string, publish_time timestamp, first_name string,
 STATE_PARTIAL_SCHEMA = "state string, messages bigint, amount_total double, batch_id bigint"
 
 
-def _messages(spark, source, max_files_per_trigger, fmt: str = "parquet"):
+def _dedupe(stream: DataFrame, id_col: str, event_time: str | None,
+            horizon: str | None) -> DataFrame:
+    """Drop redelivered ids.
+
+    Without ``horizon`` every id seen stays in state, so a copy arriving at
+    any later time is still dropped.  With ``horizon`` (for example
+    "1 day") and an event-time column, ids are kept only until the
+    watermark passes their time plus the horizon, which bounds the state;
+    rows older than the watermark are then treated as late and dropped.
+    """
+    if horizon and event_time:
+        return stream.withWatermark(event_time, horizon).dropDuplicatesWithinWatermark([id_col])
+    return stream.dropDuplicates([id_col])
+
+
+def _messages(spark, source, max_files_per_trigger, fmt: str = "parquet",
+              dedupe_horizon: str | None = None):
     """Decoded messages, redelivered ids dropped.
 
     Payloads are decoded before the stateful de-duplication (copies decode
@@ -250,19 +266,19 @@ def _messages(spark, source, max_files_per_trigger, fmt: str = "parquet"):
     """
     opts = {"maxFilesPerTrigger": str(max_files_per_trigger)} if max_files_per_trigger else None
     raw = read_messages(spark, source, fmt, options=opts)
-    dec = ingest_json(raw, "payload")
-    return dec.select("message_id", "publish_time", "valid", "reason", "first_name", "state",
+    dec = ingest_json(raw, "payload").select("message_id", "publish_time", "valid", "reason", "first_name", "state",
                       "product", "city", "last_name", "tr_time_str", "amount",
-                      F.when(~F.col("valid"), F.col("payload")).alias("payload")) \
-              .dropDuplicates(["message_id"])
+                      F.when(~F.col("valid"), F.col("payload")).alias("payload"))
+    return _dedupe(dec, "message_id", "publish_time", dedupe_horizon)
 
 
 def run_land_transaction_messages(spark: SparkSession, source: str, out_root: str,
                                   checkpoint: str, available_now: bool = True,
-                                  max_files_per_trigger: int | None = None) -> StreamingQuery:
+                                  max_files_per_trigger: int | None = None,
+                                  dedupe_horizon: str | None = None) -> StreamingQuery:
     """Land decoded messages in ``out_root/valid``; invalid ones, with their raw
     payload and reason, in ``out_root/quarantine``.  Redelivered ids are dropped."""
-    msgs = _messages(spark, source, max_files_per_trigger)
+    msgs = _messages(spark, source, max_files_per_trigger, dedupe_horizon=dedupe_horizon)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         def work(b: DataFrame) -> None:
@@ -289,10 +305,10 @@ def land_transaction_messages(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def run_stream_state_totals(spark: SparkSession, source: str, out_root: str, checkpoint: str,
-                            available_now: bool = True, max_files_per_trigger: int | None = None
-                            ) -> StreamingQuery:
+                            available_now: bool = True, max_files_per_trigger: int | None = None,
+                            dedupe_horizon: str | None = None) -> StreamingQuery:
     """Per-batch per-state partials (messages, amount total) of valid messages."""
-    msgs = _messages(spark, source, max_files_per_trigger)
+    msgs = _messages(spark, source, max_files_per_trigger, dedupe_horizon=dedupe_horizon)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         good = batch.where("valid")
@@ -325,7 +341,8 @@ DIGEST_SCHEMA = ("state string, pane_start timestamp, pane_end timestamp, first_
 def run_transaction_digest(spark: SparkSession, source: str, out_root: str, checkpoint: str,
                            delay_seconds: float = PANE_DELAY_SECONDS, lateness: str = "10 minutes",
                            available_now: bool = True, max_files_per_trigger: int | None = None,
-                           shards: int = 1, fmt: str = "parquet") -> list[StreamingQuery]:
+                           shards: int = 1, fmt: str = "parquet",
+                           dedupe_horizon: str | None = None) -> list[StreamingQuery]:
     """The live digest: per state, a pane closes ``delay`` after its first message.
 
     Each firing writes its panes as a table (``out_root/panes``) and as digest
@@ -333,7 +350,7 @@ def run_transaction_digest(spark: SparkSession, source: str, out_root: str, chec
     (``out_root/lines``); invalid messages go to ``out_root/quarantine`` from a
     second query over the same source.  Returns both queries.
     """
-    msgs = _messages(spark, source, max_files_per_trigger, fmt)
+    msgs = _messages(spark, source, max_files_per_trigger, fmt, dedupe_horizon)
     valid = msgs.where("valid").select("state", "publish_time", *DIGEST_BAGS.values())
     panes = live_panes(valid, "state", "publish_time", DIGEST_BAGS, delay_seconds, lateness)
 
@@ -374,11 +391,11 @@ TICK_PANE_SCHEMA = ("source string, pane_start timestamp, pane_end timestamp, ti
 
 def run_stream_tick_panes(spark: SparkSession, source: str, out_root: str, checkpoint: str,
                           delay_seconds: float = 600, lateness: str = "10 minutes",
-                          available_now: bool = True, max_files_per_trigger: int | None = None
-                          ) -> StreamingQuery:
+                          available_now: bool = True, max_files_per_trigger: int | None = None,
+                          dedupe_horizon: str | None = None) -> StreamingQuery:
     """Live per-source panes over the tick stream (``ts`` is arrival time)."""
-    ticks = stream_table(spark, source, ("tick_id", "source", "ts"), max_files_per_trigger) \
-        .dropDuplicates(["tick_id"])
+    ticks = _dedupe(stream_table(spark, source, ("tick_id", "source", "ts"), max_files_per_trigger),
+                    "tick_id", "ts", dedupe_horizon)
     panes = live_panes(ticks, "source", "ts", {"tick_ids": "tick_id"}, delay_seconds, lateness)
     root = os.path.join(out_root, "panes")
     return start(panes, lambda b, i: write_batch(b, root, i), checkpoint, available_now)

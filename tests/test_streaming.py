@@ -93,3 +93,11 @@ def test_drained_views_against_sql(spark, tables, name):
     with open(os.path.join(STREAM_SQL_DIR, f"{name}.sql"), encoding="utf-8") as fh:
         sql = fh.read()
     assert_same_rows(rows_of_spark(getattr(S, name)(spark, tables)), rows_of_duck(duck(tables), sql))
+
+
+def test_bounded_dedupe_state_totals(spark, tables, scratch):
+    out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
+    run_to_end(jobs.run_stream_state_totals(spark, table_path(tables, "txn_messages"), out, ck,
+                                            dedupe_horizon="1 day"))
+    st = transactions.state_amount_totals(spark, tables).select("state", "messages", "amount_total")
+    assert rows_of_spark(jobs.state_totals_view(spark, out)) == rows_of_spark(st)

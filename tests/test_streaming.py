@@ -22,13 +22,16 @@ def tables():
 
 
 def test_drained_streams_equal_batch(spark, tables):
-    assert rows_of_spark(S.stream_keyed_means(spark, tables)) == rows_of_spark(keyed.keyed_means(spark, tables))
-    assert rows_of_spark(S.stream_contact_book(spark, tables)) == rows_of_spark(contacts.contact_book(spark, tables))
+    assert_same_rows(rows_of_spark(S.stream_keyed_means(spark, tables)),
+                     rows_of_spark(keyed.keyed_means(spark, tables)))
+    assert_same_rows(rows_of_spark(S.stream_contact_book(spark, tables)),
+                     rows_of_spark(contacts.contact_book(spark, tables)))
     tot = S.stream_number_total(spark, tables).first()
     assert tot["total"] == numbers.number_total(spark, tables).first()["total"]
-    assert rows_of_spark(S.stream_route_lines(spark, tables)) == rows_of_spark(text.route_lines_by_keyword(spark, tables))
+    assert_same_rows(rows_of_spark(S.stream_route_lines(spark, tables)),
+                     rows_of_spark(text.route_lines_by_keyword(spark, tables)))
     st = transactions.state_amount_totals(spark, tables).select("state", "messages", "amount_total")
-    assert rows_of_spark(S.stream_state_totals(spark, tables)) == rows_of_spark(st)
+    assert_same_rows(rows_of_spark(S.stream_state_totals(spark, tables)), rows_of_spark(st))
 
 
 def test_live_panes_equal_replay(spark, tables):
@@ -100,4 +103,4 @@ def test_bounded_dedupe_state_totals(spark, tables, scratch):
     run_to_end(jobs.run_stream_state_totals(spark, table_path(tables, "txn_messages"), out, ck,
                                             dedupe_horizon="1 day"))
     st = transactions.state_amount_totals(spark, tables).select("state", "messages", "amount_total")
-    assert rows_of_spark(jobs.state_totals_view(spark, out)) == rows_of_spark(st)
+    assert_same_rows(rows_of_spark(jobs.state_totals_view(spark, out)), rows_of_spark(st))

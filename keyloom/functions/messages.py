@@ -6,15 +6,16 @@ non-string value becomes its JSON text (null gives 'null', true gives
 'true'), and a repeated key's last value wins.  ``amount`` counts only when
 it is a JSON number.
 
-The checks are built-in expressions: ``is_valid_utf8``, ``json_object_keys``
-(object or not, and which keys are present), ``from_json`` (values, last
-duplicate wins, non-strings as JSON text) and a VARIANT-typed ``amount`` whose
-variant type tells a JSON number from a numeric-looking string.
+The checks are built-in expressions: ``is_valid_utf8``, one ``from_json``
+with VARIANT-typed fields (presence, values, last duplicate wins, JSON text
+for non-strings, and the variant type that tells a JSON number from a
+numeric-looking string), and ``json_object_keys`` / ``json_array_length`` /
+``try_parse_json`` only for rows that lack a required key.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Keys a valid message must carry, in the digest's order after the key.
@@ -25,8 +26,8 @@ OPTIONAL_FIELDS = ("last_name", "tr_time_str")
 # Outcomes of validation, in report order.
 OUTCOMES = ("valid", "not_json", "not_object", "missing_field")
 
-PAYLOAD_SCHEMA = ("first_name string, state string, product string, city string, "
-                  "last_name string, tr_time_str string, amount variant")
+PAYLOAD_SCHEMA = ("first_name variant, state variant, product variant, city variant, "
+                  "last_name variant, tr_time_str variant, amount variant")
 
 _NUMERIC_VARIANT_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 
@@ -36,31 +37,41 @@ def payload_text(payload: str | Column = "payload") -> Column:
     return col.cast("string")
 
 
-def decoded_columns(payload: str | Column = "payload") -> dict[str, Column]:
-    """Columns describing one payload: outcome, the text fields and amount.
+def decode_payloads(df: DataFrame, payload: str = "payload") -> DataFrame:
+    """Add ``outcome``, the text fields and ``amount`` decoded from ``payload``.
 
     ``outcome`` is one of 'valid', 'not_json' (not UTF-8 or not JSON, empty
     included), 'not_object' (JSON but not one object) or 'missing_field'.
     Field values are NULL unless their key is present; a present JSON null
     reads 'null'.  ``amount`` is a double only when it is a JSON number.
+
+    The payload is parsed once per row: the parse sits inside a generator,
+    which the optimizer neither splits into per-field parses nor moves
+    filters below.  Each field is VARIANT-typed, so an absent key (NULL)
+    differs from a JSON null (a variant null).  A row holding all four
+    required keys is an object by construction; only the other rows go
+    through the object and array checks.
     """
     text = payload_text(payload)
-    utf8 = F.coalesce(F.is_valid_utf8(text), F.lit(False))
-    keys = F.when(utf8, F.json_object_keys(text))
-    parsed = F.from_json(text, PAYLOAD_SCHEMA)
+    parsed = df.select("*", F.inline(F.array(F.struct(text.alias("__text"),
+                                                      F.from_json(text, PAYLOAD_SCHEMA).alias("__p")))))
+    p = F.col("__p")
+    t = F.col("__text")
+    utf8 = F.coalesce(F.is_valid_utf8(t), F.lit(False))
     has_all = F.lit(True)
     for field in REQUIRED_FIELDS:
-        has_all = has_all & F.array_contains(keys, field)
-    other_json = F.json_array_length(text).isNotNull() | F.try_parse_json(text).isNotNull()
+        has_all = has_all & p[field].isNotNull()
+    other_json = F.json_array_length(t).isNotNull() | F.try_parse_json(t).isNotNull()
     outcome = (F.when(~utf8, "not_json")
-               .when(keys.isNotNull(), F.when(has_all, "valid").otherwise("missing_field"))
+               .when(has_all, "valid")
+               .when(F.json_object_keys(t).isNotNull(), "missing_field")
                .when(other_json, "not_object")
                .otherwise("not_json"))
-    cols: dict[str, Column] = {"outcome": outcome}
-    for field in REQUIRED_FIELDS + OPTIONAL_FIELDS:
-        cols[field] = F.when(F.array_contains(keys, field),
-                             F.coalesce(parsed[field], F.lit("null")))
-    amount_type = F.schema_of_variant(parsed["amount"])
+    fields = [F.when(utf8 & p[f].isNotNull(),
+                     F.coalesce(F.variant_get(p[f], "$", "string"), F.lit("null"))).alias(f)
+              for f in REQUIRED_FIELDS + OPTIONAL_FIELDS]
+    amount_type = F.schema_of_variant(p["amount"])
     numeric = amount_type.isin(*_NUMERIC_VARIANT_TYPES) | amount_type.startswith("DECIMAL")
-    cols["amount"] = F.when(numeric, F.variant_get(parsed["amount"], "$", "double"))
-    return cols
+    amount = F.when(utf8 & numeric, F.variant_get(p["amount"], "$", "double")).alias("amount")
+    keep = [c for c in df.columns]
+    return parsed.select(*keep, outcome.alias("outcome"), *fields, amount)

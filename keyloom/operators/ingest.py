@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyloom.functions.messages import OPTIONAL_FIELDS, REQUIRED_FIELDS, decoded_columns
+from keyloom.functions.messages import decode_payloads
 from keyloom.functions.parsing import int32_value, pair_fields, split_lines, split_records
 
 
@@ -71,10 +71,7 @@ def ingest_json(df: DataFrame, payload: str = "payload") -> DataFrame:
 
     ``valid`` is true for outcome 'valid'; ``reason`` holds the other outcomes.
     """
-    cols = decoded_columns(payload)
-    fields = [cols[f].alias(f) for f in REQUIRED_FIELDS + OPTIONAL_FIELDS]
-    return (df.select("*", cols["outcome"].alias("outcome"), *fields,
-                      cols["amount"].alias("amount"))
+    return (decode_payloads(df, payload)
               .withColumn("valid", F.col("outcome") == "valid")
               .withColumn("reason", F.when(~F.col("valid"), F.col("outcome"))))
 

@@ -7,7 +7,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from keyloom.functions.messages import decoded_columns
+from keyloom.operators.ingest import ingest_json
 from keyloom.functions.parsing import int32_value, pair_fields, split_lines, split_records, token_count
 from keyloom.operators.route import keyword_route
 from keyloom.operators.transform import add_constant
@@ -103,9 +103,7 @@ MESSAGES = [
 
 @pytest.mark.parametrize("payload,outcome,state,amount", MESSAGES)
 def test_message_decoding(spark, payload, outcome, state, amount):
-    cols = decoded_columns("p")
-    row = spark.createDataFrame([(bytearray(payload),)], "p binary").select(
-        *[c.alias(n) for n, c in cols.items()]).first()
+    row = ingest_json(spark.createDataFrame([(bytearray(payload),)], "payload binary")).first()
     assert row["outcome"] == outcome
     if outcome == "valid":
         assert row["state"] == state

@@ -3,11 +3,11 @@
 from keyloom.streaming.jobs import (
     land_transaction_messages, stream_contact_book, stream_keyed_means, stream_keyed_totals,
     stream_number_total, stream_route_lines, stream_state_totals, stream_tick_panes,
-    transaction_digest,
+    stream_tick_window_counts, transaction_digest,
 )
 
 __all__ = [
     "land_transaction_messages", "stream_contact_book", "stream_keyed_means", "stream_keyed_totals",
     "stream_number_total", "stream_route_lines", "stream_state_totals", "stream_tick_panes",
-    "transaction_digest",
+    "stream_tick_window_counts", "transaction_digest",
 ]

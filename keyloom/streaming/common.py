@@ -68,9 +68,12 @@ def run_to_end(query: StreamingQuery, timeout_seconds: float = DEFAULT_TIMEOUT_S
 
 
 def start(stream: DataFrame, handler, checkpoint: str, available_now: bool = True,
-          processing_time: str | None = None, name: str | None = None) -> StreamingQuery:
+          processing_time: str | None = None, name: str | None = None,
+          output_mode: str | None = None) -> StreamingQuery:
     """Start a ``foreachBatch`` query with its checkpoint and trigger."""
     writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+    if output_mode:
+        writer = writer.outputMode(output_mode)
     if name:
         writer = writer.queryName(name)
     if available_now:

@@ -414,3 +414,47 @@ def stream_tick_panes(spark: SparkSession, tables_dir: str) -> DataFrame:
     out, ck = _dirs(spark, "stream-tick-panes")
     run_to_end(run_stream_tick_panes(spark, table_path(tables_dir, "seq_ticks"), out, ck))
     return tick_panes_view(spark, out, ck)
+
+
+# --- live window counts ----------------------------------------------------------
+
+WINDOW_COUNT_SCHEMA = ("source string, window_start timestamp, window_end timestamp, ticks bigint, "
+                       "batch_id bigint")
+
+
+def run_stream_tick_window_counts(spark: SparkSession, source: str, out_root: str, checkpoint: str,
+                                  length: str = "1 second", lateness: str = "10 minutes",
+                                  available_now: bool = True,
+                                  max_files_per_trigger: int | None = None,
+                                  dedupe_horizon: str | None = None) -> StreamingQuery:
+    """Ticks per source and tumbling window, kept current as ticks arrive.
+
+    A streaming aggregation with an event-time watermark: Spark keeps each
+    window's count in state until the watermark passes the window, and in
+    update mode every micro-batch writes the new counts of the windows it
+    touched (an upsert log under ``batch_id=<n>``).  The view keeps each
+    window's latest count.
+    """
+    ticks = _dedupe(stream_table(spark, source, ("tick_id", "source", "ts"), max_files_per_trigger),
+                    "tick_id", "ts", dedupe_horizon).where(F.col("ts").isNotNull())
+    counts = (ticks.withWatermark("ts", lateness)
+              .groupBy("source", F.window("ts", length).alias("w"))
+              .agg(F.count(F.lit(1)).alias("ticks"))
+              .select("source", F.col("w.start").alias("window_start"),
+                      F.col("w.end").alias("window_end"), "ticks"))
+    root = os.path.join(out_root, "counts")
+    return start(counts, lambda b, i: write_batch(b, root, i), checkpoint, available_now,
+                 output_mode="update")
+
+
+def tick_window_counts_view(spark: SparkSession, out_root: str) -> DataFrame:
+    log = read_batches(spark, os.path.join(out_root, "counts"), WINDOW_COUNT_SCHEMA)
+    return log.groupBy("source", "window_start", "window_end").agg(
+        F.max_by("ticks", "batch_id").alias("ticks"))
+
+
+def stream_tick_window_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Live per-source window counts drained over the stored ticks."""
+    out, ck = _dirs(spark, "stream-window-counts")
+    run_to_end(run_stream_tick_window_counts(spark, table_path(tables_dir, "seq_ticks"), out, ck))
+    return tick_window_counts_view(spark, out)

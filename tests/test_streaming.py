@@ -104,3 +104,8 @@ def test_bounded_dedupe_state_totals(spark, tables, scratch):
                                             dedupe_horizon="1 day"))
     st = transactions.state_amount_totals(spark, tables).select("state", "messages", "amount_total")
     assert_same_rows(rows_of_spark(jobs.state_totals_view(spark, out)), rows_of_spark(st))
+
+
+def test_live_window_counts_equal_batch(spark, tables):
+    assert rows_of_spark(S.stream_tick_window_counts(spark, tables)) == \
+        rows_of_spark(ticks.tick_window_counts(spark, tables))

@@ -50,13 +50,14 @@ def partition_by(df: DataFrame, index: Column, num_partitions: int, out: str = "
 
 def fan_out(df: DataFrame, key: str, fields: Sequence[str], tag: str = "tag",
             value: str = "value") -> DataFrame:
-    """Turn each row into one ``(key, tag, value)`` row per field."""
-    return df.unpivot(key, list(fields), tag, value) if not _extra(df, key, fields) else \
-        df.unpivot([c for c in df.columns if c not in fields], list(fields), tag, value)
+    """Turn each row into one ``(other columns, tag, value)`` row per field.
 
-
-def _extra(df: DataFrame, key: str, fields: Sequence[str]) -> bool:
-    return any(c not in fields and c != key for c in df.columns)
+    ``key`` and every column not in ``fields`` are carried on each output row.
+    """
+    ids = [c for c in df.columns if c not in fields]
+    if key not in ids:
+        raise ValueError(f"key column {key!r} must not be one of the fanned-out fields")
+    return df.unpivot(ids, list(fields), tag, value)
 
 
 def union_all(dfs: Sequence[DataFrame]) -> DataFrame:

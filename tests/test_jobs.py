@@ -122,7 +122,6 @@ def test_digest_replay_job(spark, tables, scratch):
 
 
 def test_window_batch_sizes_job(spark, scratch):
-    import datetime as dt
     from keyloom.plans import ticks
     # Value as epoch milliseconds: ten 1-second windows, the short batch in the first.
     sizes = ticks.window_batch_sizes(spark, timestamp=F.timestamp_millis(F.col("value")))

@@ -1,6 +1,6 @@
 """Sinks: text lines, routed outputs and typed tables.
 
-Outputs are folders of part files; their contract is the multiset of lines
+Outputs are folders of part files; what they promise is the multiset of lines
 or rows, not the file layout.
 """
 

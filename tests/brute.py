@@ -1,4 +1,4 @@
-"""Brute-force reference implementations in plain Python, for small tables.
+"""Brute-force versions of the reports in plain Python, for small tables.
 
 They restate each rule directly (loops, dicts, the json module) so tests can
 compare the Spark plans against an independent, obviously-correct version.

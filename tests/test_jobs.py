@@ -64,6 +64,7 @@ def test_number_jobs(spark, tables, scratch):
 def test_number_job_on_raw_record_files(spark, scratch):
     src = os.path.join(scratch, "in")
     os.makedirs(src)
+    # Record files made up for the test; 'x' is a deliberately bad record.
     with open(os.path.join(src, "a.txt"), "w") as fh:
         fh.write("1,\n2,\n-3,\nx,\n")
     with open(os.path.join(src, "b.txt"), "w") as fh:

@@ -17,6 +17,7 @@ def _one(spark, expr, value, dtype="string"):
     return spark.createDataFrame([(value,)], f"x {dtype}").select(expr(F.col("x")).alias("r")).first()["r"]
 
 
+# The parsing inputs below are made up for the test, malformed ones on purpose.
 @pytest.mark.parametrize("text,want", [
     ("12", 12), ("+12", 12), ("007", 7), ("-0", 0), ("-2147483648", -2147483648),
     ("2147483647", 2147483647), (" 12", None), ("12 ", None), ("12\n", None), ("1.5", None),

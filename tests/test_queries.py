@@ -206,3 +206,18 @@ def test_late_transactions(spark, txn):
     rows = transactions.late_transaction_counts(spark, tables).collect()
     assert sum(r["messages"] for r in rows) <= len(valid)
     assert all(0 <= r["late"] <= r["messages"] for r in rows)
+
+
+@pytest.mark.parametrize("name", ["keyed_totals", "contact_book", "tick_batches", "tick_timed_panes",
+                                  "number_record_errors"])
+def test_results_do_not_depend_on_partition_count(spark, name):
+    tables = os.path.join(data_root(), "sf0.001")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    results = []
+    try:
+        for parts in ("1", "7"):
+            spark.conf.set("spark.sql.shuffle.partitions", parts)
+            results.append(rows_of_spark(SQL_BACKED[name](spark, tables)))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert_same_rows(results[0], results[1])

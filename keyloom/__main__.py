@@ -16,7 +16,10 @@ from pyspark.sql import SparkSession
 
 from keyloom.plans import contacts, keyed, numbers, text, transactions
 from keyloom.streaming import jobs as streams
+from keyloom.plans.transactions import DIGEST_BAGS, PANE_DELAY_SECONDS
+from keyloom.sources.sinks import write_lines
 from keyloom.streaming.common import run_to_end
+from keyloom.streaming.live_panes import open_panes
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -49,6 +52,8 @@ def _parser() -> argparse.ArgumentParser:
     job("transaction-digest-replay", "input", "output", "quarantine")
     sp = job("transaction-digest", "input", "output", "checkpoint")
     sp.add_argument("--continuous", action="store_true", help="keep running on new files")
+    sp.add_argument("--close", action="store_true",
+                    help="input is complete: also write the panes still open at the end")
     return p
 
 
@@ -96,6 +101,10 @@ def main(argv: list[str] | None = None) -> None:
                 q.awaitTermination()
             else:
                 run_to_end(q)
+        if a.close and not a.continuous:
+            still_open = open_panes(spark, checkpoint, "state", list(DIGEST_BAGS), PANE_DELAY_SECONDS)
+            write_lines(transactions.digest_line(still_open), f"{a.output.rstrip('/')}/lines/closed",
+                        "value")
 
 
 if __name__ == "__main__":

@@ -10,12 +10,12 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def render_value(value: str | Column) -> Column:
+def render_values(value: str | Column) -> Column:
     """One decimal line per number; doubles print as Java does (5.0, 1.0E7)."""
     return _col(value).cast("string")
 
 
-def render_pair(key: str | Column, value: str | Column, sep: str = ": ") -> Column:
+def render_pairs(key: str | Column, value: str | Column, sep: str = ": ") -> Column:
     """``key<sep>value``: 'key: value' for aggregates, 'key : value' for merges."""
     return F.concat(_col(key), F.lit(sep), _col(value).cast("string"))
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyloom.functions.render import render_groups, render_pair
+from keyloom.functions.render import render_groups, render_pairs
 from keyloom.operators.cogroup import cogroup_counts, cogroup_many
 from keyloom.operators.ingest import ingest_pairs
 from keyloom.operators.route import union_all
@@ -118,7 +118,7 @@ def run_merge_contact_pairs(spark: SparkSession, email_path: str, phone_path: st
             write_table(_quarantine(parsed), quarantine_path)
         merged = union_all([df.where("valid").select(F.col("kind").alias("source"), "line_id",
                                                      "name", "value") for df in parsed.values()])
-        write_lines(merged, output_path, render_pair("name", "value", " : "))
+        write_lines(merged, output_path, render_pairs("name", "value", " : "))
     finally:
         for df in parsed.values():
             df.unpersist()

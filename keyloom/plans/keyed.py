@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyloom.functions.render import render_pair
+from keyloom.functions.render import render_pairs
 from keyloom.operators.aggregate import mean_per_key, sum_per_key
 from keyloom.operators.custom import CombineFn, MeanFn, combine_custom as combine_per_key
 from keyloom.operators.ingest import ingest_int_pairs, require_valid
@@ -112,7 +112,7 @@ def _run_keyed(spark: SparkSession, input_path: str, output_path: str,
                         .select("line_id", "path", "line_no", "line", "reason"), quarantine_path)
         good = parsed.where("valid")
     result = aggregate(good)
-    write_lines(result, output_path, render_pair(result.columns[0], result.columns[1], ": "))
+    write_lines(result, output_path, render_pairs(result.columns[0], result.columns[1], ": "))
     if not strict:
         parsed.unpersist()
     return result

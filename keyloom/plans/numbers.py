@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyloom.functions.parsing import int32_value, split_records
-from keyloom.functions.render import render_value
+from keyloom.functions.render import render_values
 from keyloom.operators.aggregate import sum_global
 from keyloom.operators.custom import reduce_custom as reduce_rows
 from keyloom.operators.ingest import ingest_records, require_valid
@@ -189,7 +189,7 @@ def run_offset_numbers(spark: SparkSession, input_path: str, output_path: str,
     if even_only:
         good = filter_even(good, "value")
     out = add_parameter(good, "value", adder).select("file_id", "record_no", "value")
-    write_lines(out, output_path, render_value("value"))
+    write_lines(out, output_path, render_values("value"))
     if cached is not None:
         cached.unpersist()
     return out
@@ -209,7 +209,7 @@ def run_number_total(spark: SparkSession, input_path: str, output_path: str,
     """Whole job: the grand total as one decimal line (0 for no records)."""
     good, cached = _records_for_job(spark, input_path, input_format, quarantine_path, strict)
     total = sum_global(good, "value", "total")
-    write_lines(total.coalesce(1), output_path, render_value("total"))
+    write_lines(total.coalesce(1), output_path, render_values("total"))
     if cached is not None:
         cached.unpersist()
     return total
@@ -228,7 +228,7 @@ def run_split_numbers_by_parity(spark: SparkSession, input_path: str, even_path:
     if cached is None:
         routed = routed.persist()
     for route, path in (("even", even_path), ("odd", odd_path)):
-        write_lines(routed.where(F.col("route") == route), path, render_value("value"))
+        write_lines(routed.where(F.col("route") == route), path, render_values("value"))
     (cached if cached is not None else routed).unpersist()
     return routed
 

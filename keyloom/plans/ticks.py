@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyloom.functions.render import render_value
+from keyloom.functions.render import render_values
 from keyloom.operators.panes import timed_panes
 from keyloom.operators.transform import with_key
 from keyloom.operators.windows import (batch_sizes, group_into_batches, tumbling_windows,
@@ -81,5 +81,5 @@ def window_batch_sizes(spark: SparkSession, start: int = 1, end: int = 10000, ke
 def run_window_batch_sizes(spark: SparkSession, output_path: str, **kwargs) -> DataFrame:
     """Whole job: write each batch size as one decimal line."""
     sizes = window_batch_sizes(spark, **kwargs)
-    write_lines(sizes, output_path, render_value("size"))
+    write_lines(sizes, output_path, render_values("size"))
     return sizes

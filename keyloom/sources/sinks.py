@@ -43,7 +43,7 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite",
     writer.parquet(path)
 
 
-def write_pane_lines(lines: DataFrame, path: str, shards: int = 1, line: str = "value") -> None:
+def write_panes(lines: DataFrame, path: str, shards: int = 1, line: str = "value") -> None:
     """Write one firing's pane lines as ``shards`` files.
 
     ``repartition`` (not ``coalesce``) keeps the upstream stateful stage

@@ -29,7 +29,7 @@ from keyloom.plans.numbers import figures_per_file
 from keyloom.plans.transactions import DIGEST_BAGS, PANE_DELAY_SECONDS
 from keyloom.session import fresh_dir, table_path
 from keyloom.sources.messages import read_messages
-from keyloom.sources.sinks import write_pane_lines
+from keyloom.sources.sinks import write_panes
 from keyloom.streaming.common import read_batches, run_to_end, start, stream_table, write_batch
 from keyloom.streaming.live_panes import live_panes, open_panes
 from keyloom.functions.parsing import split_records, int32_value
@@ -358,7 +358,7 @@ def run_transaction_digest(spark: SparkSession, source: str, out_root: str, chec
         def work(b: DataFrame) -> None:
             write_batch(b, os.path.join(out_root, "panes"), batch_id)
             lines = b.select(render_groups("state", *DIGEST_BAGS).alias("value"))
-            write_pane_lines(lines, os.path.join(out_root, "lines", f"batch_id={batch_id}"), shards)
+            write_panes(lines, os.path.join(out_root, "lines", f"batch_id={batch_id}"), shards)
         _persisted(batch, work)
 
     quarantine = msgs.where(~F.col("valid")).select("message_id", "publish_time", "payload", "reason")

@@ -14,7 +14,7 @@ from keyloom.operators.custom import MeanFn, combine_custom, flat_map, flat_map_
 from keyloom.operators.panes import pane_starts, timed_panes
 from keyloom.operators.route import fan_out, partition_by, union_all
 from keyloom.operators.windows import batch_sizes, group_into_batches, tumbling_windows
-from keyloom.functions.render import render_groups, render_pair
+from keyloom.functions.render import render_groups, render_pairs
 
 # Sample integers: one 35-value block, three times.
 BLOCK = [1, 2, -1, 4, 543, 654, 6745, 78, 567, 4566, 346, 454, 567, 4786, 58, 765, 7, 453,
@@ -35,10 +35,10 @@ def test_keyed_sample(spark):
     rows = [("cat", 1), ("cat", 5), ("cat", 9), ("dog", 5), ("dog", 2), ("and", 1), ("and", 2),
             ("and", 6), ("jump", 3), ("tree", 2)]
     df = spark.createDataFrame(rows, "key string, value int")
-    totals = {r[0]: r[1] for r in sum_per_key(df).select(render_pair("key", "total")).collect()
+    totals = {r[0]: r[1] for r in sum_per_key(df).select(render_pairs("key", "total")).collect()
               for r in [r[0].split(": ")]}
     assert totals == {"cat": "15", "dog": "7", "and": "9", "jump": "3", "tree": "2"}
-    means = sorted(r[0] for r in mean_per_key(df).select(render_pair("key", "mean")).collect())
+    means = sorted(r[0] for r in mean_per_key(df).select(render_pairs("key", "mean")).collect())
     assert means == ["and: 3.0", "cat: 5.0", "dog: 3.5", "jump: 3.0", "tree: 2.0"]
 
 

@@ -2,6 +2,7 @@
 
     python -m keyloom keyed-totals --input lines.parquet --output out/ [--quarantine bad/] [--strict]
     python -m keyloom offset-numbers --input files.parquet --output out/ --adder -3
+    python -m keyloom keyed-totals --input wordkeys.txt --output out/ --format text
 
 Run ``python -m keyloom --help`` for every job and its arguments.  Submit
 the same module with ``spark-submit`` on a cluster; the session it builds
@@ -34,10 +35,10 @@ def _parser() -> argparse.ArgumentParser:
         return sp
 
     for name in ("keyed-totals", "keyed-means"):
-        job(name, "input", "output", "quarantine").add_argument("--strict", action="store_true")
+        job(name, "input", "output", "quarantine", "format").add_argument("--strict", action="store_true")
     job("land-keyed-pairs", "input", "table", "quarantine")
     for name in ("contact-book", "merge-contact-pairs"):
-        job(name, "emails", "phones", "output", "quarantine")
+        job(name, "emails", "phones", "output", "quarantine", "format")
     job("land-contact-pairs", "emails", "phones", "table", "quarantine")
     for name in ("even-plus-ten", "number-total"):
         sp = job(name, "input", "output", "quarantine", "format")
@@ -63,15 +64,15 @@ def main(argv: list[str] | None = None) -> None:
     fmt = getattr(a, "format", None) or "table"
     j = a.job
     if j == "keyed-totals":
-        keyed.run_keyed_totals(spark, a.input, a.output, a.quarantine, a.strict)
+        keyed.run_keyed_totals(spark, a.input, a.output, a.quarantine, a.strict, fmt)
     elif j == "keyed-means":
-        keyed.run_keyed_means(spark, a.input, a.output, a.quarantine, a.strict)
+        keyed.run_keyed_means(spark, a.input, a.output, a.quarantine, a.strict, fmt)
     elif j == "land-keyed-pairs":
         keyed.run_land_keyed_pairs(spark, a.input, a.table, a.quarantine)
     elif j == "contact-book":
-        contacts.run_contact_book(spark, a.emails, a.phones, a.output, a.quarantine)
+        contacts.run_contact_book(spark, a.emails, a.phones, a.output, a.quarantine, fmt)
     elif j == "merge-contact-pairs":
-        contacts.run_merge_contact_pairs(spark, a.emails, a.phones, a.output, a.quarantine)
+        contacts.run_merge_contact_pairs(spark, a.emails, a.phones, a.output, a.quarantine, fmt)
     elif j == "land-contact-pairs":
         contacts.run_land_contact_pairs(spark, a.emails, a.phones, a.table, a.quarantine)
     elif j == "even-plus-ten":

@@ -16,7 +16,8 @@ from keyloom.operators.ingest import ingest_pairs
 from keyloom.operators.route import union_all
 from keyloom.sources import contact_lines
 from keyloom.sources.sinks import write_lines, write_table
-from keyloom.sources.tables import distinct_copies, read_table
+from keyloom.plans.keyed import lines_from
+from keyloom.sources.tables import read_table
 
 KINDS = ("email", "phone")
 LINE_COLUMNS = ("line_id", "path", "line_no", "line")
@@ -82,8 +83,8 @@ def land_contact_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- whole jobs -------------------------------------------------------------
 
 
-def _read(spark: SparkSession, path: str, kind: str) -> DataFrame:
-    return parse_contacts(distinct_copies(spark.read.parquet(path).select(*LINE_COLUMNS)), kind)
+def _read(spark: SparkSession, path: str, kind: str, input_format: str = "table") -> DataFrame:
+    return parse_contacts(lines_from(spark, path, input_format), kind)
 
 
 def _quarantine(parsed: dict[str, DataFrame]) -> DataFrame:
@@ -93,10 +94,10 @@ def _quarantine(parsed: dict[str, DataFrame]) -> DataFrame:
 
 
 def run_contact_book(spark: SparkSession, email_path: str, phone_path: str, output_path: str,
-                     quarantine_path: str | None = None) -> DataFrame:
+                     quarantine_path: str | None = None, input_format: str = "table") -> DataFrame:
     """Whole job: 'name : [emails] : [phones]' lines, '[]' for an empty side."""
-    parsed = {"email": _read(spark, email_path, "email").persist(),
-              "phone": _read(spark, phone_path, "phone").persist()}
+    parsed = {"email": _read(spark, email_path, "email", input_format).persist(),
+              "phone": _read(spark, phone_path, "phone", input_format).persist()}
     try:
         if quarantine_path:
             write_table(_quarantine(parsed), quarantine_path)
@@ -109,10 +110,11 @@ def run_contact_book(spark: SparkSession, email_path: str, phone_path: str, outp
 
 
 def run_merge_contact_pairs(spark: SparkSession, email_path: str, phone_path: str,
-                            output_path: str, quarantine_path: str | None = None) -> DataFrame:
+                            output_path: str, quarantine_path: str | None = None,
+                            input_format: str = "table") -> DataFrame:
     """Whole job: one 'name : value' line per valid pair of either file."""
-    parsed = {"email": _read(spark, email_path, "email").persist(),
-              "phone": _read(spark, phone_path, "phone").persist()}
+    parsed = {"email": _read(spark, email_path, "email", input_format).persist(),
+              "phone": _read(spark, phone_path, "phone", input_format).persist()}
     try:
         if quarantine_path:
             write_table(_quarantine(parsed), quarantine_path)

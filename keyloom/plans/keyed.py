@@ -17,6 +17,7 @@ from keyloom.operators.custom import CombineFn, MeanFn, combine_custom as combin
 from keyloom.operators.ingest import ingest_int_pairs, require_valid
 from keyloom.operators.sketches import approx_distinct_by_group, heavy_keys
 from keyloom.sources import keyed_lines as read_keyed_lines
+from keyloom.sources.text import read_lines
 from keyloom.sources.sinks import write_lines, write_table
 from keyloom.sources.tables import distinct_copies, read_table
 
@@ -95,13 +96,28 @@ def pair_line_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- whole jobs -------------------------------------------------------------
 
 
-def _read_lines_table(spark: SparkSession, input_path: str) -> DataFrame:
-    return distinct_copies(spark.read.parquet(input_path).select(*LINE_COLUMNS))
+def lines_from(spark: SparkSession, input_path: str, input_format: str = "table") -> DataFrame:
+    """Pair lines as ``line_id, path, line_no, line``.
+
+    ``table``: a parquet table with those columns (copies removed).
+    ``text``: plain text files (a file, folder or glob), one row per line;
+    every line is its own record, identified by a generated id.
+    """
+    if input_format == "table":
+        return distinct_copies(spark.read.parquet(input_path).select(*LINE_COLUMNS))
+    return read_lines(spark, input_path).select(
+        F.monotonically_increasing_id().alias("line_id"), F.input_file_name().alias("path"),
+        F.lit(None).cast("int").alias("line_no"), F.col("value").alias("line"))
+
+
+def _read_lines_table(spark: SparkSession, input_path: str, input_format: str = "table") -> DataFrame:
+    return lines_from(spark, input_path, input_format)
 
 
 def _run_keyed(spark: SparkSession, input_path: str, output_path: str,
-               quarantine_path: str | None, strict: bool, aggregate) -> DataFrame:
-    parsed = parse_keyed_lines(_read_lines_table(spark, input_path))
+               quarantine_path: str | None, strict: bool, aggregate,
+               input_format: str = "table") -> DataFrame:
+    parsed = parse_keyed_lines(_read_lines_table(spark, input_path, input_format))
     if strict:
         good = require_valid(parsed, F.concat_ws(" ", F.lit("line_id"), F.col("line_id").cast("string"),
                                                  F.col("line")))
@@ -119,21 +135,23 @@ def _run_keyed(spark: SparkSession, input_path: str, output_path: str,
 
 
 def run_keyed_totals(spark: SparkSession, input_path: str, output_path: str,
-                     quarantine_path: str | None = None, strict: bool = False) -> DataFrame:
+                     quarantine_path: str | None = None, strict: bool = False,
+                     input_format: str = "table") -> DataFrame:
     """Whole job: 'key: total' lines from a keyed-lines table.
 
     Bad lines go to ``quarantine_path`` (line_id, path, line_no, line,
     reason); with ``strict`` the first bad line fails the job instead.
     """
     return _run_keyed(spark, input_path, output_path, quarantine_path, strict,
-                      lambda d: sum_per_key(d, "key", "value", "total"))
+                      lambda d: sum_per_key(d, "key", "value", "total"), input_format)
 
 
 def run_keyed_means(spark: SparkSession, input_path: str, output_path: str,
-                    quarantine_path: str | None = None, strict: bool = False) -> DataFrame:
+                    quarantine_path: str | None = None, strict: bool = False,
+                    input_format: str = "table") -> DataFrame:
     """Whole job: 'key: mean' lines, doubles printed as Java prints them."""
     return _run_keyed(spark, input_path, output_path, quarantine_path, strict,
-                      lambda d: mean_per_key(d, "key", "value", "mean"))
+                      lambda d: mean_per_key(d, "key", "value", "mean"), input_format)
 
 
 def run_land_keyed_pairs(spark: SparkSession, input_path: str, table_path: str,

@@ -149,3 +149,40 @@ def test_digest_stream_writes_pane_lines(spark, tables, scratch):
     fired = jobs.digest_view(spark, out).count()
     lines = spark.read.text(os.path.join(out, "lines"), lineSep="\n").count()
     assert lines == fired
+
+
+def _write(folder, name, text_body):
+    os.makedirs(folder, exist_ok=True)
+    with open(os.path.join(folder, name), "w", encoding="utf-8") as fh:
+        fh.write(text_body)
+    return os.path.join(folder, name)
+
+
+def test_keyed_jobs_on_plain_text_sample(spark, scratch):
+    src = _write(os.path.join(scratch, "in"), "wordkeys.txt",
+                 "cat,1\ndog,5\ncat,5\nand,1\njump,3\nand,2\ncat,9\ntree,2\ndog,2\nand,6\n")
+    keyed.run_keyed_totals(spark, src, os.path.join(scratch, "totals"), input_format="text")
+    assert _lines(spark, os.path.join(scratch, "totals")) == [
+        "and: 9", "cat: 15", "dog: 7", "jump: 3", "tree: 2"]
+    keyed.run_keyed_means(spark, src, os.path.join(scratch, "means"), input_format="text")
+    assert _lines(spark, os.path.join(scratch, "means")) == [
+        "and: 3.0", "cat: 5.0", "dog: 3.5", "jump: 3.0", "tree: 2.0"]
+
+
+def test_contact_jobs_on_plain_text_sample(spark, scratch):
+    emails = _write(os.path.join(scratch, "e"), "emails.txt",
+                    "amy,amy@example.com\ncarl,carl@example.com\njulia,julia@example.com\n"
+                    "carl,carl@email.com\n")
+    phones = _write(os.path.join(scratch, "p"), "phones.txt",
+                    "amy,111-222-3333\njames,222-333-4444\namy,333-444-5555\ncarl,444-555-6666\n")
+    contacts.run_contact_book(spark, emails, phones, os.path.join(scratch, "book"), input_format="text")
+    assert _lines(spark, os.path.join(scratch, "book")) == [
+        "amy : [amy@example.com] : [111-222-3333, 333-444-5555]",
+        "carl : [carl@email.com, carl@example.com] : [444-555-6666]",
+        "james : [] : [222-333-4444]",
+        "julia : [julia@example.com] : []",
+    ]
+    contacts.run_merge_contact_pairs(spark, emails, phones, os.path.join(scratch, "merged"),
+                                     input_format="text")
+    merged = _lines(spark, os.path.join(scratch, "merged"))
+    assert len(merged) == 8 and "amy : 111-222-3333" in merged

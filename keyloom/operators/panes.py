@@ -129,31 +129,34 @@ def _summarise_blocks(batches: Iterator[pd.DataFrame], delay_us: int,
 
 def _resolve_entries(batches: Iterator[pd.DataFrame], delay_us: int,
                      block_us: int) -> Iterator[pd.DataFrame]:
-    """Phase 2: per key, walk its block summaries in order.
+    """Phase 2: walk each key's block summaries in block order.
 
-    Yields each block's true entry and the start of the pane carried into it
-    (NULL when no earlier pane reaches into the block).
+    The input is sorted by (key, block), so the walk streams row by row,
+    carrying the end of the last pane from block to block (reset at each new
+    key) and holding one block summary at a time.  Yields each block's true
+    entry and the start of the pane carried into it (NULL when no earlier
+    pane reaches into the block).
     """
-    out = _Frames(["k", "b", "entry", "inherited"])
-    for done, run in _runs(batches, ["k"], ["k", "b", "run_ends", "exits"]):
-        order = np.argsort(run["b"], kind="stable")
-        carry_exit = None
-        entries, inherited = [], []
-        for i in order:
-            bs = int(run["b"][i]) * block_us
-            ends, exits = run["run_ends"][i], run["exits"][i]
+    cur_key: object = object()
+    carry_exit = None
+    for pdf in batches:
+        keys, entries, inherited = [], [], []
+        for k, b, ends, exits in zip(pdf["k"].tolist(), pdf["b"].tolist(),
+                                     pdf["run_ends"].tolist(), pdf["exits"].tolist()):
+            if k != cur_key:
+                cur_key, carry_exit = k, None
+            bs = int(b) * block_us
             reaches = carry_exit is not None and carry_exit > bs
             e = carry_exit if reaches else bs
+            keys.append(k)
             entries.append(e)
             inherited.append(carry_exit - delay_us if reaches else None)
             j = int(np.searchsorted(np.asarray(ends, dtype=np.int64), e, "left"))
             if j < len(ends):
                 carry_exit = int(exits[j])
-        out.add(k=list(run["k"][order]), b=list(run["b"][order]), entry=entries, inherited=inherited)
-        if done and (frame := out.take()) is not None:
-            yield frame.astype({"inherited": "Int64"})
-    if (frame := out.take()) is not None:
-        yield frame.astype({"inherited": "Int64"})
+        if keys:
+            yield pd.DataFrame({"k": keys, "b": pdf["b"].to_numpy(), "entry": entries,
+                                "inherited": pd.array(inherited, dtype="Int64")})
 
 
 def _cut_blocks(batches: Iterator[pd.DataFrame], delay_us: int) -> Iterator[pd.DataFrame]:

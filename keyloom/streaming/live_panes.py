@@ -8,6 +8,12 @@ pane is over), and its contents are then discarded.  The open pane of each
 key is kept in the query's checkpointed state, so a restart neither loses
 nor repeats a pane.
 
+The time column is the arrival time, so a key's elements arrive in time
+order (within a micro-batch they are sorted); an element older than the
+watermark is dropped by Spark as late.  Replaying stored files out of time
+order across micro-batches is therefore not supported; the batch replay
+(``operators.panes``) handles any order.
+
 At the end of a bounded input the last pane of every key is still open;
 :func:`open_panes` reads those from the checkpoint so a drained replay can
 report its final result.

@@ -203,9 +203,20 @@ def test_approx_top_keys(spark):
 
 def test_late_transactions(spark, txn):
     tables, _, valid = txn
-    rows = transactions.late_transaction_counts(spark, tables).collect()
-    assert sum(r["messages"] for r in rows) <= len(valid)
-    assert all(0 <= r["late"] <= r["messages"] for r in rows)
+    gaps = defaultdict(list)
+    for m in valid:
+        try:
+            sent = dt.datetime.strptime(m["tr_time_str"] or "", "%Y-%m-%d %H:%M:%S")
+        except ValueError:
+            continue
+        arrival = m["publish_time"].replace(tzinfo=None)
+        gaps[m["state"]].append((arrival - sent).total_seconds() / 60)
+    every = sorted(g for v in gaps.values() for g in v)
+    offset = round(every[len(every) // 2] / 15) * 15
+    want = {s: (len(v), sum(1 for g in v if g - offset >= 10)) for s, v in gaps.items()}
+    got = {r["state"]: (r["messages"], r["late"])
+           for r in transactions.late_transaction_counts(spark, tables).collect()}
+    assert got == want
 
 
 @pytest.mark.parametrize("name", ["keyed_totals", "contact_book", "tick_batches", "tick_timed_panes",

@@ -109,3 +109,28 @@ def test_bounded_dedupe_state_totals(spark, tables, scratch):
 def test_live_window_counts_equal_batch(spark, tables):
     assert rows_of_spark(S.stream_tick_window_counts(spark, tables)) == \
         rows_of_spark(ticks.tick_window_counts(spark, tables))
+
+
+def test_busy_key_fires_on_time_across_batches(spark, scratch):
+    import datetime as dt
+    from keyloom.operators.panes import pane_starts
+    # A made-up source ticking every 4 minutes for 3 hours never goes quiet for
+    # the 10-minute pane length; its ticks land as three time-ordered files.
+    base = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+    rows = [(i, "busy", i, base + dt.timedelta(minutes=4 * i)) for i in range(45)]
+    src = os.path.join(scratch, "src")
+    for part in range(3):
+        chunk = rows[part * 15:(part + 1) * 15]
+        spark.createDataFrame(chunk, "tick_id bigint, source string, seq bigint, ts timestamp") \
+            .coalesce(1).write.parquet(os.path.join(src, f"part{part}"))
+    out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
+    run_to_end(jobs.run_stream_tick_panes(spark, os.path.join(src, "part*"), out, ck,
+                                          lateness="0 seconds", max_files_per_trigger=1))
+    fired = jobs.tick_panes_view(spark, out)
+    assert fired.count() >= 10
+    everything = jobs.tick_panes_view(spark, out, ck)
+    df = spark.createDataFrame(rows, "tick_id bigint, source string, seq bigint, ts timestamp")
+    want = sorted({r["pane_start"] for r in pane_starts(df, "source", "ts", 600).collect()})
+    got = sorted(r["pane_start"] for r in everything.collect())
+    assert got == want
+    assert sorted(t for r in everything.collect() for t in r["tick_ids"]) == list(range(45))

@@ -232,19 +232,35 @@ def pane_starts(df: DataFrame, key: str, ts: str, delay_seconds: float,
 
 
 def timed_panes(df: DataFrame, key: str, ts: str, delay_seconds: float,
-                values: dict[str, str], sort_values: bool = True) -> DataFrame:
+                values: dict[str, str], sort_values: bool = True,
+                distinct_by: str | None = None, block_panes: int = BLOCK_PANES) -> DataFrame:
     """One row per pane: key, pane_start, pane_end and one sorted bag per value column.
 
-    ``values`` maps an output bag name to the column it collects.
+    ``values`` maps an output bag name to the column it collects.  Rows are
+    first grouped per (key, time) with a map-side partial step; with
+    ``distinct_by`` (an id whose repeats are copies) that grouping collects
+    a set and so also removes copies.  The pane cut runs on the (key, time)
+    pairs, its narrow result is joined onto the grouped rows in their
+    existing partitioning, and the per-time bags are merged per pane.
     """
-    cut = pane_starts(df, key, ts, delay_seconds)
-    aggs = []
-    for name, col in values.items():
-        bag = F.collect_list(F.col(col))
-        aggs.append((F.sort_array(bag) if sort_values else bag).alias(name))
-    end = F.col("pane_start") + F.make_dt_interval(secs=F.lit(float(delay_seconds)))
-    return (cut.groupBy(key, "pane_start").agg(*aggs)
-               .select(key, "pane_start", end.alias("pane_end"), *values.keys()))
+    delay_us = int(round(delay_seconds * MICROS_PER_SECOND))
+    key_type = df.schema[key].dataType.simpleString()
+    rows = df.where(F.col(key).isNotNull() & F.col(ts).isNotNull())
+    member = F.struct(*[F.col(c).alias(n) for n, c in values.items()],
+                      *([F.col(distinct_by).alias("__id")] if distinct_by else []))
+    collect = F.collect_set if distinct_by else F.collect_list
+    per_time = rows.groupBy(F.col(key).alias("__k"), F.unix_micros(F.col(ts)).alias("__t")) \
+                   .agg(collect(member).alias("__bag"))
+    cut = _assign_starts(per_time.select(F.col("__k").alias("k"), F.col("__t").alias("t")),
+                         key_type, delay_us, block_panes)
+    placed = per_time.join(cut, (per_time["__k"] == cut["k"]) & (per_time["__t"] == cut["t"]))
+    merged = placed.groupBy("__k", "s").agg(F.flatten(F.collect_list("__bag")).alias("__bag"))
+    bags = []
+    for name in values:
+        bag = F.col("__bag")[name]
+        bags.append((F.sort_array(bag) if sort_values else bag).alias(name))
+    return merged.select(F.col("__k").alias(key), F.timestamp_micros("s").alias("pane_start"),
+                         F.timestamp_micros(F.col("s") + F.lit(delay_us)).alias("pane_end"), *bags)
 
 
 def pane_counts(df: DataFrame, key: str, ts: str, delay_seconds: float,

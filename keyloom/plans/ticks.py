@@ -15,6 +15,7 @@ from keyloom.operators.transform import with_key
 from keyloom.operators.windows import (batch_sizes, group_into_batches, tumbling_windows,
                                        with_timestamps)
 from keyloom.sources import generate_sequence, seq_ticks
+from keyloom.sources.tables import read_table
 from keyloom.sources.sinks import write_lines
 
 BATCH_SIZE = 100
@@ -55,9 +56,15 @@ def tick_batches(spark: SparkSession, tables_dir: str, batch_size: int = BATCH_S
 
 def tick_timed_panes(spark: SparkSession, tables_dir: str,
                      delay_seconds: float = PANE_DELAY_SECONDS) -> DataFrame:
-    """Per source, panes that open at a tick and close ``delay`` later."""
-    ticks = timed_ticks(spark, tables_dir)
-    return timed_panes(ticks, "source", "ts", delay_seconds, {"tick_ids": "tick_id"})
+    """Per source, panes that open at a tick and close ``delay`` later.
+
+    Copies of a tick are removed inside the per-time grouping of the pane
+    job rather than by a separate shuffle.
+    """
+    ticks = read_table(spark, tables_dir, "seq_ticks", ("tick_id", "source", "ts")) \
+        .where(F.col("ts").isNotNull())
+    return timed_panes(ticks, "source", "ts", delay_seconds, {"tick_ids": "tick_id"},
+                       distinct_by="tick_id")
 
 
 def window_batch_sizes(spark: SparkSession, start: int = 1, end: int = 10000, key: str = "000",

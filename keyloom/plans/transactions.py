@@ -165,16 +165,29 @@ def digest_pane_counts(spark: SparkSession, tables_dir: str,
     return pane_counts(msgs, "state", "publish_time", delay_seconds, "messages")
 
 
-def digest_panes(msgs: DataFrame, delay_seconds: float = PANE_DELAY_SECONDS) -> DataFrame:
-    """Valid messages -> one row per state and pane with the three sorted bags."""
-    return timed_panes(msgs, "state", "publish_time", delay_seconds, DIGEST_BAGS)
+def digest_panes(msgs: DataFrame, delay_seconds: float = PANE_DELAY_SECONDS,
+                 distinct_by: str | None = None) -> DataFrame:
+    """Valid messages -> one row per state and pane with the three sorted bags.
+
+    With ``distinct_by`` the messages may still hold redelivered copies; they
+    are removed inside the pane grouping.
+    """
+    return timed_panes(msgs, "state", "publish_time", delay_seconds, DIGEST_BAGS,
+                       distinct_by=distinct_by)
 
 
 def transaction_digest_replay(spark: SparkSession, tables_dir: str,
                               delay_seconds: float = PANE_DELAY_SECONDS) -> DataFrame:
-    """Batch backfill of the digest, panes cut on arrival time."""
-    msgs = valid_messages(spark, tables_dir, ("state", "publish_time", *DIGEST_BAGS.values()))
-    return digest_panes(msgs, delay_seconds)
+    """Batch backfill of the digest, panes cut on arrival time.
+
+    Messages are decoded from the scan; redelivered copies are removed inside
+    the per-time grouping of the pane job, so the rows cross one shuffle
+    before the small per-time bags are merged per pane.
+    """
+    raw = read_table(spark, tables_dir, "txn_messages", ("message_id", "publish_time", "payload"))
+    msgs = ingest_json(raw, "payload").where("valid").select(
+        "message_id", "state", "publish_time", *DIGEST_BAGS.values())
+    return digest_panes(msgs, delay_seconds, distinct_by="message_id")
 
 
 def digest_line(panes: DataFrame) -> DataFrame:

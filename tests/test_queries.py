@@ -232,3 +232,13 @@ def test_results_do_not_depend_on_partition_count(spark, name):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert_same_rows(results[0], results[1])
+
+
+def test_pane_counts_equal_digest_bag_sizes(spark):
+    tables = os.path.join(data_root(), "odd")
+    counts = {(r["state"], r["pane_start"]): r["messages"]
+              for r in transactions.digest_pane_counts(spark, tables).collect()}
+    digest = {(r["state"], r["pane_start"]): (len(r["first_names"]), len(r["products"]), len(r["cities"]))
+              for r in transactions.transaction_digest_replay(spark, tables).collect()}
+    assert set(counts) == set(digest)
+    assert all(digest[k] == (n, n, n) for k, n in counts.items())

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from keyloom.functions.render import render_pairs
 from keyloom.operators.aggregate import mean_per_key, sum_per_key
 from keyloom.operators.custom import CombineFn, MeanFn, combine_custom as combine_per_key
-from keyloom.operators.ingest import ingest_int_pairs, require_valid
+from keyloom.operators.ingest import ingest_int_pairs, ingest_pairs, require_valid
 from keyloom.operators.sketches import approx_distinct_by_group, heavy_keys
-from keyloom.sources import keyed_lines as read_keyed_lines
+from keyloom.sources import contact_lines, keyed_lines as read_keyed_lines
 from keyloom.sources.text import read_lines
 from keyloom.sources.sinks import write_lines, write_table
 from keyloom.sources.tables import distinct_copies, read_table
@@ -79,9 +79,6 @@ def pair_line_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     The keyed table needs an integer value; contact values may be any text.
     """
-    from keyloom.operators.ingest import ingest_pairs
-    from keyloom.sources import contact_lines
-
     keyed = parse_keyed_lines(read_keyed_lines(spark, tables_dir, ("line_id", "path", "line")))
     parts = [keyed.select(F.lit("keyed").alias("source"), "path", "valid")]
     for kind in ("email", "phone"):

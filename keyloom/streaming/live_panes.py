@@ -34,18 +34,19 @@ MICROS = 1_000_000
 def _pane_function(key: str, values: Sequence[str], delay_us: int):
     bags = list(values)
 
-    def emit(k, start, members):
-        frame = {key: [k], "pane_start_us": [start]}
-        for name, items in zip(bags, members):
-            frame[name] = [list(items)]
-        return pd.DataFrame(frame)
+    def frame(k, fired: list) -> pd.DataFrame:
+        """All panes a call fires, as one frame."""
+        data = {key: [k] * len(fired), "pane_start_us": [start for start, _ in fired]}
+        for i, name in enumerate(bags):
+            data[name] = [list(members[i]) for _, members in fired]
+        return pd.DataFrame(data)
 
     def fn(group_key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState):
         k = group_key[0]
         if state.hasTimedOut:
             start, _deadline, *members = state.get
             state.remove()
-            yield emit(k, start, members)
+            yield frame(k, [(start, members)])
             return
         frames = [p for p in pdfs if len(p)]
         if not frames:
@@ -56,23 +57,26 @@ def _pane_function(key: str, values: Sequence[str], delay_us: int):
             members = [list(m) for m in members]
         else:
             start, deadline, members = None, None, None
+        fired = []
         ts = pdf["__t"].to_numpy()
         cols = [pdf[v].tolist() for v in bags]
         for i, t in enumerate(ts):
             t = int(t)
             if start is None or t >= deadline:
                 if start is not None:
-                    yield emit(k, start, members)
+                    fired.append((start, members))
                 start, deadline, members = t, t + delay_us, [[] for _ in bags]
             for m, col in zip(members, cols):
                 m.append(col[i])
         watermark_ms = state.getCurrentWatermarkMs()
         if watermark_ms > 0 and deadline // 1000 <= watermark_ms:
             state.remove()
-            yield emit(k, start, members)
-            return
-        state.update((start, deadline, *members))
-        state.setTimeoutTimestamp(deadline // 1000)
+            fired.append((start, members))
+        else:
+            state.update((start, deadline, *members))
+            state.setTimeoutTimestamp(deadline // 1000)
+        if fired:
+            yield frame(k, fired)
 
     return fn
 

@@ -112,7 +112,7 @@ def reduce_custom(df: DataFrame, column: str, reducer: Callable[[Any, Any], Any]
 class CombineFn:
     """A mergeable aggregate: create, add, merge and extract.
 
-    Override ``add_batch`` for a vectorised add over a pandas Series.
+    Override ``add_batch`` for a vectorised add over a NumPy array of values.
     """
 
     def create(self) -> Any:
@@ -121,7 +121,7 @@ class CombineFn:
     def add(self, acc: Any, value: Any) -> Any:
         raise NotImplementedError
 
-    def add_batch(self, acc: Any, values: pd.Series) -> Any:
+    def add_batch(self, acc: Any, values: np.ndarray) -> Any:
         for v in values:
             acc = self.add(acc, v)
         return acc
@@ -173,7 +173,7 @@ def combine_custom(df: DataFrame, key: str, value: str, fn: CombineFn,
             values = pdf[value].to_numpy()
             for k, idx in pdf.groupby(key, sort=False, dropna=False).indices.items():
                 acc = accs.get(k)
-                accs[k] = fn.add_batch(fn.create() if acc is None else acc, pd.Series(values[idx]))
+                accs[k] = fn.add_batch(fn.create() if acc is None else acc, values[idx])
         if accs:
             yield pd.DataFrame({key: list(accs.keys()),
                                 "acc": [pickle.dumps(a) for a in accs.values()]})

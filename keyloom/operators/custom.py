@@ -35,8 +35,8 @@ def flat_map(df: DataFrame, fn: Callable[[dict], Iterable[dict | tuple]],
             rows: list = []
             for rec in pdf.to_dict("records"):
                 for out in fn(rec):
-                    rows.append(out if isinstance(out, dict) else dict(zip(names, out)))
-            yield pd.DataFrame(rows, columns=names)
+                    rows.append(tuple(out[n] for n in names) if isinstance(out, dict) else tuple(out))
+            yield pd.DataFrame.from_records(rows, columns=names)
 
     return df.mapInPandas(run, out_schema)
 

@@ -134,3 +134,28 @@ def test_busy_key_fires_on_time_across_batches(spark, scratch):
     got = sorted(r["pane_start"] for r in everything.collect())
     assert got == want
     assert sorted(t for r in everything.collect() for t in r["tick_ids"]) == list(range(45))
+
+
+def test_read_messages_from_json_lines(spark, scratch):
+    import json
+    from keyloom.operators.ingest import ingest_json
+    from keyloom.sources.messages import read_messages
+    from keyloom.streaming.common import read_batches, start, write_batch
+    # Messages made up for the test, one of them without a required field.
+    src = os.path.join(scratch, "in")
+    os.makedirs(src)
+    msgs = [{"message_id": "1", "publish_time": "2026-03-02T00:00:00Z",
+             "payload": json.dumps({"first_name": "Ana", "state": "CA", "product": "p", "city": "c"})},
+            {"message_id": "2", "publish_time": "2026-03-02T00:01:00Z",
+             "payload": json.dumps({"first_name": "Bo", "state": "NY"})}]
+    with open(os.path.join(src, "m.json"), "w") as fh:
+        fh.write("\n".join(json.dumps(m) for m in msgs) + "\n")
+    stream = read_messages(spark, src, "json",
+                           schema="message_id string, publish_time timestamp, payload string")
+    decoded = ingest_json(stream, "payload").select("message_id", "outcome", "state")
+    out = os.path.join(scratch, "out")
+    run_to_end(start(decoded, lambda b, i: write_batch(b, out, i), os.path.join(scratch, "ck")))
+    got = sorted(tuple(r) for r in read_batches(
+        spark, out, "message_id string, outcome string, state string, batch_id bigint")
+        .drop("batch_id").collect())
+    assert got == [("1", "valid", "CA"), ("2", "missing_field", "NY")]

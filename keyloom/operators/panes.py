@@ -49,18 +49,25 @@ def _runs(batches: Iterator[pd.DataFrame], by: list[str], cols: list[str]
         if not n:
             continue
         arrays = {c: pdf[c].to_numpy() for c in cols}
-        keys = list(zip(*[pdf[c].tolist() for c in by]))
-        cuts = [0] + [i for i in range(1, n) if keys[i] != keys[i - 1]] + [n]
+        by_arrays = [pdf[c].to_numpy() for c in by]
+        change = np.zeros(n - 1, dtype=bool)
+        for arr in by_arrays:
+            change |= arr[1:] != arr[:-1]
+        cuts = [0] + (np.flatnonzero(change) + 1).tolist() + [n]
         runs = list(zip(cuts[:-1], cuts[1:]))
+
+        def key_at(i: int) -> tuple:
+            return tuple(arr[i] for arr in by_arrays)
+
         for j, (a, b) in enumerate(runs):
             run = {c: arr[a:b] for c, arr in arrays.items()}
-            if pending is not None and keys[a] == pending_key:
+            if pending is not None and key_at(a) == pending_key:
                 run = {c: np.concatenate([pending[c], run[c]]) for c in cols}
             elif pending is not None:
                 yield False, pending
             pending, pending_key = None, None
             if j == len(runs) - 1:
-                pending, pending_key = run, keys[a]
+                pending, pending_key = run, key_at(a)
             else:
                 yield j == len(runs) - 2, run
     if pending is not None:

@@ -1,7 +1,6 @@
 """Rules on words and lines, with lines that many documents of one host share.
 
-All work is done by DataFrame functions. Lines are compared in lower case, trimmed and with every
-number read as 0. A line that stands in too large a share of a host's documents is boilerplate; a
+All work is done by DataFrame functions. Lines are compared trimmed and in lower case. A line that stands in too large a share of a host's documents is boilerplate; a
 document that is mostly such lines is rejected.
 """
 
@@ -20,10 +19,11 @@ def _trimmed(text: Column) -> Column:
     return F.btrim(text, F.lit(_SPACE))
 
 
-def _repeated_words(words: Column, count: Column) -> Column:
-    """Words in runs of three that occur more than once in the text, the first run included."""
-    windows = F.transform(F.sequence(F.lit(0), count - 3), lambda i: F.xxhash64(F.get(words, i), F.get(words, i + 1), F.get(words, i + 2)))
-    return F.when(count >= 3, windows).otherwise(F.array().cast("array<long>"))
+def _windows(words: Column) -> Column:
+    """A hash of each run of three words."""
+    count = F.size(words) - 2
+    runs = F.arrays_zip(F.slice(words, 1, count).alias("a"), F.slice(words, 2, count).alias("b"), F.slice(words, 3, count).alias("c"))
+    return F.when(count > 0, F.transform(runs, lambda run: F.xxhash64(run))).otherwise(F.array().cast("array<long>"))
 
 
 def _ordered(windows: Column) -> Column:
@@ -32,11 +32,12 @@ def _ordered(windows: Column) -> Column:
 
 
 def _covered(ordered: Column) -> Column:
-    """How many words the windows cover that equal a neighbour in sorted order."""
-    same = lambda i, j: F.coalesce(F.get(ordered, i)["window"] == F.get(ordered, j)["window"], F.lit(False))
-    twice = F.filter(F.sequence(F.lit(0), F.size(ordered) - 1), lambda i: same(i, i + 1) | same(i, i - 1))
-    places = F.transform(twice, lambda i: F.get(ordered, i)["at"])
-    return F.coalesce(F.size(F.array_distinct(F.flatten(F.transform(places, lambda at: F.array(at, at + 1, at + 2))))), F.lit(0))
+    """How many words those windows cover that equal a neighbour in sorted order."""
+    count = F.size(ordered) - 1
+    pairs = F.arrays_zip(F.slice(ordered, 1, count).alias("x"), F.slice(ordered, 2, count).alias("y"))
+    equal = F.filter(pairs, lambda pair: pair["x"]["window"] == pair["y"]["window"])
+    places = F.array_distinct(F.flatten(F.transform(equal, lambda pair: F.array(pair["x"]["at"], pair["y"]["at"]))))
+    return F.size(F.array_distinct(F.flatten(F.transform(places, lambda at: F.array(at, at + 1, at + 2)))))
 
 
 def text_statistics(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text", host: str = "source") -> DataFrame:
@@ -53,8 +54,8 @@ def text_statistics(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "tex
         "row", "doc_id", "host", F.size("words").cast("long").alias("n_words"), F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
         F.regexp_count("text", F.lit("[#*$%&|<>]")).cast("long").alias("n_symbols"),
         (F.size("own_lines") - F.size(F.array_distinct("own_lines"))).cast("long").alias("n_dup_lines"),
-        _repeated_words(F.col("words"), F.size("words")).alias("windows"),
-        F.transform("own_lines", lambda line: F.struct(F.xxhash64(F.regexp_replace(F.lower(_trimmed(line)), "[0-9]+", "0")).alias("line"), F.length(line).alias("chars"))).alias("lines"))
+        _windows(F.col("words")).alias("windows"),
+        F.transform("own_lines", lambda line: F.struct(F.xxhash64(F.lower(_trimmed(line))).alias("line"), F.length(line).alias("chars"))).alias("lines"))
     rows = rows.withColumn("ordered", _ordered(F.col("windows"))).drop("windows")
     return rows.withColumn("n_repeat_words", F.when(F.col("ordered").isNull(), 0).otherwise(_covered(F.col("ordered"))).cast("long")).drop("ordered")
 

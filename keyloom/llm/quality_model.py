@@ -16,11 +16,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 
 from keyloom.llm.labelled import sample, scored, sigmoid
-from keyloom.llm.words import SPACED, mix, text_bytes, word_spans
+from keyloom.llm.words import SPACED, mix, pieces, text_bytes, word_spans
 
 _WORDS = 1 << 14  # places for hashed words
 _RANGES = 12  # ranges of each statistic
 _RANK = 6
+_STATISTICS = 13
 
 
 class Sparse(NamedTuple):
@@ -85,6 +86,12 @@ def features(texts: pa.Array, edges: np.ndarray) -> Sparse:
     return Sparse(np.concatenate([place, ranges.ravel()])[order], values[order], np.searchsorted(rows[order], np.arange(len(texts) + 1)))
 
 
+def joined(parts: Sequence[Sparse]) -> Sparse:
+    """The texts of several parts in one."""
+    sizes = np.concatenate([np.diff(x.bounds) for x in parts])
+    return Sparse(np.concatenate([x.places for x in parts]), np.concatenate([x.values for x in parts]), np.concatenate([[0], np.cumsum(sizes)]))
+
+
 class Machine:
     """Weights and vectors of the features."""
 
@@ -127,7 +134,7 @@ class Machine:
 
 
 def score_quality(docs: DataFrame, labels: DataFrame, *, learn: Column, doc_id: str = "doc_id", text: str = "text", label: str = "quality",
-                  per_class: int = 3000, max_chars: int = 50_000, carry: Sequence[str] = ("doc_id",)) -> DataFrame:
+                  per_class: int = 1500, max_chars: int = 50_000, carry: Sequence[str] = ("doc_id",)) -> DataFrame:
     """Return the ``carry`` columns and ``score`` for every row, from 0 to 1; higher is better.
 
     The machine learns from at most ``per_class`` documents of each label for which ``learn`` holds,
@@ -135,11 +142,12 @@ def score_quality(docs: DataFrame, labels: DataFrame, *, learn: Column, doc_id:
     statistics. Without any label all scores are 0.5.
     """
     known = sample(docs, labels, label=label, learn=learn, doc_id=doc_id, text=text, per_class=per_class, max_chars=max_chars).toArrow().combine_chunks()
-    found = statistics(known["text"])[0]
+    parts = [x.column("text") for x in pieces(iter(known.to_batches()), "text")]
+    found = np.concatenate([np.zeros((0, _STATISTICS)), *(statistics(x)[0] for x in parts)])
     edges = np.quantile(found, np.linspace(0, 1, _RANGES + 1)[1:-1], axis=0) if len(found) else np.zeros((_RANGES - 1, found.shape[1]))
     machine = Machine(_WORDS + edges.shape[1] * _RANGES)
     if len(found):
-        machine.fit(features(known["text"], edges), np.asarray(known["label"], float), np.asarray(known["weight"]))
+        machine.fit(joined([features(x, edges) for x in parts]), np.asarray(known["label"], float), np.asarray(known["weight"]))
     else:
         machine.vectors[:] = 0
     sent = docs.sparkSession.sparkContext.broadcast((machine, edges))

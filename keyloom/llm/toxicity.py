@@ -19,7 +19,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 
 from keyloom.llm.labelled import fit_logistic, sample, scored, sigmoid
-from keyloom.llm.words import ALPHANUMERIC, Numbered, mix, text_bytes, word_spans
+from keyloom.llm.words import ALPHANUMERIC, Numbered, mix, pieces, text_bytes, word_spans
 
 _LEVEL = 7
 _NOISE = 2  # bytes; smaller savings are chance
@@ -92,7 +92,7 @@ def dictionaries(texts: pa.Array, labels: np.ndarray, share: float, contrast: fl
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, *, learn: Column, doc_id: str = "doc_id", text: str = "text", label: str = "toxic",
-                   per_class: int = 3000, max_chars: int = 50_000, share: float = 0.04, contrast: float = 4.0, window: int = 64,
+                   per_class: int = 1500, max_chars: int = 50_000, share: float = 0.04, contrast: float = 4.0, window: int = 64,
                    carry: Sequence[str] = ("doc_id",)) -> DataFrame:
     """Return the ``carry`` columns and ``score`` for every row, from 0 to 1.
 
@@ -105,7 +105,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, *, learn: Column, doc_id:
     contents = dictionaries(texts, marks, share, contrast)
     curve = np.zeros(4)
     if len(marks):
-        curve = fit_logistic(Savings(*contents).features(texts, window), marks, np.asarray(known["weight"]))
+        savings = Savings(*contents)
+        curve = fit_logistic(np.concatenate([savings.features(x.column("text"), window) for x in pieces(iter(known.to_batches()), "text")]), marks, np.asarray(known["weight"]))
 
     marked = len(marks) > 0
 

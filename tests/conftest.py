@@ -1,32 +1,20 @@
-"""Shared fixtures: one local Spark session, table folders and a DuckDB oracle."""
+"""Shared fixtures: one local Spark session and the table folders."""
 
 from __future__ import annotations
 
-import math
 import os
 import tempfile
 
-import duckdb
 import pytest
 
 from keyloom.session import build_session
+from table_checks import data_root
 
 REPO_ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 # Python workers import the package too; make it importable for them.
 os.environ["PYTHONPATH"] = os.pathsep.join(
     p for p in (REPO_ROOT, os.environ.get("PYTHONPATH", "")) if p)
 
-RAW_TABLES = ("keyed_lines", "email_lines", "phone_lines", "text_files", "number_files",
-              "txn_messages", "seq_ticks")
-
-
-def data_root() -> str:
-    root = os.environ.get("TEST_DATA_DIR")
-    if not root:
-        pytest.skip("TEST_DATA_DIR is not set")
-    return root
-
-
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("local[4]", "keyloom-tests", 4)
@@ -50,49 +38,3 @@ def mid_dir() -> str:
 @pytest.fixture
 def scratch(tmp_path) -> str:
     return str(tmp_path)
-
-
-def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
-    for name in RAW_TABLES:
-        path = os.path.join(tables_dir, f"{name}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con
-
-
-def _norm(v):
-    if isinstance(v, float) and math.isnan(v):
-        return "nan"
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
-    if hasattr(v, "tzinfo") and v.tzinfo is not None:
-        return v.replace(tzinfo=None)
-    return v
-
-
-def _sort_key(row: tuple) -> str:
-    return repr(tuple(round(x, 3) if isinstance(x, float) else x for x in row))
-
-
-def rows_of_spark(df) -> list[tuple]:
-    return sorted((tuple(_norm(x) for x in r) for r in df.collect()), key=_sort_key)
-
-
-def rows_of_duck(con, sql: str) -> list[tuple]:
-    return sorted((tuple(_norm(x) for x in r) for r in con.execute(sql).fetchall()), key=_sort_key)
-
-
-def _same(a, b) -> bool:
-    if isinstance(a, float) and isinstance(b, (float, int)) and not isinstance(b, bool):
-        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-6)
-    if isinstance(a, tuple) and isinstance(b, tuple):
-        return len(a) == len(b) and all(_same(x, y) for x, y in zip(a, b))
-    return a == b
-
-
-def assert_same_rows(got: list[tuple], want: list[tuple]) -> None:
-    assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
-    for g, w in zip(got, want):
-        assert _same(g, w), f"{g} != {w}"

@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_root
+from table_checks import data_root
 from keyloom.plans import contacts, keyed, numbers, text, transactions
 from keyloom.session import table_path
 

@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from conftest import data_root
+from table_checks import data_root
 from keyloom.plans import contacts, keyed, numbers, text, ticks, transactions
 
 PYTHON_NODES = ("MapInPandas", "ArrowEvalPython", "BatchEvalPython", "FlatMapGroupsInPandas",

@@ -10,7 +10,7 @@ from collections import Counter, defaultdict
 import pytest
 
 import brute
-from conftest import assert_same_rows, data_root, duck, rows_of_duck, rows_of_spark
+from table_checks import assert_same_rows, data_root, duck, rows_of_duck, rows_of_spark
 from keyloom.plans import contacts, keyed, numbers, text, ticks, transactions
 
 PLANS_DIR = os.path.join(os.path.dirname(os.path.dirname(os.path.abspath(__file__))),

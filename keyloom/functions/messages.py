@@ -54,24 +54,25 @@ def decode_payloads(df: DataFrame, payload: str = "payload") -> DataFrame:
     """
     text = payload_text(payload)
     parsed = df.select("*", F.inline(F.array(F.struct(text.alias("__text"),
-                                                      F.from_json(text, PAYLOAD_SCHEMA).alias("__p")))))
+                                                      F.from_json(text, PAYLOAD_SCHEMA, {"allowSingleQuotes": "false"}).alias("__p")))))
     p = F.col("__p")
     t = F.col("__text")
-    utf8 = F.coalesce(F.is_valid_utf8(t), F.lit(False))
+    # Wrapped in brackets, exactly one value must stand there: this rejects
+    # trailing text and NaN, which from_json lets pass.
+    is_json = F.coalesce(F.is_valid_utf8(t) & (F.json_array_length(F.concat(F.lit("["), t, F.lit("]"))) == 1), F.lit(False))
     has_all = F.lit(True)
     for field in REQUIRED_FIELDS:
         has_all = has_all & p[field].isNotNull()
-    other_json = F.json_array_length(t).isNotNull() | F.try_parse_json(t).isNotNull()
-    outcome = (F.when(~utf8, "not_json")
+    outcome = (F.when(~is_json, "not_json")
                .when(has_all, "valid")
+               .when(F.try_parse_json(t).isNull(), "not_json")
                .when(F.json_object_keys(t).isNotNull(), "missing_field")
-               .when(other_json, "not_object")
-               .otherwise("not_json"))
-    fields = [F.when(utf8 & p[f].isNotNull(),
+               .otherwise("not_object"))
+    fields = [F.when(is_json & p[f].isNotNull(),
                      F.coalesce(F.variant_get(p[f], "$", "string"), F.lit("null"))).alias(f)
               for f in REQUIRED_FIELDS + OPTIONAL_FIELDS]
     amount_type = F.schema_of_variant(p["amount"])
     numeric = amount_type.isin(*_NUMERIC_VARIANT_TYPES) | amount_type.startswith("DECIMAL")
-    amount = F.when(utf8 & numeric, F.variant_get(p["amount"], "$", "double")).alias("amount")
+    amount = F.when(is_json & numeric, F.variant_get(p["amount"], "$", "double")).alias("amount")
     keep = [c for c in df.columns]
     return parsed.select(*keep, outcome.alias("outcome"), *fields, amount)

@@ -20,6 +20,8 @@ def approx_distinct_by_group(df: DataFrame, value: str, group: str,
                              out: str = "distinct_keys") -> DataFrame:
     """Estimated distinct values per group, plus a NULL-group row for all rows.
 
+    A group with null values only has an estimate of 0.
+
     One pass builds one HLL sketch per group; the overall estimate is the
     union of those sketches.  Both outputs read the same per-group
     aggregation, whose exchange the planner reuses, so the data is not
@@ -28,9 +30,8 @@ def approx_distinct_by_group(df: DataFrame, value: str, group: str,
     that keeps '' countable without changing which values are distinct.
     """
     tagged = F.concat(F.lit("k"), F.col(value))
-    per_group = (df.where(F.col(value).isNotNull())
-                   .groupBy(group).agg(F.hll_sketch_agg(tagged, HLL_LG_K).alias("sk")))
-    groups = per_group.select(F.col(group), F.hll_sketch_estimate("sk").cast("double").alias(out))
+    per_group = (df.groupBy(group).agg(F.hll_sketch_agg(tagged, HLL_LG_K).alias("sk")))
+    groups = per_group.select(F.col(group), F.coalesce(F.hll_sketch_estimate("sk"), F.lit(0)).cast("double").alias(out))
     total = per_group.agg(F.hll_union_agg("sk", True).alias("sk")).select(
         F.lit(None).cast(df.schema[group].dataType).alias(group),
         F.coalesce(F.hll_sketch_estimate("sk"), F.lit(0)).cast("double").alias(out))

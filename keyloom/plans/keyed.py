@@ -65,7 +65,7 @@ def approx_distinct_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     the scan feeds the sketches directly.
     """
     raw = read_table(spark, tables_dir, "keyed_lines", ("path", "line"))
-    parsed = parse_keyed_lines(raw).where("valid")
+    parsed = parse_keyed_lines(raw).withColumn("key", F.when(F.col("valid"), F.col("key")))
     return approx_distinct_by_group(parsed, "key", "path", "distinct_keys")
 
 

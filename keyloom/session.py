@@ -40,6 +40,8 @@ def work_root(spark: SparkSession) -> str:
     """
     sc = spark.sparkContext
     root = sc.getConf().get(CHECKPOINT_KEY, None) or sc.getCheckpointDir()
+    if not root and (sc.master.startswith("local-cluster") or not sc.master.startswith("local")):
+        raise ValueError(f"{CHECKPOINT_KEY} must name a folder that all machines of the cluster share")
     if not root:
         root = tempfile.mkdtemp(prefix="keyloom-")
         sc.setCheckpointDir(root)

@@ -19,7 +19,6 @@ from pyspark.sql.types import StructType
 from keyloom.sources.paths import stream_source_path
 
 BATCH_COLUMN = "batch_id"
-DEFAULT_TIMEOUT_SECONDS = 1800
 
 
 def stream_table(spark: SparkSession, path: str, columns: tuple[str, ...] | None = None,
@@ -50,18 +49,22 @@ def read_batches(spark: SparkSession, root: str, schema: StructType | str) -> Da
     """Everything landed under ``root`` so far (empty before the first batch)."""
     try:
         return spark.read.schema(schema).parquet(root)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
 
 
-def run_to_end(query: StreamingQuery, timeout_seconds: float = DEFAULT_TIMEOUT_SECONDS) -> None:
-    """Wait for an ``availableNow`` query to drain its input, with a time limit.
+def run_to_end(query: StreamingQuery, timeout_seconds: float | None = None) -> None:
+    """Wait for an ``availableNow`` query to drain its input.
 
-    A query still running at the limit is stopped; a failed query raises.
+    A failed query raises.  So does one still running at the limit, if there
+    is one: it is stopped, and what it has written is incomplete.
     """
-    finished = query.awaitTermination(timeout_seconds)
-    if not finished and query.isActive:
+    finished = query.awaitTermination(timeout_seconds) if timeout_seconds else query.awaitTermination()
+    if timeout_seconds and not finished:
         query.stop()
+        raise TimeoutError(f"streaming query still running after {timeout_seconds} seconds")
     error = query.exception()
     if error is not None:
         raise RuntimeError(f"streaming query failed: {error}")

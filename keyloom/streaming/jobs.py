@@ -241,23 +241,7 @@ LANDED_SCHEMA = ("message_id string, publish_time timestamp, first_name string,
 STATE_PARTIAL_SCHEMA = "state string, messages bigint, amount_total double, batch_id bigint"
 
 
-def _dedupe(stream: DataFrame, id_col: str, event_time: str | None,
-            horizon: str | None) -> DataFrame:
-    """Drop redelivered ids.
-
-    Without ``horizon`` every id seen stays in state, so a copy arriving at
-    any later time is still dropped.  With ``horizon`` (for example
-    "1 day") and an event-time column, ids are kept only until the
-    watermark passes their time plus the horizon, which bounds the state;
-    rows older than the watermark are then treated as late and dropped.
-    """
-    if horizon and event_time:
-        return stream.withWatermark(event_time, horizon).dropDuplicatesWithinWatermark([id_col])
-    return stream.dropDuplicates([id_col])
-
-
-def _messages(spark, source, max_files_per_trigger, fmt: str = "parquet",
-              dedupe_horizon: str | None = None):
+def _messages(spark, source, max_files_per_trigger, fmt: str = "parquet"):
     """Decoded messages, redelivered ids dropped.
 
     Payloads are decoded before the stateful de-duplication (copies decode
@@ -269,16 +253,15 @@ def _messages(spark, source, max_files_per_trigger, fmt: str = "parquet",
     dec = ingest_json(raw, "payload").select("message_id", "publish_time", "valid", "reason", "first_name", "state",
                       "product", "city", "last_name", "tr_time_str", "amount",
                       F.when(~F.col("valid"), F.col("payload")).alias("payload"))
-    return _dedupe(dec, "message_id", "publish_time", dedupe_horizon)
+    return dec.dropDuplicates(["message_id"])
 
 
 def run_land_transaction_messages(spark: SparkSession, source: str, out_root: str,
                                   checkpoint: str, available_now: bool = True,
-                                  max_files_per_trigger: int | None = None,
-                                  dedupe_horizon: str | None = None) -> StreamingQuery:
+                                  max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Land decoded messages in ``out_root/valid``; invalid ones, with their raw
     payload and reason, in ``out_root/quarantine``.  Redelivered ids are dropped."""
-    msgs = _messages(spark, source, max_files_per_trigger, dedupe_horizon=dedupe_horizon)
+    msgs = _messages(spark, source, max_files_per_trigger)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         def work(b: DataFrame) -> None:
@@ -305,10 +288,9 @@ def land_transaction_messages(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def run_stream_state_totals(spark: SparkSession, source: str, out_root: str, checkpoint: str,
-                            available_now: bool = True, max_files_per_trigger: int | None = None,
-                            dedupe_horizon: str | None = None) -> StreamingQuery:
+                            available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Per-batch per-state partials (messages, amount total) of valid messages."""
-    msgs = _messages(spark, source, max_files_per_trigger, dedupe_horizon=dedupe_horizon)
+    msgs = _messages(spark, source, max_files_per_trigger)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         good = batch.where("valid")
@@ -339,10 +321,9 @@ DIGEST_SCHEMA = ("state string, pane_start timestamp, pane_end timestamp, first_
 
 
 def run_transaction_digest(spark: SparkSession, source: str, out_root: str, checkpoint: str,
-                           delay_seconds: float = PANE_DELAY_SECONDS, lateness: str = "10 minutes",
+                           delay_seconds: float = PANE_DELAY_SECONDS,
                            available_now: bool = True, max_files_per_trigger: int | None = None,
-                           shards: int = 1, fmt: str = "parquet",
-                           dedupe_horizon: str | None = None) -> list[StreamingQuery]:
+                           shards: int = 1, fmt: str = "parquet") -> list[StreamingQuery]:
     """The live digest: per state, a pane closes ``delay`` after its first message.
 
     Each firing writes its panes as a table (``out_root/panes``) and as digest
@@ -350,9 +331,9 @@ def run_transaction_digest(spark: SparkSession, source: str, out_root: str, chec
     (``out_root/lines``); invalid messages go to ``out_root/quarantine`` from a
     second query over the same source.  Returns both queries.
     """
-    msgs = _messages(spark, source, max_files_per_trigger, fmt, dedupe_horizon)
+    msgs = _messages(spark, source, max_files_per_trigger, fmt)
     valid = msgs.where("valid").select("state", "publish_time", *DIGEST_BAGS.values())
-    panes = live_panes(valid, "state", "publish_time", DIGEST_BAGS, delay_seconds, lateness)
+    panes = live_panes(valid, "state", "publish_time", DIGEST_BAGS, delay_seconds, not available_now)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         def work(b: DataFrame) -> None:
@@ -390,13 +371,12 @@ TICK_PANE_SCHEMA = ("source string, pane_start timestamp, pane_end timestamp, ti
 
 
 def run_stream_tick_panes(spark: SparkSession, source: str, out_root: str, checkpoint: str,
-                          delay_seconds: float = 600, lateness: str = "10 minutes",
-                          available_now: bool = True, max_files_per_trigger: int | None = None,
-                          dedupe_horizon: str | None = None) -> StreamingQuery:
+                          delay_seconds: float = 600,
+                          available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Live per-source panes over the tick stream (``ts`` is arrival time)."""
-    ticks = _dedupe(stream_table(spark, source, ("tick_id", "source", "ts"), max_files_per_trigger),
-                    "tick_id", "ts", dedupe_horizon)
-    panes = live_panes(ticks, "source", "ts", {"tick_ids": "tick_id"}, delay_seconds, lateness)
+    ticks = stream_table(spark, source, ("tick_id", "source", "ts"), max_files_per_trigger) \
+        .dropDuplicates(["tick_id"])
+    panes = live_panes(ticks, "source", "ts", {"tick_ids": "tick_id"}, delay_seconds, not available_now)
     root = os.path.join(out_root, "panes")
     return start(panes, lambda b, i: write_batch(b, root, i), checkpoint, available_now)
 
@@ -423,34 +403,29 @@ WINDOW_COUNT_SCHEMA = ("source string, window_start timestamp, window_end timest
 
 
 def run_stream_tick_window_counts(spark: SparkSession, source: str, out_root: str, checkpoint: str,
-                                  length: str = "1 second", lateness: str = "10 minutes",
+                                  length: str = "1 second",
                                   available_now: bool = True,
-                                  max_files_per_trigger: int | None = None,
-                                  dedupe_horizon: str | None = None) -> StreamingQuery:
+                                  max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Ticks per source and tumbling window, kept current as ticks arrive.
 
-    A streaming aggregation with an event-time watermark: Spark keeps each
-    window's count in state until the watermark passes the window, and in
-    update mode every micro-batch writes the new counts of the windows it
-    touched (an upsert log under ``batch_id=<n>``).  The view keeps each
-    window's latest count.
+    Every micro-batch writes the counts of its own ticks; the view adds them
+    up, so a tick counts however late it arrives.
     """
-    ticks = _dedupe(stream_table(spark, source, ("tick_id", "source", "ts"), max_files_per_trigger),
-                    "tick_id", "ts", dedupe_horizon).where(F.col("ts").isNotNull())
-    counts = (ticks.withWatermark("ts", lateness)
-              .groupBy("source", F.window("ts", length).alias("w"))
-              .agg(F.count(F.lit(1)).alias("ticks"))
-              .select("source", F.col("w.start").alias("window_start"),
-                      F.col("w.end").alias("window_end"), "ticks"))
+    ticks = stream_table(spark, source, ("tick_id", "source", "ts"), max_files_per_trigger) \
+        .dropDuplicates(["tick_id"]).where(F.col("ts").isNotNull())
     root = os.path.join(out_root, "counts")
-    return start(counts, lambda b, i: write_batch(b, root, i), checkpoint, available_now,
-                 output_mode="update")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        counts = batch.groupBy("source", F.window("ts", length).alias("w")).agg(F.count(F.lit(1)).alias("ticks"))
+        write_batch(counts.select("source", F.col("w.start").alias("window_start"),
+                                  F.col("w.end").alias("window_end"), "ticks"), root, batch_id)
+
+    return start(ticks, handle, checkpoint, available_now)
 
 
 def tick_window_counts_view(spark: SparkSession, out_root: str) -> DataFrame:
-    log = read_batches(spark, os.path.join(out_root, "counts"), WINDOW_COUNT_SCHEMA)
-    return log.groupBy("source", "window_start", "window_end").agg(
-        F.max_by("ticks", "batch_id").alias("ticks"))
+    parts = read_batches(spark, os.path.join(out_root, "counts"), WINDOW_COUNT_SCHEMA)
+    return parts.groupBy("source", "window_start", "window_end").agg(F.sum("ticks").alias("ticks"))
 
 
 def stream_tick_window_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,18 +1,16 @@
-"""Live timed panes on a stream, with event-time timers.
-
-Per key, the first element not yet in a pane opens a pane at its time t
-and fixes its deadline t + delay; later elements never extend it.  The
-pane fires once, when the stream's event-time watermark passes the
-deadline (or when an element of that key at or past the deadline shows the
-pane is over), and its contents are then discarded.  The open pane of each
-key is kept in the query's checkpointed state, so a restart neither loses
-nor repeats a pane.
-
-The time column is the arrival time, so a key's elements arrive in time
-order (within a micro-batch they are sorted); an element older than the
-watermark is dropped by Spark as late.  Replaying stored files out of time
-order across micro-batches is therefore not supported; the batch replay
-(``operators.panes``) handles any order.
+"""Live timed panes on a stream.
+
+Per key, the first element not yet in a pane opens a pane at its time t;
+later elements never extend it.  The pane is over when an element of that key
+at or past t + delay arrives, or, in a continuous query, when ``delay`` has
+passed on the clock since the pane opened, whether or not more data arrives.
+It fires once and its contents are then discarded.  The open pane of each key
+is kept in the query's checkpointed state, so a restart neither loses nor
+repeats a pane.
+
+No element is dropped: one that arrives out of order, with a time before its
+key's open pane, joins that pane.  The batch replay (``operators.panes``) cuts
+panes by time alone, in any order of arrival.
 
 At the end of a bounded input the last pane of every key is still open;
 :func:`open_panes` reads those from the checkpoint so a drained replay can
@@ -31,7 +29,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 MICROS = 1_000_000
 
 
-def _pane_function(key: str, values: Sequence[str], delay_us: int):
+def _pane_function(key: str, values: Sequence[str], delay_us: int, on_clock: bool):
     bags = list(values)
 
     def frame(k, fired: list) -> pd.DataFrame:
@@ -44,7 +42,7 @@ def _pane_function(key: str, values: Sequence[str], delay_us: int):
     def fn(group_key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState):
         k = group_key[0]
         if state.hasTimedOut:
-            start, _deadline, *members = state.get
+            start, _opened, *members = state.get
             state.remove()
             yield frame(k, [(start, members)])
             return
@@ -53,28 +51,25 @@ def _pane_function(key: str, values: Sequence[str], delay_us: int):
             return
         pdf = pd.concat(frames).sort_values("__t", kind="stable")
         if state.exists:
-            start, deadline, *members = state.get
+            start, opened, *members = state.get
             members = [list(m) for m in members]
         else:
-            start, deadline, members = None, None, None
+            start, opened, members = None, None, None
+        now = state.getCurrentProcessingTimeMs()
         fired = []
         ts = pdf["__t"].to_numpy()
         cols = [pdf[v].tolist() for v in bags]
         for i, t in enumerate(ts):
             t = int(t)
-            if start is None or t >= deadline:
+            if start is None or t >= start + delay_us:
                 if start is not None:
                     fired.append((start, members))
-                start, deadline, members = t, t + delay_us, [[] for _ in bags]
+                start, opened, members = t, now, [[] for _ in bags]
             for m, col in zip(members, cols):
                 m.append(col[i])
-        watermark_ms = state.getCurrentWatermarkMs()
-        if watermark_ms > 0 and deadline // 1000 <= watermark_ms:
-            state.remove()
-            fired.append((start, members))
-        else:
-            state.update((start, deadline, *members))
-            state.setTimeoutTimestamp(deadline // 1000)
+        state.update((start, opened, *members))
+        if on_clock:
+            state.setTimeoutDuration(max(1, opened + delay_us // 1000 - now))
         if fired:
             yield frame(k, fired)
 
@@ -82,27 +77,26 @@ def _pane_function(key: str, values: Sequence[str], delay_us: int):
 
 
 def live_panes(stream: DataFrame, key: str, ts: str, values: dict[str, str],
-               delay_seconds: float, lateness: str = "10 minutes") -> DataFrame:
+               delay_seconds: float, on_clock: bool) -> DataFrame:
     """Fired panes of a stream: ``key, pane_start, pane_end`` and sorted bags.
 
-    ``values`` maps each bag name to the column it collects.  ``lateness``
-    is how far behind the newest event time an element may arrive and still
-    join its pane.
+    ``values`` maps each bag name to the column it collects.  With
+    ``on_clock`` a pane also fires when its delay has passed on the clock; a
+    query that drains stored input leaves this off.
     """
     delay_us = int(round(delay_seconds * MICROS))
     key_type = stream.schema[key].dataType.simpleString()
     bag_types = {name: stream.schema[col].dataType.simpleString() for name, col in values.items()}
     prepared = (stream.where(F.col(key).isNotNull() & F.col(ts).isNotNull())
-                .withWatermark(ts, lateness)
                 .select(key, ts, F.unix_micros(F.col(ts)).alias("__t"),
                         *[F.col(c).alias(n) for n, c in values.items()]))
     out_schema = f"{key} {key_type}, pane_start_us bigint, " + ", ".join(
         f"{n} array<{t}>" for n, t in bag_types.items())
-    state_schema = "start bigint, deadline bigint, " + ", ".join(
+    state_schema = "start bigint, opened bigint, " + ", ".join(
         f"{n} array<{t}>" for n, t in bag_types.items())
     fired = prepared.groupBy(key).applyInPandasWithState(
-        _pane_function(key, list(values), delay_us), out_schema, state_schema, "append",
-        GroupStateTimeout.EventTimeTimeout)
+        _pane_function(key, list(values), delay_us, on_clock), out_schema, state_schema, "append",
+        GroupStateTimeout.ProcessingTimeTimeout if on_clock else GroupStateTimeout.NoTimeout)
     return finish_panes(fired, key, list(values), delay_us)
 
 

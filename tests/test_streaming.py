@@ -8,7 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, data_root, duck, rows_of_duck, rows_of_spark
+from table_checks import assert_same_rows, data_root, duck, rows_of_duck, rows_of_spark
 from keyloom import streaming as S
 from keyloom.plans import contacts, keyed, numbers, text, ticks, transactions
 from keyloom.session import table_path
@@ -81,7 +81,7 @@ def test_tick_panes_restart(spark, tables, scratch):
     out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
     _land(src, chunks[0], 0)
     _land(src, chunks[1], 1)
-    run_to_end(jobs.run_stream_tick_panes(spark, src, out, ck, lateness="30 days"))
+    run_to_end(jobs.run_stream_tick_panes(spark, src, out, ck))
     view = jobs.tick_panes_view(spark, out, ck)
     assert rows_of_spark(view) == rows_of_spark(ticks.tick_timed_panes(spark, tables))
 
@@ -98,10 +98,9 @@ def test_drained_views_against_sql(spark, tables, name):
     assert_same_rows(rows_of_spark(getattr(S, name)(spark, tables)), rows_of_duck(duck(tables), sql))
 
 
-def test_bounded_dedupe_state_totals(spark, tables, scratch):
+def test_state_totals_equal_batch(spark, tables, scratch):
     out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
-    run_to_end(jobs.run_stream_state_totals(spark, table_path(tables, "txn_messages"), out, ck,
-                                            dedupe_horizon="1 day"))
+    run_to_end(jobs.run_stream_state_totals(spark, table_path(tables, "txn_messages"), out, ck))
     st = transactions.state_amount_totals(spark, tables).select("state", "messages", "amount_total")
     assert_same_rows(rows_of_spark(jobs.state_totals_view(spark, out)), rows_of_spark(st))
 
@@ -125,7 +124,7 @@ def test_busy_key_fires_on_time_across_batches(spark, scratch):
             .coalesce(1).write.parquet(os.path.join(src, f"part{part}"))
     out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
     run_to_end(jobs.run_stream_tick_panes(spark, os.path.join(src, "part*"), out, ck,
-                                          lateness="0 seconds", max_files_per_trigger=1))
+                                          max_files_per_trigger=1))
     fired = jobs.tick_panes_view(spark, out)
     assert fired.count() >= 10
     everything = jobs.tick_panes_view(spark, out, ck)
@@ -159,3 +158,51 @@ def test_read_messages_from_json_lines(spark, scratch):
         spark, out, "message_id string, outcome string, state string, batch_id bigint")
         .drop("batch_id").collect())
     assert got == [("1", "valid", "CA"), ("2", "missing_field", "NY")]
+
+
+def _ticks_with_an_old_file(spark, src):
+    """Five made-up files of 20 ticks, one per trigger; the fourth is a day older than the rest."""
+    import datetime as dt
+    base = dt.datetime(2026, 3, 5, tzinfo=dt.timezone.utc)
+    for part in range(5):
+        at = base + dt.timedelta(hours=part, days=-1 if part == 3 else 0)
+        rows = [(part * 20 + i, f"s{i % 2}", i, at + dt.timedelta(seconds=i)) for i in range(20)]
+        spark.createDataFrame(rows, "tick_id bigint, source string, seq bigint, ts timestamp") \
+            .coalesce(1).write.parquet(os.path.join(src, f"part{part}"))
+    return spark.read.parquet(os.path.join(src, "part*"))
+
+
+def test_late_files_are_counted(spark, scratch):
+    src = os.path.join(scratch, "src")
+    given = _ticks_with_an_old_file(spark, src)
+    out = os.path.join(scratch, "counts")
+    run_to_end(jobs.run_stream_tick_window_counts(spark, os.path.join(src, "part*"), out,
+                                                  os.path.join(scratch, "ck1"), max_files_per_trigger=1))
+    want = given.groupBy("source", F.window("ts", "1 second").alias("w")).count()
+    assert rows_of_spark(jobs.tick_window_counts_view(spark, out)) == \
+        rows_of_spark(want.select("source", "w.start", "w.end", "count"))
+    out, ck = os.path.join(scratch, "panes"), os.path.join(scratch, "ck2")
+    run_to_end(jobs.run_stream_tick_panes(spark, os.path.join(src, "part*"), out, ck, max_files_per_trigger=1))
+    kept = jobs.tick_panes_view(spark, out, ck).select(F.explode("tick_ids").alias("id"))
+    assert sorted(r.id for r in kept.collect()) == list(range(100))
+
+
+def test_a_query_at_its_time_limit_raises(spark, tables, scratch):
+    query = jobs.run_stream_keyed(spark, table_path(tables, "keyed_lines"),
+                                  os.path.join(scratch, "out"), os.path.join(scratch, "ck"))
+    with pytest.raises(TimeoutError):
+        run_to_end(query, timeout_seconds=0.001)
+
+
+def test_idle_stream_fires_its_pane_by_the_clock(spark, scratch):
+    import time
+    src, out, ck = (os.path.join(scratch, x) for x in ("src", "out", "ck"))
+    spark.sql("SELECT 1L AS tick_id, 'a' AS source, 1L AS seq, timestamp'2026-03-02 00:00:00' AS ts").write.parquet(src)
+    query = jobs.run_stream_tick_panes(spark, src, out, ck, delay_seconds=2, available_now=False)
+    try:
+        end = time.time() + 60
+        while time.time() < end and not jobs.tick_panes_view(spark, out).count():
+            time.sleep(1)
+    finally:
+        query.stop()
+    assert [r.tick_ids for r in jobs.tick_panes_view(spark, out).collect()] == [[1]]

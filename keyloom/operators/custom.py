@@ -1,10 +1,11 @@
 """User-defined row functions, reducers and mergeable aggregates.
 
 These let a user run their own logic over a table.  Python runs only inside
-Arrow-batched ``mapInPandas`` / ``applyInPandas`` tasks; Spark partitions and
-shuffles the work.  Aggregates run in two stages: every task folds its own
-rows into one partial accumulator per key, and only those partials are
-shuffled and merged, so a hot key costs one small partial per task.
+``mapInArrow`` tasks; Spark partitions and shuffles the work.  Values reach
+user code with their own types: integers stay exact and null is ``None``, also
+where a column holds both.  Aggregates run in two stages: every task folds its
+own rows into partial accumulators, and only those partials are shuffled and
+merged, so a hot key costs a few small partials per task.
 """
 
 from __future__ import annotations
@@ -14,11 +15,26 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import Any
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+#: Output rows that a task holds before it hands them on.
+ROWS_PER_BATCH = 20_000
+#: Keys that a task holds before it hands on their partial accumulators.
+KEYS_HELD = 100_000
+
+
+def _schema(schema: StructType | str) -> StructType:
+    return schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
+
+
+def _batch(rows: Sequence[tuple], schema: pa.Schema) -> pa.RecordBatch:
+    columns = zip(*rows, strict=True) if rows else [()] * len(schema)
+    return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema, strict=True)], schema=schema)
+
 
 def flat_map(df: DataFrame, fn: Callable[[dict], Iterable[dict | tuple]],
              schema: StructType | str) -> DataFrame:
@@ -27,18 +43,22 @@ def flat_map(df: DataFrame, fn: Callable[[dict], Iterable[dict | tuple]],
     ``fn`` receives one row as a dict and returns rows of ``schema`` (dicts or
     tuples in schema order); the outputs of all rows are concatenated.
     """
-    out_schema = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
-    names = out_schema.fieldNames()
+    out_schema = _schema(schema)
+    names, arrow = out_schema.fieldNames(), to_arrow_schema(out_schema)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            rows: list = []
-            for rec in pdf.to_dict("records"):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows: list = []
+        for batch in batches:
+            for rec in batch.to_pylist():
                 for out in fn(rec):
                     rows.append(tuple(out[n] for n in names) if isinstance(out, dict) else tuple(out))
-            yield pd.DataFrame.from_records(rows, columns=names)
+                if len(rows) >= ROWS_PER_BATCH:
+                    yield _batch(rows, arrow)
+                    rows = []
+        if rows:
+            yield _batch(rows, arrow)
 
-    return df.mapInPandas(run, out_schema)
+    return df.mapInArrow(run, out_schema)
 
 
 def flat_map_tagged(df: DataFrame, fn: Callable[[dict], Iterable[tuple[str, dict | tuple]]],
@@ -49,7 +69,7 @@ def flat_map_tagged(df: DataFrame, fn: Callable[[dict], Iterable[tuple[str, dict
     each tag can be selected with :func:`tagged_output` or written on its own.
     An undeclared tag fails the task.
     """
-    out_schema = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
+    out_schema = _schema(schema)
     allowed = set(tags)
 
     def tagged(rec: dict):
@@ -72,41 +92,39 @@ def reduce_custom(df: DataFrame, column: str, reducer: Callable[[Any, Any], Any]
                   identity: Any, result_type: str = "bigint", out: str = "result") -> DataFrame:
     """Reduce all rows with a user associative, commutative reducer.
 
-    Each task reduces its batches to one partial; the partials (one per task,
-    plus the identity, so empty input gives the identity) are reduced in one
-    small final group.  A NumPy ufunc such as ``np.add`` runs vectorised.
+    Nulls are left out.  Each task reduces its rows to one partial; the
+    partials (one per task, plus the identity, so empty input gives the
+    identity) are reduced in one small final task.  A NumPy ufunc such as
+    ``np.add`` runs vectorised.
     """
-    def fold(values: Sequence) -> Any:
-        if isinstance(reducer, np.ufunc):
-            arr = np.asarray(values)
-            return reducer.reduce(arr).item() if len(arr) else identity
-        acc = identity
-        for v in values:
-            acc = reducer(acc, v)
-        return acc
+    out_schema = _schema(f"{out} {result_type}")
+    arrow = to_arrow_schema(out_schema)
 
-    def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         acc, seen = identity, False
-        for pdf in batches:
-            vals = pdf[column].dropna()
-            if len(vals):
-                acc = reducer(acc, fold(vals.tolist() if not isinstance(reducer, np.ufunc)
-                                        else vals.to_numpy()))
-                seen = True
+        for batch in batches:
+            values = batch.column(0).drop_null()
+            if not len(values):
+                continue
+            seen = True
+            if isinstance(reducer, np.ufunc):
+                acc = reducer(acc, reducer.reduce(values.to_numpy(zero_copy_only=False)))
+            else:
+                for v in values.to_pylist():
+                    acc = reducer(acc, v)
         if seen:
-            yield pd.DataFrame({"acc": [pickle.dumps(acc)]})
-
-    partials = df.select(column).mapInPandas(partial, "acc binary")
-    seed = df.sparkSession.range(1).select(F.lit(pickle.dumps(identity)).alias("acc"))
+            yield pa.RecordBatch.from_pydict({"acc": [pickle.dumps(acc)]})
 
-    def final(pdf: pd.DataFrame) -> pd.DataFrame:
+    def final(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         acc = identity
-        for blob in pdf["acc"]:
-            acc = reducer(acc, pickle.loads(blob))
-        return pd.DataFrame({out: [acc]})
+        for batch in batches:
+            for blob in batch.column(0).to_pylist():
+                acc = reducer(acc, pickle.loads(blob))
+        yield _batch([(acc,)], arrow)
 
-    return (partials.unionByName(seed).groupBy(F.lit(0).alias("__all"))
-            .applyInPandas(final, f"{out} {result_type}"))
+    partials = df.select(column).mapInArrow(partial, "acc binary")
+    seed = df.sparkSession.range(1).select(F.lit(pickle.dumps(identity)).alias("acc"))
+    return partials.unionByName(seed).repartition(1).mapInArrow(final, out_schema)
 
 
 class CombineFn:
@@ -153,40 +171,56 @@ class MeanFn(CombineFn):
 
 
 def combine_custom(df: DataFrame, key: str, value: str, fn: CombineFn,
-                   result_type: str = "double", out: str = "result") -> DataFrame:
-    """Per-key user aggregate with partial results.
-
-    Stage 1 (``mapInPandas``): each task folds all its rows into one pickled
-    accumulator per key.  Stage 2: the partials are hash-partitioned by key,
-    so every partial of a key meets in one task, where ``mapInPandas`` merges
-    and extracts them.  Only partials cross the shuffle, never raw rows, and
-    the Python calls are per batch and per key, not per pandas group.
+                   result_type: str = "double", out: str = "result",
+                   keys_held: int = KEYS_HELD) -> DataFrame:
+    """Per-key user aggregate with partial results; rows without a value are left out.
+
+    Each task folds its rows into one pickled accumulator per key and hands
+    them on whenever it holds ``keys_held`` of them.  The partials are
+    hash-partitioned and sorted by key, so the merging task holds one
+    accumulator at a time, however many keys there are.
     """
-    key_type = df.schema[key].dataType.simpleString()
+    key_field = df.select(key).schema[0]
+    partial_schema = StructType([key_field]).add("acc", "binary")
+    out_schema = StructType([key_field, *_schema(f"{out} {result_type}").fields])
+    partial_arrow, out_arrow = to_arrow_schema(partial_schema), to_arrow_schema(out_schema)
 
-    def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         accs: dict = {}
-        for pdf in batches:
-            pdf = pdf.dropna(subset=[value])
-            if not len(pdf):
+        for batch in batches:
+            batch = batch.filter(batch.column(1).is_valid())
+            if not batch.num_rows:
                 continue
-            values = pdf[value].to_numpy()
-            for k, idx in pdf.groupby(key, sort=False, dropna=False).indices.items():
-                acc = accs.get(k)
-                accs[k] = fn.add_batch(fn.create() if acc is None else acc, values[idx])
+            keys = batch.column(0).dictionary_encode(null_encoding="encode")
+            codes = keys.indices.to_numpy()
+            order = np.argsort(codes, kind="stable")
+            values = batch.column(1).to_numpy(zero_copy_only=False)[order]
+            ends = np.cumsum(np.bincount(codes, minlength=len(keys.dictionary))).tolist()
+            for k, start, end in zip(keys.dictionary.to_pylist(), [0, *ends[:-1]], ends, strict=True):
+                accs[k] = fn.add_batch(accs[k] if k in accs else fn.create(), values[start:end])
+            if len(accs) >= keys_held:
+                yield _batch([(k, pickle.dumps(acc)) for k, acc in accs.items()], partial_arrow)
+                accs = {}
         if accs:
-            yield pd.DataFrame({key: list(accs.keys()),
-                                "acc": [pickle.dumps(a) for a in accs.values()]})
+            yield _batch([(k, pickle.dumps(acc)) for k, acc in accs.items()], partial_arrow)
 
-    def final(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        merged: dict = {}
-        for pdf in batches:
-            for k, blob in zip(pdf[key].tolist(), pdf["acc"].tolist()):
+    def final(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: tuple | None = None
+        for batch in batches:
+            done = []
+            for k, blob in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
                 acc = pickle.loads(blob)
-                merged[k] = acc if k not in merged else fn.merge(merged[k], acc)
-        if merged:
-            yield pd.DataFrame({key: list(merged.keys()),
-                                out: [fn.extract(a) for a in merged.values()]})
-
-    partials = df.select(key, value).mapInPandas(partial, f"{key} {key_type}, acc binary")
-    return partials.repartition(key).mapInPandas(final, f"{key} {key_type}, {out} {result_type}")
+                if held is None:
+                    held = k, acc
+                elif k == held[0] or (k != k and held[0] != held[0]):  # NaN is one key
+                    held = k, fn.merge(held[1], acc)
+                else:
+                    done.append((held[0], fn.extract(held[1])))
+                    held = k, acc
+            if done:
+                yield _batch(done, out_arrow)
+        if held is not None:
+            yield _batch([(held[0], fn.extract(held[1]))], out_arrow)
+
+    partials = df.select(key, value).mapInArrow(partial, partial_schema)
+    return partials.repartition(key).sortWithinPartitions(key).mapInArrow(final, out_schema)

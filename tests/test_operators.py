@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 
 import numpy as np
 from hypothesis import given, settings, strategies as st
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from keyloom.operators.aggregate import mean_per_key, sum_global, sum_per_key
 from keyloom.operators.cogroup import cogroup, cogroup_counts, filter_by_scalar
-from keyloom.operators.custom import MeanFn, combine_custom, flat_map, flat_map_tagged, reduce_custom, tagged_output
+from keyloom.operators.custom import CombineFn, MeanFn, combine_custom, flat_map, flat_map_tagged, reduce_custom, tagged_output
 from keyloom.operators.panes import pane_starts, timed_panes
 from keyloom.operators.route import fan_out, partition_by, union_all
 from keyloom.operators.windows import batch_sizes, group_into_batches, tumbling_windows
@@ -182,6 +183,41 @@ def test_flat_map_and_tags(spark):
     assert sorted(r["id"] for r in tagged_output(tagged, "short").collect()) == [2, 3]
 
 
+def _sums() -> CombineFn:
+    class Sums(CombineFn):
+        def create(self):
+            return 0
+
+        def add(self, acc, value):
+            return acc + int(value)
+
+        merge = add
+
+        def extract(self, acc):
+            return acc
+
+    return Sums()
+
+
+def test_user_functions_keep_integers_and_nulls(spark):
+    big = 2**53 + 1
+    df = spark.createDataFrame([("a", big), ("a", None), (None, 1), ("b", None)], "k string, v bigint").coalesce(1)
+    out = flat_map(df, lambda r: [(r["k"], r["v"])], "k string, v bigint")
+    assert Counter(map(tuple, out.collect())) == Counter(map(tuple, df.collect()))
+    tagged = flat_map_tagged(df, lambda r: [("none" if r["v"] is None else "some", (r["v"],))], "v bigint", ["none", "some"])
+    assert sorted(r.v for r in tagged_output(tagged, "some").collect()) == [1, big]
+    assert tagged_output(tagged, "none").count() == 2
+    assert reduce_custom(df, "v", np.add, 0).first().result == big + 1
+    assert reduce_custom(df, "v", max, 0).first().result == big
+    assert {r.k: r.result for r in combine_custom(df, "k", "v", _sums(), "bigint").collect()} == {"a": big, None: 1}
+
+
+def test_combine_custom_hands_on_partials(spark):
+    df = spark.range(5000).selectExpr("id % 7 AS k", "id AS v")
+    assert {r.k: r.result for r in combine_custom(df, "k", "v", _sums(), "bigint", keys_held=3).collect()} == {
+        k: sum(range(k, 5000, 7)) for k in range(7)}
+
+
 def _sequential_starts(times, delay):
     starts, deadline = {}, None
     for t in sorted(set(times)):

@@ -10,7 +10,7 @@ import pytest
 from table_checks import data_root
 from keyloom.plans import contacts, keyed, numbers, text, ticks, transactions
 
-PYTHON_NODES = ("MapInPandas", "ArrowEvalPython", "BatchEvalPython", "FlatMapGroupsInPandas",
+PYTHON_NODES = ("MapInPandas", "MapInArrow", "ArrowEvalPython", "BatchEvalPython", "FlatMapGroupsInPandas",
                 "FlatMapCoGroupsInPandas", "AggregateInPandas")
 
 # Reports whose work is a user function or the sequential pane cut, and so

@@ -6,15 +6,17 @@ non-string value becomes its JSON text (null gives 'null', true gives
 'true'), and a repeated key's last value wins.  ``amount`` counts only when
 it is a JSON number.
 
-The checks are built-in expressions: ``is_valid_utf8``, one ``from_json``
-with VARIANT-typed fields (presence, values, last duplicate wins, JSON text
-for non-strings, and the variant type that tells a JSON number from a
-numeric-looking string), and ``json_object_keys`` / ``json_array_length`` /
-``try_parse_json`` only for rows that lack a required key.
+The checks are built-in expressions: ``is_valid_utf8``, a count of the JSON
+values in the text, and one ``from_json`` that takes the text of every field
+(numbers keep their fraction: 12.0 stays '12.0') and ``amount`` as a VARIANT,
+whose type tells a JSON number from a numeric-looking string.  Only rows with a
+field that is null or absent are read again, for their keys.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,8 +28,9 @@ OPTIONAL_FIELDS = ("last_name", "tr_time_str")
 # Outcomes of validation, in report order.
 OUTCOMES = ("valid", "not_json", "not_object", "missing_field")
 
-PAYLOAD_SCHEMA = ("first_name variant, state variant, product variant, city variant, "
-                  "last_name variant, tr_time_str variant, amount variant")
+PAYLOAD_SCHEMA = ("first_name string, state string, product string, city string, "
+                  "last_name string, tr_time_str string, amount variant")
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 _NUMERIC_VARIANT_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 
@@ -47,29 +50,30 @@ def decode_payloads(df: DataFrame, payload: str = "payload") -> DataFrame:
 
     The payload is parsed once per row: the parse sits inside a generator,
     which the optimizer neither splits into per-field parses nor moves
-    filters below.  Each field is VARIANT-typed, so an absent key (NULL)
-    differs from a JSON null (a variant null).  A row holding all four
-    required keys is an object by construction; only the other rows go
-    through the object and array checks.
+    filters below.  A row with text in all four required fields is an object
+    by construction; only the other rows go through the key and array checks.
     """
     text = payload_text(payload)
     parsed = df.select("*", F.inline(F.array(F.struct(text.alias("__text"),
-                                                      F.from_json(text, PAYLOAD_SCHEMA, {"allowSingleQuotes": "false"}).alias("__p")))))
+                                                      F.from_json(text, PAYLOAD_SCHEMA, _STRICT).alias("__p")))))
     p = F.col("__p")
     t = F.col("__text")
     # Wrapped in brackets, exactly one value must stand there: this rejects
-    # trailing text and NaN, which from_json lets pass.
-    is_json = F.coalesce(F.is_valid_utf8(t) & (F.json_array_length(F.concat(F.lit("["), t, F.lit("]"))) == 1), F.lit(False))
-    has_all = F.lit(True)
-    for field in REQUIRED_FIELDS:
-        has_all = has_all & p[field].isNotNull()
+    # trailing text, which from_json lets pass.
+    wrapped = F.concat(F.lit("["), t, F.lit("]"))
+    is_json = F.coalesce(F.is_valid_utf8(t) & (F.json_array_length(wrapped) == 1), F.lit(False))
+    keys = F.map_keys(F.from_json(t, "map<string,string>", _STRICT))
+
+    def all_of(tests: list[Column]) -> Column:
+        return reduce(lambda a, b: a & b, tests)
+
     outcome = (F.when(~is_json, "not_json")
-               .when(has_all, "valid")
-               .when(F.try_parse_json(t).isNull(), "not_json")
-               .when(F.json_object_keys(t).isNotNull(), "missing_field")
+               .when(all_of([p[f].isNotNull() for f in REQUIRED_FIELDS]), "valid")
+               .when(all_of([F.array_contains(keys, f) for f in REQUIRED_FIELDS]), "valid")
+               .when(keys.isNotNull(), "missing_field")
+               .when(F.from_json(wrapped, "array<string>", _STRICT).isNull(), "not_json")
                .otherwise("not_object"))
-    fields = [F.when(is_json & p[f].isNotNull(),
-                     F.coalesce(F.variant_get(p[f], "$", "string"), F.lit("null"))).alias(f)
+    fields = [F.when(is_json, F.when(p[f].isNotNull(), p[f]).when(F.array_contains(keys, f), "null")).alias(f)
               for f in REQUIRED_FIELDS + OPTIONAL_FIELDS]
     amount_type = F.schema_of_variant(p["amount"])
     numeric = amount_type.isin(*_NUMERIC_VARIANT_TYPES) | amount_type.startswith("DECIMAL")

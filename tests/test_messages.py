@@ -20,6 +20,17 @@ def test_outcome(spark, payload, outcome):
     assert decode_payloads(rows).first().outcome == outcome
 
 
+def test_field_texts(spark):
+    payloads = ['{"first_name":12.0,"state":null,"product":{"x":1,"x":2},"city":"a","city":true,"amount":"5"}',
+                '{"first_name":"A","state":"","product":[1, 2.0],"city":"b","city":null,"amount":5}', '{"city":null,"state":7}',
+                "{'first_name':1,'state':2,'product':3,'city':4}"]
+    rows = spark.createDataFrame([(i, p.encode()) for i, p in enumerate(payloads)], "i int, payload binary")
+    found = decode_payloads(rows).orderBy("i").select("outcome", "first_name", "state", "product", "city", "last_name", "amount").collect()
+    assert [tuple(r) for r in found] == [
+        ("valid", "12.0", "null", '{"x":1,"x":2}', "true", None, None), ("valid", "A", "", "[1,2.0]", "null", None, 5.0),
+        ("missing_field", None, "7", None, "null", None, None), ("not_json", None, None, None, None, None, None)]
+
+
 def test_groups_without_values_have_an_estimate(spark):
     rows = spark.createDataFrame([("a", "x"), ("a", "y"), ("b", None)], "path string, key string")
     found = {r.path: r.distinct_keys for r in approx_distinct_by_group(rows, "key", "path").collect()}

@@ -26,7 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MICROS_PER_SECOND = 1_000_000
@@ -42,8 +42,8 @@ def _runs(batches: Iterator[pd.DataFrame], by: list[str], cols: list[str]
     callers can emit one output frame per input batch.  A run that continues
     into the next batch is held back and joined with its continuation.
     """
-    pending: dict[str, np.ndarray] | None = None
-    pending_key = None
+    pieces: list[dict[str, np.ndarray]] = []
+    held_key = None
     for pdf in batches:
         n = len(pdf)
         if not n:
@@ -53,49 +53,21 @@ def _runs(batches: Iterator[pd.DataFrame], by: list[str], cols: list[str]
         change = np.zeros(n - 1, dtype=bool)
         for arr in by_arrays:
             change |= arr[1:] != arr[:-1]
-        cuts = [0] + (np.flatnonzero(change) + 1).tolist() + [n]
-        runs = list(zip(cuts[:-1], cuts[1:]))
-
-        def key_at(i: int) -> tuple:
-            return tuple(arr[i] for arr in by_arrays)
-
-        for j, (a, b) in enumerate(runs):
-            run = {c: arr[a:b] for c, arr in arrays.items()}
-            if pending is not None and key_at(a) == pending_key:
-                run = {c: np.concatenate([pending[c], run[c]]) for c in cols}
-            elif pending is not None:
-                yield False, pending
-            pending, pending_key = None, None
-            if j == len(runs) - 1:
-                pending, pending_key = run, key_at(a)
-            else:
-                yield j == len(runs) - 2, run
-    if pending is not None:
-        yield True, pending
-
-
-class _Frames:
-    """Collects output rows column-wise and hands out one frame at a time."""
-
-    def __init__(self, columns: list[str]):
-        self.columns = columns
-        self.parts: dict[str, list] = {c: [] for c in columns}
-        self.size = 0
-
-    def add(self, **values) -> None:
-        for c in self.columns:
-            v = values[c]
-            self.parts[c].append(v if isinstance(v, (list, np.ndarray)) else [v])
-        self.size += len(values[self.columns[0]]) if isinstance(
-            values[self.columns[0]], (list, np.ndarray)) else 1
-
-    def take(self) -> pd.DataFrame | None:
-        if not self.size:
-            return None
-        frame = pd.DataFrame({c: [x for part in self.parts[c] for x in part] for c in self.columns})
-        self.parts = {c: [] for c in self.columns}
-        self.size = 0
-        return frame
+        cuts = [0, *(np.flatnonzero(change) + 1).tolist(), n]
+        for a, b in zip(cuts[:-1], cuts[1:]):
+            key = tuple(arr[a] for arr in by_arrays)
+            if pieces and key != held_key:
+                yield b == n, _joined(pieces)
+                pieces = []
+            pieces.append({c: arr[a:b] for c, arr in arrays.items()})
+            held_key = key
+    if pieces:
+        yield True, _joined(pieces)
+
+
+def _joined(pieces: list[dict[str, np.ndarray]]) -> dict[str, np.ndarray]:
+    """Columns cut into pieces -> whole columns."""
+    return pieces[0] if len(pieces) == 1 else {c: np.concatenate([p[c] for p in pieces]) for c in pieces[0]}
 
 
 def _summarise_blocks(batches: Iterator[pd.DataFrame], delay_us: int,
@@ -109,7 +81,7 @@ def _summarise_blocks(batches: Iterator[pd.DataFrame], delay_us: int,
     vectorised); runs of candidates with equal exits are kept as
     (last candidate of the run, exit) pairs.
     """
-    out = _Frames(["k", "b", "run_ends", "exits"])
+    rows = []
     for done, run in _runs(batches, ["k", "b"], ["k", "b", "t"]):
         ts = np.unique(run["t"].astype(np.int64))
         b = int(run["b"][0])
@@ -126,12 +98,10 @@ def _summarise_blocks(batches: Iterator[pd.DataFrame], delay_us: int,
             alive[live[~ok]] = False
         exits = cur + delay_us
         last_of_run = np.flatnonzero(np.r_[exits[1:] != exits[:-1], True])
-        out.add(k=run["k"][0], b=b, run_ends=[cand[last_of_run].tolist()],
-                exits=[exits[last_of_run].tolist()])
-        if done and (frame := out.take()) is not None:
-            yield frame
-    if (frame := out.take()) is not None:
-        yield frame
+        rows.append((run["k"][0], b, cand[last_of_run], exits[last_of_run]))
+        if done:
+            yield pd.DataFrame(rows, columns=["k", "b", "run_ends", "exits"])
+            rows = []
 
 
 def _resolve_entries(batches: Iterator[pd.DataFrame], delay_us: int,
@@ -172,36 +142,46 @@ def _cut_blocks(batches: Iterator[pd.DataFrame], delay_us: int) -> Iterator[pd.D
     Emits one row per distinct time: its pane start and how many input
     rows share it.
     """
-    out = _Frames(["k", "t", "s", "n"])
+    pieces = []
     for done, run in _runs(batches, ["k", "b"], ["k", "t", "entry", "inherited"]):
-        start = run["inherited"][0]
-        start = None if start is None or pd.isna(start) else int(start)
-        deadline = int(run["entry"][0])
         ts, counts = np.unique(run["t"].astype(np.int64), return_counts=True)
         starts = np.empty(len(ts), dtype=np.int64)
-        for i, t in enumerate(ts.tolist()):
-            if t >= deadline:
-                start, deadline = t, t + delay_us
-            starts[i] = start
-        out.add(k=[run["k"][0]] * len(ts), t=ts, s=starts, n=counts)
-        if done and (frame := out.take()) is not None:
-            yield frame
-    if (frame := out.take()) is not None:
-        yield frame
+        at = int(np.searchsorted(ts, int(run["entry"][0]), "left"))
+        if at:
+            starts[:at] = int(run["inherited"][0])
+        while at < len(ts):
+            end = int(np.searchsorted(ts, ts[at] + delay_us, "left"))
+            starts[at:end] = ts[at]
+            at = end
+        pieces.append({"k": np.repeat(run["k"][:1], len(ts)), "t": ts, "s": starts, "n": counts})
+        if done:
+            yield pd.DataFrame(_joined(pieces))
+            pieces = []
+
+
+def _blocked(df: DataFrame, key: str, ts: str, delay_us: int, block_panes: int, *more: Column) -> DataFrame:
+    """``k, t`` (microseconds), the time block ``b`` and ``more`` of the rows with a key and a time.
+
+    Naming all three as not null here leaves joins nothing to add, so every
+    branch that reads these rows has the same plan and Spark runs it once.
+    """
+    t = F.unix_micros(F.col(ts))
+    block = F.floor(t / F.lit(delay_us * max(int(block_panes), 1))).cast("bigint")
+    return (df.select(F.col(key).alias("k"), t.alias("t"), block.alias("b"), *more)
+              .where(F.col("k").isNotNull() & F.col("t").isNotNull() & F.col("b").isNotNull()))
 
 
-def _assign_starts(times: DataFrame, key_type: str, delay_us: int, block_panes: int) -> DataFrame:
-    """``(k, t)`` rows (repeats allowed) -> one ``(k, t, s, n)`` row per distinct pair.
+def _assign_starts(times: DataFrame, delay_us: int, block_panes: int) -> DataFrame:
+    """``(k, b, t)`` rows (repeats allowed) -> one ``(k, t, s, n)`` row per distinct pair.
 
     ``s`` is the pane start and ``n`` the number of input rows at that time.
-    The times are hash-partitioned by (key, block) for phase 1 and again for
-    phase 3, where the small per-block table is joined to them; the big side
-    moves as narrow (key, time) rows only.
+    The times are hash-partitioned by (key, block) once, for phases 1 and 3
+    alike; the small per-block table is joined to them in between.
     """
     block_us = delay_us * max(int(block_panes), 1)
-    blocked = (times.withColumn("b", F.floor(F.col("t") / F.lit(block_us)).cast("bigint"))
-                    .repartition("k", "b").sortWithinPartitions("k", "b", "t"))
-    summaries = blocked.mapInPandas(
+    key_type = times.schema["k"].dataType.simpleString()
+    blocked = times.select("k", "b", "t").repartition("k", "b")
+    summaries = blocked.sortWithinPartitions("k", "b", "t").mapInPandas(
         lambda it: _summarise_blocks(it, delay_us, block_us),
         f"k {key_type}, b bigint, run_ends array<bigint>, exits array<bigint>")
     resolved = (summaries.repartition("k").sortWithinPartitions("k", "b")
@@ -215,11 +195,6 @@ def _assign_starts(times: DataFrame, key_type: str, delay_us: int, block_panes:
                                f"k {key_type}, t bigint, s bigint, n bigint")
 
 
-def _times(df: DataFrame, key: str, ts: str) -> DataFrame:
-    rows = df.where(F.col(key).isNotNull() & F.col(ts).isNotNull())
-    return rows.select(F.col(key).alias("k"), F.unix_micros(F.col(ts)).alias("t"))
-
-
 def pane_starts(df: DataFrame, key: str, ts: str, delay_seconds: float,
                 out: str = "pane_start", block_panes: int = BLOCK_PANES) -> DataFrame:
     """Add the start of each row's pane (``out``, a timestamp) to ``df``.
@@ -228,14 +203,9 @@ def pane_starts(df: DataFrame, key: str, ts: str, delay_seconds: float,
     back to the rows on (key, time).
     """
     delay_us = int(round(delay_seconds * MICROS_PER_SECOND))
-    key_type = df.schema[key].dataType.simpleString()
-    rows = df.where(F.col(key).isNotNull() & F.col(ts).isNotNull()) \
-             .withColumn("__pane_t", F.unix_micros(F.col(ts)))
-    cut = _assign_starts(_times(df, key, ts), key_type, delay_us, block_panes).select(
-        F.col("k").alias("__pane_k"), F.col("t").alias("__pane_ct"), F.col("s").alias("__pane_s"))
-    joined = rows.join(cut, (rows[key] == cut["__pane_k"]) & (rows["__pane_t"] == cut["__pane_ct"]))
-    return (joined.withColumn(out, F.timestamp_micros("__pane_s"))
-                  .drop("__pane_k", "__pane_t", "__pane_ct", "__pane_s"))
+    rows = _blocked(df, key, ts, delay_us, block_panes, F.struct("*").alias("row"))
+    cut = _assign_starts(rows, delay_us, block_panes).select("k", "t", "s")
+    return rows.join(cut, ["k", "t"]).select("row.*", F.timestamp_micros("s").alias(out))
 
 
 def timed_panes(df: DataFrame, key: str, ts: str, delay_seconds: float,
@@ -247,26 +217,23 @@ def timed_panes(df: DataFrame, key: str, ts: str, delay_seconds: float,
     first grouped per (key, time) with a map-side partial step; with
     ``distinct_by`` (an id whose repeats are copies) that grouping collects
     a set and so also removes copies.  The pane cut runs on the (key, time)
-    pairs, its narrow result is joined onto the grouped rows in their
-    existing partitioning, and the per-time bags are merged per pane.
+    pairs, its narrow result is joined onto the grouped rows, and the per-time
+    bags are merged per pane.  The input is read and grouped once: no group is
+    empty, but asking for that makes the cut read the same grouped rows.
     """
     delay_us = int(round(delay_seconds * MICROS_PER_SECOND))
-    key_type = df.schema[key].dataType.simpleString()
-    rows = df.where(F.col(key).isNotNull() & F.col(ts).isNotNull())
     member = F.struct(*[F.col(c).alias(n) for n, c in values.items()],
                       *([F.col(distinct_by).alias("__id")] if distinct_by else []))
     collect = F.collect_set if distinct_by else F.collect_list
-    per_time = rows.groupBy(F.col(key).alias("__k"), F.unix_micros(F.col(ts)).alias("__t")) \
-                   .agg(collect(member).alias("__bag"))
-    cut = _assign_starts(per_time.select(F.col("__k").alias("k"), F.col("__t").alias("t")),
-                         key_type, delay_us, block_panes)
-    placed = per_time.join(cut, (per_time["__k"] == cut["k"]) & (per_time["__t"] == cut["t"]))
-    merged = placed.groupBy("__k", "s").agg(F.flatten(F.collect_list("__bag")).alias("__bag"))
+    rows = _blocked(df, key, ts, delay_us, block_panes, member.alias("member"))
+    per_time = rows.groupBy("k", "b", "t").agg(collect("member").alias("bag")).where(F.size("bag") > 0)
+    placed = per_time.join(_assign_starts(per_time, delay_us, block_panes), ["k", "t"])
+    merged = placed.groupBy("k", "s").agg(F.flatten(F.collect_list("bag")).alias("bag"))
     bags = []
     for name in values:
-        bag = F.col("__bag")[name]
+        bag = F.col("bag")[name]
         bags.append((F.sort_array(bag) if sort_values else bag).alias(name))
-    return merged.select(F.col("__k").alias(key), F.timestamp_micros("s").alias("pane_start"),
+    return merged.select(F.col("k").alias(key), F.timestamp_micros("s").alias("pane_start"),
                          F.timestamp_micros(F.col("s") + F.lit(delay_us)).alias("pane_end"), *bags)
 
 
@@ -278,7 +245,6 @@ def pane_counts(df: DataFrame, key: str, ts: str, delay_seconds: float,
     the rows is needed.
     """
     delay_us = int(round(delay_seconds * MICROS_PER_SECOND))
-    key_type = df.schema[key].dataType.simpleString()
-    cut = _assign_starts(_times(df, key, ts), key_type, delay_us, block_panes)
+    cut = _assign_starts(_blocked(df, key, ts, delay_us, block_panes), delay_us, block_panes)
     return cut.groupBy("k", "s").agg(F.sum("n").alias(out)).select(
         F.col("k").alias(key), F.timestamp_micros("s").alias("pane_start"), out)

@@ -78,3 +78,10 @@ def test_number_reports_never_shuffle_bodies(spark, tables):
     for line in plan.splitlines():
         if "Exchange" in line:
             assert "body" not in line
+
+
+@pytest.mark.parametrize("report", [ticks.tick_timed_panes, transactions.transaction_digest_replay, transactions.digest_pane_counts])
+def test_panes_read_their_input_once(spark, tables, report):
+    panes = report(spark, tables)
+    panes.collect()
+    assert _plan(panes).split("== Initial Plan ==")[0].count("FileScan") == 1

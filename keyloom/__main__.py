@@ -17,10 +17,7 @@ from pyspark.sql import SparkSession
 
 from keyloom.plans import contacts, keyed, numbers, text, transactions
 from keyloom.streaming import jobs as streams
-from keyloom.plans.transactions import DIGEST_BAGS, PANE_DELAY_SECONDS
-from keyloom.sources.sinks import write_lines
 from keyloom.streaming.common import run_to_end
-from keyloom.streaming.live_panes import open_panes
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -103,9 +100,7 @@ def main(argv: list[str] | None = None) -> None:
             else:
                 run_to_end(q)
         if a.close and not a.continuous:
-            still_open = open_panes(spark, checkpoint, "state", list(DIGEST_BAGS), PANE_DELAY_SECONDS)
-            write_lines(transactions.digest_line(still_open), f"{a.output.rstrip('/')}/lines/closed",
-                        "value")
+            streams.close_digest(spark, a.output, checkpoint)
 
 
 if __name__ == "__main__":

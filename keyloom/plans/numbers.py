@@ -25,12 +25,13 @@ from keyloom.functions.parsing import int32_value, split_records
 from keyloom.functions.render import render_values
 from keyloom.operators.aggregate import sum_global
 from keyloom.operators.custom import reduce_custom as reduce_rows
-from keyloom.operators.ingest import ingest_records, require_valid
+from keyloom.operators.ingest import ingest_ints, ingest_records, require_valid
 from keyloom.operators.route import parity_route
 from keyloom.operators.transform import add_parameter, filter_even
 from keyloom.sources import number_files
-from keyloom.sources.sinks import write_lines, write_table
+from keyloom.sources.sinks import write_lines, write_routed, write_table
 from keyloom.sources.tables import distinct_copies, read_table
+from keyloom.sources.text import read_records
 
 DEFAULT_ADDER = 10
 
@@ -162,8 +163,16 @@ def files_from(spark: SparkSession, input_path: str, input_format: str = "table"
                         F.col("value").alias("body"))
 
 
+def file_records(spark: SparkSession, input_path: str) -> DataFrame:
+    """Parsed records of raw files, which are split between tasks; so ``record_no`` is null."""
+    path = F.input_file_name()
+    recs = read_records(spark, input_path).select(F.xxhash64(path).alias("file_id"), path.alias("path"),
+                                                  F.lit(None).cast("int").alias("record_no"), F.col("value").alias("record"))
+    return ingest_ints(recs, "record", "value")
+
+
 def _records_for_job(spark, input_path, input_format, quarantine_path, strict):
-    recs = records(files_from(spark, input_path, input_format))
+    recs = file_records(spark, input_path) if input_format == "files" else records(files_from(spark, input_path))
     if strict:
         desc = F.concat_ws(" ", F.lit("file_id"), F.col("file_id").cast("string"),
                            F.lit("record_no"), F.col("record_no").cast("string"))
@@ -220,16 +229,14 @@ def run_split_numbers_by_parity(spark: SparkSession, input_path: str, even_path:
                                 strict: bool = False, input_format: str = "table") -> DataFrame:
     """Whole job: even values to one folder, odd values to another.
 
-    The input is scanned and parsed once: the parsed records are cached and
-    both outputs (and the quarantine) are written from that cache.
+    The input is scanned and parsed once; all outputs are written from the
+    cached records.
     """
     good, cached = _records_for_job(spark, input_path, input_format, quarantine_path, strict)
     routed = good.select("file_id", "record_no", "value", parity_route("value").alias("route"))
-    if cached is None:
-        routed = routed.persist()
-    for route, path in (("even", even_path), ("odd", odd_path)):
-        write_lines(routed.where(F.col("route") == route), path, render_values("value"))
-    (cached if cached is not None else routed).unpersist()
+    write_routed(routed, {"even": even_path, "odd": odd_path}, "route", render_values("value"))
+    if cached is not None:
+        cached.unpersist()
     return routed
 
 

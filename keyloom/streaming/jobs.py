@@ -153,11 +153,12 @@ NUMBER_PARTIAL_SCHEMA = "total bigint, records bigint, batch_id bigint"
 
 
 def run_stream_number_total(spark: SparkSession, source: str, out_root: str, checkpoint: str,
-                            available_now: bool = True, max_files_per_trigger: int | None = None
-                            ) -> StreamingQuery:
+                            available_now: bool = True, max_files_per_trigger: int | None = None,
+                            strict: bool = False) -> StreamingQuery:
     """Stream record files into per-batch (total, records) partials.
 
-    Bad records go to ``out_root/quarantine`` with file_id and record_no.
+    Bad records go to ``out_root/quarantine`` with file_id and record_no; with
+    ``strict`` the first one fails the query before its batch is written.
     """
     files = stream_table(spark, source, ("file_id", "path", "body"), max_files_per_trigger) \
         .dropDuplicates(["file_id"])
@@ -167,6 +168,8 @@ def run_stream_number_total(spark: SparkSession, source: str, out_root: str, che
             recs = b.select("file_id", "path", F.posexplode(split_records("body")).alias("pos", "record"))
             bad = recs.where(int32_value("record").isNull()).select(
                 "file_id", "path", (F.col("pos") + 1).cast("int").alias("record_no"), "record")
+            if strict and (first := bad.first()):
+                raise ValueError(f"invalid record {first.record_no} of file {first.file_id}: {first.record!r}")
             write_batch(bad, os.path.join(out_root, "quarantine"), batch_id)
             figs = figures_per_file(b, "body")
             partial = figs.agg(F.coalesce(F.sum("total"), F.lit(0).cast("bigint")).alias("total"),
@@ -184,10 +187,10 @@ def number_total_view(spark: SparkSession, out_root: str) -> DataFrame:
                      F.coalesce(F.sum("records"), zero).alias("records"))
 
 
-def stream_number_total(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_number_total(spark: SparkSession, tables_dir: str, strict: bool = False) -> DataFrame:
     """Streaming grand total of record files, drained: ``total, records``."""
     out, ck = _dirs(spark, "stream-numbers")
-    run_to_end(run_stream_number_total(spark, table_path(tables_dir, "number_files"), out, ck))
+    run_to_end(run_stream_number_total(spark, table_path(tables_dir, "number_files"), out, ck, strict=strict))
     return number_total_view(spark, out)
 
 
@@ -241,22 +244,25 @@ LANDED_SCHEMA = ("message_id string, publish_time timestamp, first_name string,
 STATE_PARTIAL_SCHEMA = "state string, messages bigint, amount_total double, batch_id bigint"
 
 
-def _messages(spark, source, max_files_per_trigger, fmt: str = "parquet"):
+def _messages(spark: SparkSession, source: str | DataFrame, max_files_per_trigger: int | None) -> DataFrame:
     """Decoded messages, redelivered ids dropped.
 
+    ``source`` is a folder of parquet files, or a stream of any other source
+    with ``message_id, publish_time, payload``.
+
     Payloads are decoded before the stateful de-duplication (copies decode
     alike), and a payload is carried on only for invalid messages, which the
     quarantine needs; valid ones cross the shuffle as their narrow fields.
     """
     opts = {"maxFilesPerTrigger": str(max_files_per_trigger)} if max_files_per_trigger else None
-    raw = read_messages(spark, source, fmt, options=opts)
+    raw = source if isinstance(source, DataFrame) else read_messages(spark, source, options=opts)
     dec = ingest_json(raw, "payload").select("message_id", "publish_time", "valid", "reason", "first_name", "state",
                       "product", "city", "last_name", "tr_time_str", "amount",
                       F.when(~F.col("valid"), F.col("payload")).alias("payload"))
     return dec.dropDuplicates(["message_id"])
 
 
-def run_land_transaction_messages(spark: SparkSession, source: str, out_root: str,
+def run_land_transaction_messages(spark: SparkSession, source: str | DataFrame, out_root: str,
                                   checkpoint: str, available_now: bool = True,
                                   max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Land decoded messages in ``out_root/valid``; invalid ones, with their raw
@@ -287,7 +293,7 @@ def land_transaction_messages(spark: SparkSession, tables_dir: str) -> DataFrame
     return landed_messages_view(spark, out)
 
 
-def run_stream_state_totals(spark: SparkSession, source: str, out_root: str, checkpoint: str,
+def run_stream_state_totals(spark: SparkSession, source: str | DataFrame, out_root: str, checkpoint: str,
                             available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Per-batch per-state partials (messages, amount total) of valid messages."""
     msgs = _messages(spark, source, max_files_per_trigger)
@@ -320,27 +326,37 @@ DIGEST_SCHEMA = ("state string, pane_start timestamp, pane_end timestamp, first_
                  "products array<string>, cities array<string>, batch_id bigint")
 
 
-def run_transaction_digest(spark: SparkSession, source: str, out_root: str, checkpoint: str,
+def _write_digest(panes: DataFrame, out_root: str, batch_id: int, shards: int = 1) -> None:
+    """Write panes as a table and as digest lines."""
+    write_batch(panes, os.path.join(out_root, "panes"), batch_id)
+    lines = panes.select(render_groups("state", *DIGEST_BAGS).alias("value"))
+    write_panes(lines, os.path.join(out_root, "lines", f"batch_id={batch_id}"), shards)
+
+
+def _write_closed(panes: DataFrame, out_root: str) -> None:
+    """The panes closed by the end of the input stand beside those of the batches."""
+    _write_digest(panes, out_root, -1)
+
+
+def run_transaction_digest(spark: SparkSession, source: str | DataFrame, out_root: str, checkpoint: str,
                            delay_seconds: float = PANE_DELAY_SECONDS,
                            available_now: bool = True, max_files_per_trigger: int | None = None,
-                           shards: int = 1, fmt: str = "parquet") -> list[StreamingQuery]:
+                           shards: int = 1) -> list[StreamingQuery]:
     """The live digest: per state, a pane closes ``delay`` after its first message.
 
     Each firing writes its panes as a table (``out_root/panes``) and as digest
     lines 'state : [names] : [products] : [cities]' in one shard
     (``out_root/lines``); invalid messages go to ``out_root/quarantine`` from a
-    second query over the same source.  Returns both queries.
+    second query over the same source.  Returns both queries.  Panes that
+    :func:`close_digest` wrote are open again and leave the output until they fire.
     """
-    msgs = _messages(spark, source, max_files_per_trigger, fmt)
+    _write_closed(spark.createDataFrame([], DIGEST_SCHEMA).drop("batch_id"), out_root)
+    msgs = _messages(spark, source, max_files_per_trigger)
     valid = msgs.where("valid").select("state", "publish_time", *DIGEST_BAGS.values())
     panes = live_panes(valid, "state", "publish_time", DIGEST_BAGS, delay_seconds, not available_now)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        def work(b: DataFrame) -> None:
-            write_batch(b, os.path.join(out_root, "panes"), batch_id)
-            lines = b.select(render_groups("state", *DIGEST_BAGS).alias("value"))
-            write_panes(lines, os.path.join(out_root, "lines", f"batch_id={batch_id}"), shards)
-        _persisted(batch, work)
+        _persisted(batch, lambda b: _write_digest(b, out_root, batch_id, shards))
 
     quarantine = msgs.where(~F.col("valid")).select("message_id", "publish_time", "payload", "reason")
     q_ck = checkpoint.rstrip("/") + "-quarantine"
@@ -349,13 +365,15 @@ def run_transaction_digest(spark: SparkSession, source: str, out_root: str, chec
     return [start(panes, handle, checkpoint, available_now), qq]
 
 
-def digest_view(spark: SparkSession, out_root: str, checkpoint: str | None = None,
-                delay_seconds: float = PANE_DELAY_SECONDS) -> DataFrame:
-    """Fired panes; with ``checkpoint``, also the panes still open at the end."""
-    fired = read_batches(spark, os.path.join(out_root, "panes"), DIGEST_SCHEMA).drop("batch_id")
-    if checkpoint is None:
-        return fired
-    return fired.unionByName(open_panes(spark, checkpoint, "state", list(DIGEST_BAGS), delay_seconds))
+def close_digest(spark: SparkSession, out_root: str, checkpoint: str,
+                 delay_seconds: float = PANE_DELAY_SECONDS) -> None:
+    """Write the panes still open in a stopped digest: its input has ended."""
+    _write_closed(open_panes(spark, checkpoint, "state", list(DIGEST_BAGS), delay_seconds), out_root)
+
+
+def digest_view(spark: SparkSession, out_root: str) -> DataFrame:
+    """All panes written so far."""
+    return read_batches(spark, os.path.join(out_root, "panes"), DIGEST_SCHEMA).drop("batch_id")
 
 
 def transaction_digest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -363,7 +381,8 @@ def transaction_digest(spark: SparkSession, tables_dir: str) -> DataFrame:
     out, ck = _dirs(spark, "stream-digest")
     for query in run_transaction_digest(spark, table_path(tables_dir, "txn_messages"), out, ck):
         run_to_end(query)
-    return digest_view(spark, out, ck)
+    close_digest(spark, out, ck)
+    return digest_view(spark, out)
 
 
 TICK_PANE_SCHEMA = ("source string, pane_start timestamp, pane_end timestamp, tick_ids array<bigint>, "

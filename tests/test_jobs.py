@@ -74,6 +74,35 @@ def test_number_job_on_raw_record_files(spark, scratch):
     assert sorted(int(v) for v in _lines(spark, out)) == [7, 11, 12, 14, 20]
 
 
+def test_large_raw_files_are_split(spark, scratch):
+    src = os.path.join(scratch, "in")
+    os.makedirs(src)
+    with open(os.path.join(src, "a.txt"), "w") as fh:
+        fh.writelines(f"{i},\n" for i in range(20_000))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        out = numbers.run_number_total(spark, src, os.path.join(scratch, "total"), input_format="files")
+        assert numbers.file_records(spark, src).rdd.getNumPartitions() > 2
+        assert out.first().total == sum(range(20_000))
+        even, odd = os.path.join(scratch, "even"), os.path.join(scratch, "odd")
+        numbers.run_split_numbers_by_parity(spark, src, even, odd, input_format="files")
+        assert sorted(map(int, _lines(spark, odd))) == list(range(1, 20_000, 2))
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_text_jobs_on_raw_files(spark, scratch):
+    src = os.path.join(scratch, "in")
+    os.makedirs(src)
+    with open(os.path.join(src, "a.txt"), "w", newline="") as fh:
+        fh.write("a God\r\nof Judas\nplain line of five words\n\none two three four five")
+    good, bad, longest = (os.path.join(scratch, x) for x in ("good", "bad", "longest"))
+    text.run_route_lines_by_keyword(spark, src, good, bad, input_format="files")
+    assert (_lines(spark, good), _lines(spark, bad)) == (["a God"], ["of Judas"])
+    text.run_longest_lines(spark, src, longest, "files")
+    assert _lines(spark, longest) == ["one two three four five", "plain line of five words"]
+
+
 def test_land_jobs_rerun_without_duplicates(spark, tables, scratch):
     t, q = os.path.join(scratch, "t"), os.path.join(scratch, "q")
     for _ in range(2):
@@ -119,7 +148,8 @@ def test_digest_replay_job(spark, tables, scratch):
     assert len(lines) == transactions.digest_pane_counts(spark, tables).count()
     assert all(ln.count(" : [") == 3 for ln in lines)
     q = spark.read.parquet(os.path.join(scratch, "q"))
-    assert q.where(F.col("reason") == "not_json").count() >= 0
+    bad = transactions.decoded(spark, tables).where(~F.col("valid"))
+    assert sorted(r.message_id for r in q.collect()) == sorted(r.message_id for r in bad.collect())
 
 
 def test_window_batch_sizes_job(spark, scratch):
@@ -146,9 +176,9 @@ def test_digest_stream_writes_pane_lines(spark, tables, scratch):
     out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
     for q in jobs.run_transaction_digest(spark, table_path(tables, "txn_messages"), out, ck):
         run_to_end(q)
-    fired = jobs.digest_view(spark, out).count()
+    jobs.close_digest(spark, out, ck)
     lines = spark.read.text(os.path.join(out, "lines"), lineSep="\n").count()
-    assert lines == fired
+    assert lines == jobs.digest_view(spark, out).count() == transactions.digest_pane_counts(spark, tables).count()
 
 
 def _write(folder, name, text_body):

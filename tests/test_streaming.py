@@ -74,16 +74,73 @@ def test_keyed_totals_restart(spark, tables, scratch):
     assert partial < view.agg(F.sum("lines")).first()[0]
 
 
-def test_tick_panes_restart(spark, tables, scratch):
-    chunks = _split(spark, tables, "seq_ticks", 2, os.path.join(scratch, "chunks"))
-    src = os.path.join(scratch, "src")
+RESUMED = {
+    "number totals": ("number_files", jobs.run_stream_number_total, lambda s, o: jobs.number_total_view(s, o).select("total"), numbers.number_total),
+    "routed lines": ("text_files", jobs.run_stream_route_lines, jobs.route_lines_view, text.route_lines_by_keyword),
+    "landed messages": ("txn_messages", jobs.run_land_transaction_messages,
+                        lambda s, o: jobs.landed_messages_view(s, o).select("message_id", "state", "city"),
+                        lambda s, t: transactions.valid_messages(s, t).select("message_id", "state", "city")),
+    "state totals": ("txn_messages", jobs.run_stream_state_totals, lambda s, o: jobs.state_totals_view(s, o).select("state", "messages"),
+                     lambda s, t: transactions.state_amount_totals(s, t).select("state", "messages")),
+    "window counts": ("seq_ticks", jobs.run_stream_tick_window_counts, jobs.tick_window_counts_view, ticks.tick_window_counts),
+}
+
+
+@pytest.mark.parametrize("name", RESUMED)
+def test_resumed_jobs_equal_batch(spark, tables, scratch, name):
+    table, run, view, batch = RESUMED[name]
+    chunks = _split(spark, tables, table, 2, os.path.join(scratch, "chunks"))
+    src, out, ck = (os.path.join(scratch, x) for x in ("src", "out", "ck"))
     os.makedirs(src)
+    for p in (1, 0):  # the second file repeats the rows of the first
+        _land(src, chunks[p], p)
+        run_to_end(run(spark, src, out, ck))
+    assert rows_of_spark(view(spark, out)) == rows_of_spark(batch(spark, tables))
+
+
+def test_resumed_contact_book(spark, tables, scratch):
     out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
-    _land(src, chunks[0], 0)
-    _land(src, chunks[1], 1)
-    run_to_end(jobs.run_stream_tick_panes(spark, src, out, ck))
-    view = jobs.tick_panes_view(spark, out, ck)
-    assert rows_of_spark(view) == rows_of_spark(ticks.tick_timed_panes(spark, tables))
+    chunks, sources = {}, {}
+    for table in ("email_lines", "phone_lines"):
+        chunks[table] = _split(spark, tables, table, 2, os.path.join(scratch, table))
+        sources[table] = os.path.join(scratch, f"src-{table}")
+        os.makedirs(sources[table])
+    for p in (1, 0):
+        for table, src in sources.items():
+            _land(src, chunks[table][p], p)
+        run_to_end(jobs.run_stream_contact_book(spark, *sources.values(), out, ck))
+    assert rows_of_spark(jobs.contact_book_view(spark, out)) == rows_of_spark(contacts.contact_book(spark, tables))
+
+
+def _land_in_time_order(spark, tables, table, ts, src, part):
+    """Land the earlier (0) or the later (1) half of a table."""
+    rows = spark.read.parquet(table_path(tables, table))
+    middle = rows.agg(F.percentile_approx(F.unix_micros(ts), 0.5)).first()[0]
+    late = F.coalesce(F.unix_micros(ts) >= middle, F.lit(False))
+    rows.where(late if part else ~late).coalesce(1).write.parquet(os.path.join(src, f"part{part}"))
+
+
+def test_resumed_tick_panes(spark, tables, scratch):
+    src, out, ck = (os.path.join(scratch, x) for x in ("src", "out", "ck"))
+    for part in (0, 1):
+        _land_in_time_order(spark, tables, "seq_ticks", "ts", src, part)
+        run_to_end(jobs.run_stream_tick_panes(spark, os.path.join(src, "part*"), out, ck))
+    assert rows_of_spark(jobs.tick_panes_view(spark, out, ck)) == rows_of_spark(ticks.tick_timed_panes(spark, tables))
+
+
+def test_resumed_digest_reopens_closed_panes(spark, tables, scratch):
+    src, out, ck = (os.path.join(scratch, x) for x in ("src", "out", "ck"))
+    for part in (0, 1):
+        _land_in_time_order(spark, tables, "txn_messages", "publish_time", src, part)
+        for query in jobs.run_transaction_digest(spark, os.path.join(src, "part*"), out, ck):
+            run_to_end(query)
+        jobs.close_digest(spark, out, ck)
+    assert rows_of_spark(jobs.digest_view(spark, out)) == rows_of_spark(transactions.transaction_digest_replay(spark, tables))
+
+
+def test_strict_number_total_fails(spark, tables):
+    with pytest.raises(Exception, match="invalid record"):
+        jobs.stream_number_total(spark, tables, strict=True)
 
 
 STREAM_SQL_DIR = os.path.join(os.path.dirname(os.path.dirname(os.path.abspath(__file__))),
@@ -137,9 +194,7 @@ def test_busy_key_fires_on_time_across_batches(spark, scratch):
 
 def test_read_messages_from_json_lines(spark, scratch):
     import json
-    from keyloom.operators.ingest import ingest_json
     from keyloom.sources.messages import read_messages
-    from keyloom.streaming.common import read_batches, start, write_batch
     # Messages made up for the test, one of them without a required field.
     src = os.path.join(scratch, "in")
     os.makedirs(src)
@@ -151,13 +206,11 @@ def test_read_messages_from_json_lines(spark, scratch):
         fh.write("\n".join(json.dumps(m) for m in msgs) + "\n")
     stream = read_messages(spark, src, "json",
                            schema="message_id string, publish_time timestamp, payload string")
-    decoded = ingest_json(stream, "payload").select("message_id", "outcome", "state")
     out = os.path.join(scratch, "out")
-    run_to_end(start(decoded, lambda b, i: write_batch(b, out, i), os.path.join(scratch, "ck")))
-    got = sorted(tuple(r) for r in read_batches(
-        spark, out, "message_id string, outcome string, state string, batch_id bigint")
-        .drop("batch_id").collect())
-    assert got == [("1", "valid", "CA"), ("2", "missing_field", "NY")]
+    run_to_end(jobs.run_land_transaction_messages(spark, stream, out, os.path.join(scratch, "ck")))
+    assert [(r.message_id, r.state) for r in jobs.landed_messages_view(spark, out).collect()] == [("1", "CA")]
+    bad = spark.read.parquet(os.path.join(out, "quarantine")).collect()
+    assert [(r.message_id, r.reason) for r in bad] == [("2", "missing_field")]
 
 
 def _ticks_with_an_old_file(spark, src):

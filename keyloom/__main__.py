@@ -37,6 +37,7 @@ def _parser() -> argparse.ArgumentParser:
     for name in ("contact-book", "merge-contact-pairs"):
         job(name, "emails", "phones", "output", "quarantine", "format")
     job("land-contact-pairs", "emails", "phones", "table", "quarantine")
+    job("contact-groups", "emails", "phones", "table", "quarantine", "format")
     for name in ("even-plus-ten", "number-total"):
         sp = job(name, "input", "output", "quarantine", "format")
         sp.add_argument("--strict", action="store_true")
@@ -45,6 +46,10 @@ def _parser() -> argparse.ArgumentParser:
     sp.add_argument("--strict", action="store_true")
     job("split-numbers-by-parity", "input", "even", "odd", "quarantine", "format")
     job("land-number-records", "input", "table", "quarantine", "format")
+    job("compact-number-files", "input", "output", "quarantine")
+    job("word-index", "input", "table")
+    for name in ("daily-sales-report", "unique-transactions"):
+        job(name, "input", "table", "quarantine")
     job("route-lines-by-keyword", "input", "good", "bad", "format")
     job("longest-lines", "input", "output", "format")
     job("transaction-digest-replay", "input", "output", "quarantine")
@@ -72,6 +77,8 @@ def main(argv: list[str] | None = None) -> None:
         contacts.run_merge_contact_pairs(spark, a.emails, a.phones, a.output, a.quarantine, fmt)
     elif j == "land-contact-pairs":
         contacts.run_land_contact_pairs(spark, a.emails, a.phones, a.table, a.quarantine)
+    elif j == "contact-groups":
+        contacts.run_contact_groups(spark, a.emails, a.phones, a.table, a.quarantine, fmt)
     elif j == "even-plus-ten":
         numbers.run_even_plus_ten(spark, a.input, a.output, a.quarantine, a.strict, fmt)
     elif j == "number-total":
@@ -84,6 +91,14 @@ def main(argv: list[str] | None = None) -> None:
                                             input_format=fmt)
     elif j == "land-number-records":
         numbers.run_land_number_records(spark, a.input, a.table, a.quarantine, fmt)
+    elif j == "compact-number-files":
+        numbers.run_compact_number_files(spark, a.input, a.output, a.quarantine)
+    elif j == "word-index":
+        text.run_word_index(spark, a.input, a.table)
+    elif j == "daily-sales-report":
+        transactions.run_daily_sales_report(spark, a.input, a.table, a.quarantine)
+    elif j == "unique-transactions":
+        transactions.run_unique_transactions(spark, a.input, a.table, a.quarantine)
     elif j == "route-lines-by-keyword":
         text.run_route_lines_by_keyword(spark, a.input, a.good, a.bad, input_format=fmt)
     elif j == "longest-lines":

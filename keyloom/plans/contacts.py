@@ -15,6 +15,7 @@ from keyloom.operators.cogroup import cogroup_counts, cogroup_many
 from keyloom.operators.ingest import ingest_pairs
 from keyloom.operators.route import union_all
 from keyloom.sources import contact_lines
+from keyloom.operators.components import connected_components
 from keyloom.sources.sinks import write_lines, write_table
 from keyloom.plans.keyed import lines_from
 from keyloom.sources.tables import read_table
@@ -80,6 +81,30 @@ def land_contact_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
                       for df in parsed.values()])
 
 
+def groups_from(pairs: DataFrame) -> DataFrame:
+    """Names of valid pairs ``kind, name, value`` by contact: ``name, contact, names``.
+
+    Every name is linked with the smallest name that has the same email or
+    phone, so a value shared by n names makes n links, not all pairs.  Empty
+    names and values link nothing.
+    """
+    pairs = pairs.select("kind", "name", "value").distinct()
+    filled = pairs.where("name != '' AND value != ''")
+    first = filled.groupBy("kind", "value").agg(F.min("name").alias("b"))
+    found = connected_components(filled.join(first, ["kind", "value"]).select(F.col("name").alias("a"), "b"))
+    named = (pairs.select("name").distinct()
+             .join(found.select(F.col("node").alias("name"), "label"), "name", "left")
+             .select("name", F.coalesce("label", "name").alias("contact")))
+    sizes = named.groupBy("contact").agg(F.count(F.lit(1)).alias("names"))
+    return named.join(sizes, "contact").select("name", "contact", "names")
+
+
+def contact_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Names that share an email or a phone, directly or through others, with the smallest of them."""
+    raw = [parse_contacts(read_table(spark, tables_dir, f"{k}_lines", ("line",)), k) for k in KINDS]
+    return groups_from(union_all([df.where("valid").select("kind", "name", "value") for df in raw]))
+
+
 # --- whole jobs -------------------------------------------------------------
 
 
@@ -140,3 +165,19 @@ def run_land_contact_pairs(spark: SparkSession, email_path: str, phone_path: str
     finally:
         for df in parsed.values():
             df.unpersist()
+
+
+def run_contact_groups(spark: SparkSession, email_path: str, phone_path: str, table_path: str,
+                       quarantine_path: str | None = None, input_format: str = "table") -> DataFrame:
+    """Whole job: write the contact of every name as a table; invalid lines are quarantined."""
+    parsed = {"email": _read(spark, email_path, "email", input_format).persist(),
+              "phone": _read(spark, phone_path, "phone", input_format).persist()}
+    try:
+        if quarantine_path:
+            write_table(_quarantine(parsed), quarantine_path)
+        write_table(groups_from(union_all([df.where("valid").select("kind", "name", "value")
+                                           for df in parsed.values()])), table_path)
+    finally:
+        for df in parsed.values():
+            df.unpersist()
+    return spark.read.parquet(table_path)

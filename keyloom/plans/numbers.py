@@ -28,10 +28,11 @@ from keyloom.operators.custom import reduce_custom as reduce_rows
 from keyloom.operators.ingest import ingest_ints, ingest_records, require_valid
 from keyloom.operators.route import parity_route
 from keyloom.operators.transform import add_parameter, filter_even
+from keyloom.session import fresh_dir, table_path
 from keyloom.sources import number_files
-from keyloom.sources.sinks import write_lines, write_routed, write_table
+from keyloom.sources.sinks import write_day_records, write_lines, write_routed, write_table
 from keyloom.sources.tables import distinct_copies, read_table
-from keyloom.sources.text import read_records
+from keyloom.sources.text import read_day_records, read_records
 
 DEFAULT_ADDER = 10
 
@@ -145,6 +146,11 @@ def reduce_custom(spark: SparkSession, tables_dir: str,
     return reduce_rows(recs, "value", reducer, identity, result_type, "result")
 
 
+def compact_number_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Record files merged per day of writing, read back: ``day, value``."""
+    return run_compact_number_files(spark, table_path(tables_dir, "number_files"), fresh_dir(spark, "number-days"))
+
+
 # --- whole jobs -------------------------------------------------------------
 
 
@@ -250,3 +256,20 @@ def run_land_number_records(spark: SparkSession, input_path: str, table_path: st
                                                        "reason"), quarantine_path)
     finally:
         recs.unpersist()
+
+
+def run_compact_number_files(spark: SparkSession, input_path: str, output_path: str,
+                             quarantine_path: str | None = None) -> DataFrame:
+    """Whole job: merge small record files into clean ones per UTC day of writing.
+
+    Reruns overwrite.  Returns the written files, read record by record.
+    """
+    files = distinct_copies(spark.read.parquet(input_path).select("file_id", "written_at", "body"))
+    recs = records(files)
+    if quarantine_path:
+        recs = recs.persist()
+        write_table(recs.where(~F.col("valid")).select("file_id", "record_no", "record", "reason"), quarantine_path)
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("written_at") / 86400).cast("int"))
+    write_day_records(recs.where("valid").select(day.alias("day"), "value"), output_path)
+    recs.unpersist()
+    return read_day_records(spark, output_path).select("day", F.col("value").cast("int").alias("value"))

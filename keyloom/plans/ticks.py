@@ -46,6 +46,22 @@ def tick_batch_sizes(spark: SparkSession, tables_dir: str, batch_size: int = BAT
     return batch_sizes(counts, "c", batch_size, "size")
 
 
+def window_batch_sizes_by_key(spark: SparkSession, tables_dir: str, key: str | None = None,
+                              constant: str = "000", length: str = "1 hour",
+                              batch_size: int = BATCH_SIZE) -> DataFrame:
+    """Sizes of the batches of ticks per key and window: ``key, window_start, size``.
+
+    ``key`` names a column of the ticks; without it all ticks have the key
+    ``constant``.
+    """
+    columns = dict.fromkeys(("tick_id", "ts", *([key] if key else [])))
+    ticks = seq_ticks(spark, tables_dir, tuple(columns)).where(F.col("ts").isNotNull())
+    keyed = ticks.select((F.col(key).cast("string") if key else F.lit(constant)).alias("key"), "ts")
+    counts = tumbling_windows(keyed, "ts", length, end=None).groupBy("key", "window_start") \
+        .agg(F.count(F.lit(1)).alias("c"))
+    return batch_sizes(counts, "c", batch_size, "size")
+
+
 def tick_batches(spark: SparkSession, tables_dir: str, batch_size: int = BATCH_SIZE,
                  length: str = WINDOW) -> DataFrame:
     """Batches of up to ``batch_size`` ticks per source and window, by tick_id."""

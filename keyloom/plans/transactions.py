@@ -9,6 +9,8 @@ time; panes are cut on it.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +26,8 @@ from keyloom.sources.tables import distinct_copies, read_table
 PANE_DELAY_SECONDS = 600
 DIGEST_BAGS = {"first_names": "first_name", "products": "product", "cities": "city"}
 SENDER_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
+# The same form as a pattern; whether the date exists is left to the cast.
+SENDER_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 
 
 MESSAGE_FIELDS = ("message_id", "publish_time", "outcome", "valid", "first_name", "state", "product",
@@ -190,6 +194,56 @@ def transaction_digest_replay(spark: SparkSession, tables_dir: str,
     return digest_panes(msgs, delay_seconds, distinct_by="message_id")
 
 
+def sales_report_from(msgs: DataFrame) -> DataFrame:
+    """Distinct valid messages -> counts and amounts at the levels product, state, day and all.
+
+    The rows are aggregated per product before they are rolled up.  An empty
+    group is added, so that the level 'all' has its row without any message.
+    """
+    sent = F.when(F.col("tr_time_str").rlike(SENDER_TIME), F.left("tr_time_str", F.lit(10)).try_cast("date"))
+    zero = F.lit(0.0)
+    counts = msgs.groupBy(sent.alias("day"), "state", "product").agg(
+        F.count(F.lit(1)).alias("messages"), F.coalesce(F.sum("amount"), zero).alias("amount_total"))
+    empty = msgs.sparkSession.range(1).select(
+        F.lit(None).cast("date").alias("day"), F.lit(None).cast("string").alias("state"),
+        F.lit(None).cast("string").alias("product"), F.lit(0).cast("bigint").alias("messages"),
+        zero.alias("amount_total"))
+    rolled = counts.unionByName(empty).rollup("day", "state", "product").agg(
+        F.grouping_id().alias("rolled"), F.sum("messages").alias("messages"), F.sum("amount_total").alias("amount_total"))
+    level = F.when(F.col("rolled") == 0, "product").when(F.col("rolled") == 1, "state") \
+             .when(F.col("rolled") == 3, "day").otherwise("all")
+    return (rolled.select(level.alias("level"), "day", "state", "product", "messages", "amount_total")
+            .where((F.col("messages") > 0) | (F.col("level") == "all")))
+
+
+def daily_sales_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages and amounts per day, state and product, with subtotals at every level."""
+    return sales_report_from(valid_messages(spark, tables_dir, ("tr_time_str", "state", "product", "amount")))
+
+
+TRANSACTION_FIELDS = ("first_name", "state", "product", "city", "amount")
+
+
+def transactions_from(msgs: DataFrame) -> DataFrame:
+    """Distinct valid messages with ``payload_id`` -> one row per payload, with its first message."""
+    first = F.min(F.struct("publish_time", "message_id")).alias("first")
+    sent = msgs.groupBy("payload_id").agg(first, F.count(F.lit(1)).alias("sends"),
+                                          *[F.any_value(c).alias(c) for c in TRANSACTION_FIELDS])
+    return sent.select("first.message_id", "first.publish_time", "sends", *TRANSACTION_FIELDS)
+
+
+def _with_payload_id(raw: DataFrame) -> DataFrame:
+    """Payloads are compared by their SHA-256, so that no payload crosses a shuffle."""
+    return ingest_json(raw.withColumn("payload_id", F.sha2("payload", 256)), "payload")
+
+
+def unique_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each transaction once, though publishers resend some under a new message id."""
+    raw = read_table(spark, tables_dir, "txn_messages", ("message_id", "publish_time", "payload"))
+    msgs = _with_payload_id(raw).where("valid").select("message_id", "publish_time", "payload_id", *TRANSACTION_FIELDS)
+    return transactions_from(distinct_copies(msgs))
+
+
 def digest_line(panes: DataFrame) -> DataFrame:
     """'state : [names] : [products] : [cities]' per pane."""
     return panes.select(render_groups("state", *DIGEST_BAGS.keys()).alias("value"))
@@ -216,3 +270,27 @@ def run_transaction_digest_replay(spark: SparkSession, input_path: str, output_p
     return panes
 
 
+def _run_to_table(spark: SparkSession, input_path: str, table_path: str, quarantine_path: str | None,
+                  report: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Write a report on the valid messages as a table and quarantine the others; reruns overwrite."""
+    raw = distinct_copies(spark.read.parquet(input_path).select("message_id", "publish_time", "payload"))
+    msgs = _with_payload_id(raw).persist()
+    try:
+        if quarantine_path:
+            write_table(msgs.where(~F.col("valid")).select("message_id", "publish_time", "payload", "reason"), quarantine_path)
+        write_table(report(msgs.where("valid")), table_path)
+    finally:
+        msgs.unpersist()
+    return spark.read.parquet(table_path)
+
+
+def run_daily_sales_report(spark: SparkSession, input_path: str, table_path: str,
+                           quarantine_path: str | None = None) -> DataFrame:
+    """Whole job: write the sales report; invalid messages are quarantined."""
+    return _run_to_table(spark, input_path, table_path, quarantine_path, sales_report_from)
+
+
+def run_unique_transactions(spark: SparkSession, input_path: str, table_path: str,
+                            quarantine_path: str | None = None) -> DataFrame:
+    """Whole job: write each transaction once; invalid messages are quarantined."""
+    return _run_to_table(spark, input_path, table_path, quarantine_path, transactions_from)

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from keyloom.functions.parsing import RECORD_DELIMITER
+
 
 def write_lines(df: DataFrame, path: str, line: str | Column = "value",
                 mode: str = "overwrite") -> None:
@@ -43,6 +45,16 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite",
     writer.parquet(path)
 
 
+def write_day_records(df: DataFrame, path: str) -> None:
+    """Write ``day, value`` rows as raw record files in one folder per day.
+
+    Small days end up in one file each and large ones are spread over tasks.
+    """
+    values = df.select("day", F.col("value").cast("string").alias("value")).hint("rebalance", "day")
+    (values.write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .option("lineSep", RECORD_DELIMITER).partitionBy("day").text(path))
+
+
 def write_panes(lines: DataFrame, path: str, shards: int = 1, line: str = "value") -> None:
     """Write one firing's pane lines as ``shards`` files.
 

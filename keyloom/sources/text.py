@@ -25,6 +25,13 @@ def read_records(spark: SparkSession, path: str, delimiter: str = RECORD_DELIMIT
     return spark.read.option("lineSep", delimiter).text(path)
 
 
+def read_day_records(spark: SparkSession, path: str) -> DataFrame:
+    """Records written by ``sinks.write_day_records``: ``value, day``; large files are split."""
+    recs = read_records(spark, path)
+    day = F.col("day") if "day" in recs.columns else F.lit(None)  # no records, no folders of days
+    return recs.select("value", day.cast("date").alias("day"))
+
+
 def generate_sequence(spark: SparkSession, start: int, end: int,
                       num_partitions: int | None = None) -> DataFrame:
     """A bounded range ``start <= value < end`` as ``value BIGINT``."""

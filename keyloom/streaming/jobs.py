@@ -452,3 +452,41 @@ def stream_tick_window_counts(spark: SparkSession, tables_dir: str) -> DataFrame
     out, ck = _dirs(spark, "stream-window-counts")
     run_to_end(run_stream_tick_window_counts(spark, table_path(tables_dir, "seq_ticks"), out, ck))
     return tick_window_counts_view(spark, out)
+
+
+# --- latest ticks ----------------------------------------------------------------
+
+LATEST_SCHEMA = "source string, latest struct<ts timestamp, tick_id bigint, seq bigint>, batch_id bigint"
+
+
+def run_stream_latest_ticks(spark: SparkSession, source: str, out_root: str, checkpoint: str,
+                            available_now: bool = True,
+                            max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """The latest tick of every source, kept current as ticks arrive.
+
+    Every micro-batch writes the latest of its own ticks and the view takes
+    the latest of those.  Repeated and late ticks change neither, so the
+    query keeps no state.
+    """
+    ticks = stream_table(spark, source, ("tick_id", "source", "seq", "ts"), max_files_per_trigger) \
+        .where(F.col("ts").isNotNull())
+    root = os.path.join(out_root, "latest")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        latest = batch.groupBy("source").agg(F.max(F.struct("ts", "tick_id", "seq")).alias("latest"))
+        write_batch(latest, root, batch_id)
+
+    return start(ticks, handle, checkpoint, available_now)
+
+
+def latest_ticks_view(spark: SparkSession, out_root: str) -> DataFrame:
+    parts = read_batches(spark, os.path.join(out_root, "latest"), LATEST_SCHEMA)
+    return parts.groupBy("source").agg(F.max("latest").alias("latest")) \
+        .select("source", "latest.tick_id", "latest.seq", "latest.ts")
+
+
+def stream_latest_ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The latest tick of every source, drained: ``source, tick_id, seq, ts``."""
+    out, ck = _dirs(spark, "stream-latest-ticks")
+    run_to_end(run_stream_latest_ticks(spark, table_path(tables_dir, "seq_ticks"), out, ck))
+    return latest_ticks_view(spark, out)

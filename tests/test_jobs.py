@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from table_checks import data_root
+from table_checks import assert_same_rows, data_root, rows_of_spark
 from keyloom.plans import contacts, keyed, numbers, text, transactions
 from keyloom.session import table_path
 
@@ -216,3 +216,43 @@ def test_contact_jobs_on_plain_text_sample(spark, scratch):
                                      input_format="text")
     merged = _lines(spark, os.path.join(scratch, "merged"))
     assert len(merged) == 8 and "amy : 111-222-3333" in merged
+
+
+def test_table_jobs_rerun_and_quarantine(spark, tables, scratch):
+    from keyloom.__main__ import main
+    out, bad = os.path.join(scratch, "out"), os.path.join(scratch, "bad")
+    messages = ["--input", table_path(tables, "txn_messages"), "--quarantine", bad]
+    invalid = transactions.decoded(spark, tables).where(~F.col("valid")).count()
+    for job, report in (("daily-sales-report", transactions.daily_sales_report),
+                        ("unique-transactions", transactions.unique_transactions)):
+        for _ in range(2):
+            main([job, "--table", f"{out}/{job}", *messages])
+        assert_same_rows(rows_of_spark(spark.read.parquet(f"{out}/{job}")), rows_of_spark(report(spark, tables)))
+        assert spark.read.parquet(bad).count() == invalid
+    # Contact lines made up for the test, one of each kind invalid.
+    for kind, second in (("email", "b,x@example.com"), ("phone", "b,1")):
+        lines = [(1, "f", 1, "a,1"), (2, "f", 2, second), (3, "f", 3, "no pair,")]
+        spark.createDataFrame(lines, "line_id bigint, path string, line_no int, line string").write.parquet(f"{scratch}/{kind}")
+    main(["contact-groups", "--emails", f"{scratch}/email", "--phones", f"{scratch}/phone",
+          "--table", f"{out}/contacts", "--quarantine", f"{bad}-lines"])
+    assert rows_of_spark(spark.read.parquet(f"{out}/contacts")) == [("a", "a", 2), ("b", "a", 2)]
+    assert sorted((r.table, r.line_id, r.line) for r in spark.read.parquet(f"{bad}-lines").collect()) == [
+        ("email", 3, "no pair,"), ("phone", 3, "no pair,")]
+    main(["word-index", "--input", table_path(tables, "text_files"), "--table", f"{out}/words"])
+    assert rows_of_spark(spark.read.parquet(f"{out}/words")) == rows_of_spark(text.word_index(spark, tables))
+
+
+def test_compacted_number_files(spark, scratch):
+    # Record files made up for the test; the first two are of one day.
+    rows = [(1, "2026-03-02 00:00:00", "+12,\n007,\nx,\n"), (2, "2026-03-02 23:59:59", "-0"), (3, "2026-03-03 00:00:00", "5,\n"),
+            (3, "2026-03-03 00:00:00", "5,\n"), (4, "2026-03-04 00:00:00", None)]
+    src, out, bad = (os.path.join(scratch, x) for x in ("src", "out", "bad"))
+    files = spark.createDataFrame(rows, "file_id bigint, written_at string, body string")
+    files.withColumn("written_at", F.to_timestamp("written_at")).write.parquet(src)
+    for _ in range(2):
+        got = numbers.run_compact_number_files(spark, src, out, bad)
+        assert sorted((str(r.day), r.value) for r in got.collect()) == [
+            ("2026-03-02", 0), ("2026-03-02", 7), ("2026-03-02", 12), ("2026-03-03", 5)]
+    assert [(r.file_id, r.record_no, r.record) for r in spark.read.parquet(bad).collect()] == [(1, 3, "x")]
+    spark.read.parquet(src).where("body is null").write.parquet(f"{src}-empty")
+    assert numbers.run_compact_number_files(spark, f"{src}-empty", f"{out}-empty").count() == 0

@@ -30,13 +30,13 @@ SQL_BACKED = {
     "land_number_records": numbers.land_number_records,
     "number_record_errors": numbers.number_record_errors,
     "number_file_totals": numbers.number_file_totals, "parity_totals": numbers.parity_totals,
-    "reduce_custom": numbers.reduce_custom,
+    "reduce_custom": numbers.reduce_custom, "compact_number_files": numbers.compact_number_files,
     "land_text_lines": text.land_text_lines, "token_counts": text.token_counts,
     "longest_lines": text.longest_lines, "longest_lines_per_file": text.longest_lines_per_file,
     "file_token_totals": text.file_token_totals,
     "route_lines_by_keyword": text.route_lines_by_keyword,
     "keyword_route_counts": text.keyword_route_counts, "flat_map_rows": text.flat_map_rows,
-    "flat_map_tagged": text.flat_map_tagged,
+    "flat_map_tagged": text.flat_map_tagged, "word_index": text.word_index,
     "tick_window_counts": ticks.tick_window_counts, "tick_batch_sizes": ticks.tick_batch_sizes,
     "tick_batches": ticks.tick_batches, "tick_timed_panes": ticks.tick_timed_panes,
     "invalid_message_counts": transactions.invalid_message_counts,
@@ -46,6 +46,9 @@ SQL_BACKED = {
     "transaction_fan_out": transactions.transaction_fan_out,
     "state_field_cogroup": transactions.state_field_cogroup,
     "digest_pane_counts": transactions.digest_pane_counts,
+    "daily_sales_report": transactions.daily_sales_report,
+    "unique_transactions": transactions.unique_transactions,
+    "window_batch_sizes_by_key": ticks.window_batch_sizes_by_key,
     "transaction_digest_replay": transactions.transaction_digest_replay,
 }
 
@@ -242,3 +245,40 @@ def test_pane_counts_equal_digest_bag_sizes(spark):
               for r in transactions.transaction_digest_replay(spark, tables).collect()}
     assert set(counts) == set(digest)
     assert all(digest[k] == (n, n, n) for k, n in counts.items())
+
+
+@pytest.mark.parametrize("which", ["sf0.001", "odd"])
+def test_contact_groups(spark, which):
+    tables = os.path.join(data_root(), which)
+    pairs = {(r.kind, r.name, r.value) for r in contacts.land_contact_pairs(spark, tables).collect()}
+    names = {name for _, name, _ in pairs}
+    group = {name: {name} for name in names}
+    holders = defaultdict(set)
+    for kind, name, value in pairs:
+        if name and value:
+            holders[kind, value].add(name)
+    for linked in holders.values():
+        merged = set().union(*(group[name] for name in linked))
+        group.update(dict.fromkeys(merged, merged))
+    want = sorted((name, min(group[name], key=str.encode), len(group[name])) for name in names)
+    assert sorted(tuple(r) for r in contacts.contact_groups(spark, tables).collect()) == want
+
+
+def test_contact_groups_follow_chains(spark):
+    # Contacts made up for the test: a chain over both kinds, and empty fields.
+    rows = [("email", "d", "1"), ("email", "c", "1"), ("phone", "c", "2"), ("phone", "b", "2"), ("email", "e", "2"),
+            ("email", "", "1"), ("phone", "f", ""), ("phone", "g", ""), ("phone", "g", "")]
+    got = contacts.groups_from(spark.createDataFrame(rows, "kind string, name string, value string")).collect()
+    assert sorted(tuple(r) for r in got) == [("", "", 1), ("b", "b", 3), ("c", "b", 3), ("d", "b", 3), ("e", "e", 1),
+                                             ("f", "f", 1), ("g", "g", 1)]
+
+
+def test_sales_report_without_messages(spark):
+    none = spark.createDataFrame([], "tr_time_str string, state string, product string, amount double")
+    assert [tuple(r) for r in transactions.sales_report_from(none).collect()] == [("all", None, None, None, 0, 0.0)]
+
+
+def test_batch_sizes_by_source_equal_tick_batches(spark):
+    tables = os.path.join(data_root(), "odd")
+    got = ticks.window_batch_sizes_by_key(spark, tables, "source", length="1 second")
+    assert rows_of_spark(got) == rows_of_spark(ticks.tick_batch_sizes(spark, tables))

@@ -82,6 +82,7 @@ RESUMED = {
                         lambda s, t: transactions.valid_messages(s, t).select("message_id", "state", "city")),
     "state totals": ("txn_messages", jobs.run_stream_state_totals, lambda s, o: jobs.state_totals_view(s, o).select("state", "messages"),
                      lambda s, t: transactions.state_amount_totals(s, t).select("state", "messages")),
+    "latest ticks": ("seq_ticks", jobs.run_stream_latest_ticks, jobs.latest_ticks_view, S.stream_latest_ticks),
     "window counts": ("seq_ticks", jobs.run_stream_tick_window_counts, jobs.tick_window_counts_view, ticks.tick_window_counts),
 }
 
@@ -138,9 +139,13 @@ def test_resumed_digest_reopens_closed_panes(spark, tables, scratch):
     assert rows_of_spark(jobs.digest_view(spark, out)) == rows_of_spark(transactions.transaction_digest_replay(spark, tables))
 
 
-def test_strict_number_total_fails(spark, tables):
+def test_strict_number_total_fails(spark, scratch):
+    # A bad record made up for the test.
+    files = spark.createDataFrame([(1, "a", "1,\nx,\n")], "file_id bigint, path string, body string")
+    files.write.parquet(table_path(scratch, "number_files"))
+    assert jobs.stream_number_total(spark, scratch).first().total == 1
     with pytest.raises(Exception, match="invalid record"):
-        jobs.stream_number_total(spark, tables, strict=True)
+        jobs.stream_number_total(spark, scratch, strict=True)
 
 
 STREAM_SQL_DIR = os.path.join(os.path.dirname(os.path.dirname(os.path.abspath(__file__))),
@@ -148,7 +153,7 @@ STREAM_SQL_DIR = os.path.join(os.path.dirname(os.path.dirname(os.path.abspath(__
 
 
 @pytest.mark.parametrize("name", ["stream_keyed_totals", "stream_number_total",
-                                  "stream_state_totals", "land_transaction_messages"])
+                                  "stream_state_totals", "land_transaction_messages", "stream_latest_ticks"])
 def test_drained_views_against_sql(spark, tables, name):
     with open(os.path.join(STREAM_SQL_DIR, f"{name}.sql"), encoding="utf-8") as fh:
         sql = fh.read()

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from keyloom.session import work_root
+
 
 def with_timestamps(df: DataFrame, expr: Column | None = None, name: str = "ts") -> DataFrame:
     """Set each row's event time from an expression (default: the query's clock).
@@ -39,34 +41,27 @@ def batch_sizes(counts: DataFrame, count: str, batch_size: int, out: str = "size
 
 def group_into_batches(df: DataFrame, keys: list[str], order: str, batch_size: int,
                        value: str | None = None, batch_no: str = "batch_no",
-                       members: str = "members", split_span: int | None = 65536) -> DataFrame:
+                       members: str = "members") -> DataFrame:
     """Cut each group, in ascending ``order``, into consecutive batches.
 
     Batch b holds ranks (b-1)*n+1 .. b*n; the last may be short.  Returns one
     row per batch with its members in ascending order.
 
-    ``order`` must be unique within a group.  When it is an integer column,
-    a hot group is split into sub-buckets of ``split_span`` consecutive
-    values, which therefore hold at most ``split_span`` rows each: rows are
-    ranked inside their sub-bucket, and the sub-bucket's offset (a running
-    sum over the small table of sub-bucket counts) makes the rank global.
-    No task ever ranks more than ``split_span`` rows of one group.  Batches
-    are then collected with a map-side partial step.
+    ``order`` may have any sortable type and must be unique within a group.
+    Rows are dealt by ranges of key and order, so a hot group spreads over many
+    partitions.  They are ranked within their partition; the running count of
+    the partitions before it, a small table, makes the rank global.  Both read
+    the same checkpoint, since a range may be cut elsewhere on a second run.
     """
-    is_integral = df.schema[order].dataType.typeName() in ("long", "integer", "short", "byte")
-    member = F.col(value or order)
-    if not split_span or not is_integral:
-        w = Window.partitionBy(*keys).orderBy(F.col(order))
-        ranked = df.withColumn("__rank", F.row_number().over(w))
-    else:
-        sub = df.withColumn("__sub", F.floor(F.col(order) / F.lit(int(split_span))).cast("bigint"))
-        counts = sub.groupBy(*keys, "__sub").agg(F.count(F.lit(1)).alias("__n"))
-        before = Window.partitionBy(*keys).orderBy("__sub").rowsBetween(Window.unboundedPreceding, -1)
-        offsets = counts.select(*keys, "__sub",
-                                F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset"))
-        local = Window.partitionBy(*keys, "__sub").orderBy(F.col(order))
-        ranked = (sub.withColumn("__local", F.row_number().over(local))
-                     .join(offsets, [*keys, "__sub"])
-                     .withColumn("__rank", F.col("__offset") + F.col("__local")))
-    numbered = ranked.withColumn(batch_no, (F.floor((F.col("__rank") - 1) / batch_size) + 1).cast("int"))
-    return numbered.groupBy(*keys, batch_no).agg(F.sort_array(F.collect_list(member)).alias(members))
+    work_root(df.sparkSession)
+    ranged = df.repartitionByRange(*keys, order).withColumn("__part", F.spark_partition_id())
+    local = Window.partitionBy(*keys, "__part").orderBy(order)
+    ranked = ranged.withColumn("__local", F.row_number().over(local)).checkpoint()
+    counts = ranked.groupBy(*keys, "__part").agg(F.max("__local").alias("__n"))
+    before = Window.partitionBy(*keys).orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(*[F.col(k).alias(f"__key_{k}") for k in keys], F.col("__part").alias("__key___part"),
+                            F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset"))
+    same = [F.col(k).eqNullSafe(F.col(f"__key_{k}")) for k in (*keys, "__part")]
+    rank = F.col("__offset") + F.col("__local")
+    numbered = ranked.join(offsets, same).withColumn(batch_no, (F.floor((rank - 1) / batch_size) + 1).cast("int"))
+    return numbered.groupBy(*keys, batch_no).agg(F.sort_array(F.collect_list(value or order)).alias(members))

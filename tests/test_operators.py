@@ -6,6 +6,7 @@ import datetime as dt
 from collections import Counter
 
 import numpy as np
+import pytest
 from hypothesis import given, settings, strategies as st
 from pyspark.sql import functions as F
 
@@ -259,13 +260,13 @@ def test_block_parallel_cut_periodic_chains(spark):
             assert got[t] == (base + dt.timedelta(seconds=want[s])).replace(tzinfo=None)
 
 
-def test_batches_split_hot_group(spark):
-    # One group of 1,000 rows ranked in sub-buckets of 64 ids must equal the
-    # plain ranking.
-    rows = [("hot", i * 3) for i in range(1000)] + [("cold", 5), ("cold", 1)]
-    df = spark.createDataFrame(rows, "k string, id bigint")
-    split = group_into_batches(df, ["k"], "id", 100, "id", "batch_no", "m", split_span=64)
-    plain = group_into_batches(df, ["k"], "id", 100, "id", "batch_no", "m", split_span=None)
-    got = sorted((r["k"], r["batch_no"], tuple(r["m"])) for r in split.collect())
-    assert got == sorted((r["k"], r["batch_no"], tuple(r["m"])) for r in plain.collect())
-    assert [len(m) for k, b, m in got if k == "hot"] == [100] * 10
+@pytest.mark.parametrize("kind", ["bigint", "string", "timestamp"])
+def test_batches_of_a_busy_key_are_cut_by_rank(spark, kind):
+    key = F.when(F.col("id") % 10 == 0, F.lit("rare")).when(F.col("id") % 10 == 1, F.lit(None)).otherwise("busy")
+    order = F.format_string("%06d", "id") if kind == "string" else F.col("id").cast(kind)
+    rows = spark.range(0, 5000, 1, 7).select(key.alias("k"), order.alias("at"), "id")
+    want = []
+    for name, ids in (("busy", [i for i in range(5000) if i % 10 > 1]), ("rare", list(range(0, 5000, 10))), (None, list(range(1, 5000, 10)))):
+        want += [(name, n + 1, ids[n * 300 : n * 300 + 300]) for n in range(-(-len(ids) // 300))]
+    got = group_into_batches(rows, ["k"], "at", 300, "id", "batch_no", "m").collect()
+    assert sorted(map(tuple, got), key=repr) == sorted(want, key=repr)

@@ -1,7 +1,7 @@
 """Rules on words and lines, with lines that many documents of one host share.
 
-All work is done by DataFrame functions. Lines are compared trimmed and in lower case. A line that stands in too large a share of a host's documents is boilerplate; a
-document that is mostly such lines is rejected.
+All work is done by DataFrame functions. Lines are compared trimmed and in lower case. A line that many documents of a host have is
+boilerplate; a document that is mostly such lines is rejected.
 """
 
 from __future__ import annotations
@@ -43,7 +43,7 @@ def _covered(ordered: Column) -> Column:
 def text_statistics(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text", host: str = "source") -> DataFrame:
     """Counts of words, symbols and repetitions for every row; null counts as an empty text.
 
-    ``lines`` holds a hash and the length of every line with a word. ``row`` is the same for rows
+    ``lines`` holds a hash and the length, as it is and trimmed, of every line with a word. ``row`` is the same for rows
     that repeat id and text.
     """
     rows = docs.select(F.xxhash64(F.col(doc_id), F.col(text), F.col(host)).alias("row"), F.col(doc_id).alias("doc_id"),
@@ -55,26 +55,24 @@ def text_statistics(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "tex
         F.regexp_count("text", F.lit("[#*$%&|<>]")).cast("long").alias("n_symbols"),
         (F.size("own_lines") - F.size(F.array_distinct("own_lines"))).cast("long").alias("n_dup_lines"),
         _windows(F.col("words")).alias("windows"),
-        F.transform("own_lines", lambda line: F.struct(F.xxhash64(F.lower(_trimmed(line))).alias("line"), F.length(line).alias("chars"))).alias("lines"))
+        F.transform("own_lines", lambda line: F.struct(F.xxhash64(F.lower(_trimmed(line))).alias("line"), F.length(line).alias("chars"), F.length(_trimmed(line)).alias("size"))).alias("lines"))
     rows = rows.withColumn("ordered", _ordered(F.col("windows"))).drop("windows")
     return rows.withColumn("n_repeat_words", F.when(F.col("ordered").isNull(), 0).otherwise(_covered(F.col("ordered"))).cast("long")).drop("ordered")
 
 
 def apply_rules(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text", host: str = "source", min_words: int = 50, max_repeat_percent: int = 50,
-                line_share: float = 0.1, line_documents: int = 10, max_lost: float = 0.5) -> DataFrame:
+                line_documents: int = 10, line_length: int = 20, max_lost: float = 0.5) -> DataFrame:
     """Judge every row; add ``base_failed``, ``lost_chars`` and ``kept`` to its statistics.
 
-    A line is dropped if more than ``line_share`` of a host's documents have it, and at least
-    ``line_documents``. A document is rejected if it fails a base rule or if more than ``max_lost``
+    A line of at least ``line_length`` characters is dropped if ``line_documents`` documents of a
+    host have it, however large the host is; shorter lines recur by chance. A document is rejected if it fails a base rule or if more than ``max_lost``
     of its characters stand in dropped lines. Null hosts and empty names are one host.
     """
     work_root(docs.sparkSession)
     found = text_statistics(docs, doc_id=doc_id, text=text, host=host).checkpoint()
-    lines = found.select("row", "host", F.posexplode("lines").alias("at", "line")).select("row", "host", "at", "line.line", "line.chars")
-    hosts = found.select("host", "row").distinct().groupBy("host").agg(F.count("*").alias("documents"))
+    lines = found.select("row", "host", F.posexplode("lines").alias("at", "line")).select("row", "host", "at", "line.line", "line.chars", "line.size").where(F.col("size") >= line_length)
     shared = lines.select("host", "line", "row").distinct().groupBy("host", "line").agg(F.count("*").alias("having")).where(F.col("having") >= line_documents)
-    shared = shared.join(hosts, "host").where(F.col("having") > F.col("documents") * line_share).select("host", "line")
-    lost = lines.join(shared, ["host", "line"]).select("row", "at", "chars").distinct().groupBy("row").agg(F.sum("chars").alias("lost_chars"))
+    lost = lines.join(shared.select("host", "line"), ["host", "line"]).select("row", "at", "chars").distinct().groupBy("row").agg(F.sum("chars").alias("lost_chars"))
     judged = found.withColumn("line_chars", F.aggregate("lines", F.lit(0).cast("long"), lambda total, line: total + line["chars"])).drop("lines")
     judged = judged.join(lost, "row", "left").withColumn("lost_chars", F.coalesce("lost_chars", F.lit(0).cast("long")))
     failed = (F.col("n_words") < min_words) | (F.col("n_repeat_words") * 100 > F.col("n_words") * max_repeat_percent)

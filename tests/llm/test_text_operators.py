@@ -117,6 +117,14 @@ def test_documents_of_shared_lines_are_rejected(spark):
     assert kept == {i: i >= 12 for i in range(40)} | {99: True, 100: True}
 
 
+def test_lines_count_by_documents_whatever_the_size_of_the_host(spark):
+    line, short = "Subscribe to our weekly letter.", "Thank you."
+    own = lambda i: " ".join(f"own{i}x{k}" for k in range(60))
+    rows = [(i, f"{line}\n{own(i)}\n{short}" if i < 12 else f"{own(i)}\n{short}", "large") for i in range(1000)]
+    found = {r.doc_id: r for r in apply_rules(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    assert all(found[i].lost_chars == len(line) * (i < 12) for i in range(1000))
+
+
 # Made-up personal data.
 PERSONAL = ("Mail jo.99@mail7.example.com or JO.99@MAIL7.EXAMPLE.COM; call +1 (017) 555-7713 or 017 555 7713. Card 4111 1111 1111 1111, host 10.20.30.40, "
             'token = "9a8b7c6d5e4f", Dr. Anna Smith met Anna Smith and Иван Петров. Version 4.0.1 of 2021-03-04.')

@@ -1,7 +1,8 @@
 """Rules on words and lines, with lines that many documents of one host share.
 
-All work is done by DataFrame functions. Lines are compared trimmed and in lower case. A line that many documents of a host have is
-boilerplate; a document that is mostly such lines is rejected.
+All work is done by DataFrame functions. Lines are compared trimmed and in lower case. A line that
+many documents of a host have is boilerplate and is taken out; a document that is mostly such lines
+is rejected.
 """
 
 from __future__ import annotations
@@ -40,40 +41,54 @@ def _covered(ordered: Column) -> Column:
     return F.size(F.array_distinct(F.flatten(F.transform(places, lambda at: F.array(at, at + 1, at + 2)))))
 
 
-def text_statistics(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text", host: str = "source") -> DataFrame:
-    """Counts of words, symbols and repetitions for every row; null counts as an empty text.
+def _without(lines: Column, places: Column) -> Column:
+    """``lines`` without those at the sorted ``places``: the runs between them, put together."""
+    start = lambda i: F.coalesce(F.get(places, i - 1) + 1, F.lit(0))
+    return F.flatten(F.transform(F.concat(places, F.array(F.size(lines))), lambda end, i: F.slice(lines, start(i) + 1, end - start(i))))
 
-    ``lines`` holds a hash and the length, as it is and trimmed, of every line with a word. ``row`` is the same for rows
-    that repeat id and text.
-    """
-    rows = docs.select(F.xxhash64(F.col(doc_id), F.col(text), F.col(host)).alias("row"), F.col(doc_id).alias("doc_id"),
-                       F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    rows = rows.withColumn("words", F.when(_trimmed(F.col("text")) == "", F.array().cast("array<string>")).otherwise(F.split(_trimmed(F.col("text")), _SPACES)))
-    rows = rows.withColumn("own_lines", F.filter(F.split("text", "\n"), lambda line: _trimmed(line) != ""))
+
+def text_statistics(docs: DataFrame, *, text: str = "text") -> DataFrame:
+    """Add ``lines`` and counts of words, symbols and repetitions to every row; null counts as an empty text."""
+    own = F.coalesce(F.col(text), F.lit(""))
+    rows = docs.withColumn("words", F.when(_trimmed(own) == "", F.array().cast("array<string>")).otherwise(F.split(_trimmed(own), _SPACES)))
+    rows = rows.withColumn("lines", F.split(own, "\n"))
+    rows = rows.withColumn("own_lines", F.filter("lines", lambda line: _trimmed(line) != ""))
     rows = rows.select(
-        "row", "doc_id", "host", F.size("words").cast("long").alias("n_words"), F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
-        F.regexp_count("text", F.lit("[#*$%&|<>]")).cast("long").alias("n_symbols"),
+        *docs.columns, "lines", F.size("words").cast("long").alias("n_words"), F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
+        F.regexp_count(own, F.lit("[#*$%&|<>]")).cast("long").alias("n_symbols"),
         (F.size("own_lines") - F.size(F.array_distinct("own_lines"))).cast("long").alias("n_dup_lines"),
-        _windows(F.col("words")).alias("windows"),
-        F.transform("own_lines", lambda line: F.struct(F.xxhash64(F.lower(_trimmed(line))).alias("line"), F.length(line).alias("chars"), F.length(_trimmed(line)).alias("size"))).alias("lines"))
+        F.length(F.array_join("own_lines", "")).cast("long").alias("line_chars"),
+        _windows(F.col("words")).alias("windows"))
     rows = rows.withColumn("ordered", _ordered(F.col("windows"))).drop("windows")
     return rows.withColumn("n_repeat_words", F.when(F.col("ordered").isNull(), 0).otherwise(_covered(F.col("ordered"))).cast("long")).drop("ordered")
 
 
+def shared_lines(rows: DataFrame, *, line_documents: int, line_length: int) -> DataFrame:
+    """The places of boilerplate lines in each text, as ``row, places``, for texts that have any."""
+    line = lambda x: F.when(F.length(_trimmed(x)) >= line_length, F.xxhash64(F.lower(_trimmed(x))))
+    lines = rows.select("row", "host", F.transform(F.split("text", "\n"), line).alias("lines")).checkpoint()
+    lines = lines.select("row", "host", F.posexplode("lines").alias("at", "line")).where("line is not null")
+    shared = lines.select("host", "line", "row").distinct().groupBy("host", "line").agg(F.count("*").alias("having")).where(F.col("having") >= line_documents)
+    return lines.join(shared.select("host", "line"), ["host", "line"]).groupBy("row").agg(F.sort_array(F.collect_set("at")).alias("places"))
+
+
 def apply_rules(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text", host: str = "source", min_words: int = 50, max_repeat_percent: int = 50,
                 line_documents: int = 10, line_length: int = 20, max_lost: float = 0.5) -> DataFrame:
-    """Judge every row; add ``base_failed``, ``lost_chars`` and ``kept`` to its statistics.
+    """Take boilerplate lines out of every text and judge it.
 
-    A line of at least ``line_length`` characters is dropped if ``line_documents`` documents of a
-    host have it, however large the host is; shorter lines recur by chance. A document is rejected if it fails a base rule or if more than ``max_lost``
-    of its characters stand in dropped lines. Null hosts and empty names are one host.
+    A line of at least ``line_length`` characters is boilerplate if ``line_documents`` documents of
+    a host have it, however large the host is; shorter lines recur by chance. ``text`` comes back
+    without these lines, and ``lost_chars`` counts their characters. All other counts are of the
+    text as it was. A document is not ``kept`` if it fails a base rule or if more than ``max_lost``
+    of its characters are lost. Null hosts and empty names are one host.
     """
     work_root(docs.sparkSession)
-    found = text_statistics(docs, doc_id=doc_id, text=text, host=host).checkpoint()
-    lines = found.select("row", "host", F.posexplode("lines").alias("at", "line")).select("row", "host", "at", "line.line", "line.chars", "line.size").where(F.col("size") >= line_length)
-    shared = lines.select("host", "line", "row").distinct().groupBy("host", "line").agg(F.count("*").alias("having")).where(F.col("having") >= line_documents)
-    lost = lines.join(shared.select("host", "line"), ["host", "line"]).select("row", "at", "chars").distinct().groupBy("row").agg(F.sum("chars").alias("lost_chars"))
-    judged = found.withColumn("line_chars", F.aggregate("lines", F.lit(0).cast("long"), lambda total, line: total + line["chars"])).drop("lines")
-    judged = judged.join(lost, "row", "left").withColumn("lost_chars", F.coalesce("lost_chars", F.lit(0).cast("long")))
+    rows = docs.select(F.xxhash64(F.col(doc_id), F.col(text), F.col(host)).alias("row"), F.col(doc_id).alias("doc_id"),
+                       F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"), F.col(text).alias("text"))
+    places = shared_lines(rows, line_documents=line_documents, line_length=line_length).checkpoint()
+    found = text_statistics(rows.join(places, "row", "left"))
+    lost = F.aggregate("places", F.lit(0).cast("long"), lambda total, at: total + F.length(F.get("lines", at)))
+    found = found.withColumn("lost_chars", F.coalesce(lost, F.lit(0).cast("long")))
+    found = found.withColumn("text", F.when(F.col("places").isNull(), F.col("text")).otherwise(F.array_join(_without(F.col("lines"), F.col("places")), "\n"))).drop("lines", "places")
     failed = (F.col("n_words") < min_words) | (F.col("n_repeat_words") * 100 > F.col("n_words") * max_repeat_percent)
-    return judged.withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & (F.col("lost_chars") <= F.col("line_chars") * max_lost))
+    return found.withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & (F.col("lost_chars") <= F.col("line_chars") * max_lost))

@@ -83,9 +83,9 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def line_rule_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Documents that pass the rules on words and shared lines."""
+    """Documents without the lines that many share, and whether they pass the rules on words and lines."""
     found = apply_rules(read_table(spark, tables_dir, "documents"))
-    return found.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "lost_chars")
+    return found.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "lost_chars", "text")
 
 
 def packed_sequences(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -120,9 +120,13 @@ def test_documents_of_shared_lines_are_rejected(spark):
 def test_lines_count_by_documents_whatever_the_size_of_the_host(spark):
     line, short = "Subscribe to our weekly letter.", "Thank you."
     own = lambda i: " ".join(f"own{i}x{k}" for k in range(60))
-    rows = [(i, f"{line}\n{own(i)}\n{short}" if i < 12 else f"{own(i)}\n{short}", "large") for i in range(1000)]
-    found = {r.doc_id: r for r in apply_rules(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
-    assert all(found[i].lost_chars == len(line) * (i < 12) for i in range(1000))
+    text = lambda i: f"{line}\n{own(i)}\n\n {line.upper()}\n{short}" if i < 12 else f"{own(i)}\n{short}"
+    rows = [(i, text(i), "large") for i in range(1000)] + [(2000 + i, text(i), "small") for i in range(9)] + [(3000, "\n".join([line] * 60), "large"), (3001, None, "large")]
+    found = {r.doc_id: r for r in apply_rules(spark.createDataFrame([*rows, rows[0]], "doc_id long, text string, source string")).collect()}
+    assert all(found[i].text == (f"{own(i)}\n\n{short}" if i < 12 else text(i)) and found[i].kept for i in range(1000))
+    assert all(found[2000 + i].text == text(i) for i in range(9))
+    assert (found[0].lost_chars, found[12].lost_chars, found[3001].text) == (2 * len(line) + 1, 0, None)
+    assert (found[3000].text, found[3000].lost_chars, found[3000].kept) == ("", 60 * len(line), False)
 
 
 # Made-up personal data.

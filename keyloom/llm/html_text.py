@@ -4,7 +4,8 @@ All text nodes with the same path of tags from the root are taken together. A pa
 per node, much punctuation and few links is content. The ratios are smoothed over paths that follow
 each other on the page, fused into one score, and added up for each container (the part of a path
 above paragraphs, headings, lists and tables). Containers that reach a share of the best one give
-the text. Parts that a page itself names as navigation, notice, advert, form or comment are left out.
+the text. Parts that a page itself names as navigation, notice, advert, form or comment are left out,
+but not a wrapper that only bears such a name and holds the page's text.
 """
 
 from __future__ import annotations
@@ -37,6 +38,10 @@ _ASIDE = frozenset("head nav footer aside form script style template noscript if
 _NAMES = frozenset("ad ads advert advertisement advertising adverts banner billboard breadcrumb breadcrumbs comment comments commentlist complementary consent contentinfo cookie "
                    "cookies dialog discussion disqus dropdown footer gdpr header masthead menu modal nav navbar navigation newsletter notice notices notification overlay pager pagination popup "
                    "promo promotion recommended related replies reply respond search share sharing sidebar signup social sponsor sponsored sponsors subscribe toolbar widget".split())
+#: Those of them for readers' replies, which may well be longer than the text they are about.
+_REPLIES = frozenset("comment comments commentlist discussion disqus replies reply respond".split())
+#: What may stand in a head; anything else ends it.
+_HEAD = frozenset("title style script noscript noframes template head html".split())
 
 _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<[/!?][^>]*(?:>|\Z)|[^<]++|<""", re.S)
 _NAMED = re.compile(r"""(?:\s|^)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
@@ -45,26 +50,47 @@ _MARKS = re.compile(r"[.,;:!?…。、，！？]")
 
 
 class Node(NamedTuple):
-    """A run of text: its path, whether it stands in a link, and whether a new block starts before it."""
+    """A run of text: its path, whether it stands in a link, whether a new block starts before it, and its named part."""
 
     path: tuple[str, ...]
     text: str
     linked: bool
     fresh: bool
+    part: int
 
 
-def text_nodes(page: str) -> Iterator[Node]:
-    """Text nodes outside the parts that never hold main text; unclosed elements end with their parent."""
+class Part(NamedTuple):
+    """A form or an element named as no main text: the part around it, its depth, and whether it is for replies."""
+
+    above: int
+    depth: int
+    replies: bool
+
+
+def _all_nodes(page: str, parts: list[Part]) -> Iterator[Node]:
+    """Text nodes outside the elements that never hold main text; unclosed elements end with their parent.
+
+    Named parts are added to ``parts``, whose first entry is the page.
+    """
     path: list[str] = []
+    within = [0]
     aside, fresh, links, at = 0, True, 0, 0
     lower = None
+
+    def end() -> int:
+        within.pop()
+        return path.pop().endswith("!")
+
     while found := _TOKEN.match(page, at):
         at = found.end()
         closing, name = found[1], found[2]
         if name is None:
-            if (found[0][0] != "<" or found[0] == "<") and not aside:
-                yield Node(tuple(path), html.unescape(found[0]), links > 0, fresh)
-                fresh = False
+            if found[0][0] != "<" or found[0] == "<":
+                if path and path[-1] == "head!" and not found[0].isspace():
+                    aside -= end()
+                if not aside:
+                    yield Node(tuple(path), html.unescape(found[0]), links > 0, fresh, within[-1])
+                    fresh = False
             continue
         name = name.lower()
         if name in _INLINE:
@@ -76,25 +102,55 @@ def text_nodes(page: str) -> Iterator[Node]:
         if closing:
             if name in path or f"{name}!" in path:
                 while path[-1].rstrip("!") != name:
-                    aside -= path.pop().endswith("!")
-                aside -= path.pop().endswith("!")
+                    aside -= end()
+                aside -= end()
                 links = 0
             continue
         if name in _RAW:
             lower = page.lower() if lower is None else lower
-            end = lower.find(f"</{name}", at) if len(lower) == len(page) else page.find(f"</{name}", at)
-            at = len(page) if end < 0 else end
-        while path and (path[-1].rstrip("!") == "p" or name in _ITEMS and path[-1].rstrip("!") in _ITEMS[name]):
-            aside -= path.pop().endswith("!")
-        names = re.split(r"[^a-z]+", " ".join(filter(None, sum(_NAMED.findall(found[3]), ()))).lower())
-        off = name in _ASIDE or not _NAMES.isdisjoint(names) or bool(_HIDDEN.search(found[3]))
+            stop = lower.find(f"</{name}", at) if len(lower) == len(page) else page.find(f"</{name}", at)
+            at = len(page) if stop < 0 else stop
+        while path and (path[-1].rstrip("!") == "p" or name in _ITEMS and path[-1].rstrip("!") in _ITEMS[name] or path[-1] == "head!" and name not in _HEAD or name == "body" and "head!" in path):
+            aside -= end()
+        off, part = False, within[-1]
+        if name not in ("html", "body"):
+            off = name in _ASIDE and name != "form" or bool(_HIDDEN.search(found[3]))
+            names = _NAMES.intersection(re.split(r"[^a-z]+", " ".join(filter(None, sum(_NAMED.findall(found[3]), ()))).lower()))
+            if name == "form" or names and name not in ("main", "article"):
+                parts.append(Part(part, len(path) + 1, parts[part].replies or not _REPLIES.isdisjoint(names)))
+                part = len(parts) - 1
         aside += off
         path.append(name + "!" * off)
+        within.append(part)
+
+
+def text_nodes(page: str) -> list[Node]:
+    """Text nodes that may be main text.
+
+    If one named part alone holds more text than all that stands outside such parts, it is a wrapper
+    and stays, with the parts around it. If there is running text besides, replies are no wrapper, and
+    text counts only inside further elements: an advert may be longer than a short article.
+    """
+    parts = [Part(0, 0, False)]
+    nodes = list(_all_nodes(page, parts))
+    texts = [(node, size) for node in nodes if not node.linked and (size := len(node.text.strip()))]
+    running = any(not node.part and not {"p", "article", "main"}.isdisjoint(node.path) for node, _ in texts)
+    sizes = [0] * len(parts)
+    for node, size in texts:
+        own = parts[node.part]
+        if not (node.part and running and (own.replies or len(node.path) == own.depth)):
+            sizes[node.part] += size
+    part = sizes.index(max(sizes))
+    shown = {0}
+    while part:
+        shown.add(part)
+        part = parts[part].above
+    return [node for node in nodes if node.part in shown]
 
 
 def main_text(page: str, share: float = 0.2) -> str:
     """The main text of one page; blocks are joined by a space and white space is one space."""
-    nodes = list(text_nodes(page))
+    nodes = text_nodes(page)
     paths: dict[tuple[str, ...], list[float]] = {}
     for node in nodes:
         size = len(node.text.strip())

@@ -173,6 +173,23 @@ def test_main_text(spark):
     assert [r.text for r in found][:5] == [want, "", "", "<", "plain, text"] and found[-1].text == "deep."
 
 
+def test_wrappers_with_the_text_of_a_page_stay():
+    text = "<p>A paragraph, long enough. It goes on, and on.</p><p>So does this one, to the end.</p>"
+    want = "A paragraph, long enough. It goes on, and on. So does this one, to the end."
+    side = "<div class=sidebar>More, and more.</div>"
+    for name in ("html", "body", "main", "article", "div"):
+        assert main_text(f'<{name} class="home right-sidebar comments-open">{side}{text}</{name}>') == want
+    assert main_text(f"<body><form id=aspnet><div class='has-header'>{side}<div>{text}</div></div></form><div>&copy; me</div>") == want
+    assert main_text(f"<main><h1>Title</h1><form>{text}</form></main>") == f"Title {want}"
+    for head in ("<title>T</title>", "<title>T</title><noscript><style>p {}</style>"):
+        assert main_text(f"<html><head>{head}<body>{text}</body></html>") == want
+    assert main_text(f"<head><title>T</title>{text}") == want
+    replies = "<p>Nice, very nice! Truly, a long comment.</p>" * 30
+    assert main_text(f"<body><div>{text}</div><div id=comments>{replies}</div>") == want
+    assert main_text(f"<body><div>{text}</div><form>Name, and address.</form>") == want
+    assert main_text(f"<body><div class=ad>{'Buy this, and that. ' * 30}</div><div>{text}</div>") == want
+
+
 def test_urls(spark):
     urls = ["http://a.Example.NET/en/1?x", "https://example.net/en", "http://b.net/", "http://b.net", "http://example.com/de/x#y", "http://x.org/fr/", "no url", None, "http://spam-farm.example.com/fr/3", "HTTP://u://v?w"]
     examples = spark.createDataFrame([("http://spam-links.example.com/buy", 1), ("http://spam.example.org/x", 1), ("http://news.example.com/fr/3", 0), ("http://b.example.org/en/4", 0)], "url string, label int")

@@ -46,8 +46,8 @@ def private_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def training_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack all documents into sequences of 4096 tokens."""
-    return pack(token_pieces(docs, tokenizer=tokenizer_file()))
+    """Pack the token ids of all documents into sequences of 4096."""
+    return pack(token_pieces(docs, tokenizer=tokenizer_file(), with_ids=True))
 
 
 STAGES = [

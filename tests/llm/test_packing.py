@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from corpus_pipeline import training_sequences
 from keyloom.llm.packing import pack, token_pieces
 from keyloom.llm.reports import tokenizer_file
 
@@ -29,3 +30,13 @@ def test_pieces_hold_all_ids_and_fill_sequences_without_gaps(spark):
         assert row.offset == ends.get(row.sequence_id, 0)
         ends[row.sequence_id] = row.offset + row.length
     assert max(ends.values()) <= 32
+
+
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is not set")
+def test_training_sequences_hold_the_tokens(spark):
+    texts = [None, "It's 3.5 cafés, NOW!!", "word " * 5000]
+    found = training_sequences(spark, spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "").collect()
+    tokenizer = Tokenizer.from_file(tokenizer_file())
+    for i, text in enumerate(texts):
+        ids = [x for row in sorted((r for r in found if r.doc_id == i), key=lambda r: r.piece) for x in row.ids]
+        assert ids == [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]

@@ -11,7 +11,7 @@ from __future__ import annotations
 import hmac
 import re
 import unicodedata
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache
 from typing import NamedTuple
 
@@ -19,23 +19,42 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keyloom.llm.first_names import FIRST_NAMES
 from keyloom.llm.words import pieces
 
 _DIGITS = "0123456789"
 _HEX = "0123456789abcdef"
 #: Letters that replace each other, so that a name stays pronounceable and in its script.
-_LETTERS = ["aeiou", "bcdfghjklmnpqrstvwxyz", "àâäáãåæèéêëìíîïòóôöõøœùúûüÿý", "çñßðþ", "аеёиоуыэюя", "бвгджзйклмнпрстфхцчшщъь", "αεηιουω", "βγδζθκλμνξπρσςτφχψ"]
-_CLASS = {letter: group for group in (_DIGITS, *_LETTERS) for letter in group}
-#: First names by gender, Latin then Cyrillic; a name is replaced by another of its list.
-FIRST_NAMES = [
-    ["Adam", "Carlos", "Daniel", "David", "Erik", "Franz", "Hans", "Henri", "Jack", "James", "John", "Louis", "Luis", "Mark", "Martin", "Michael", "Paul", "Peter", "Robert", "Thomas"],
-    ["Alice", "Anna", "Carmen", "Clara", "Elena", "Emma", "Eva", "Greta", "Helen", "Jane", "Julia", "Laura", "Linda", "Lucia", "Maria", "Marie", "Mary", "Nina", "Sarah", "Sophie"],
-    ["Алексей", "Борис", "Дмитрий", "Иван", "Николай", "Олег", "Павел", "Сергей"],
-    ["Анна", "Вера", "Елена", "Ирина", "Мария", "Наталья", "Ольга", "Татьяна"],
-]
-_FIRST = {name.lower(): (number, names) for number, names in enumerate(FIRST_NAMES) for name in names}
+_LETTERS = ["aeiou", "bcdfghjklmnpqrstvwxyz", "àâäáãåæèéêëìíîïòóôöõøœùúûüÿý", "çñßðþ", "аеёиоуыэюя", "бвгджзйклмнпрстфхцчшщъь", "αεηιουω", "βγδζθκλμνξπρσςτφχψ",
+            "āăąēėęěīįōőūůűų", "ćčďđğģķļľłńņňřśşšťţźżž", "іїєґў", "άέήίόύώ", "ابتثجحخدذرزسشصضطظعغفقكلمنهوي",
+            "王李张刘陈杨黄赵吴周徐孙马朱胡林郭何高罗郑梁谢宋唐许邓冯韩曹曾彭萧蔡潘田董袁于余叶蒋杜苏魏程吕丁沈任姚卢傅钟姜崔谭廖范汪陆金石戴贾韦夏邱方侯邹熊孟秦白江阎薛尹段雷黎史龙陶贺顾毛郝龚邵万钱严武",
+            "伟芳娜敏静丽强磊军洋勇艳杰娟涛明超秀霞平刚桂英华玉兰红建文国志海燕春梅小大子美太郎一二三田中山本村木川野原"]
+
+
+def _letter_classes() -> dict[str, str]:
+    """The signs that may replace each sign: the groups above, and for all other letters those of their script nearby."""
+    known: dict[str, str] = {}
+    for group in (_DIGITS, *_LETTERS):
+        own = "".join(x for x in dict.fromkeys(group) if x not in known)
+        known |= dict.fromkeys(own, own)
+    others: dict[tuple[str, int], list[str]] = {}
+    for code in range(0xC0, 0xFB00):
+        letter = chr(code)
+        if letter not in known and unicodedata.category(letter) in ("Ll", "Lo") and letter.upper().lower() == letter == unicodedata.normalize("NFC", letter):
+            others.setdefault((unicodedata.name(letter, "").split(" ")[0], code >> 12), []).append(letter)
+    return known | {letter: group for letters in others.values() for group in ["".join(letters)] for letter in letters}
+
+
+def _signs_of(*kinds: str) -> str:
+    return "".join(x for x in map(chr, range(0x80, 0xFB00)) if unicodedata.category(x) in kinds)
+
+
+_CLASS = _letter_classes()
 _TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Monsieur Madame Mme Señor Señora Sr Sra".split()
-_NAME = r"[^\W\d_][^\W\d_]+(?:-[^\W\d_]+)?"
+#: A name may hold vowel signs, which are no letters, and starts with a capital if its script has any.
+_LETTER = rf"(?:[^\W\d_]|[{_signs_of('Mn', 'Mc')}])"
+_CAPITAL = rf"(?=[^\W\d_a-z{_signs_of('Ll')}])"
+_NAME = rf"{_CAPITAL}[^\W\d_]{_LETTER}+(?:-{_LETTER}+)?"
 
 _PATTERNS = {
     "email": r"[A-Za-z0-9](?:[\w.%+-]*[\w%+-])?@(?:[A-Za-z0-9](?:[A-Za-z0-9-]*[A-Za-z0-9])?\.)+[A-Za-z]{2,}",
@@ -44,11 +63,26 @@ _PATTERNS = {
     "card": r"(?<![\d.-])(?:\d{13,19}|\d{4}(?:[ -]\d{4}){2}[ -]\d{1,7})(?![\d-])",
     "ssn": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
     "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3}[ .-]\d{4}(?!\d)|(?<![\w+])\+\d{1,3}(?:[ .-]?\d){7,12}(?!\d)",
-    "person": rf"\b(?:(?:{'|'.join(_TITLES)})\b\.?[ ]+(?=[^\W\d_a-z])(?P<titled>{_NAME}(?:[ ]+(?=[^\W\d_a-z]){_NAME})?)|(?P<named>(?:{'|'.join(n for names in FIRST_NAMES for n in names)})[ ]+(?=[^\W\d_a-z]){_NAME}))",
 }
-_ANY = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in _PATTERNS.items()))
-#: Every entity has one of these signs; most texts have none and are not searched.
-_SIGNS = re.compile(rf"[@0-9]|\b(?:{'|'.join([*_TITLES, *(n for names in FIRST_NAMES for n in names)])})\b")
+
+
+def _one_of(names: Sequence[str]) -> str:
+    """A pattern for any of the names that parts them letter by letter, so that long lists cost little."""
+    by_first: dict[str, list[str]] = {}
+    for name in names:
+        by_first.setdefault(name[:1], []).append(name[1:])
+    ends = "" in by_first
+    parts = [re.escape(first) + (re.escape(rest[0]) if len(rest) == 1 else _one_of(rest)) for first, rest in by_first.items() if first]
+    return f"(?:{'|'.join(parts)}){'?' * ends}" if parts else ""
+
+
+@lru_cache(8)
+def _searches(first_names: tuple[tuple[str, ...], ...]) -> tuple[re.Pattern, re.Pattern]:
+    """A search for all entities, and one for their signs: most texts have none and are not searched further."""
+    titles, listed = _one_of(_TITLES), _one_of([x for names in first_names for x in names])
+    person = rf"\b{_CAPITAL}(?:{titles}\b\.?[ ]+(?P<titled>{_NAME}(?:[ ]+{_NAME})?)|(?P<named>{listed}[ ]+{_NAME}))"
+    kinds = "|".join(f"(?P<{kind}>{pattern})" for kind, pattern in (_PATTERNS | {"person": person}).items())
+    return re.compile(kinds), re.compile(rf"[@0-9]|\b{_CAPITAL}(?:{titles}|{listed})\b")
 
 
 class Entity(NamedTuple):
@@ -62,25 +96,40 @@ class Entity(NamedTuple):
 
 
 class Surrogates:
-    """Keyed permutations; the key decides all surrogates and must be kept secret."""
+    """Keyed permutations; the key decides all surrogates and must be kept secret.
 
-    def __init__(self, key: bytes) -> None:
+    ``first_names`` has groups of names that replace each other; a name counts in its first group.
+    """
+
+    def __init__(self, key: bytes, first_names: Sequence[Sequence[str]] = FIRST_NAMES) -> None:
         self.key = key
+        groups, seen = [], set()
+        for names in first_names:
+            groups.append(tuple(x for x in dict.fromkeys(names) if x.lower() not in seen))
+            seen.update(x.lower() for x in names)
+        self.search, self.signs = _searches(tuple(groups))
+        self.first = {name.lower(): (number, place, names) for number, names in enumerate(groups) if len(names) > 1 for place, name in enumerate(names)}
         self.of = lru_cache(100_000)(self._of)
 
-    def permuted(self, number: int, size: int, use: str) -> int:
-        """Another number below ``size``: a Feistel network, repeated until the result is in range."""
+    def permuted(self, number: int, size: int, use: str, back: bool = False) -> int:
+        """A number below ``size`` by a Feistel network, repeated until it is in range; ``back`` undoes it."""
         half = max(1, (size - 1).bit_length() + 1 >> 1)
         mask = (1 << half) - 1
         while True:
-            left, right = number >> half, number & mask
-            for turn in range(8):
+            left, right = (number & mask, number >> half) if back else (number >> half, number & mask)
+            for turn in reversed(range(8)) if back else range(8):
                 digest = hmac.digest(self.key, f"{use}/{size}/{turn}/{right}".encode(), "sha256")
                 left, right = right, left ^ (int.from_bytes(digest) & mask if half <= 256 else int.from_bytes(digest * (half // 256 + 1)) & mask)
-            number = left << half | right
+            number = right << half | left if back else left << half | right
             if number < size:
                 return number
 
+    def moved(self, number: int, size: int, use: str) -> int:
+        """Another number below ``size``, never the same where that would happen by chance: the next one in permuted order."""
+        if size > 1 << 24:
+            return self.permuted(number, size, use)
+        return self.permuted((self.permuted(number, size, use) + 1) % size, size, use, back=True)
+
     def spelled(self, text: str, use: str) -> str:
         """Permute all letters and digits of lower-case ``text``, each within its own kind."""
         groups = [_CLASS.get(x) for x in text]
@@ -88,7 +137,7 @@ class Surrogates:
         for letter, group in zip(text, groups, strict=True):
             if group:
                 number, size = number * len(group) + group.index(letter), size * len(group)
-        number = self.permuted(number, size, use) if size > 1 else number
+        number = self.moved(number, size, use) if size > 1 else number
         out = list(text)
         for at in range(len(text) - 1, -1, -1):
             if group := groups[at]:
@@ -132,9 +181,8 @@ class Surrogates:
 
     def _person(self, identity: str) -> str:
         words = identity.split(" ")
-        if words[0] in _FIRST:
-            number, names = _FIRST[words[0]]
-            place = next(i for i, x in enumerate(names) if x.lower() == words[0])
+        if words[0] in self.first:
+            number, place, names = self.first[words[0]]
             shift = 1 + self.permuted(number, 1 << 16, "first") % (len(names) - 1)
             return " ".join([names[(place + shift) % len(names)].lower(), *(self.spelled(x, "last") for x in words[1:])])
         return " ".join(self.spelled(x, "last") for x in words)
@@ -156,9 +204,9 @@ def _written_like(value: str, surrogate: str, of: Callable[[str], bool]) -> str:
 
 def entities(text: str, surrogates: Surrogates) -> Iterator[Entity]:
     """Entities from left to right; where types compete, the earlier one in the list of patterns wins."""
-    if not _SIGNS.search(text):
+    if not surrogates.signs.search(text):
         return
-    for found in _ANY.finditer(text):
+    for found in surrogates.search.finditer(text):
         kind = found.lastgroup
         part = {"secret": "value", "person": "titled" if found["titled"] else "named"}.get(kind, kind)
         value, start, end = found[part], *found.span(part)
@@ -178,17 +226,18 @@ def entities(text: str, surrogates: Surrogates) -> Iterator[Entity]:
         yield Entity(kind, start, end, f"{kind} {identity}", new)
 
 
-def replace_personal_data(docs: DataFrame, *, key: bytes, text: str = "text", found: str | None = None) -> DataFrame:
+def replace_personal_data(docs: DataFrame, *, key: bytes, text: str = "text", found: str | None = None, first_names: Sequence[Sequence[str]] = FIRST_NAMES) -> DataFrame:
     """Return all rows and columns of ``docs`` with surrogates in ``text``; a null text stays null.
 
     ``found`` names a column to add, or to replace, with the type, the place in the old text and the
-    surrogate of each entity.
+    surrogate of each entity. Names are found after a title or if they start with one of
+    ``first_names``, which come in groups that replace each other.
     """
     names = [x for x in docs.columns if x != found]
     listed = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("surrogate", pa.string())]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        surrogates = Surrogates(key)
+        surrogates = Surrogates(key, first_names)
         for batch in pieces(batches, text):
             at, texts, lists = names.index(text), [], []
             for old in batch.column(at).to_pylist():
@@ -211,7 +260,7 @@ def _replaced(text: str | None, found: list[Entity]) -> str | None:
     return "".join([*parts, text[at:]]) if found else text
 
 
-def collisions(docs: DataFrame, *, key: bytes, text: str = "text") -> DataFrame:
+def collisions(docs: DataFrame, *, key: bytes, text: str = "text", first_names: Sequence[Sequence[str]] = FIRST_NAMES) -> DataFrame:
     """Surrogates that stand for more than one value, as ``kind, surrogate, n_values``; none are expected.
 
     Values are compared by a keyed digest. Partial sums precede the shuffle, so a value that many
@@ -219,7 +268,7 @@ def collisions(docs: DataFrame, *, key: bytes, text: str = "text") -> DataFrame:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        surrogates = Surrogates(key)
+        surrogates = Surrogates(key, first_names)
         for batch in pieces(batches, text):
             rows = [(x.kind, surrogates.of(*x.identity.split(" ", 1)), hmac.digest(key, x.identity.encode(), "sha256")[:16])
                     for old in batch.column(0).to_pylist() if old for x in entities(old, surrogates)]

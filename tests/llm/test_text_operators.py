@@ -145,10 +145,26 @@ def test_surrogates_keep_type_format_and_identity():
     assert [x.surrogate for x in entities(PERSONAL, Surrogates(b"other"))] != new
 
 
+def test_names_of_all_scripts_are_found_and_changed():
+    # Made-up people.
+    names = ["William Turner", "Dr. 王小明", "Dr. 김민준", "Dr. さくら", "Dr. محمد", "Dr. משה", "Dr. राम", "Dr. สมชาย", "Dr. Łukasz Šimić", "Dr. Li", "Светлана Орлова"]
+    for key in range(60):
+        keyed = Surrogates(b"%d" % key)
+        for name in names:
+            found = list(entities(f"So {name}, they say.", keyed))
+            value = name.removeprefix("Dr. ")
+            assert [f"So {name}, they say."[x.start : x.end] for x in found] == [value] and found[0].surrogate != value
+    assert not list(entities("William said so. Anna était là. Анна сказала.", Surrogates(b"k")))
+    assert [x.surrogate for x in entities("Zork Turner and Anna Smith", Surrogates(b"k", [["Zork", "Blip"]]))][0].startswith("Blip ")
+    short = [a + b for a in "bcdfghjklm" for b in "aeiou"]
+    assert len({Surrogates(b"k").spelled(x, "last") for x in short}) == len(short)
+
+
 def test_permutation_is_one_to_one():
     keyed = Surrogates(b"k")
     for size in (2, 7, 100, 1000):
         assert sorted(keyed.permuted(i, size, "t") for i in range(size)) == list(range(size))
+        assert sorted(keyed.moved(i, size, "t") for i in range(size)) == list(range(size)) and all(keyed.moved(i, size, "t") != i for i in range(size))
 
 
 def test_personal_data_is_replaced_and_the_rest_stays(spark):

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyloom.llm import labelled
 from keyloom.llm.decontaminate import find_benchmark_text, is_contaminated
 from keyloom.llm.html_text import extract_text
 from keyloom.llm.licences import scan_licences
+from keyloom.llm.merkle import ascii_lower, digest, prove_rows
 from keyloom.llm.near_dups import near_duplicates
 from keyloom.llm.packing import pack, token_pieces
 from keyloom.llm.quality_model import score_quality
@@ -18,6 +19,7 @@ from keyloom.llm.quality_rules import apply_rules
 from keyloom.llm.surrogates import replace_personal_data
 from keyloom.llm.toxicity import score_toxicity
 from keyloom.llm.url_filter import LABELLED_URLS, filter_urls
+from keyloom.session import fresh_dir
 from keyloom.sources.tables import read_table
 
 #: Names the setting with the secret key of the surrogates. The default key serves trials only:
@@ -91,3 +93,18 @@ def line_rule_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """All documents packed into sequences of 4096 tokens."""
     return pack(token_pieces(read_table(spark, tables_dir, "documents"), tokenizer=tokenizer_file(tokenizer_dir)))
+
+
+def document_proofs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A proof for every document that it is in the dataset, tried with texts altered on purpose.
+
+    Each fifth document, by the CRC-32 of its id, presents its text in lower case. Its proof fails
+    unless the text had no capital letter.
+    """
+    def leaf(text: Column) -> Column:
+        return digest(F.col("doc_id"), F.col("source"), F.col("lang"), F.col("n_chars"), text)
+
+    altered = F.coalesce(labelled.fold("doc_id", 5) == 0, F.lit(False))
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "source", leaf(F.col("text")).alias("leaf"), F.when(altered, leaf(ascii_lower(F.col("text")))).alias("altered"))
+    docs = docs.select("doc_id", "source", "leaf", F.coalesce("altered", "leaf").alias("presented"))
+    return prove_rows(docs, fresh_dir(spark, "manifest"), group="source", order="doc_id", leaf="leaf", claimed="presented").drop("source", "presented")

@@ -69,40 +69,43 @@ def _grow(leaves: DataFrame, path: str) -> tuple[DataFrame, int]:
     return reduce(DataFrame.union, tops), height
 
 
-def _descend(tops: DataFrame, height: int, path: str, wanted: DataFrame) -> DataFrame:
-    """Bring the requests ``wanted`` (``tree, at, row``) from the top nodes of their trees to their leaves.
+def _descend(tops: DataFrame, height: int, path: str, leaves: DataFrame) -> DataFrame:
+    """Bring the requests for all leaves from the top nodes of their trees to their rows.
 
     ``tops`` has ``tree, digest, height`` and ``way``. Each step down adds the children that it does
-    not take to ``way``, as the text ``before`` and ``after`` the taken one. Returns ``wanted`` with
-    ``way`` and the digests of the top node (``top``) and of the leaf (``digest``).
+    not take to ``way``, as the text ``before`` and ``after`` the taken one. Returns ``row`` and
+    ``way`` of each leaf and the digest of the top node (``top``).
     """
-    requests = [wanted]
-    for _ in range(height):
-        requests.append(requests[-1].select("tree", F.shiftright("at", FAN_OUT_BITS).alias("at")).distinct())
-
     def entering(level: int) -> DataFrame:
-        return requests[level].join(tops.where(F.col("height") == level).select("tree", "digest", F.col("digest").alias("top"), "way"), "tree")
+        return tops.where(F.col("height") == level).select("tree", F.lit(0).cast("long").alias("at"), "digest", F.col("digest").alias("top"), "way")
+
+    def passed(digit: Column) -> Column:
+        before, after = F.slice("children", F.lit(1), digit), F.slice("children", digit + 2, F.lit(1 << FAN_OUT_BITS))
+        return F.array_append("way", F.struct(F.array_join(before, "").alias("before"), F.array_join(after, "").alias("after")))
 
     here = entering(height)
     for level in range(height, 0, -1):
         records = tops.sparkSession.read.parquet(f"{path}/{level}").groupBy("digest").agg(F.first("children").alias("children"))
-        opened = here.join(records, "digest").select("tree", F.col("at").alias("parent"), "top", "way", "children")
-        below = requests[level - 1].withColumn("parent", F.shiftright("at", FAN_OUT_BITS)).join(opened, ["tree", "parent"])
-        digit = F.col("at").bitwiseAND((1 << FAN_OUT_BITS) - 1).cast("int")
-        beside = F.struct(F.array_join(F.slice("children", F.lit(1), digit), "").alias("before"), F.array_join(F.slice("children", digit + 2, F.lit(1 << FAN_OUT_BITS)), "").alias("after"))
-        taken = below.select(*requests[level - 1].columns, F.get("children", digit).alias("digest"), "top", F.array_append("way", beside).alias("way"))
-        here = taken.unionByName(entering(level - 1))
-    return here
+        opened = here.join(records, "digest").select("tree", "at", "top", "way", "children")
+        if level > 1:
+            taken = opened.select("*", F.posexplode("children").alias("digit", "digest"))
+            at = F.shiftleft("at", FAN_OUT_BITS) + F.col("digit")
+            here = taken.select("tree", at.alias("at"), "digest", "top", passed(F.col("digit")).alias("way")).union(entering(level - 1))
+    alone = entering(0).select("tree", "at", "top", "way", F.array("digest").alias("children"))
+    runs = (opened.union(alone) if height else alone).withColumnRenamed("at", "run")
+    digit = F.col("at").bitwiseAND((1 << FAN_OUT_BITS) - 1).cast("int")
+    found = leaves.withColumn("run", F.shiftright("at", FAN_OUT_BITS)).join(runs, ["tree", "run"])
+    return found.select("row", "top", F.when(F.col("size") > 1, passed(digit)).otherwise(F.col("way")).alias("way"))
 
 
-def prove_rows(rows: DataFrame, path: str, *, group: str, order: str, leaf: str, claimed: str | None = None, where: Column | None = None) -> DataFrame:
-    """Write the manifest of ``rows`` under ``path``, a new folder, and prove its leaves.
+def prove_rows(rows: DataFrame, path: str, *, group: str, order: str, leaf: str, claimed: str | None = None) -> DataFrame:
+    """Write the manifest of ``rows`` under ``path``, a new folder, and prove every row.
 
     ``leaf`` names the column with the digest of each row, ``claimed`` one with the digest that
-    somebody presents for it, by default the same. ``where`` picks the rows to prove, by default all.
-    Returns the columns of those rows and ``subroot``, ``root``, ``proof_sha256`` (of the digests beside
-    the way from the leaf up to the root), ``folded_root`` (what the claimed digest and these give) and
-    ``verified``, whether that is the root. Such columns of ``rows`` are replaced.
+    somebody presents for it, by default the same. Returns the columns of ``rows`` and ``subroot``,
+    ``root``, ``proof_sha256`` (of the digests beside the way from the leaf up to the root),
+    ``folded_root`` (what the claimed digest and these give) and ``verified``, whether that is the
+    root. Such columns of ``rows`` are replaced.
 
     A null group is a group of its own and comes first; so do null keys. Rows that repeat a key are
     leaves of their own, ordered by digest. An empty table gives no rows.
@@ -110,18 +113,16 @@ def prove_rows(rows: DataFrame, path: str, *, group: str, order: str, leaf: str,
     spark = rows.sparkSession
     # Trees have names that are never null and sort as the groups do.
     tree = F.coalesce(F.concat(F.lit("="), F.col(f"`{group}`").cast("string")), F.lit(""))
-    row = F.struct(*(F.col(f"`{c}`") for c in rows.columns))
-    asked = F.lit(True) if where is None else F.coalesce(where, F.lit(False))
-    named = rows.select(tree.alias("tree"), F.col(f"`{order}`").alias("key"), F.col(f"`{leaf}`").alias("digest"), F.struct(row.alias("row"), asked.alias("asked")).alias("row"))
-    named.write.parquet(f"{path}/rows")
+    row = F.struct(*(F.col(f"`{c}`") for c in rows.columns)).alias("row")
+    rows.select(tree.alias("tree"), F.col(f"`{order}`").alias("key"), F.col(f"`{leaf}`").alias("digest"), row).write.parquet(f"{path}/rows")
     leaves = _ordered(spark.read.parquet(f"{path}/rows"), f"{path}/leaves")
     tops, height = _grow(leaves, f"{path}/records")
     groups = _ordered(tops.select(F.lit("").alias("tree"), F.col("tree").alias("key"), "digest", F.struct("tree", "digest", "height").alias("row")), f"{path}/subroots")
     top, levels = _grow(groups, f"{path}/root-records")
     root = top.first()
     start = top.withColumn("way", F.array().cast("array<struct<before:string,after:string>>"))
-    starts = _descend(start, levels, f"{path}/root-records", groups.select("tree", "at", "row")).select("row.*", "way")
-    found = _descend(starts, height, f"{path}/records", leaves.where("row.asked").select("tree", "at", "row.row"))
+    _descend(start, levels, f"{path}/root-records", groups).select("row.*", "way").write.parquet(f"{path}/ways-to-subroots")
+    found = _descend(spark.read.parquet(f"{path}/ways-to-subroots"), height, f"{path}/records", leaves)
 
     up = F.reverse("way")
     presented = F.col("row")[claimed or leaf]

@@ -64,11 +64,11 @@ def test_proofs_equal_a_plain_tree(spark, tmp_path, sizes):
     assert sorted(map(tuple, found.select(columns).collect())) == sorted(_plain_proofs(rows))
 
 
-def test_rows_without_keys_repeated_rows_and_chosen_rows(spark, tmp_path):
+def test_rows_without_keys_and_repeated_rows(spark, tmp_path):
     rows = [(None, None, "a"), (None, None, "b"), (7, None, "c"), (7, None, "c")] * 9
     docs = spark.createDataFrame(rows, "doc_id long, source string, text string").withColumn("leaf", digest(F.col("doc_id"), F.col("text")))
-    found = prove_rows(docs, str(tmp_path / "some"), group="source", order="doc_id", leaf="leaf", where=F.col("doc_id") == 7).collect()
-    assert len(found) == 18 and all(r.verified and r.doc_id == 7 for r in found)
+    found = prove_rows(docs, str(tmp_path / "some"), group="source", order="doc_id", leaf="leaf").collect()
+    assert len(found) == 36 and all(r.verified for r in found)
 
 
 def test_an_empty_table_has_no_proofs(spark, tmp_path):

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyloom.llm import labelled
+from keyloom.llm.collocations import collocations
 from keyloom.llm.decontaminate import find_benchmark_text, is_contaminated
 from keyloom.llm.html_text import extract_text
 from keyloom.llm.licences import scan_licences
@@ -108,3 +109,8 @@ def document_proofs(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "source", leaf(F.col("text")).alias("leaf"), F.when(altered, leaf(ascii_lower(F.col("text")))).alias("altered"))
     docs = docs.select("doc_id", "source", "leaf", F.coalesce("altered", "leaf").alias("presented"))
     return prove_rows(docs, fresh_dir(spark, "manifest"), group="source", order="doc_id", leaf="leaf", claimed="presented").drop("source", "presented")
+
+
+def phrases_of_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    return collocations(read_table(spark, tables_dir, "documents", ["text", "lang"]))

@@ -8,6 +8,7 @@ parts, which are looked up by composing the candidates with the counts.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -15,8 +16,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from keyloom.llm.ngrams import SHARD_BYTES, Counts, byte_kinds, count_shard, cut, pack_counts, ranges_of, spell, united
-from keyloom.llm.words import pieces
+from keyloom.llm.ngrams import SHARD_BYTES, Counts, byte_kinds, count_shard, cut, pack_counts, ranges_of, spell, unite_packed
+from keyloom.llm.words import arrow_rows, pieces
 from keyloom.session import fresh_dir
 
 #: Words stand between spaces and tabs; sentence marks and line ends also end a piece.
@@ -80,9 +81,8 @@ def phrase_counts(docs: DataFrame, *, text: str, lang: str, least: int, shard_by
                 yield pa.RecordBatch.from_arrays([pa.array([at], pa.int32()), pa.array([name], pa.string()), pa.array([pack_counts(part)], pa.binary())], names=["at", "lang", "counts"])
 
     def unite_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = (((at, name), packed) for b in batches for at, name, packed in zip(*(c.to_pylist() for c in b.columns)))
-        for (_, name), counts in united(parts):
-            yield _frequent(name, counts, least)
+        for (_, name), parts in groupby(arrow_rows(batches), lambda row: row[:2]):
+            yield _frequent(name, unite_packed(part for *_, part in parts), least)
 
     shards = rows.mapInArrow(build, "at int, lang string, counts binary")
     dealt = shards.repartitionById(ranges, "at").sortWithinPartitions("at", "lang")

@@ -9,7 +9,7 @@ Words stay texts throughout, so counts are exact.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -17,8 +17,8 @@ import pyarrow as pa
 
 from keyloom.llm.words import mix, powers, text_bytes
 
-SHARD_BYTES = 16 << 20
-_PENDING = 3_000_000
+SHARD_BYTES = 10 << 20
+_PENDING = 2_000_000
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
@@ -138,14 +138,20 @@ class Ranges(NamedTuple):
     triple_order: np.ndarray
 
 
+def word_ranges(words: pa.Array, ranges: int) -> np.ndarray:
+    """The range, below ``ranges``, that counts each word."""
+    return _place(_word_hashes(words), ranges)
+
+
+def _place(hashes: np.ndarray, ranges: int) -> np.ndarray:
+    return ((hashes >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)).astype(np.int64)
+
+
 def ranges_of(counts: Counts, ranges: int) -> Ranges:
     """The ranges, below ``ranges``, of the hashed words and first two words."""
-    def place(hashes: np.ndarray) -> np.ndarray:
-        return ((hashes >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)).astype(np.int64)
-
     own = _word_hashes(counts.words)
-    pair = place(mix(own[counts.first] * np.uint64(3) + own[counts.second]))
-    return Ranges(place(own), pair, np.argsort(pair, kind="stable"), np.argsort(pair[counts.parent], kind="stable"))
+    pair = _place(mix(own[counts.first] * np.uint64(3) + own[counts.second]), ranges)
+    return Ranges(_place(own, ranges), pair, np.argsort(pair, kind="stable"), np.argsort(pair[counts.parent], kind="stable"))
 
 
 def cut(counts: Counts, dealt: Ranges, ranges: int) -> Iterator[tuple[int, Counts]]:
@@ -176,48 +182,43 @@ def cut(counts: Counts, dealt: Ranges, ranges: int) -> Iterator[tuple[int, Count
         yield r, Counts(counts.words.take(pa.array(used)), one, local[first], local[second], counts.two[pairs], rank[counts.parent[triples]] - pair_cuts[r], local[third], counts.three[triples])
 
 
-_SORTED = ("first", "parent")
 _OPTIONS = pa.ipc.IpcWriteOptions(compression="zstd")
 
 
-def pack_counts(counts: Counts) -> bytes:
-    """The automaton as compressed bytes; numbers take as little room as their largest needs."""
-    columns = {"words": counts.words}
-    for name, values in counts._asdict().items():
-        if name != "words":
-            values = np.diff(values, prepend=0) if name in _SORTED else values
-            columns[name] = pa.array(values.astype(np.min_scalar_type(int(values.max(initial=0)))))
-    lists = [pa.LargeListArray.from_arrays(pa.array([0, len(c)], pa.int64()), c) for c in columns.values()]
-    batch = pa.RecordBatch.from_arrays(lists, names=list(columns))
+def pack(**arrays: pa.Array | np.ndarray) -> bytes:
+    """Arrays as compressed bytes; whole numbers from 0 on take as little room as their largest needs."""
+    columns = [x if isinstance(x, pa.Array) else pa.array(x.astype(np.min_scalar_type(int(x.max(initial=0))))) for x in arrays.values()]
+    lists = [pa.LargeListArray.from_arrays(pa.array([0, len(c)], pa.int64()), c) for c in columns]
+    batch = pa.RecordBatch.from_arrays(lists, names=list(arrays))
     sink = pa.BufferOutputStream()
     with pa.ipc.new_stream(sink, batch.schema, options=_OPTIONS) as out:
         out.write_batch(batch)
     return sink.getvalue().to_pybytes()
 
 
-def unpack_counts(packed: bytes) -> Counts:
+def unpack(packed: bytes) -> dict[str, pa.Array | np.ndarray]:
+    """The arrays of :func:`pack`: texts as they were, numbers with 64 bits."""
     batch = pa.ipc.open_stream(packed).read_next_batch()
-    found = {name: column.values for name, column in zip(batch.schema.names, batch.columns)}
-    numbers = {k: v.to_numpy().astype(np.int64) for k, v in found.items() if k != "words"}
-    return Counts(found["words"], **{k: np.cumsum(v) if k in _SORTED else v for k, v in numbers.items()})
+    values = {name: column.values for name, column in zip(batch.schema.names, batch.columns)}
+    return {k: v.to_numpy().astype(np.int64) if pa.types.is_integer(v.type) else v for k, v in values.items()}
 
 
-def united(rows: Iterator[tuple[tuple, bytes]]) -> Iterator[tuple[tuple, Counts]]:
-    """Unite the packed automata of each key; equal keys follow each other.
+def pack_counts(counts: Counts) -> bytes:
+    """The automaton as bytes; sorted numbers are kept as their steps."""
+    return pack(**counts._replace(first=np.diff(counts.first, prepend=0), parent=np.diff(counts.parent, prepend=0))._asdict())
 
-    Parts are united as they come, so no more than the distinct sequences of a key and a fixed
-    number of others are held.
-    """
-    key, parts, pending = None, [], 0
-    for new, packed in rows:
-        if parts and new != key:
-            yield key, unite(parts)
-            parts, pending = [], 0
-        key = new
-        parts.append(unpack_counts(packed))
-        pending += len(parts[-1].first) + len(parts[-1].third)
-        if pending > _PENDING and len(parts) > 1:
-            parts = [unite(parts)]
-            pending = 0
-    if parts:
-        yield key, unite(parts)
+
+def unpack_counts(packed: bytes) -> Counts:
+    steps = Counts(**unpack(packed))
+    return steps._replace(first=np.cumsum(steps.first), parent=np.cumsum(steps.parent))
+
+
+def unite_packed(parts: Iterable[bytes]) -> Counts:
+    """Unite packed automata as they come: beside the distinct sequences only a fixed number of others is held."""
+    held, pending = [], 0
+    for packed in parts:
+        held.append(unpack_counts(packed))
+        pending += len(held[-1].first) + len(held[-1].third)
+        if pending > _PENDING and len(held) > 1:
+            held, pending = [unite(held)], 0
+    return unite(held)

@@ -11,6 +11,7 @@ from keyloom.llm import labelled
 from keyloom.llm.collocations import collocations
 from keyloom.llm.decontaminate import find_benchmark_text, is_contaminated
 from keyloom.llm.html_text import extract_text
+from keyloom.llm.language_model import score_texts
 from keyloom.llm.licences import scan_licences
 from keyloom.llm.merkle import ascii_lower, digest, prove_rows
 from keyloom.llm.near_dups import near_duplicates
@@ -114,3 +115,10 @@ def document_proofs(spark: SparkSession, tables_dir: str) -> DataFrame:
 def phrases_of_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 2000 phrases of each language whose words belong together most."""
     return collocations(read_table(spark, tables_dir, "documents", ["text", "lang"]))
+
+
+def text_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How probable each document is in a language model of six sevenths of them."""
+    held_out = F.coalesce(labelled.fold("doc_id", 7) == 2, F.lit(False))
+    found = score_texts(read_table(spark, tables_dir, "documents"), learn=~held_out)
+    return found.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

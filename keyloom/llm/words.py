@@ -160,6 +160,13 @@ def pieces(batches: Iterator[pa.RecordBatch], text: str) -> Iterator[pa.RecordBa
             start = end
 
 
+def arrow_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """The rows of batches one by one, for rows that are large themselves."""
+    for batch in batches:
+        for i in range(batch.num_rows):
+            yield tuple(column[i].as_py() for column in batch.columns)
+
+
 def carried(docs: DataFrame, columns: Sequence[str], text: str, **more: Column) -> DataFrame:
     """``docs`` as ``carried, text`` and ``more``: the columns to hand through are one struct, whatever their names."""
     return docs.select(F.struct(*(F.col(f"`{x}`") for x in columns)).alias("carried"), F.col(text).alias("text"), *(v.alias(k) for k, v in more.items()))

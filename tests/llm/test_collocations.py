@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 
 from keyloom.llm.collocations import collocations
-from keyloom.llm.ngrams import byte_kinds, count_shard, cut, pack_counts, ranges_of, spell, united
+from keyloom.llm.ngrams import byte_kinds, count_shard, cut, pack_counts, ranges_of, spell, unite_packed
 
 
 def _plain(rows, least, most):
@@ -67,14 +67,14 @@ def test_cut_and_united_automata_keep_all_counts():
         found = spell(pa.array(half), kinds)
         coded = found.words.dictionary_encode()
         counts = count_shard(coded.dictionary, coded.indices.to_numpy().astype(np.int64), found.piece)[0]
-        parts += [((at,), pack_counts(part)) for at, part in cut(counts, ranges_of(counts, 5), 5)]
+        parts += [pack_counts(part) for at, part in cut(counts, ranges_of(counts, 5), 5)]
     for text in texts:
         words = text.split()
         want.update(tuple(words[i : i + n]) for n in (1, 2, 3) for i in range(len(words) - n + 1))
     got = Counter()
-    for _, c in united(iter(sorted(parts, key=lambda x: x[0]))):
-        w = c.words.to_pylist()
-        got.update({(w[i],): n for i, n in enumerate(c.one.tolist()) if n})
-        got.update({(w[a], w[b]): n for a, b, n in zip(c.first, c.second, c.two.tolist())})
-        got.update({(w[c.first[p]], w[c.second[p]], w[t]): n for p, t, n in zip(c.parent, c.third, c.three.tolist())})
+    c = unite_packed(parts)
+    w = c.words.to_pylist()
+    got.update({(w[i],): n for i, n in enumerate(c.one.tolist()) if n})
+    got.update({(w[a], w[b]): n for a, b, n in zip(c.first, c.second, c.two.tolist())})
+    got.update({(w[c.first[p]], w[c.second[p]], w[t]): n for p, t, n in zip(c.parent, c.third, c.three.tolist())})
     assert got == want

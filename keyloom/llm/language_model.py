@@ -187,7 +187,7 @@ def _log_probabilities(block: Block, pair_at: np.ndarray, triple_at: np.ndarray,
     return np.log10(alone), np.log10(best)
 
 
-def score_texts(docs: DataFrame, *, learn: Column, carry: Sequence[str] = ("doc_id",), text: str = "text", prior: float = 2.0, block_bytes: int = SHARD_BYTES) -> DataFrame:
+def score_texts(docs: DataFrame, *, learn: Column, carry: Sequence[str] = ("doc_id",), text: str = "text", prior: float = 30.0, block_bytes: int = SHARD_BYTES) -> DataFrame:
     """The probability of every text in a model of the texts for which ``learn`` holds.
 
     Returns the ``carry`` columns, ``n_tokens`` (words and one end), ``n_known`` (tokens that the model

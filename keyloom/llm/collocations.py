@@ -77,7 +77,7 @@ def phrase_counts(docs: DataFrame, *, text: str, lang: str, least: int, shard_by
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for name, counts in _shards(batches, shard_bytes):
-            for at, part in cut(counts, ranges_of(counts, ranges), ranges):
+            for at, _, part in cut(counts, ranges_of(counts, ranges), ranges):
                 yield pa.RecordBatch.from_arrays([pa.array([at], pa.int32()), pa.array([name], pa.string()), pa.array([pack_counts(part)], pa.binary())], names=["at", "lang", "counts"])
 
     def unite_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -64,25 +64,45 @@ class Ascending(NamedTuple):
         value = self.low[word] >> shift | self.low[word + 1] << (np.uint64(63) - shift) << np.uint64(1)
         return (value & np.uint64((1 << self.width) - 1)).astype(np.int64)
 
+    def _next(self, place: np.ndarray, bit: int) -> np.ndarray:
+        """The next one (or zero) after each place."""
+        place = place + 1
+        word, shift = place >> 6, (place & 63).astype(np.uint64)
+        rest = (self.high[word] if bit else ~self.high[word]) >> shift
+        out = place + np.bitwise_count((rest & (~rest + np.uint64(1))) - np.uint64(1))
+        far = np.flatnonzero(rest == 0)
+        while len(far):
+            word[far] += 1
+            rest = self.high[word[far]] if bit else ~self.high[word[far]]
+            out[far] = (word[far] << 6) + np.bitwise_count((rest & (~rest + np.uint64(1))) - np.uint64(1))
+            far = far[rest == 0]
+        return out
+
     def get(self, at: np.ndarray) -> np.ndarray:
         """The numbers at the places ``at``."""
         return (self._select(at, 1) - at) << self.width | self._low(at)
 
-    def successor(self, values: np.ndarray) -> np.ndarray:
-        """The place of the first number that is ``values`` or more; ``size`` where none is."""
+    def neighbours(self, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The numbers at the places ``at`` and those after them."""
+        place = self._select(at, 1)
+        return (place - at) << self.width | self._low(at), (self._next(place, 1) - at - 1) << self.width | self._low(at + 1)
+
+    def successor(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The place of the first number that is ``values`` or more (``size`` where none is), and whether they are equal."""
         if not self.size:
-            return np.zeros(len(values), np.int64)
+            return np.zeros(len(values), np.int64), np.zeros(len(values), bool)
         part, low = values >> self.width, values & ((1 << self.width) - 1)
         # Zeros of the bit vector end the runs of numbers with one high part.
-        parts = 64 * (len(self.high)) - int(self.ones[-1])
-        inside = part < parts
+        inside = part < 64 * len(self.high) - int(self.ones[-1])
         part = np.where(inside, part, 0)
-        start = np.where(part > 0, self._select(np.maximum(part - 1, 0), 0) - np.maximum(part - 1, 0), 0)
-        end = np.minimum(self._select(part, 0) - part, self.size)
-        start = np.minimum(start, self.size)
-        while (open_ := start < end).any():
-            middle = start + end >> 1
-            less = open_ & (self._low(np.minimum(middle, self.size - 1)) < low)
-            start = np.where(less, middle + 1, start)
-            end = np.where(open_ & ~less, middle, end)
-        return np.where(inside, start, self.size)
+        before = np.where(part > 0, self._select(np.maximum(part - 1, 0), 0), -1)
+        start, last = before + 1 - part, np.minimum(self._next(before, 0) - part, self.size)
+        end, far = last.copy(), np.flatnonzero(start < last)
+        while len(far):
+            middle = start[far] + end[far] >> 1
+            less = self._low(middle) < low[far]
+            start[far] = np.where(less, middle + 1, start[far])
+            end[far] = np.where(less, end[far], middle)
+            far = far[start[far] < end[far]]
+        start = np.where(inside, np.minimum(start, self.size), self.size)
+        return start, inside & (start < last) & (self._low(np.minimum(start, self.size - 1)) == low)

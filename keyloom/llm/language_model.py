@@ -53,7 +53,11 @@ def _decoded(codes: np.ndarray) -> np.ndarray:
 
 
 class Level(NamedTuple):
-    """The next words of all contexts: where those of each begin, the words, and a byte for each."""
+    """The next words of all contexts, with a byte for each.
+
+    The words of a context are numbers relative to its start, which is where the context before ends;
+    so all numbers of the level ascend. ``starts`` has the start of each context and the end of the last.
+    """
 
     starts: Ascending
     words: Ascending
@@ -61,24 +65,20 @@ class Level(NamedTuple):
 
     @staticmethod
     def of(contexts: int, context: np.ndarray, words: np.ndarray, codes: np.ndarray) -> Level:
-        """``context`` and ``words`` are sorted. A word is stored as its distance from the last one of the context before."""
-        starts = np.searchsorted(context, np.arange(contexts + 1))
-        last = np.zeros(contexts, np.int64)
-        full = starts[1:] > starts[:-1]
-        last[full] = words[starts[1:][full] - 1] + 1
-        before = np.cumsum(last) - last
-        return Level(Ascending.of(starts), Ascending.of(before[context] + words + 1), codes)
+        """``context`` and the ``words`` of each are sorted."""
+        last = np.zeros(contexts + 1, np.int64)
+        final = np.flatnonzero(np.diff(context, append=-1))
+        last[context[final] + 1] = words[final] + 1
+        starts = np.cumsum(last)
+        return Level(Ascending.of(starts), Ascending.of(starts[context] + words + 1), codes)
 
     def find(self, context: np.ndarray, words: np.ndarray) -> np.ndarray:
         """The place of each word after its context; -1 where the context is -1, the word is, or they never meet."""
         known = np.flatnonzero((context >= 0) & (words >= 0))
-        start, end = self.starts.get(context[known]), self.starts.get(context[known] + 1)
-        known, start, end = (x[start < end] for x in (known, start, end))
-        base = np.where(start > 0, self.words.get(np.maximum(start - 1, 0)), 0)
-        wanted = base + words[known] + 1
-        at = self.words.successor(wanted)
-        met = at < end
-        met[met] = self.words.get(at[met]) == wanted[met]
+        start, end = self.starts.neighbours(context[known])
+        wanted = start + words[known] + 1
+        known, wanted = known[wanted <= end], wanted[wanted <= end]
+        at, met = self.words.successor(wanted)
         found = np.full(len(context), -1)
         found[known[met]] = at[met]
         return found
@@ -118,9 +118,11 @@ class Trie(NamedTuple):
         take = lambda old: Ascending(old.size, old.width, next(views), next(views), next(views))
         return self._replace(**{name: Level(take(level.starts), take(level.words), next(views)) for name, level in zip(("pairs", "triples"), levels)})
 
-    def answer(self, asked: Counts, own: np.ndarray) -> bytes:
-        """The counts of the words ``own`` of a block and the codes of its pairs and triples, in their order."""
-        ids = pc.fill_null(pc.index_in(asked.words, self.words), -1).to_numpy().astype(np.int64)
+    def answer(self, asked: Counts, ids: np.ndarray, own: np.ndarray) -> bytes:
+        """The counts of the words ``own`` of a block and the codes of its pairs and triples, in their order.
+
+        ``ids`` has the places of its words in this trie.
+        """
         pairs = self.pairs.find(ids[asked.first], ids[asked.second])
         triples = self.triples.find(pairs[asked.parent], ids[asked.third])
         codes = lambda level, at: np.where(at >= 0, level.codes[np.maximum(at, 0)] if len(level.codes) else 0, 0).astype(np.uint8)
@@ -135,10 +137,11 @@ class Block(NamedTuple):
     text: np.ndarray
 
     @staticmethod
-    def of(texts: list[pa.Array]) -> Block:
+    def of(texts: list[pa.Array], common: pa.Array) -> Block:
+        """The ``common`` words come first in the alphabet."""
         found = [spell(x, SPACED_BYTES) for x in texts]
-        coded = pa.concat_arrays([f.words for f in found] + [pa.array([END], pa.large_string())]).dictionary_encode()
-        ids = coded.indices.to_numpy().astype(np.int64)
+        coded = pa.concat_arrays([common, *(f.words for f in found), pa.array([END], pa.large_string())]).dictionary_encode()
+        ids = coded.indices.to_numpy().astype(np.int64)[len(common) :]
         sizes = np.concatenate([np.bincount(f.text, minlength=len(x)) for f, x in zip(found, texts)])
         return Block(coded.dictionary, np.insert(ids[:-1], np.cumsum(sizes), ids[-1]), np.repeat(np.arange(len(sizes)), sizes + 1))
 
@@ -146,14 +149,14 @@ class Block(NamedTuple):
         return count_shard(self.words, self.ids, self.text, None if learn is None else learn[self.text].astype(np.float64))
 
 
-def _blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
+def _blocks(batches: Iterator[pa.RecordBatch], common: pa.Array, block_bytes: int) -> Iterator[pa.RecordBatch]:
     """Rows of about ``block_bytes`` of text: the documents, whether to learn from each, and their words."""
     held, size = [], 0
 
     def flush() -> pa.RecordBatch:
         rows = pa.Table.from_batches(held).select(["carried", "learn"]).combine_chunks().to_batches()[0]
-        block = Block.of([b.column("text") for b in held])
-        content = pack(words=block.words, ids=block.ids, text=np.diff(block.text, prepend=0), learn=rows.column("learn").cast(pa.int8()).to_numpy())
+        block = Block.of([b.column("text") for b in held], common)
+        content = pack(words=block.words[len(common) :], ids=block.ids, text=np.diff(block.text, prepend=0), learn=rows.column("learn").cast(pa.int8()).to_numpy())
         docs = pa.ListArray.from_arrays(pa.array([0, rows.num_rows], pa.int32()), rows.column("carried"))
         return pa.RecordBatch.from_arrays([docs, pa.array([content], pa.binary())], names=["docs", "content"])
 
@@ -167,9 +170,9 @@ def _blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.
         yield flush()
 
 
-def _opened(content: bytes) -> tuple[Block, np.ndarray]:
+def _opened(content: bytes, common: pa.Array) -> tuple[Block, np.ndarray]:
     found = unpack(content)
-    return Block(found["words"], found["ids"], np.cumsum(found["text"])), found["learn"]
+    return Block(pa.concat_arrays([common, found["words"]]), found["ids"], np.cumsum(found["text"])), found["learn"]
 
 
 def _log_probabilities(block: Block, pair_at: np.ndarray, triple_at: np.ndarray, one: np.ndarray, two: np.ndarray, three: np.ndarray, outcomes: float, prior: float) -> tuple[np.ndarray, np.ndarray]:
@@ -187,6 +190,21 @@ def _log_probabilities(block: Block, pair_at: np.ndarray, triple_at: np.ndarray,
     return np.log10(alone), np.log10(best)
 
 
+def _common_words(rows: DataFrame, texts: int = 1000, most: int = 50_000) -> pa.Array:
+    """Frequent words of the first ``texts`` rows, which all tasks get, so that these words need not be sent about.
+
+    Only the size of what is sent depends on the list, not the result.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in pieces(batches, "text"):
+            found = spell(batch.column("text"), SPACED_BYTES).words.value_counts()
+            yield pa.RecordBatch.from_arrays([found.field("values").cast(pa.string()), found.field("counts")], names=["word", "n"])
+
+    words = rows.select("text").limit(texts).mapInArrow(count, "word string, n long").where(F.length("word") < 30)
+    found = words.groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(most).collect()
+    return pa.array([row["word"] for row in found], pa.large_string())
+
+
 def score_texts(docs: DataFrame, *, learn: Column, carry: Sequence[str] = ("doc_id",), text: str = "text", prior: float = 30.0, block_bytes: int = SHARD_BYTES) -> DataFrame:
     """The probability of every text in a model of the texts for which ``learn`` holds.
 
@@ -201,26 +219,31 @@ def score_texts(docs: DataFrame, *, learn: Column, carry: Sequence[str] = ("doc_
     ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
     path = fresh_dir(spark, "language-model")
     rows = carried(docs, carry, text, learn=F.coalesce(learn, F.lit(False)))
-    kind = rows.schema["carried"].dataType
-    blocks = rows.mapInArrow(lambda batches: _blocks(batches, block_bytes), StructType().add("docs", ArrayType(kind)).add("content", "binary"))
+    kind, common = rows.schema["carried"].dataType, _common_words(rows)
+    blocks = rows.mapInArrow(lambda batches: _blocks(batches, common, block_bytes), StructType().add("docs", ArrayType(kind)).add("content", "binary"))
     blocks.withColumn("block", F.monotonically_increasing_id()).write.parquet(f"{path}/blocks")
     blocks = spark.read.parquet(f"{path}/blocks")
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, content in arrow_rows(batches):
-            block, learned = _opened(content)
+            block, learned = _opened(content, common)
             counts = block.counts(learned)[0]
-            for at, part in cut(counts, ranges_of(counts, ranges), ranges):
-                yield pa.RecordBatch.from_arrays([pa.array([at], pa.int32()), pa.array([number], pa.int64()), pa.array([pack_counts(part)], pa.binary())], names=["at", "block", "part"])
+            for at, used, part in cut(counts, ranges_of(counts, ranges), ranges):
+                packed = pack_counts(part, used[used < len(common)])
+                yield pa.RecordBatch.from_arrays([pa.array([at], pa.int32()), pa.array([number], pa.int64()), pa.array([packed], pa.binary())], names=["at", "block", "part"])
 
     def reply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def answers(at: int, asked: list[tuple[int, bytes]]) -> Iterator[pa.RecordBatch]:
-            counts = unite_packed(part for _, part in asked)
-            trie = Trie.of(counts, prior).mapped()
+            counts = unite_packed((part for _, part in asked), common)
             totals = [int(counts.one.sum()), int((counts.one > 0).sum())]
-            for number, packed in asked:
-                part = unpack_counts(packed)
-                answer = trie.answer(part, np.flatnonzero(word_ranges(part.words, ranges) == at))
+            trie = Trie.of(counts, prior).mapped()
+            del counts
+            words = [unpack_counts(part, common).words for _, part in asked]
+            cuts = np.cumsum([0, *map(len, words)])
+            words = pa.concat_arrays(words)
+            ids, own = pc.index_in(words, trie.words).to_numpy().astype(np.int64), word_ranges(words, ranges) == at
+            for (number, packed), a, b in zip(asked, cuts, cuts[1:]):
+                answer = trie.answer(unpack_counts(packed, common), ids[a:b], np.flatnonzero(own[a:b]))
                 yield pa.RecordBatch.from_arrays([pa.array([x], t) for x, t in zip((number, at, answer, *totals), _REPLY)], names=["block", "at", "answer", "tokens", "words"])
                 totals = [0, 0]  # each range reports its totals once
 
@@ -237,7 +260,7 @@ def score_texts(docs: DataFrame, *, learn: Column, carry: Sequence[str] = ("doc_
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
-                block, _ = _opened(batch.column("content")[i].as_py())
+                block, _ = _opened(batch.column("content")[i].as_py(), common)
                 counts, pair_at, triple_at = block.counts()
                 dealt = ranges_of(counts, ranges)
                 found = [unpack(a["answer"]) for a in batch.column("answers")[i].as_py()]

@@ -154,10 +154,10 @@ def ranges_of(counts: Counts, ranges: int) -> Ranges:
     return Ranges(_place(own, ranges), pair, np.argsort(pair, kind="stable"), np.argsort(pair[counts.parent], kind="stable"))
 
 
-def cut(counts: Counts, dealt: Ranges, ranges: int) -> Iterator[tuple[int, Counts]]:
+def cut(counts: Counts, dealt: Ranges, ranges: int) -> Iterator[tuple[int, np.ndarray, Counts]]:
     """The part of each range, as an automaton with an alphabet of its own; empty ones are left out.
 
-    Pairs and triples keep their order.
+    Words, pairs and triples keep their order. Also gives the places of its words in the whole alphabet.
     """
     pair_cuts = np.searchsorted(dealt.pair[dealt.pair_order], np.arange(ranges + 1))
     triple_cuts = np.searchsorted(dealt.pair[counts.parent][dealt.triple_order], np.arange(ranges + 1))
@@ -179,7 +179,7 @@ def cut(counts: Counts, dealt: Ranges, ranges: int) -> Iterator[tuple[int, Count
         local[used] = np.arange(len(used))
         one = np.zeros(len(used), np.int64)
         one[local[alone]] = counts.one[alone]
-        yield r, Counts(counts.words.take(pa.array(used)), one, local[first], local[second], counts.two[pairs], rank[counts.parent[triples]] - pair_cuts[r], local[third], counts.three[triples])
+        yield r, used, Counts(counts.words.take(pa.array(used)), one, local[first], local[second], counts.two[pairs], rank[counts.parent[triples]] - pair_cuts[r], local[third], counts.three[triples])
 
 
 _OPTIONS = pa.ipc.IpcWriteOptions(compression="zstd")
@@ -203,21 +203,30 @@ def unpack(packed: bytes) -> dict[str, pa.Array | np.ndarray]:
     return {k: v.to_numpy().astype(np.int64) if pa.types.is_integer(v.type) else v for k, v in values.items()}
 
 
-def pack_counts(counts: Counts) -> bytes:
-    """The automaton as bytes; sorted numbers are kept as their steps."""
-    return pack(**counts._replace(first=np.diff(counts.first, prepend=0), parent=np.diff(counts.parent, prepend=0))._asdict())
+def pack_counts(counts: Counts, known: np.ndarray | None = None) -> bytes:
+    """The automaton as bytes; sorted numbers are kept as their steps.
+
+    ``known`` has the places, in a list that the reader has too, of the first words of the alphabet.
+    """
+    known = np.zeros(0, np.int64) if known is None else known
+    steps = {name: np.diff(values, prepend=0) for name, values in (("first", counts.first), ("parent", counts.parent), ("known", known))}
+    return pack(**counts._replace(words=counts.words[len(known) :])._asdict() | steps)
 
 
-def unpack_counts(packed: bytes) -> Counts:
-    steps = Counts(**unpack(packed))
-    return steps._replace(first=np.cumsum(steps.first), parent=np.cumsum(steps.parent))
+def unpack_counts(packed: bytes, common: pa.Array | None = None) -> Counts:
+    """The automaton of :func:`pack_counts`; ``common`` is the list of known words."""
+    found = unpack(packed)
+    known = np.cumsum(found.pop("known"))
+    if len(known):
+        found["words"] = pa.concat_arrays([common.take(pa.array(known)), found["words"]])
+    return Counts(**found | {name: np.cumsum(found[name]) for name in ("first", "parent")})
 
 
-def unite_packed(parts: Iterable[bytes]) -> Counts:
+def unite_packed(parts: Iterable[bytes], common: pa.Array | None = None) -> Counts:
     """Unite packed automata as they come: beside the distinct sequences only a fixed number of others is held."""
     held, pending = [], 0
     for packed in parts:
-        held.append(unpack_counts(packed))
+        held.append(unpack_counts(packed, common))
         pending += len(held[-1].first) + len(held[-1].third)
         if pending > _PENDING and len(held) > 1:
             held, pending = [unite(held)], 0

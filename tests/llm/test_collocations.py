@@ -67,7 +67,7 @@ def test_cut_and_united_automata_keep_all_counts():
         found = spell(pa.array(half), kinds)
         coded = found.words.dictionary_encode()
         counts = count_shard(coded.dictionary, coded.indices.to_numpy().astype(np.int64), found.piece)[0]
-        parts += [pack_counts(part) for at, part in cut(counts, ranges_of(counts, 5), 5)]
+        parts += [pack_counts(part) for _, _, part in cut(counts, ranges_of(counts, 5), 5)]
     for text in texts:
         words = text.split()
         want.update(tuple(words[i : i + n]) for n in (1, 2, 3) for i in range(len(words) - n + 1))

@@ -22,7 +22,9 @@ def test_ascending_numbers_are_found_again(size, top):
     packed = Ascending.of(values)
     assert (packed.get(np.arange(size)) == values).all()
     asked = np.concatenate([values, values + 1, draw.integers(0, 2 * top + 3, 500), [top * 1000 + 7]])
-    assert (packed.successor(asked) == np.searchsorted(values, asked)).all()
+    places, equal = packed.successor(asked)
+    assert (places == np.searchsorted(values, asked)).all() and (equal == np.isin(asked, values)).all()
+    assert all((x == values[i:][: size - 1]).all() for i, x in enumerate(packed.neighbours(np.arange(size - 1)))) if size else True
 
 
 def _plain(rows, learn, prior):

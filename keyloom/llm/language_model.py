@@ -216,7 +216,7 @@ def score_texts(docs: DataFrame, *, learn: Column, carry: Sequence[str] = ("doc_
     Where nothing can be learned, every token is certain and scores are 0. An empty table gives no rows.
     """
     spark = docs.sparkSession
-    ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranges = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))  # each task holds the trie of its range
     path = fresh_dir(spark, "language-model")
     rows = carried(docs, carry, text, learn=F.coalesce(learn, F.lit(False)))
     kind, common = rows.schema["carried"].dataType, _common_words(rows)

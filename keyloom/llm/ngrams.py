@@ -18,7 +18,7 @@ import pyarrow as pa
 from keyloom.llm.words import mix, powers, text_bytes
 
 SHARD_BYTES = 10 << 20
-_PENDING = 2_000_000
+_PENDING = 1_000_000
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 

@@ -4,7 +4,7 @@ A payload is valid when it is UTF-8 JSON holding one object with the keys
 first_name, state, product and city.  Values are kept exactly as sent; a
 non-string value becomes its JSON text (null gives 'null', true gives
 'true'), and a repeated key's last value wins.  ``amount`` counts only when
-it is a JSON number.
+it is a JSON number that a double can hold.
 
 The checks are built-in expressions: ``is_valid_utf8``, a count of the JSON
 values in the text, and one ``from_json`` that takes the text of every field
@@ -30,6 +30,8 @@ OUTCOMES = ("valid", "not_json", "not_object", "missing_field")
 
 PAYLOAD_SCHEMA = ("first_name string, state string, product string, city string, "
                   "last_name string, tr_time_str string, amount variant")
+# Anything but an object, or an object's end before a closing bracket.
+MAY_CLOSE_BRACKET = r"^[ \t\r\n]*[^ \t\r\n{]|\}[ \t\r\n]*\]"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 _NUMERIC_VARIANT_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
@@ -59,9 +61,12 @@ def decode_payloads(df: DataFrame, payload: str = "payload") -> DataFrame:
     p = F.col("__p")
     t = F.col("__text")
     # Wrapped in brackets, exactly one value must stand there: this rejects
-    # trailing text, which from_json lets pass.
+    # trailing text, which from_json lets pass.  Text may also close the
+    # bracket itself; a value put behind it is then not counted.
     wrapped = F.concat(F.lit("["), t, F.lit("]"))
-    is_json = F.coalesce(F.is_valid_utf8(t) & (F.json_array_length(wrapped) == 1), F.lit(False))
+    may_close = t.rlike(MAY_CLOSE_BRACKET)
+    is_open = F.json_array_length(F.concat(F.lit("["), t, F.lit(",0]"))) == 2
+    is_json = F.coalesce(F.is_valid_utf8(t) & (F.json_array_length(wrapped) == 1) & (~may_close | is_open), F.lit(False))
     keys = F.map_keys(F.from_json(t, "map<string,string>", _STRICT))
 
     def all_of(tests: list[Column]) -> Column:
@@ -77,6 +82,7 @@ def decode_payloads(df: DataFrame, payload: str = "payload") -> DataFrame:
               for f in REQUIRED_FIELDS + OPTIONAL_FIELDS]
     amount_type = F.schema_of_variant(p["amount"])
     numeric = amount_type.isin(*_NUMERIC_VARIANT_TYPES) | amount_type.startswith("DECIMAL")
-    amount = F.when(is_json & numeric, F.variant_get(p["amount"], "$", "double")).alias("amount")
+    number = F.variant_get(p["amount"], "$", "double")
+    amount = F.when(is_json & numeric & (F.abs(number) < float("inf")), number).alias("amount")
     keep = [c for c in df.columns]
     return parsed.select(*keep, outcome.alias("outcome"), *fields, amount)

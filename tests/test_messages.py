@@ -14,6 +14,8 @@ GOOD = '{"first_name":"A","state":"QZ","product":"p","city":"c","amount":1.5}'
     (GOOD, "valid"), (f" {GOOD}\n", "valid"), (GOOD + '{"a":1}', "not_json"), (GOOD + " xyz", "not_json"),
     (f"{GOOD},{GOOD}", "not_json"), (GOOD.replace('"', "'"), "not_json"), (GOOD.replace("1.5", "NaN"), "not_json"),
     ('{"first_name":"A"} xyz', "not_json"), ('{"first_name":"A"}', "missing_field"), (f"[{GOOD}]", "not_object"),
+    (GOOD + "]", "not_json"), (GOOD + "] junk", "not_json"), (GOOD + " ] " + GOOD, "not_json"), ("12] x", "not_json"), ("[1]]", "not_json"),
+    (GOOD.replace("1.5", '[{"a":1} ]'), "valid"), (GOOD.replace("1.5", '"}]"'), "valid"),
     ("12", "not_object"), ("", "not_json"), (GOOD[:-3], "not_json")])
 def test_outcome(spark, payload, outcome):
     rows = spark.createDataFrame([(payload.encode(),)], "payload binary")
@@ -35,3 +37,8 @@ def test_groups_without_values_have_an_estimate(spark):
     rows = spark.createDataFrame([("a", "x"), ("a", "y"), ("b", None)], "path string, key string")
     found = {r.path: r.distinct_keys for r in approx_distinct_by_group(rows, "key", "path").collect()}
     assert {k: round(v) for k, v in found.items()} == {"a": 2, "b": 0, None: 2}
+
+
+def test_amounts_beyond_a_double_do_not_count(spark):
+    rows = spark.createDataFrame([(GOOD.replace("1.5", x).encode(),) for x in ("1e999", "-1e999", "1e3")], "payload binary")
+    assert [(r.outcome, r.amount) for r in decode_payloads(rows).collect()] == [("valid", None), ("valid", None), ("valid", 1000.0)]

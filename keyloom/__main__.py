@@ -107,13 +107,8 @@ def main(argv: list[str] | None = None) -> None:
         transactions.run_transaction_digest_replay(spark, a.input, a.output, a.quarantine)
     elif j == "transaction-digest":
         checkpoint = a.checkpoint or f"{a.output.rstrip('/')}/_checkpoint"
-        queries = streams.run_transaction_digest(spark, a.input, a.output, checkpoint,
-                                                 available_now=not a.continuous)
-        for q in queries:
-            if a.continuous:
-                q.awaitTermination()
-            else:
-                run_to_end(q)
+        run_to_end(streams.run_transaction_digest(spark, a.input, a.output, checkpoint,
+                                                  available_now=not a.continuous))
         if a.close and not a.continuous:
             streams.close_digest(spark, a.output, checkpoint)
 

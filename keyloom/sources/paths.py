@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import SparkSession
+
 
 def stream_source_path(path: str) -> str:
     """A path the file stream source accepts: folders as they are; a single
@@ -12,3 +14,12 @@ def stream_source_path(path: str) -> str:
     if "://" not in path and os.path.isfile(path):
         return path[:-1] + "[" + path[-1] + "]"
     return path
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder in any file system that Spark reads.
+
+    Callers pass only folders that they made themselves in the same run.
+    """
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)

@@ -31,7 +31,7 @@ from keyloom.session import fresh_dir, table_path
 from keyloom.sources.messages import read_messages
 from keyloom.sources.sinks import write_panes
 from keyloom.streaming.common import read_batches, run_to_end, start, stream_table, write_batch
-from keyloom.streaming.live_panes import live_panes, open_panes
+from keyloom.streaming.live_panes import LivePanes, merged_panes, open_panes, with_heartbeat
 from keyloom.functions.parsing import split_records, int32_value
 
 LINE_COLUMNS = ("line_id", "path", "line_no", "line")
@@ -326,86 +326,110 @@ DIGEST_SCHEMA = ("state string, pane_start timestamp, pane_end timestamp, first_
                  "products array<string>, cities array<string>, batch_id bigint")
 
 
-def _write_digest(panes: DataFrame, out_root: str, batch_id: int, shards: int = 1) -> None:
-    """Write panes as a table and as digest lines."""
-    write_batch(panes, os.path.join(out_root, "panes"), batch_id)
+def _write_digest_lines(panes: DataFrame, out_root: str, batch_id: int, shards: int = 1) -> None:
     lines = panes.select(render_groups("state", *DIGEST_BAGS).alias("value"))
     write_panes(lines, os.path.join(out_root, "lines", f"batch_id={batch_id}"), shards)
 
 
 def _write_closed(panes: DataFrame, out_root: str) -> None:
     """The panes closed by the end of the input stand beside those of the batches."""
-    _write_digest(panes, out_root, -1)
+    write_batch(panes, os.path.join(out_root, "panes"), -1)
+    _write_digest_lines(panes, out_root, -1)
+
+
+MESSAGE_TYPES = dict.fromkeys(("state", *DIGEST_BAGS.values()), "string")
+
+
+def _digest_panes(out_root: str, checkpoint: str, delay_seconds: float, lateness_seconds: float = 0,
+                  on_clock: bool = False, shards: int = 1) -> LivePanes:
+    return LivePanes(MESSAGE_TYPES, "state", "publish_time", DIGEST_BAGS, delay_seconds, lateness_seconds, on_clock,
+                     os.path.join(out_root, "panes"), checkpoint, lambda panes, i: _write_digest_lines(panes, out_root, i, shards))
 
 
 def run_transaction_digest(spark: SparkSession, source: str | DataFrame, out_root: str, checkpoint: str,
-                           delay_seconds: float = PANE_DELAY_SECONDS,
+                           delay_seconds: float = PANE_DELAY_SECONDS, lateness_seconds: float = 0,
                            available_now: bool = True, max_files_per_trigger: int | None = None,
-                           shards: int = 1) -> list[StreamingQuery]:
+                           shards: int = 1) -> StreamingQuery:
     """The live digest: per state, a pane closes ``delay`` after its first message.
 
     Each firing writes its panes as a table (``out_root/panes``) and as digest
     lines 'state : [names] : [products] : [cities]' in one shard
-    (``out_root/lines``); invalid messages go to ``out_root/quarantine`` from a
-    second query over the same source.  Returns both queries.  Panes that
+    (``out_root/lines``); invalid messages go to ``out_root/quarantine``.
+    Messages may arrive up to ``lateness`` out of order; later ones are added
+    to their pane by a row and a line of their own.  Panes that
     :func:`close_digest` wrote are open again and leave the output until they fire.
     """
     _write_closed(spark.createDataFrame([], DIGEST_SCHEMA).drop("batch_id"), out_root)
     msgs = _messages(spark, source, max_files_per_trigger)
-    valid = msgs.where("valid").select("state", "publish_time", *DIGEST_BAGS.values())
-    panes = live_panes(valid, "state", "publish_time", DIGEST_BAGS, delay_seconds, not available_now)
+    cut = _digest_panes(out_root, checkpoint, delay_seconds, lateness_seconds, not available_now, shards)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _persisted(batch, lambda b: _write_digest(b, out_root, batch_id, shards))
+        def work(b: DataFrame) -> None:
+            bad = b.where(~F.col("valid")).select("message_id", "publish_time", "payload", "reason")
+            write_batch(bad, os.path.join(out_root, "quarantine"), batch_id)
+            cut(b.where("valid"), batch_id)
+        _persisted(batch, work)
 
-    quarantine = msgs.where(~F.col("valid")).select("message_id", "publish_time", "payload", "reason")
-    q_ck = checkpoint.rstrip("/") + "-quarantine"
-    q_root = os.path.join(out_root, "quarantine")
-    qq = start(quarantine, lambda b, i: write_batch(b, q_root, i), q_ck, available_now)
-    return [start(panes, handle, checkpoint, available_now), qq]
+    return _start_panes(msgs, handle, checkpoint, available_now, delay_seconds)
+
+
+def _start_panes(stream: DataFrame, handler, checkpoint: str, available_now: bool, delay_seconds: float) -> StreamingQuery:
+    """A continuous query also looks for panes that are due while nothing arrives, 20 times per delay at most."""
+    if available_now:
+        return start(stream, handler, checkpoint)
+    return start(with_heartbeat(stream), handler, checkpoint, False, f"{max(1, round(delay_seconds / 20))} seconds")
 
 
 def close_digest(spark: SparkSession, out_root: str, checkpoint: str,
                  delay_seconds: float = PANE_DELAY_SECONDS) -> None:
     """Write the panes still open in a stopped digest: its input has ended."""
-    _write_closed(open_panes(spark, checkpoint, "state", list(DIGEST_BAGS), delay_seconds), out_root)
+    _write_closed(open_panes(_digest_panes(out_root, checkpoint, delay_seconds), spark), out_root)
 
 
 def digest_view(spark: SparkSession, out_root: str) -> DataFrame:
     """All panes written so far."""
-    return read_batches(spark, os.path.join(out_root, "panes"), DIGEST_SCHEMA).drop("batch_id")
+    return merged_panes(read_batches(spark, os.path.join(out_root, "panes"), DIGEST_SCHEMA), "state", list(DIGEST_BAGS))
 
 
 def transaction_digest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The live digest drained over the stored messages, open panes closed at the end."""
     out, ck = _dirs(spark, "stream-digest")
-    for query in run_transaction_digest(spark, table_path(tables_dir, "txn_messages"), out, ck):
-        run_to_end(query)
+    run_to_end(run_transaction_digest(spark, table_path(tables_dir, "txn_messages"), out, ck))
     close_digest(spark, out, ck)
     return digest_view(spark, out)
 
 
 TICK_PANE_SCHEMA = ("source string, pane_start timestamp, pane_end timestamp, tick_ids array<bigint>, "
                     "batch_id bigint")
+TICK_TYPES = {"source": "string", "tick_id": "bigint"}
+
+
+def _tick_panes(out_root: str, checkpoint: str, delay_seconds: float, lateness_seconds: float = 0,
+                on_clock: bool = False) -> LivePanes:
+    return LivePanes(TICK_TYPES, "source", "ts", {"tick_ids": "tick_id"}, delay_seconds, lateness_seconds, on_clock,
+                     os.path.join(out_root, "panes"), checkpoint)
 
 
 def run_stream_tick_panes(spark: SparkSession, source: str, out_root: str, checkpoint: str,
-                          delay_seconds: float = 600,
+                          delay_seconds: float = 600, lateness_seconds: float = 3600,
                           available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Live per-source panes over the tick stream (``ts`` is arrival time)."""
+    """Live per-source panes over the tick stream (``ts`` is arrival time).
+
+    Ticks may come up to ``lateness`` out of order; later ones are added to their pane by a row of their own.
+    """
     ticks = stream_table(spark, source, ("tick_id", "source", "ts"), max_files_per_trigger) \
         .dropDuplicates(["tick_id"])
-    panes = live_panes(ticks, "source", "ts", {"tick_ids": "tick_id"}, delay_seconds, not available_now)
-    root = os.path.join(out_root, "panes")
-    return start(panes, lambda b, i: write_batch(b, root, i), checkpoint, available_now)
+    cut = _tick_panes(out_root, checkpoint, delay_seconds, lateness_seconds, not available_now)
+    return _start_panes(ticks, cut, checkpoint, available_now, delay_seconds)
 
 
 def tick_panes_view(spark: SparkSession, out_root: str, checkpoint: str | None = None,
                     delay_seconds: float = 600) -> DataFrame:
-    fired = read_batches(spark, os.path.join(out_root, "panes"), TICK_PANE_SCHEMA).drop("batch_id")
-    if checkpoint is None:
-        return fired
-    return fired.unionByName(open_panes(spark, checkpoint, "source", ["tick_ids"], delay_seconds))
+    """The fired panes, and with the ``checkpoint`` of a stopped query also those still open."""
+    panes = read_batches(spark, os.path.join(out_root, "panes"), TICK_PANE_SCHEMA).drop("batch_id")
+    if checkpoint is not None:
+        panes = panes.unionByName(open_panes(_tick_panes(out_root, checkpoint, delay_seconds), spark))
+    return merged_panes(panes, "source", ["tick_ids"])
 
 
 def stream_tick_panes(spark: SparkSession, tables_dir: str) -> DataFrame:

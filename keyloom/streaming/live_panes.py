@@ -1,118 +1,159 @@
 """Live timed panes on a stream.
 
-Per key, the first element not yet in a pane opens a pane at its time t;
-later elements never extend it.  The pane is over when an element of that key
-at or past t + delay arrives, or, in a continuous query, when ``delay`` has
-passed on the clock since the pane opened, whether or not more data arrives.
-It fires once and its contents are then discarded.  The open pane of each key
-is kept in the query's checkpointed state, so a restart neither loses nor
-repeats a pane.
-
-No element is dropped: one that arrives out of order, with a time before its
-key's open pane, joins that pane.  The batch replay (``operators.panes``) cuts
-panes by time alone, in any order of arrival.
-
-At the end of a bounded input the last pane of every key is still open;
-:func:`open_panes` reads those from the checkpoint so a drained replay can
-report its final result.
+Per key, the first element not yet in a pane opens a pane at its time t and
+the pane holds every element in [t, t + delay); later elements never extend
+it.  The pane fires once: when the key's times have passed its end by the
+allowed lateness, or, in a continuous query, when ``delay`` has passed on the
+clock since its first element arrived.  Its contents are then discarded.
+
+Elements that wait for their pane to fire are a table of their own beside the
+checkpoint, one version per micro-batch.  Each micro-batch adds its elements,
+cuts the waiting ones by time with the operator of the batch replay
+(``operators.panes``), fires what is due and keeps the rest.  So the order of
+arrival changes nothing within the allowed lateness, and a hot key spreads
+over tasks by time.
+
+An element that comes later still belongs to a pane that has fired.  It is
+written as one more row of that pane, and :func:`merged_panes` puts the rows
+of a pane together.  If no pane covers its time, late elements open panes of
+their own.  No element is dropped.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+import datetime as dt
+import os
+from collections.abc import Callable, Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-MICROS = 1_000_000
-
-
-def _pane_function(key: str, values: Sequence[str], delay_us: int, on_clock: bool):
-    bags = list(values)
-
-    def frame(k, fired: list) -> pd.DataFrame:
-        """All panes a call fires, as one frame."""
-        data = {key: [k] * len(fired), "pane_start_us": [start for start, _ in fired]}
-        for i, name in enumerate(bags):
-            data[name] = [list(members[i]) for _, members in fired]
-        return pd.DataFrame(data)
-
-    def fn(group_key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState):
-        k = group_key[0]
-        if state.hasTimedOut:
-            start, _opened, *members = state.get
-            state.remove()
-            yield frame(k, [(start, members)])
-            return
-        frames = [p for p in pdfs if len(p)]
-        if not frames:
-            return
-        pdf = pd.concat(frames).sort_values("__t", kind="stable")
-        if state.exists:
-            start, opened, *members = state.get
-            members = [list(m) for m in members]
-        else:
-            start, opened, members = None, None, None
-        now = state.getCurrentProcessingTimeMs()
-        fired = []
-        ts = pdf["__t"].to_numpy()
-        cols = [pdf[v].tolist() for v in bags]
-        for i, t in enumerate(ts):
-            t = int(t)
-            if start is None or t >= start + delay_us:
-                if start is not None:
-                    fired.append((start, members))
-                start, opened, members = t, now, [[] for _ in bags]
-            for m, col in zip(members, cols):
-                m.append(col[i])
-        state.update((start, opened, *members))
-        if on_clock:
-            state.setTimeoutDuration(max(1, opened + delay_us // 1000 - now))
-        if fired:
-            yield frame(k, fired)
-
-    return fn
-
-
-def live_panes(stream: DataFrame, key: str, ts: str, values: dict[str, str],
-               delay_seconds: float, on_clock: bool) -> DataFrame:
-    """Fired panes of a stream: ``key, pane_start, pane_end`` and sorted bags.
-
-    ``values`` maps each bag name to the column it collects.  With
-    ``on_clock`` a pane also fires when its delay has passed on the clock; a
-    query that drains stored input leaves this off.
+
+from keyloom.operators.panes import MICROS_PER_SECOND, pane_starts
+from keyloom.sources.paths import remove_folder
+from keyloom.streaming.common import BATCH_COLUMN, read_batches, write_batch
+
+
+def with_heartbeat(stream: DataFrame) -> DataFrame:
+    """The stream with a row of nulls every second, so that batches also run while nothing arrives."""
+    beat = stream.sparkSession.readStream.format("rate").load()
+    return stream.unionByName(beat.select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in stream.schema]))
+
+
+class LivePanes:
+    """Cuts micro-batches into panes; call it with each batch and its id.
+
+    ``types`` names the types of the columns.  ``values`` maps each bag name to the column it collects.  Fired panes go
+    to ``out_root`` as ``key, pane_start, pane_end`` and the bags; ``fired``
+    is then called with them and the batch id.
     """
-    delay_us = int(round(delay_seconds * MICROS))
-    key_type = stream.schema[key].dataType.simpleString()
-    bag_types = {name: stream.schema[col].dataType.simpleString() for name, col in values.items()}
-    prepared = (stream.where(F.col(key).isNotNull() & F.col(ts).isNotNull())
-                .select(key, ts, F.unix_micros(F.col(ts)).alias("__t"),
-                        *[F.col(c).alias(n) for n, c in values.items()]))
-    out_schema = f"{key} {key_type}, pane_start_us bigint, " + ", ".join(
-        f"{n} array<{t}>" for n, t in bag_types.items())
-    state_schema = "start bigint, opened bigint, " + ", ".join(
-        f"{n} array<{t}>" for n, t in bag_types.items())
-    fired = prepared.groupBy(key).applyInPandasWithState(
-        _pane_function(key, list(values), delay_us, on_clock), out_schema, state_schema, "append",
-        GroupStateTimeout.ProcessingTimeTimeout if on_clock else GroupStateTimeout.NoTimeout)
-    return finish_panes(fired, key, list(values), delay_us)
-
-
-def finish_panes(panes: DataFrame, key: str, bags: Sequence[str], delay_us: int) -> DataFrame:
-    start = F.timestamp_micros("pane_start_us")
-    end = F.timestamp_micros(F.col("pane_start_us") + F.lit(delay_us))
-    return panes.select(key, start.alias("pane_start"), end.alias("pane_end"),
-                        *[F.sort_array(F.col(b)).alias(b) for b in bags])
-
-
-def open_panes(spark: SparkSession, checkpoint: str, key: str, bags: Sequence[str],
-               delay_seconds: float) -> DataFrame:
-    """Panes still open in a query's checkpointed state (read-only)."""
-    delay_us = int(round(delay_seconds * MICROS))
-    st = spark.read.format("statestore").load(checkpoint)
-    rows = st.select(F.col(f"key.{key}").alias(key),
-                     F.col("value.groupState.start").alias("pane_start_us"),
-                     *[F.col(f"value.groupState.{b}").alias(b) for b in bags])
-    return finish_panes(rows.where(F.col("pane_start_us").isNotNull()), key, bags, delay_us)
+
+    def __init__(self, types: dict[str, str], key: str, ts: str, values: dict[str, str], delay_seconds: float,
+                 lateness_seconds: float, on_clock: bool, out_root: str, checkpoint: str,
+                 fired: Callable[[DataFrame, int], None] | None = None) -> None:
+        self.key, self.ts, self.values, self.on_clock = key, ts, values, on_clock
+        self.delay_seconds, self.lateness, self.fired = delay_seconds, dt.timedelta(seconds=lateness_seconds), fired
+        self.out_root, self.state = out_root, state_root(checkpoint)
+        bags = [(name, types[c]) for name, c in values.items()]
+        number = f"{BATCH_COLUMN} bigint"
+        self.waiting = ", ".join([f"{key} {types[key]}", "t timestamp", "seen timestamp", *(f"{n} {t}" for n, t in bags), number])
+        self.marks = f"{key} {types[key]}, latest timestamp, fired_until timestamp, {number}"
+        self.panes = f"{key} {types[key]}, pane_start timestamp, pane_end timestamp, " + "".join(f"{n} array<{t}>, " for n, t in bags) + number
+        self.written: list[int] = []
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark, key = batch.sparkSession, self.key
+        now = F.lit(dt.datetime.now(dt.timezone.utc)).cast("timestamp")
+        marks, waiting = _last_state(spark, self.state, self.marks, self.waiting, batch_id)
+        new = batch.select(key, F.col(self.ts).alias("t"), now.alias("seen"), *[F.col(c).alias(n) for n, c in self.values.items()]) \
+            .where(F.col(key).isNotNull() & F.col("t").isNotNull()).persist()
+        placed = None
+        try:
+            if new.isEmpty() and not (self.on_clock and not waiting.isEmpty()):
+                return
+            known = new.join(marks.select(key, "fired_until"), key, "left")
+            late = known.where("t < fired_until").drop("fired_until")
+            on_time = known.where("fired_until is null or t >= fired_until").drop("fired_until")
+            marks = marks.unionByName(new.groupBy(key).agg(F.max("t").alias("latest")), allowMissingColumns=True) \
+                .groupBy(key).agg(F.max("latest").alias("latest"), F.max("fired_until").alias("fired_until"))
+            placed = pane_starts(waiting.unionByName(on_time), key, "t", self.delay_seconds).persist()
+            starts = placed.groupBy(key, "pane_start").agg(F.min("seen").alias("seen")).join(marks.select(key, "latest"), key)
+            due = F.col("latest") >= self._end() + F.lit(self.lateness)
+            if self.on_clock:
+                due = due | (now >= F.timestamp_micros(F.unix_micros("seen") + self._delay_us()))
+            over = starts.where(due).select(key, "pane_start")
+            fired = placed.join(over, [key, "pane_start"])
+            if not late.isEmpty():
+                fired = fired.unionByName(self._in_fired_panes(late, batch_id))
+            write_batch(self._bags(fired), os.path.join(self.out_root), batch_id)
+            panes = read_batches(spark, self.out_root, self.panes).where(F.col(BATCH_COLUMN) == batch_id).drop(BATCH_COLUMN)
+            if self.fired:
+                self.fired(panes, batch_id)
+            write_batch(placed.join(over, [key, "pane_start"], "left_anti").drop("pane_start"), os.path.join(self.state, "waiting"), batch_id)
+            ends = panes.groupBy(key).agg(F.max("pane_end").alias("fired_until"))
+            marks = marks.unionByName(ends, allowMissingColumns=True).groupBy(key).agg(F.max("latest").alias("latest"), F.max("fired_until").alias("fired_until"))
+            # Written last: a state counts once its marks are there.
+            write_batch(marks, os.path.join(self.state, "marks"), batch_id)
+            self._forget(spark, batch_id)
+        finally:
+            new.unpersist()
+            if placed is not None:
+                placed.unpersist()
+
+    def _delay_us(self):
+        return F.lit(int(round(self.delay_seconds * MICROS_PER_SECOND)))
+
+    def _end(self):
+        return F.timestamp_micros(F.unix_micros("pane_start") + self._delay_us())
+
+    def _bags(self, rows: DataFrame) -> DataFrame:
+        bags = [F.sort_array(F.collect_list(n)).alias(n) for n in self.values]
+        return rows.groupBy(self.key, "pane_start").agg(*bags).select(self.key, "pane_start", self._end().alias("pane_end"), *self.values)
+
+    def _in_fired_panes(self, late: DataFrame, batch_id: int) -> DataFrame:
+        """Late elements with the start of the fired pane that covers their time, or else of a new one."""
+        key, delay = self.key, self._delay_us()
+        fired = read_batches(late.sparkSession, self.out_root, self.panes).where(F.col(BATCH_COLUMN) < batch_id).select(key, "pane_start").distinct()
+        # A pane reaches into two steps of one delay each; equal steps find it without comparing all panes.
+        step = F.floor(F.unix_micros("pane_start") / delay)
+        fired = fired.withColumn("step", F.explode(F.array(step, step + 1)))
+        late = late.withColumn("row", F.monotonically_increasing_id()).persist()
+        found = late.withColumn("step", F.floor(F.unix_micros("t") / delay)).join(fired, [key, "step"]) \
+            .where((F.col("t") >= F.col("pane_start")) & (F.col("t") < self._end()))
+        # Late panes may overlap others; an element is in the first that covers it.
+        found = found.groupBy("row").agg(F.min("pane_start").alias("pane_start"))
+        placed = late.join(found, "row").drop("row")
+        alone = pane_starts(late.join(found, "row", "left_anti").drop("row"), key, "t", self.delay_seconds)
+        return placed.unionByName(alone)
+
+    def _forget(self, spark: SparkSession, batch_id: int) -> None:
+        """Remove states of this run that no restart can ask for; a restart repeats the last batch at most."""
+        self.written.append(batch_id)
+        while len(self.written) > 2:
+            old = self.written.pop(0)
+            for part in ("marks", "waiting"):
+                remove_folder(spark, os.path.join(self.state, part, f"{BATCH_COLUMN}={old}"))
+
+
+def state_root(checkpoint: str) -> str:
+    return checkpoint.rstrip("/") + "-panes"
+
+
+def _last_state(spark: SparkSession, root: str, marks_schema: str, waiting_schema: str, before: int) -> tuple[DataFrame, DataFrame]:
+    """The marks of all keys and the waiting elements after the last batch ``before`` the given one."""
+    number = F.col(BATCH_COLUMN)
+    marks = read_batches(spark, os.path.join(root, "marks"), marks_schema)
+    last = marks.where(number < before).agg(F.max(number)).first()[0]
+    last = -1 if last is None else last
+    waiting = read_batches(spark, os.path.join(root, "waiting"), waiting_schema)
+    return marks.where(number == last).drop(BATCH_COLUMN), waiting.where(number == last).drop(BATCH_COLUMN)
+
+
+def open_panes(cutter: LivePanes, spark: SparkSession) -> DataFrame:
+    """Panes of the elements that still wait in a stopped query (read-only)."""
+    _, waiting = _last_state(spark, cutter.state, cutter.marks, cutter.waiting, 1 << 62)
+    return cutter._bags(pane_starts(waiting, cutter.key, "t", cutter.delay_seconds))
+
+
+def merged_panes(panes: DataFrame, key: str, bags: Sequence[str]) -> DataFrame:
+    """One row per pane, with the late elements of fired panes among the others."""
+    return panes.groupBy(key, "pane_start", "pane_end").agg(*[F.sort_array(F.flatten(F.collect_list(b))).alias(b) for b in bags])

@@ -174,8 +174,7 @@ def test_digest_stream_writes_pane_lines(spark, tables, scratch):
     from keyloom.streaming import jobs
     from keyloom.streaming.common import run_to_end
     out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
-    for q in jobs.run_transaction_digest(spark, table_path(tables, "txn_messages"), out, ck):
-        run_to_end(q)
+    run_to_end(jobs.run_transaction_digest(spark, table_path(tables, "txn_messages"), out, ck))
     jobs.close_digest(spark, out, ck)
     lines = spark.read.text(os.path.join(out, "lines"), lineSep="\n").count()
     assert lines == jobs.digest_view(spark, out).count() == transactions.digest_pane_counts(spark, tables).count()

@@ -133,8 +133,7 @@ def test_resumed_digest_reopens_closed_panes(spark, tables, scratch):
     src, out, ck = (os.path.join(scratch, x) for x in ("src", "out", "ck"))
     for part in (0, 1):
         _land_in_time_order(spark, tables, "txn_messages", "publish_time", src, part)
-        for query in jobs.run_transaction_digest(spark, os.path.join(src, "part*"), out, ck):
-            run_to_end(query)
+        run_to_end(jobs.run_transaction_digest(spark, os.path.join(src, "part*"), out, ck))
         jobs.close_digest(spark, out, ck)
     assert rows_of_spark(jobs.digest_view(spark, out)) == rows_of_spark(transactions.transaction_digest_replay(spark, tables))
 
@@ -185,7 +184,7 @@ def test_busy_key_fires_on_time_across_batches(spark, scratch):
         spark.createDataFrame(chunk, "tick_id bigint, source string, seq bigint, ts timestamp") \
             .coalesce(1).write.parquet(os.path.join(src, f"part{part}"))
     out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
-    run_to_end(jobs.run_stream_tick_panes(spark, os.path.join(src, "part*"), out, ck,
+    run_to_end(jobs.run_stream_tick_panes(spark, os.path.join(src, "part*"), out, ck, lateness_seconds=0,
                                           max_files_per_trigger=1))
     fired = jobs.tick_panes_view(spark, out)
     assert fired.count() >= 10
@@ -264,3 +263,26 @@ def test_idle_stream_fires_its_pane_by_the_clock(spark, scratch):
     finally:
         query.stop()
     assert [r.tick_ids for r in jobs.tick_panes_view(spark, out).collect()] == [[1]]
+
+
+@pytest.mark.parametrize("lateness", [0, 10**8])
+def test_panes_do_not_depend_on_the_order_of_arrival(spark, scratch, lateness):
+    import datetime as dt
+    import random
+    from keyloom.operators.panes import timed_panes
+    # Made-up ticks of a busy and a quiet source.  Within the allowed lateness files may come in any
+    # order; beyond it, ticks of a pane that has fired still land in it.
+    draw, base = random.Random(4), dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+    rows = [(i, draw.choice("aab"), base + dt.timedelta(seconds=draw.randrange(20_000))) for i in range(300)]
+    files = [rows[i::4] for i in range(4)]
+    if not lateness:
+        rows = [(i, "a", base + dt.timedelta(minutes=m)) for i, m in enumerate((0, 5, 30, 7, 31, 3, 60))]
+        files = [[r] for r in rows]
+    schema, src = "tick_id bigint, source string, ts timestamp", os.path.join(scratch, "src")
+    for i, part in enumerate(files):
+        spark.createDataFrame(part, schema).coalesce(1).write.parquet(os.path.join(src, f"part{i}"))
+    out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
+    run_to_end(jobs.run_stream_tick_panes(spark, os.path.join(src, "part*"), out, ck, lateness_seconds=lateness, max_files_per_trigger=1))
+    want = timed_panes(spark.createDataFrame(rows, schema), "source", "ts", 600, {"tick_ids": "tick_id"})
+    assert rows_of_spark(jobs.tick_panes_view(spark, out, ck)) == rows_of_spark(want)
+    assert (jobs.tick_panes_view(spark, out).count() > 0) == (not lateness)

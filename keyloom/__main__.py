@@ -15,7 +15,7 @@ import argparse
 
 from pyspark.sql import SparkSession
 
-from keyloom.plans import contacts, keyed, numbers, text, transactions
+from keyloom.plans import contacts, keyed, numbers, text, ticks, transactions
 from keyloom.streaming import jobs as streams
 from keyloom.streaming.common import run_to_end
 
@@ -48,6 +48,11 @@ def _parser() -> argparse.ArgumentParser:
     job("land-number-records", "input", "table", "quarantine", "format")
     job("compact-number-files", "input", "output", "quarantine")
     job("word-index", "input", "table")
+    job("land-text-lines", "input", "table", "format")
+    sp = job("window-batch-sizes", "output")
+    for name, default in (("start", 1), ("end", 10000), ("batch-size", 100)):
+        sp.add_argument(f"--{name}", type=int, default=default)
+    job("state-history-pages", "input", "table", "lines", "quarantine")
     for name in ("daily-sales-report", "unique-transactions"):
         job(name, "input", "table", "quarantine")
     job("route-lines-by-keyword", "input", "good", "bad", "format")
@@ -95,6 +100,12 @@ def main(argv: list[str] | None = None) -> None:
         numbers.run_compact_number_files(spark, a.input, a.output, a.quarantine)
     elif j == "word-index":
         text.run_word_index(spark, a.input, a.table)
+    elif j == "land-text-lines":
+        text.run_land_text_lines(spark, a.input, a.table, fmt)
+    elif j == "window-batch-sizes":
+        ticks.run_window_batch_sizes(spark, a.output, start=a.start, end=a.end, batch_size=a.batch_size)
+    elif j == "state-history-pages":
+        transactions.run_state_history_pages(spark, a.input, a.table, a.lines, a.quarantine)
     elif j == "daily-sales-report":
         transactions.run_daily_sales_report(spark, a.input, a.table, a.quarantine)
     elif j == "unique-transactions":

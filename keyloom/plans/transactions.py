@@ -20,6 +20,7 @@ from keyloom.operators.ingest import ingest_json
 from keyloom.operators.panes import pane_counts, timed_panes
 from keyloom.operators.route import fan_out
 from keyloom.operators.sketches import approx_quantiles
+from keyloom.operators.windows import group_into_batches
 from keyloom.sources.sinks import write_lines, write_table
 from keyloom.sources.tables import distinct_copies, read_table
 
@@ -244,6 +245,24 @@ def unique_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return transactions_from(distinct_copies(msgs))
 
 
+def history_pages(msgs: DataFrame, page_size: int = 100) -> DataFrame:
+    """Valid messages -> per state numbered pages of ``page_size`` messages in order of arrival.
+
+    Messages are ranked over ranges of state and time and no task holds more
+    than a page, so a state may be larger than the memory of a machine.
+    """
+    fields = ("publish_time", "message_id", *DIGEST_BAGS.values())
+    rows = msgs.select("state", F.struct(*fields).alias("message"))
+    pages = group_into_batches(rows, ["state"], "message", page_size, batch_no="page", members="messages")
+    return pages.select("state", F.col("page").cast("bigint").alias("page"), F.col("messages.message_id").alias("message_ids"),
+                        *[F.col("messages")[c].alias(bag) for bag, c in DIGEST_BAGS.items()])
+
+
+def state_history_pages(spark: SparkSession, tables_dir: str, page_size: int = 100) -> DataFrame:
+    """Every state's whole history in order of arrival, as numbered pages."""
+    return history_pages(valid_messages(spark, tables_dir, ("message_id", "publish_time", "state", *DIGEST_BAGS.values())), page_size)
+
+
 def digest_line(panes: DataFrame) -> DataFrame:
     """'state : [names] : [products] : [cities]' per pane."""
     return panes.select(render_groups("state", *DIGEST_BAGS.keys()).alias("value"))
@@ -294,3 +313,12 @@ def run_unique_transactions(spark: SparkSession, input_path: str, table_path: st
                             quarantine_path: str | None = None) -> DataFrame:
     """Whole job: write each transaction once; invalid messages are quarantined."""
     return _run_to_table(spark, input_path, table_path, quarantine_path, transactions_from)
+
+
+def run_state_history_pages(spark: SparkSession, input_path: str, table_path: str, output_path: str | None = None,
+                            quarantine_path: str | None = None, page_size: int = 100) -> DataFrame:
+    """Whole job: write the history of every state as pages, and if asked as one text line per page."""
+    pages = _run_to_table(spark, input_path, table_path, quarantine_path, lambda msgs: history_pages(msgs, page_size))
+    if output_path:
+        write_lines(digest_line(pages), output_path, "value")
+    return pages

@@ -25,13 +25,16 @@ from pyspark.sql.streaming import StreamingQuery
 from keyloom.functions.render import render_groups
 from keyloom.operators.ingest import explode_lines, ingest_int_pairs, ingest_json, ingest_pairs
 from keyloom.operators.route import DEFAULT_KEYWORD_RULES, keyword_route
+from keyloom.operators.windows import group_into_batches
 from keyloom.plans.numbers import figures_per_file
+from keyloom.plans.text import longest_of_each_file
 from keyloom.plans.transactions import DIGEST_BAGS, PANE_DELAY_SECONDS
 from keyloom.session import fresh_dir, table_path
 from keyloom.sources.messages import read_messages
 from keyloom.sources.sinks import write_panes
 from keyloom.streaming.common import read_batches, run_to_end, start, stream_table, write_batch
 from keyloom.streaming.live_panes import LivePanes, merged_panes, open_panes, with_heartbeat
+from keyloom.streaming.versions import MergedTable, Versions
 from keyloom.functions.parsing import split_records, int32_value
 
 LINE_COLUMNS = ("line_id", "path", "line_no", "line")
@@ -293,6 +296,31 @@ def land_transaction_messages(spark: SparkSession, tables_dir: str) -> DataFrame
     return landed_messages_view(spark, out)
 
 
+CLEAN_LANDED_SCHEMA = "message_id string, publish_time timestamp, first_name string, state string, product string, city string"
+
+
+def _merged_messages(out_root: str, fan_in: int = 10) -> MergedTable:
+    return MergedTable(os.path.join(out_root, "messages"), CLEAN_LANDED_SCHEMA, fan_in)
+
+
+def run_land_merged_messages(spark: SparkSession, source: str | DataFrame, out_root: str, checkpoint: str, fan_in: int = 10,
+                             available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Land valid messages in a table whose small files are merged while the stream goes on.
+
+    :func:`merged_messages_view` reads it at any time; the number of files stays
+    bounded however many batches run.
+    """
+    table = _merged_messages(out_root, fan_in)
+    valid = _messages(spark, source, max_files_per_trigger).where("valid") \
+        .select("message_id", "publish_time", "first_name", "state", "product", "city")
+    return start(valid, table.append, checkpoint, available_now)
+
+
+def merged_messages_view(spark: SparkSession, out_root: str) -> DataFrame:
+    """All messages landed so far, each once."""
+    return _merged_messages(out_root).read(spark)
+
+
 def run_stream_state_totals(spark: SparkSession, source: str | DataFrame, out_root: str, checkpoint: str,
                             available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Per-batch per-state partials (messages, amount total) of valid messages."""
@@ -514,3 +542,112 @@ def stream_latest_ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
     out, ck = _dirs(spark, "stream-latest-ticks")
     run_to_end(run_stream_latest_ticks(spark, table_path(tables_dir, "seq_ticks"), out, ck))
     return latest_ticks_view(spark, out)
+
+
+# --- longest lines -----------------------------------------------------------------
+
+LONGEST_SCHEMA = "file_id bigint, line_no int, line string, tokens int"
+
+
+def _longest_lines(out_root: str) -> Versions:
+    return Versions(out_root, longest=LONGEST_SCHEMA)
+
+
+def run_stream_longest_lines(spark: SparkSession, source: str, out_root: str, checkpoint: str,
+                             available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """The lines with the most tokens over all files so far.
+
+    Every micro-batch keeps the longest of its own lines and those of the last
+    version, so beaten lines leave.  Within a batch, lines are first compared
+    with the others of their file: few of them cross a shuffle.
+    """
+    files = stream_table(spark, source, ("file_id", "body"), max_files_per_trigger).dropDuplicates(["file_id"])
+    table = _longest_lines(out_root)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        known = table.latest(batch.sparkSession, batch_id)["longest"]
+        both = longest_of_each_file(batch).unionByName(known).persist()
+        try:
+            most = both.agg(F.max("tokens")).first()[0]
+            table.write(batch.sparkSession, batch_id, longest=both.where(F.col("tokens") == F.lit(most)))
+        finally:
+            both.unpersist()
+
+    return start(files, handle, checkpoint, available_now)
+
+
+def longest_lines_view(spark: SparkSession, out_root: str) -> DataFrame:
+    """The current longest lines."""
+    return _longest_lines(out_root).latest(spark)["longest"]
+
+
+def stream_longest_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The longest lines over all text files, drained: ``file_id, line_no, line, tokens``."""
+    out, ck = _dirs(spark, "stream-longest-lines")
+    run_to_end(run_stream_longest_lines(spark, table_path(tables_dir, "text_files"), out, ck))
+    return longest_lines_view(spark, out)
+
+
+# --- batches of ticks ----------------------------------------------------------------
+
+TICK_BATCH_SCHEMA = "source string, window_start timestamp, size int, tick_ids array<bigint>"
+_WAITING_TICKS = "source string, window_start timestamp, tick_id bigint"
+
+
+def _tick_batches(out_root: str, checkpoint: str) -> tuple[MergedTable, Versions]:
+    """The batches handed on, and the ticks that wait with the latest time seen."""
+    return (MergedTable(os.path.join(out_root, "batches"), TICK_BATCH_SCHEMA),
+            Versions(checkpoint.rstrip("/") + "-ticks", waiting=_WAITING_TICKS, clock="latest timestamp"))
+
+
+def run_stream_tick_batches(spark: SparkSession, source: str, out_root: str, checkpoint: str, length: str = "1 second",
+                            batch_size: int = 100, lateness: str = "2 hours", available_now: bool = True,
+                            max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Hand ticks on in batches per source and window: each once it is full, the rest when the window closes.
+
+    A window closes when the times seen have passed its end by ``lateness``.
+    Ticks that come later still are handed on at once, in batches of their own.
+    The waiting ticks are ranked over many tasks, so a busy window holds none up.
+    """
+    ticks = stream_table(spark, source, ("tick_id", "source", "ts"), max_files_per_trigger) \
+        .dropDuplicates(["tick_id"]).where(F.col("ts").isNotNull())
+    table, state = _tick_batches(out_root, checkpoint)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        before = state.latest(session, batch_id)
+
+        def work(b: DataFrame) -> None:
+            latest = b.select(F.col("ts").alias("latest")).unionByName(before["clock"]).agg(F.max("latest").alias("latest"))
+            new = b.select("source", F.window("ts", length).start.alias("window_start"), "tick_id")
+            batches = group_into_batches(before["waiting"].unionByName(new), ["source", "window_start"], "tick_id", batch_size, members="tick_ids") \
+                .withColumn("size", F.size("tick_ids"))
+            closed = F.col("window_start") + F.expr(f"interval {length}") + F.expr(f"interval {lateness}") <= F.lit(latest.first()[0])
+            ready = (F.col("size") == batch_size) | F.coalesce(closed, F.lit(False))
+
+            def split(found: DataFrame) -> None:
+                table.append(found.where(ready).select("source", "window_start", "size", "tick_ids"), batch_id)
+                waiting = found.where(~ready).select("source", "window_start", F.explode("tick_ids").alias("tick_id"))
+                state.write(session, batch_id, waiting=waiting, clock=latest)
+            _persisted(batches, split)
+        _persisted(batch, work)
+
+    return start(ticks, handle, checkpoint, available_now)
+
+
+def tick_batches_view(spark: SparkSession, out_root: str, checkpoint: str | None = None) -> DataFrame:
+    """The batches handed on, and with the ``checkpoint`` of a stopped query also those of windows still open."""
+    table, state = _tick_batches(out_root, checkpoint or out_root)
+    batches = table.read(spark)
+    if checkpoint is None:
+        return batches
+    # Fewer ticks wait in a window than a batch holds.
+    rest = state.latest(spark)["waiting"].groupBy("source", "window_start").agg(F.sort_array(F.collect_list("tick_id")).alias("tick_ids"))
+    return batches.unionByName(rest.withColumn("size", F.size("tick_ids")))
+
+
+def stream_tick_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Batches of up to 100 ticks per source and second, drained: ``source, window_start, size, tick_ids``."""
+    out, ck = _dirs(spark, "stream-tick-batches")
+    run_to_end(run_stream_tick_batches(spark, table_path(tables_dir, "seq_ticks"), out, ck))
+    return tick_batches_view(spark, out, ck)

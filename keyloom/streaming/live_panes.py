@@ -22,15 +22,14 @@ their own.  No element is dropped.
 from __future__ import annotations
 
 import datetime as dt
-import os
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyloom.operators.panes import MICROS_PER_SECOND, pane_starts
-from keyloom.sources.paths import remove_folder
 from keyloom.streaming.common import BATCH_COLUMN, read_batches, write_batch
+from keyloom.streaming.versions import Versions
 
 
 def with_heartbeat(stream: DataFrame) -> DataFrame:
@@ -52,18 +51,19 @@ class LivePanes:
                  fired: Callable[[DataFrame, int], None] | None = None) -> None:
         self.key, self.ts, self.values, self.on_clock = key, ts, values, on_clock
         self.delay_seconds, self.lateness, self.fired = delay_seconds, dt.timedelta(seconds=lateness_seconds), fired
-        self.out_root, self.state = out_root, state_root(checkpoint)
+        self.out_root = out_root
         bags = [(name, types[c]) for name, c in values.items()]
         number = f"{BATCH_COLUMN} bigint"
-        self.waiting = ", ".join([f"{key} {types[key]}", "t timestamp", "seen timestamp", *(f"{n} {t}" for n, t in bags), number])
-        self.marks = f"{key} {types[key]}, latest timestamp, fired_until timestamp, {number}"
+        self.state = Versions(checkpoint.rstrip("/") + "-panes",
+                              waiting=", ".join([f"{key} {types[key]}", "t timestamp", "seen timestamp", *(f"{n} {t}" for n, t in bags)]),
+                              marks=f"{key} {types[key]}, latest timestamp, fired_until timestamp")
         self.panes = f"{key} {types[key]}, pane_start timestamp, pane_end timestamp, " + "".join(f"{n} array<{t}>, " for n, t in bags) + number
-        self.written: list[int] = []
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark, key = batch.sparkSession, self.key
         now = F.lit(dt.datetime.now(dt.timezone.utc)).cast("timestamp")
-        marks, waiting = _last_state(spark, self.state, self.marks, self.waiting, batch_id)
+        state = self.state.latest(spark, batch_id)
+        marks, waiting = state["marks"], state["waiting"]
         new = batch.select(key, F.col(self.ts).alias("t"), now.alias("seen"), *[F.col(c).alias(n) for n, c in self.values.items()]) \
             .where(F.col(key).isNotNull() & F.col("t").isNotNull()).persist()
         placed = None
@@ -84,16 +84,14 @@ class LivePanes:
             fired = placed.join(over, [key, "pane_start"])
             if not late.isEmpty():
                 fired = fired.unionByName(self._in_fired_panes(late, batch_id))
-            write_batch(self._bags(fired), os.path.join(self.out_root), batch_id)
+            write_batch(self._bags(fired), self.out_root, batch_id)
             panes = read_batches(spark, self.out_root, self.panes).where(F.col(BATCH_COLUMN) == batch_id).drop(BATCH_COLUMN)
             if self.fired:
                 self.fired(panes, batch_id)
-            write_batch(placed.join(over, [key, "pane_start"], "left_anti").drop("pane_start"), os.path.join(self.state, "waiting"), batch_id)
             ends = panes.groupBy(key).agg(F.max("pane_end").alias("fired_until"))
             marks = marks.unionByName(ends, allowMissingColumns=True).groupBy(key).agg(F.max("latest").alias("latest"), F.max("fired_until").alias("fired_until"))
-            # Written last: a state counts once its marks are there.
-            write_batch(marks, os.path.join(self.state, "marks"), batch_id)
-            self._forget(spark, batch_id)
+            waiting = placed.join(over, [key, "pane_start"], "left_anti").drop("pane_start")
+            self.state.write(spark, batch_id, waiting=waiting, marks=marks)
         finally:
             new.unpersist()
             if placed is not None:
@@ -125,33 +123,10 @@ class LivePanes:
         alone = pane_starts(late.join(found, "row", "left_anti").drop("row"), key, "t", self.delay_seconds)
         return placed.unionByName(alone)
 
-    def _forget(self, spark: SparkSession, batch_id: int) -> None:
-        """Remove states of this run that no restart can ask for; a restart repeats the last batch at most."""
-        self.written.append(batch_id)
-        while len(self.written) > 2:
-            old = self.written.pop(0)
-            for part in ("marks", "waiting"):
-                remove_folder(spark, os.path.join(self.state, part, f"{BATCH_COLUMN}={old}"))
-
-
-def state_root(checkpoint: str) -> str:
-    return checkpoint.rstrip("/") + "-panes"
-
-
-def _last_state(spark: SparkSession, root: str, marks_schema: str, waiting_schema: str, before: int) -> tuple[DataFrame, DataFrame]:
-    """The marks of all keys and the waiting elements after the last batch ``before`` the given one."""
-    number = F.col(BATCH_COLUMN)
-    marks = read_batches(spark, os.path.join(root, "marks"), marks_schema)
-    last = marks.where(number < before).agg(F.max(number)).first()[0]
-    last = -1 if last is None else last
-    waiting = read_batches(spark, os.path.join(root, "waiting"), waiting_schema)
-    return marks.where(number == last).drop(BATCH_COLUMN), waiting.where(number == last).drop(BATCH_COLUMN)
-
 
 def open_panes(cutter: LivePanes, spark: SparkSession) -> DataFrame:
     """Panes of the elements that still wait in a stopped query (read-only)."""
-    _, waiting = _last_state(spark, cutter.state, cutter.marks, cutter.waiting, 1 << 62)
-    return cutter._bags(pane_starts(waiting, cutter.key, "t", cutter.delay_seconds))
+    return cutter._bags(pane_starts(cutter.state.latest(spark)["waiting"], cutter.key, "t", cutter.delay_seconds))
 
 
 def merged_panes(panes: DataFrame, key: str, bags: Sequence[str]) -> DataFrame:

@@ -255,3 +255,14 @@ def test_compacted_number_files(spark, scratch):
     assert [(r.file_id, r.record_no, r.record) for r in spark.read.parquet(bad).collect()] == [(1, 3, "x")]
     spark.read.parquet(src).where("body is null").write.parquet(f"{src}-empty")
     assert numbers.run_compact_number_files(spark, f"{src}-empty", f"{out}-empty").count() == 0
+
+
+def test_line_table_and_history_pages_jobs(spark, tables, scratch):
+    from keyloom.plans import text
+    for _ in range(2):  # a rerun leaves no duplicates
+        found = text.run_land_text_lines(spark, table_path(tables, "text_files"), os.path.join(scratch, "lines"))
+    assert rows_of_spark(found) == rows_of_spark(text.land_text_lines(spark, tables))
+    pages = transactions.run_state_history_pages(spark, table_path(tables, "txn_messages"), os.path.join(scratch, "pages"),
+                                                 os.path.join(scratch, "text"), os.path.join(scratch, "bad"))
+    assert rows_of_spark(pages) == rows_of_spark(transactions.state_history_pages(spark, tables))
+    assert spark.read.text(os.path.join(scratch, "text"), lineSep="\n").count() == pages.count()

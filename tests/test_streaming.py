@@ -286,3 +286,56 @@ def test_panes_do_not_depend_on_the_order_of_arrival(spark, scratch, lateness):
     want = timed_panes(spark.createDataFrame(rows, schema), "source", "ts", 600, {"tick_ids": "tick_id"})
     assert rows_of_spark(jobs.tick_panes_view(spark, out, ck)) == rows_of_spark(want)
     assert (jobs.tick_panes_view(spark, out).count() > 0) == (not lateness)
+
+
+def _split_ticks(spark, tables, folder, parts):
+    spark.read.parquet(table_path(tables, "seq_ticks")).repartition(parts).write.parquet(folder)
+
+
+def test_tick_batches_leave_when_full_and_when_their_window_closes(spark, tables, scratch):
+    src, out, ck = (os.path.join(scratch, x) for x in ("src", "out", "ck"))
+    _split_ticks(spark, tables, src, 3)
+    run_to_end(jobs.run_stream_tick_batches(spark, src, out, ck, batch_size=10, max_files_per_trigger=1))
+    assert jobs.tick_batches_view(spark, out).count() > 0
+    found = jobs.tick_batches_view(spark, out, ck).persist()
+    given = spark.read.parquet(table_path(tables, "seq_ticks")).where("ts is not null").select("source", F.window("ts", "1 second").start.alias("w"), "tick_id").distinct()
+    assert rows_of_spark(found.select("source", "window_start", F.explode("tick_ids"))) == rows_of_spark(given)
+    assert found.where("size <> size(tick_ids) or size > 10").count() == 0
+
+
+def test_late_ticks_of_closed_windows_are_handed_on(spark, scratch):
+    import datetime as dt
+    # Made-up ticks, one file each; the third comes an hour after its window closed.
+    base, src = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc), os.path.join(scratch, "src")
+    for i, second in enumerate((0, 7200, 0, 7200)):
+        spark.createDataFrame([(i, "a", base + dt.timedelta(seconds=second))], "tick_id bigint, source string, ts timestamp").coalesce(1).write.parquet(f"{src}/part{i}")
+    out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
+    run_to_end(jobs.run_stream_tick_batches(spark, f"{src}/part*", out, ck, lateness="1 hour", max_files_per_trigger=1))
+    assert sorted(r.tick_ids for r in jobs.tick_batches_view(spark, out).collect()) == [[0], [2]]
+    assert sorted(r.tick_ids for r in jobs.tick_batches_view(spark, out, ck).collect()) == [[0], [1, 3], [2]]
+
+
+def test_longest_lines_stay_current(spark, scratch):
+    # Made-up files, one per trigger; the second beats the first, the third ties with it.
+    src, out, ck = (os.path.join(scratch, x) for x in ("src", "out", "ck"))
+    seen = []
+    for i, body in enumerate(("a b\nc", "a b c\n\nx", "d e f\r\ng h i", None, "z")):
+        spark.createDataFrame([(i, "p", body)], "file_id bigint, path string, body string").coalesce(1).write.parquet(f"{src}/part{i}")
+        run_to_end(jobs.run_stream_longest_lines(spark, f"{src}/part*", out, ck))
+        seen.append(sorted(r.line for r in jobs.longest_lines_view(spark, out).collect()))
+    assert seen == [["a b"], ["a b c"], *[["a b c", "d e f", "g h i"]] * 3]
+
+
+def test_merged_tables_keep_few_files_and_all_rows(spark, scratch):
+    from keyloom.streaming.versions import MergedTable
+    root = os.path.join(scratch, "table")
+    table = MergedTable(root, "id bigint", fan_in=3, grace=2)
+    for i in range(20):
+        before = table.read(spark)
+        table.append(spark.range(i * 5, i * 5 + 5).coalesce(1), i)
+        if i % 6 == 5:  # the last batch again, as after a stop
+            table = MergedTable(root, "id bigint", fan_in=3, grace=2)
+            table.append(spark.range(i * 5, i * 5 + 5).coalesce(1), i)
+        assert before.count() == i * 5  # a reader that began before still finds its files
+        assert sorted(r.id for r in table.read(spark).collect()) == list(range(i * 5 + 5))
+    assert len(table._folders(spark)) <= 6

@@ -70,9 +70,11 @@ class LivePanes:
         try:
             if new.isEmpty() and not (self.on_clock and not waiting.isEmpty()):
                 return
-            known = new.join(marks.select(key, "fired_until"), key, "left")
-            late = known.where("t < fired_until").drop("fired_until")
-            on_time = known.where("fired_until is null or t >= fired_until").drop("fired_until")
+            on_time, late = new, None
+            if not marks.isEmpty():
+                known = new.join(marks.select(key, "fired_until"), key, "left")
+                late = known.where("t < fired_until").drop("fired_until")
+                on_time = known.where("fired_until is null or t >= fired_until").drop("fired_until")
             marks = marks.unionByName(new.groupBy(key).agg(F.max("t").alias("latest")), allowMissingColumns=True) \
                 .groupBy(key).agg(F.max("latest").alias("latest"), F.max("fired_until").alias("fired_until"))
             placed = pane_starts(waiting.unionByName(on_time), key, "t", self.delay_seconds).persist()
@@ -82,7 +84,7 @@ class LivePanes:
                 due = due | (now >= F.timestamp_micros(F.unix_micros("seen") + self._delay_us()))
             over = starts.where(due).select(key, "pane_start")
             fired = placed.join(over, [key, "pane_start"])
-            if not late.isEmpty():
+            if late is not None and not late.isEmpty():
                 fired = fired.unionByName(self._in_fired_panes(late, batch_id))
             write_batch(self._bags(fired), self.out_root, batch_id)
             panes = read_batches(spark, self.out_root, self.panes).where(F.col(BATCH_COLUMN) == batch_id).drop(BATCH_COLUMN)

@@ -23,13 +23,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from keyloom.llm.elias_fano import Ascending
-from keyloom.llm.ngrams import SHARD_BYTES, Counts, byte_kinds, count_shard, cut, pack, pack_counts, ranges_of, spell, unite_packed, unpack, unpack_counts, word_ranges
+from keyloom.llm.ngrams import SHARD_BYTES, Counts, byte_kinds, count_shard, cut, pack, pack_counts, ranges_of, spell, unite, unpack, unpack_counts, word_ranges
 from keyloom.llm.words import arrow_rows, carried, pieces, unpacked
 from keyloom.session import fresh_dir
 
@@ -85,9 +84,8 @@ class Level(NamedTuple):
 
 
 class Trie(NamedTuple):
-    """The words of a range, and what follows each word and each pair."""
+    """The count of each word of a range, and what follows each word and each pair."""
 
-    words: pa.Array
     one: np.ndarray
     pairs: Level
     triples: Level
@@ -100,7 +98,7 @@ class Trie(NamedTuple):
         two, parent = counts.two[pair], place[counts.parent[triple]]
         share = counts.three[triple] / (two[parent] + prior)
         pairs = Level.of(len(counts.words), counts.first[pair], counts.second[pair], _coded(two))
-        return Trie(counts.words, counts.one, pairs, Level.of(len(two), parent, counts.third[triple], _coded(1 / share)))
+        return Trie(counts.one, pairs, Level.of(len(two), parent, counts.third[triple], _coded(1 / share)))
 
     def mapped(self) -> Trie:
         """The same trie with its levels in a file that is mapped into memory and goes with the trie."""
@@ -234,16 +232,14 @@ def score_texts(docs: DataFrame, *, learn: Column, carry: Sequence[str] = ("doc_
 
     def reply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def answers(at: int, asked: list[tuple[int, bytes]]) -> Iterator[pa.RecordBatch]:
-            counts = unite_packed((part for _, part in asked), common)
+            parts = [unpack_counts(packed, common) for _, packed in asked]
+            counts, places = unite(parts)
             totals = [int(counts.one.sum()), int((counts.one > 0).sum())]
+            mine = word_ranges(counts.words, ranges) == at
             trie = Trie.of(counts, prior).mapped()
             del counts
-            words = [unpack_counts(part, common).words for _, part in asked]
-            cuts = np.cumsum([0, *map(len, words)])
-            words = pa.concat_arrays(words)
-            ids, own = pc.index_in(words, trie.words).to_numpy().astype(np.int64), word_ranges(words, ranges) == at
-            for (number, packed), a, b in zip(asked, cuts, cuts[1:]):
-                answer = trie.answer(unpack_counts(packed, common), ids[a:b], np.flatnonzero(own[a:b]))
+            for (number, _), part, ids in zip(asked, parts, places):
+                answer = trie.answer(part, ids, np.flatnonzero(mine[ids]))
                 yield pa.RecordBatch.from_arrays([pa.array([x], t) for x, t in zip((number, at, answer, *totals), _REPLY)], names=["block", "at", "answer", "tokens", "words"])
                 totals = [0, 0]  # each range reports its totals once
 

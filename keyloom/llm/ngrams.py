@@ -104,10 +104,8 @@ def count_shard(words: pa.Array, ids: np.ndarray, piece: np.ndarray, weight: np.
     return counts, pair_of, triple_of
 
 
-def unite(parts: list[Counts]) -> Counts:
-    """One automaton of all sequences of ``parts``, their counts added up."""
-    if len(parts) == 1:
-        return parts[0]
+def unite(parts: list[Counts]) -> tuple[Counts, list[np.ndarray]]:
+    """One automaton of all sequences of ``parts``, their counts added up, and the places of the words of each part in it."""
     coded = pa.concat_arrays([p.words for p in parts]).dictionary_encode()
     ids = coded.indices.to_numpy().astype(np.int64)
     cuts = np.cumsum([0, *(len(p.words) for p in parts)])
@@ -115,8 +113,9 @@ def unite(parts: list[Counts]) -> Counts:
     pairs = np.cumsum([0, *(len(p.first) for p in parts)])
     joined = lambda columns: np.concatenate(list(columns))
     one = np.bincount(ids, joined(p.one for p in parts), len(coded.dictionary)).astype(np.int64)
-    return automaton(coded.dictionary, one, joined(i[p.first] for i, p in zip(own, parts)), joined(i[p.second] for i, p in zip(own, parts)), joined(p.two for p in parts),
-                     joined(p.parent + a for a, p in zip(pairs, parts)), joined(i[p.third] for i, p in zip(own, parts)), joined(p.three for p in parts))[0]
+    counts = automaton(coded.dictionary, one, joined(i[p.first] for i, p in zip(own, parts)), joined(i[p.second] for i, p in zip(own, parts)), joined(p.two for p in parts),
+                       joined(p.parent + a for a, p in zip(pairs, parts)), joined(i[p.third] for i, p in zip(own, parts)), joined(p.three for p in parts))[0]
+    return counts, own
 
 
 def _word_hashes(words: pa.Array) -> np.ndarray:
@@ -222,12 +221,12 @@ def unpack_counts(packed: bytes, common: pa.Array | None = None) -> Counts:
     return Counts(**found | {name: np.cumsum(found[name]) for name in ("first", "parent")})
 
 
-def unite_packed(parts: Iterable[bytes], common: pa.Array | None = None) -> Counts:
+def unite_packed(parts: Iterable[bytes]) -> Counts:
     """Unite packed automata as they come: beside the distinct sequences only a fixed number of others is held."""
     held, pending = [], 0
     for packed in parts:
-        held.append(unpack_counts(packed, common))
+        held.append(unpack_counts(packed))
         pending += len(held[-1].first) + len(held[-1].third)
         if pending > _PENDING and len(held) > 1:
-            held, pending = [unite(held)], 0
-    return unite(held)
+            held, pending = [unite(held)[0]], 0
+    return unite(held)[0]

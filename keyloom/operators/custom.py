@@ -16,7 +16,7 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -61,6 +61,23 @@ def flat_map(df: DataFrame, fn: Callable[[dict], Iterable[dict | tuple]],
     return df.mapInArrow(run, out_schema)
 
 
+def register_flat_map(spark: SparkSession, name: str, fn: Callable[..., Iterable[dict | tuple]], schema: StructType | str) -> None:
+    """Make a user function callable from SQL, with columns of another table as its arguments.
+
+    ``fn`` receives one row's arguments and returns rows of ``schema``, as in :func:`flat_map`:
+    ``SELECT t.id, f.* FROM t, LATERAL name(t.line) f``.
+    """
+    out_schema = _schema(schema)
+    names = out_schema.fieldNames()
+
+    class Rows:
+        def eval(self, *values: Any) -> Iterator[tuple]:
+            for out in fn(*values):
+                yield tuple(out[n] for n in names) if isinstance(out, dict) else tuple(out)
+
+    spark.udtf.register(name, F.udtf(Rows, returnType=out_schema))
+
+
 def flat_map_tagged(df: DataFrame, fn: Callable[[dict], Iterable[tuple[str, dict | tuple]]],
                     schema: StructType | str, tags: Sequence[str], tag: str = "tag") -> DataFrame:
     """Apply a user function that emits rows under declared tags.

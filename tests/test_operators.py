@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from keyloom.operators.aggregate import mean_per_key, sum_global, sum_per_key
 from keyloom.operators.cogroup import cogroup, cogroup_counts, filter_by_scalar
-from keyloom.operators.custom import CombineFn, MeanFn, combine_custom, flat_map, flat_map_tagged, reduce_custom, tagged_output
+from keyloom.operators.custom import CombineFn, MeanFn, combine_custom, flat_map, flat_map_tagged, reduce_custom, register_flat_map, tagged_output
 from keyloom.operators.panes import pane_starts, timed_panes
 from keyloom.operators.route import fan_out, partition_by, union_all
 from keyloom.operators.windows import batch_sizes, group_into_batches, tumbling_windows
@@ -270,3 +270,10 @@ def test_batches_of_a_busy_key_are_cut_by_rank(spark, kind):
         want += [(name, n + 1, ids[n * 300 : n * 300 + 300]) for n in range(-(-len(ids) // 300))]
     got = group_into_batches(rows, ["k"], "at", 300, "id", "batch_no", "m").collect()
     assert sorted(map(tuple, got), key=repr) == sorted(want, key=repr)
+
+
+def test_user_function_from_sql(spark):
+    spark.createDataFrame([(1, "a b"), (2, ""), (3, None), (2**60, "c")], "id bigint, line string").createOrReplaceTempView("lines_of_test")
+    register_flat_map(spark, "tokens_of_test", lambda i, line: [{"token": t, "twice": 2 * i} for t in (line or "").split()], "twice bigint, token string")
+    found = spark.sql("SELECT t.id, f.twice, f.token FROM lines_of_test t, LATERAL tokens_of_test(t.id, t.line) f")
+    assert sorted(map(tuple, found.collect())) == [(1, 2, "a"), (1, 2, "b"), (2**60, 2**61, "c")]

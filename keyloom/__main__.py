@@ -15,7 +15,7 @@ import argparse
 
 from pyspark.sql import SparkSession
 
-from keyloom.plans import contacts, keyed, numbers, text, ticks, transactions
+from keyloom.plans import contacts, erasure, keyed, numbers, search, text, ticks, transactions
 from keyloom.streaming import jobs as streams
 from keyloom.streaming.common import run_to_end
 
@@ -55,6 +55,12 @@ def _parser() -> argparse.ArgumentParser:
     job("state-history-pages", "input", "table", "lines", "quarantine")
     for name in ("daily-sales-report", "unique-transactions"):
         job(name, "input", "table", "quarantine")
+    job("clean-transactions", "input", "table", "quarantine", "report")
+    job("source-hourly-values", "input", "table")
+    job("search-files", "input", "table").add_argument("--search", action="append", required=True, help="words to look for; repeat for more searches")
+    sp = job("erase-contacts", "emails", "phones")
+    sp.add_argument("--store", required=True, help="folder with the versions of both tables")
+    sp.add_argument("--name", action="append", required=True, help="name to erase; repeat for more names")
     job("route-lines-by-keyword", "input", "good", "bad", "format")
     job("longest-lines", "input", "output", "format")
     job("transaction-digest-replay", "input", "output", "quarantine")
@@ -110,6 +116,14 @@ def main(argv: list[str] | None = None) -> None:
         transactions.run_daily_sales_report(spark, a.input, a.table, a.quarantine)
     elif j == "unique-transactions":
         transactions.run_unique_transactions(spark, a.input, a.table, a.quarantine)
+    elif j == "clean-transactions":
+        transactions.run_clean_transactions(spark, a.input, a.table, a.quarantine, a.report)
+    elif j == "source-hourly-values":
+        ticks.run_source_hourly_values(spark, a.input, a.table)
+    elif j == "search-files":
+        search.run_search_files(spark, a.input, a.table, a.search)
+    elif j == "erase-contacts":
+        erasure.run_erase_contacts(spark, a.emails, a.phones, a.store, a.name)
     elif j == "route-lines-by-keyword":
         text.run_route_lines_by_keyword(spark, a.input, a.good, a.bad, input_format=fmt)
     elif j == "longest-lines":

@@ -42,6 +42,17 @@ def payload_text(payload: str | Column = "payload") -> Column:
     return col.cast("string")
 
 
+def cleaned(value: Column) -> Column:
+    """Text without white space at its ends and without repetition; empty text is null.
+
+    A text that is one piece written ten or more times becomes that piece.
+    The shortest piece ends where the text first recurs in its own double.
+    """
+    bare = F.regexp_replace(value, r"^[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+\z", "")
+    piece = F.call_function("locate", bare, F.concat(bare, bare), F.lit(2)) - 1
+    return F.when(F.length(bare) == 0, None).when(F.length(bare) >= 10 * piece, F.left(bare, piece)).otherwise(bare)
+
+
 def decode_payloads(df: DataFrame, payload: str = "payload") -> DataFrame:
     """Add ``outcome``, the text fields and ``amount`` decoded from ``payload``.
 
@@ -86,3 +97,37 @@ def decode_payloads(df: DataFrame, payload: str = "payload") -> DataFrame:
     amount = F.when(is_json & numeric & (F.abs(number) < float("inf")), number).alias("amount")
     keep = [c for c in df.columns]
     return parsed.select(*keep, outcome.alias("outcome"), *fields, amount)
+
+
+# Fields of a clean transaction, with the text as sent.
+CLEAN_TEXTS = ("first_name", "last_name", "state", "product", "city")
+DECIMAL_TEXT = r"^-?[0-9]+(\.[0-9]+)?\z"
+
+
+def with_clean_fields(df: DataFrame, payload: str = "payload", changed: str = "changed") -> DataFrame:
+    """Add the cleaned text fields and ``amount`` of valid payloads, and the names of fields that cleaning altered.
+
+    Only JSON strings are text; other values are null.  States are in upper
+    case.  ``amount`` is a JSON number or a string such as '512.20'.
+    """
+    schema = ", ".join(f"{f} variant" for f in (*CLEAN_TEXTS, "amount"))
+    parsed = df.select("*", F.inline(F.array(F.struct(F.from_json(payload_text(payload), schema, _STRICT).alias("__p")))))
+
+    def kind(f: str) -> Column:
+        return F.schema_of_variant(F.col("__p")[f])
+
+    def text(f: str) -> Column:
+        return F.when(kind(f) == "STRING", F.variant_get(F.col("__p")[f], "$", "string"))
+
+    sent = parsed.select(*df.columns, *[text(f).alias(f"__{f}") for f in (*CLEAN_TEXTS, "amount")],
+                         *[F.coalesce(~kind(f).isin("STRING", "VOID"), F.lit(False)).alias(f"__{f}_other") for f in (*CLEAN_TEXTS, "amount")],
+                         F.when(kind("amount").isin(*_NUMERIC_VARIANT_TYPES) | kind("amount").startswith("DECIMAL"),
+                                F.variant_get(F.col("__p")["amount"], "$", "double")).alias("__number"))
+    upper = F.translate("__state", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ")
+    amount = F.coalesce("__number", F.when(F.col("__amount").rlike(DECIMAL_TEXT), F.col("__amount").try_cast("double")))
+    clean = sent.select(*df.columns, *[c for c in sent.columns if c.startswith("__")],
+                        *[cleaned(upper if f == "state" else F.col(f"__{f}")).alias(f) for f in CLEAN_TEXTS],
+                        F.when(F.abs(amount) < float("inf"), amount).alias("amount"))
+    altered = [F.when(F.col(f"__{f}_other") | ~F.col(f).eqNullSafe(F.col(f"__{f}")), F.lit(f)) for f in CLEAN_TEXTS]
+    altered.append(F.when(F.col("__amount").isNotNull() | F.col("__amount_other") & F.col("amount").isNull(), F.lit("amount")))
+    return clean.select(*df.columns, *CLEAN_TEXTS, "amount", F.array_compact(F.array(*altered)).alias(changed))

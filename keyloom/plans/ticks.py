@@ -6,7 +6,7 @@ left out.  ``ts`` is the event time and, for panes, the arrival time.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyloom.functions.render import render_values
@@ -15,8 +15,8 @@ from keyloom.operators.transform import with_key
 from keyloom.operators.windows import (batch_sizes, group_into_batches, tumbling_windows,
                                        with_timestamps)
 from keyloom.sources import generate_sequence, seq_ticks
-from keyloom.sources.tables import read_table
-from keyloom.sources.sinks import write_lines
+from keyloom.sources.tables import distinct_copies, read_table
+from keyloom.sources.sinks import write_lines, write_table
 
 BATCH_SIZE = 100
 WINDOW = "1 second"
@@ -83,6 +83,42 @@ def tick_timed_panes(spark: SparkSession, tables_dir: str,
                        distinct_by="tick_id")
 
 
+def hourly_from(ticks: DataFrame) -> DataFrame:
+    """Distinct ticks -> one row per source and UTC hour from its first to its last tick.
+
+    Ticks are reduced to one row per source and hour on every task, so a busy
+    source costs no more than its hours.  An hour without ticks repeats the
+    last value before it; long gaps are filled a thousand hours at a time.
+    """
+    timed = tumbling_windows(ticks.where("ts IS NOT NULL AND seq IS NOT NULL"), "ts", "1 hour", end=None)
+    at = F.struct("ts", "tick_id", "seq")
+    hours = timed.groupBy("source", "window_start").agg(
+        F.count(F.lit(1)).alias("ticks"), F.min(at)["seq"].alias("first_value"), F.max("seq").alias("highest"),
+        F.min("seq").alias("lowest"), F.max(at)["seq"].alias("last_value"))
+    start = F.unix_seconds("window_start")
+    following = F.lead(start).over(Window.partitionBy("source").orderBy("window_start"))
+    spans = hours.withColumn("n", F.coalesce(F.floor((following - start) / 3600), F.lit(1)))
+    parts = spans.withColumn("part", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("n") - 1, F.lit(1000).cast("bigint"))))
+    filled = parts.withColumn("i", F.explode(F.sequence("part", F.least(F.col("part") + 999, F.col("n") - 1))))
+    seen = F.col("i") == 0
+    return filled.select("source", F.timestamp_seconds(start + F.col("i") * 3600).alias("hour"),
+                         F.when(seen, F.col("ticks")).otherwise(F.lit(0)).alias("ticks"),
+                         *[F.when(seen, F.col(c)).otherwise(F.col("last_value")).cast("bigint").alias(c)
+                           for c in ("first_value", "highest", "lowest", "last_value")])
+
+
+def source_hourly_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per source an hourly series without holes: ticks, first, highest, lowest and last value."""
+    return hourly_from(seq_ticks(spark, tables_dir))
+
+
+def run_source_hourly_values(spark: SparkSession, input_path: str, table_path: str) -> DataFrame:
+    """Whole job: write the hourly series of all sources, sorted by source and hour."""
+    ticks = distinct_copies(spark.read.parquet(input_path).select("tick_id", "source", "seq", "ts"))
+    write_table(hourly_from(ticks).repartitionByRange("source", "hour").sortWithinPartitions("source", "hour"), table_path)
+    return spark.read.parquet(table_path)
+
+
 def window_batch_sizes(spark: SparkSession, start: int = 1, end: int = 10000, key: str = "000",
                        batch_size: int = BATCH_SIZE, length: str = WINDOW,
                        timestamp=None) -> DataFrame:

@@ -11,10 +11,10 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyloom.functions.messages import OUTCOMES
+from keyloom.functions.messages import CLEAN_TEXTS, OUTCOMES, with_clean_fields
 from keyloom.functions.render import render_groups
 from keyloom.operators.ingest import ingest_json
 from keyloom.operators.panes import pane_counts, timed_panes
@@ -263,6 +263,21 @@ def state_history_pages(spark: SparkSession, tables_dir: str, page_size: int = 1
     return history_pages(valid_messages(spark, tables_dir, ("message_id", "publish_time", "state", *DIGEST_BAGS.values())), page_size)
 
 
+CLEAN_COLUMNS = ("message_id", "publish_time", *CLEAN_TEXTS, "amount")
+
+
+def _cleaned_messages(raw: DataFrame) -> DataFrame:
+    """Valid messages with clean fields; copies are removed last, on the narrow rows."""
+    valid = ingest_json(raw, "payload").where("valid").select("message_id", "publish_time", "payload")
+    return distinct_copies(with_clean_fields(valid).select(*CLEAN_COLUMNS, "changed"))
+
+
+def clean_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed transactions in which damaged spellings of a state, product or city are one value."""
+    raw = read_table(spark, tables_dir, "txn_messages", ("message_id", "publish_time", "payload"))
+    return _cleaned_messages(raw).select(*CLEAN_COLUMNS)
+
+
 def digest_line(panes: DataFrame) -> DataFrame:
     """'state : [names] : [products] : [cities]' per pane."""
     return panes.select(render_groups("state", *DIGEST_BAGS.keys()).alias("value"))
@@ -322,3 +337,28 @@ def run_state_history_pages(spark: SparkSession, input_path: str, table_path: st
     if output_path:
         write_lines(digest_line(pages), output_path, "value")
     return pages
+
+
+def run_clean_transactions(spark: SparkSession, input_path: str, table_path: str, quarantine_path: str | None = None,
+                           report_path: str | None = None) -> DataFrame:
+    """Whole job: write the clean table, quarantine invalid messages and count the values changed per field.
+
+    The report has every field once: ``field, changed`` (became another value)
+    and ``emptied`` (became null).
+    """
+    raw = spark.read.parquet(input_path).select("message_id", "publish_time", "payload")
+    if quarantine_path:
+        write_table(distinct_copies(ingest_json(raw, "payload").where(~F.col("valid")).select("message_id", "payload")), quarantine_path)
+    rows = _cleaned_messages(raw).persist()
+    try:
+        write_table(rows.select(*CLEAN_COLUMNS), table_path)
+        if report_path:
+            def count(f: str, now: Column) -> Column:
+                return F.count_if(F.array_contains("changed", f) & now)
+
+            counts = rows.agg(F.array(*[F.struct(F.lit(f).alias("field"), count(f, F.col(f).isNotNull()).alias("changed"),
+                                                 count(f, F.col(f).isNull()).alias("emptied")) for f in (*CLEAN_TEXTS, "amount")]).alias("r"))
+            write_table(counts.select(F.inline("r")), report_path)
+    finally:
+        rows.unpersist()
+    return spark.read.parquet(table_path)

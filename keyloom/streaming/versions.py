@@ -29,13 +29,16 @@ class Versions:
 
     def latest(self, spark: SparkSession, before: int | None = None) -> dict[str, DataFrame]:
         """The newest version, or the newest before a batch; empty tables if there is none."""
-        marks = os.path.join(self.root, "written")
-        numbers = [int(n) for n in folder_names(spark, marks) if n.isdigit()]
-        last = max((n for n in numbers if before is None or n < before), default=None)
+        last = self.last(spark, before)
         if last is None:
             return {name: spark.createDataFrame([], schema) for name, schema in self.schemas.items()}
         return {name: spark.read.schema(schema).parquet(self._path(name, last)) for name, schema in self.schemas.items()}
 
+    def last(self, spark: SparkSession, before: int | None = None) -> int | None:
+        """The number of that version."""
+        numbers = [int(n) for n in folder_names(spark, os.path.join(self.root, "written")) if n.isdigit()]
+        return max((n for n in numbers if before is None or n < before), default=None)
+
     def write(self, spark: SparkSession, batch_id: int, **tables: DataFrame) -> None:
         """Write a version of all tables; it counts once they are all there.
 

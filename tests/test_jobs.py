@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from table_checks import assert_same_rows, data_root, rows_of_spark
-from keyloom.plans import contacts, keyed, numbers, text, transactions
+from keyloom.plans import contacts, erasure, keyed, numbers, search, text, ticks, transactions
 from keyloom.session import table_path
 
 
@@ -266,3 +266,60 @@ def test_line_table_and_history_pages_jobs(spark, tables, scratch):
                                                  os.path.join(scratch, "text"), os.path.join(scratch, "bad"))
     assert rows_of_spark(pages) == rows_of_spark(transactions.state_history_pages(spark, tables))
     assert spark.read.text(os.path.join(scratch, "text"), lineSep="\n").count() == pages.count()
+
+
+def test_clean_transactions_job_reports_changes(spark, scratch):
+    # Made-up messages, with damaged values.
+    sent = ['{"first_name":"Ann","state":" tx ","product":"' + "ab" * 12 + '","city":7,"amount":"512.20"}',
+            '{"first_name":" ","state":"TX","product":"ab","city":"Waco","amount":true}',
+            '{"first_name":"Bo","last_name":null,"state":"TX","product":"aaaaaaaaa","city":"x\\nx","amount":-3}', '{"state":1}']
+    rows = spark.createDataFrame([(f"m{i}", x.encode()) for i, x in enumerate([*sent, sent[0]][:4])], "message_id string, payload binary")
+    path = os.path.join(scratch, "in")
+    rows.unionAll(rows.limit(1)).withColumn("publish_time", F.timestamp_seconds(F.lit(0))).write.parquet(path)
+    table, bad, report = (os.path.join(scratch, x) for x in ("table", "bad", "report"))
+    found = {r.message_id: tuple(r[2:]) for r in transactions.run_clean_transactions(spark, path, table, bad, report).collect()}
+    assert found == {"m0": ("Ann", None, "TX", "ab", None, 512.2), "m1": (None, None, "TX", "ab", "Waco", None), "m2": ("Bo", None, "TX", "aaaaaaaaa", "x\nx", -3.0)}
+    assert [(r.message_id, bytes(r.payload).decode()) for r in spark.read.parquet(bad).collect()] == [("m3", sent[3])]
+    counts = {r.field: (r.changed, r.emptied) for r in spark.read.parquet(report).collect()}
+    assert counts == {"first_name": (0, 1), "last_name": (0, 0), "state": (1, 0), "product": (1, 0), "city": (0, 1), "amount": (1, 1)}
+
+
+def test_search_files_job(spark, scratch):
+    path = os.path.join(scratch, "in")
+    spark.createDataFrame([(1, "a b a"), (1, "a b a"), (2, "b\nc"), (3, " "), (4, None), (5, "A")], "file_id long, body string").write.parquet(path)
+    found = search.run_search_files(spark, path, os.path.join(scratch, "out"), ["a c", "b b", "b b", "none", " "]).collect()
+    assert {(r.search, r.file_id) for r in found} == {("a c", 1), ("a c", 2), ("b b", 1), ("b b", 2)}
+    assert len(found) == 4 and search.matches_from(spark.read.parquet(path), []).count() == 0
+
+
+def test_hourly_values_fill_long_gaps(spark, scratch):
+    path = os.path.join(scratch, "in")
+    rows = [(1, "a", 5, 10), (2, "a", 3, 10), (2, "a", 3, 10), (3, "a", 9, 3599), (4, "a", 7, 3600 * 2500), (5, "b", 1, -1), (6, "b", None, 5), (7, "b", 2, None)]
+    spark.createDataFrame(rows, "tick_id long, source string, seq long, s long").select("*", F.timestamp_seconds("s").alias("ts")).write.parquet(path)
+    found = ticks.run_source_hourly_values(spark, path, os.path.join(scratch, "out")).withColumn("h", F.unix_seconds("hour") / 3600)
+    rows = {(r.source, int(r.h)): (r.ticks, r.first_value, r.highest, r.lowest, r.last_value) for r in found.collect()}
+    assert len(rows) == found.count() == 2502
+    assert rows["a", 0] == (3, 5, 9, 3, 9) and rows["a", 2500] == (1, 7, 7, 7, 7) and rows["b", -1] == (1, 1, 1, 1, 1)
+    assert all(rows["a", h] == (0, 9, 9, 9, 9) for h in range(1, 2500))
+
+
+def test_erasure_replaces_both_tables_at_once(spark, scratch):
+    # Made-up contacts.
+    emails = ["FrontDesk,x", "amy,frontdesk.12@example.com", "frontdesk", "frontdesks,x", "frontdesk\u00eb,x", "frontdesk\u0308,x", "\u0661frontdesk", "amy,_frontdesk_", "", "amy,b", "amy,b"]
+    phones = ["bob,1", "a.b,2", "axb,3"]
+    paths = [os.path.join(scratch, x) for x in ("emails", "phones")]
+    for path, lines in zip(paths, (emails, phones)):
+        rows = [(min(i, 9), "p", i, x) for i, x in enumerate(lines)]
+        spark.createDataFrame([*rows, rows[0]], "line_id long, path string, line_no int, line string").write.parquet(path)
+    store = os.path.join(scratch, "store")
+    held = erasure.run_erase_contacts(spark, *paths, store, ["frontdesk", ""])
+    assert sorted(r.line for r in held["email_lines"].collect()) == sorted([*emails[3:7], *emails[8:]])
+    assert sorted(r.line for r in held["phone_lines"].collect()) == sorted([*phones, phones[0]])
+    assert sorted((r.source, r.line_id) for r in held["erased"].collect()) == [("email_lines", i) for i in (0, 1, 2, 7)]
+    # A run that stopped before its mark appeared has left files, which count for nothing.
+    torn = os.path.join(store, "email_lines", "batch_id=1")
+    spark.createDataFrame([(77, "torn", 1, "x")], "line_id long, path string, line_no int, line string").write.parquet(torn)
+    assert erasure.contact_store(spark, *paths, store).latest(spark)["email_lines"].where("line_id = 77").count() == 0
+    held = erasure.run_erase_contacts(spark, *paths, store, ["a.b"])
+    assert sorted(r.line for r in held["phone_lines"].collect()) == ["axb,3", "bob,1", "bob,1"] and held["erased"].count() == 5
+    assert held["email_lines"].where("line_id = 77").count() == 0

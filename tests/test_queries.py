@@ -4,14 +4,16 @@ tables and on the odd tables (nulls, repeated rows, repeated keys)."""
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
+import re
 from collections import Counter, defaultdict
 
 import pytest
 
 import brute
 from table_checks import assert_same_rows, data_root, duck, rows_of_duck, rows_of_spark
-from keyloom.plans import contacts, keyed, numbers, text, ticks, transactions
+from keyloom.plans import contacts, erasure, keyed, numbers, search, text, ticks, transactions
 
 PLANS_DIR = os.path.join(os.path.dirname(os.path.dirname(os.path.abspath(__file__))),
                          "keyloom", "plans")
@@ -50,6 +52,8 @@ SQL_BACKED = {
     "unique_transactions": transactions.unique_transactions,
     "window_batch_sizes_by_key": ticks.window_batch_sizes_by_key,
     "transaction_digest_replay": transactions.transaction_digest_replay,
+    "source_hourly_values": ticks.source_hourly_values, "search_files": search.search_files,
+    "erase_contacts": erasure.erase_contacts,
 }
 
 
@@ -282,3 +286,32 @@ def test_batch_sizes_by_source_equal_tick_batches(spark):
     tables = os.path.join(data_root(), "odd")
     got = ticks.window_batch_sizes_by_key(spark, tables, "source", length="1 second")
     assert rows_of_spark(got) == rows_of_spark(ticks.tick_batch_sizes(spark, tables))
+
+
+def _plain_clean(value, upper=False):
+    if not isinstance(value, str):
+        return None
+    value = re.sub("[a-z]", lambda m: m[0].upper(), value) if upper else value
+    value = value.strip(" \t\n\x0b\f\r")
+    for size in range(1, len(value) // 10 + 1):
+        if len(value) % size == 0 and value[:size] * (len(value) // size) == value:
+            return value[:size]
+    return value or None
+
+
+def _plain_amount(value):
+    if isinstance(value, str):
+        value = float(value) if re.fullmatch(r"-?[0-9]+(\.[0-9]+)?", value) else None
+    number = isinstance(value, (int, float)) and not isinstance(value, bool) and abs(value) < float("inf")
+    return float(value) if number else None
+
+
+def test_clean_transactions(spark, txn):
+    tables, _, valid = txn
+    want = []
+    for m in valid:
+        sent = json.loads(m["payload"])
+        want.append((m["message_id"], *(_plain_clean(sent.get(f), f == "state") for f in ("first_name", "last_name", "state", "product", "city")),
+                     _plain_amount(sent.get("amount"))))
+    got = [(r.message_id, *r[2:]) for r in transactions.clean_transactions(spark, tables).collect()]
+    assert sorted(got, key=repr) == sorted(want, key=repr)

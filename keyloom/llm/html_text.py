@@ -4,7 +4,7 @@ All text nodes with the same path of tags from the root are taken together. A pa
 per node, much punctuation and few links is content. The ratios are smoothed over paths that follow
 each other on the page, fused into one score, and added up for each container (the part of a path
 above paragraphs, headings, lists and tables). Containers that reach a share of the best one give
-the text. Parts that a page itself names as navigation, notice, advert, form or comment are left out,
+the text, with short ones of running text beside them and the headline above. Parts that a page itself names as navigation, notice, advert, form or comment are left out,
 but not a wrapper that only bears such a name and holds the page's text.
 """
 
@@ -40,12 +40,15 @@ _NAMES = frozenset("ad ads advert advertisement advertising adverts banner billb
                    "promo promotion recommended related replies reply respond search share sharing sidebar signup social sponsor sponsored sponsors subscribe toolbar widget".split())
 #: Those of them for readers' replies, which may well be longer than the text they are about.
 _REPLIES = frozenset("comment comments commentlist discussion disqus replies reply respond".split())
+#: Running text, which bears such a name only as a whole word; a header is a caption there.
+_TEXTS = frozenset("p h1 h2 h3 h4 h5 h6 th thead tfoot caption figcaption blockquote pre dt dd".split())
+_HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 #: What may stand in a head; anything else ends it.
 _HEAD = frozenset("title style script noscript noframes template head html".split())
 
 _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<[/!?][^>]*(?:>|\Z)|[^<]++|<""", re.S)
 _NAMED = re.compile(r"""(?:\s|^)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
-_HIDDEN = re.compile(r"""(?:\s|^)hidden(?:\s|=|/|$)|display\s*:\s*none""", re.I)
+_HIDDEN = re.compile(r"""(?:[^"']|"[^"]*"|'[^']*')*?\s(?:hidden(?=[\s=/]|$)|style\s*=\s*(?:"[^"]*?|'[^']*?|[^\s"'>]*?)display\s*:\s*none)""", re.I)
 _MARKS = re.compile(r"[.,;:!?…。、，！？]")
 
 
@@ -67,6 +70,18 @@ class Part(NamedTuple):
     replies: bool
 
 
+def _is_hidden(attributes: str) -> bool:
+    """Whether an element has the attribute ``hidden`` or a style that hides it; other values may hold these words."""
+    lower = attributes.lower()
+    return ("hidden" in lower or "none" in lower) and bool(_HIDDEN.match(attributes))
+
+
+def _part_names(name: str, attributes: str) -> frozenset[str]:
+    """Words that name an element as no main text."""
+    value = " ".join(filter(None, sum(_NAMED.findall(attributes), ()))).lower()
+    return _NAMES.intersection(value.split()) - {"header"} if name in _TEXTS else _NAMES.intersection(re.split(r"[^a-z]+", value))
+
+
 def _all_nodes(page: str, parts: list[Part]) -> Iterator[Node]:
     """Text nodes outside the elements that never hold main text; unclosed elements end with their parent.
 
@@ -93,6 +108,15 @@ def _all_nodes(page: str, parts: list[Part]) -> Iterator[Node]:
                     fresh = False
             continue
         name = name.lower()
+        if name in _INLINE and name not in _VOID and (path and path[-1][:-1] in _INLINE or not closing and _is_hidden(found[3])):
+            # A hidden inline element is on the path, and so are those in it.
+            if not closing:
+                aside += 1
+                path.append(name + "!")
+                within.append(within[-1])
+            elif path[-1] == f"{name}!":
+                aside -= end()
+            continue
         if name in _INLINE:
             links = max(0, links + (-1 if closing else 1)) if name == "a" else links
             continue
@@ -114,8 +138,8 @@ def _all_nodes(page: str, parts: list[Part]) -> Iterator[Node]:
             aside -= end()
         off, part = False, within[-1]
         if name not in ("html", "body"):
-            off = name in _ASIDE and name != "form" or bool(_HIDDEN.search(found[3]))
-            names = _NAMES.intersection(re.split(r"[^a-z]+", " ".join(filter(None, sum(_NAMED.findall(found[3]), ()))).lower()))
+            off = name in _ASIDE and name != "form" or _is_hidden(found[3])
+            names = _part_names(name, found[3])
             if name == "form" or names and name not in ("main", "article"):
                 parts.append(Part(part, len(path) + 1, parts[part].replies or not _REPLIES.isdisjoint(names)))
                 part = len(parts) - 1
@@ -162,27 +186,49 @@ def main_text(page: str, share: float = 0.2) -> str:
             count[3] += size * node.linked
     order = list(paths)
     scores: dict[tuple[str, ...], float] = {}
+    running: dict[tuple[str, ...], list[float]] = {}
     for i, path in enumerate(order):
         near = [paths[p] for p in order[max(0, i - 1) : i + 2]]
         ratio = sum(size / count for count, size, _, _ in near) / len(near)
         marks = sum(marks / count for count, _, marks, _ in near) / len(near)
-        _, size, _, linked = paths[path]
+        _, size, own_marks, linked = paths[path]
         container = _container(path)
+        if "p" in path[len(container) :]:
+            plain = running.setdefault(container, [0.0, 0.0])
+            plain[0] += size - 2 * linked
+            plain[1] += own_marks
         scores[container] = scores.get(container, 0.0) + (size - linked) * math.log1p(ratio) * math.log1p(1 + marks)
     if not scores:
         return ""
     least = share * max(scores.values())
     kept = {container for container, score in scores.items() if score >= least}
+    # Sections of running text beside the text's own are part of it, however short, and so are further articles.
+    beside = {k[:-1] for k in kept if k and k[-1] not in ("article", "main")}
+    articles = any(k[-1:] == ("article",) for k in kept)
+    kept |= {c for c, (plain, marks) in running.items() if c and plain > 0 and marks and (c[:-1] in beside or articles and c[-1] == "article")}
     parts = []
-    for node in nodes:
-        container = _container(node.path)
-        if any(container[: len(k)] == k for k in kept):
+    for node, shown in zip(nodes, _shown(nodes, kept), strict=True):
+        if shown:
             parts.append(" " * node.fresh + node.text)
         elif node.fresh:
             parts.append(" ")
     return " ".join("".join(parts).split())
 
 
+def _shown(nodes: list[Node], kept: set[tuple[str, ...]]) -> list[bool]:
+    """Which nodes stand in a kept container, or are a headline right above its text and of a higher rank."""
+    inside = {path: any(container[: len(k)] == k for k in kept) for path in {node.path for node in nodes} for container in [_container(path)]}
+    shown = [inside[node.path] for node in nodes]
+    below = 0
+    for i in range(len(nodes) - 1, -1, -1):
+        rank = next((r for r, h in enumerate(_HEADINGS) if h in nodes[i].path), len(_HEADINGS))
+        alone = not shown[i] and not nodes[i].linked and rank < below
+        shown[i] = shown[i] or alone
+        if nodes[i].text.strip() and not alone:
+            below = rank if shown[i] else 0
+    return shown
+
+
 def _container(path: tuple[str, ...]) -> tuple[str, ...]:
     """An article or main part as a whole, else what stands above running text."""
     for whole in ("article", "main"):

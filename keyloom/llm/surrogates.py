@@ -9,6 +9,7 @@ phone number with other spaces or an address in capitals keeps its surrogate.
 from __future__ import annotations
 
 import hmac
+import ipaddress
 import re
 import unicodedata
 from collections.abc import Callable, Iterator, Sequence
@@ -59,6 +60,8 @@ _NAME = rf"{_CAPITAL}[^\W\d_]{_LETTER}+(?:-{_LETTER}+)?"
 _PATTERNS = {
     "email": r"[A-Za-z0-9](?:[\w.%+-]*[\w%+-])?@(?:[A-Za-z0-9](?:[A-Za-z0-9-]*[A-Za-z0-9])?\.)+[A-Za-z]{2,}",
     "secret": r"(?i:\b(?:token|secret|password|passwd|api[_-]?key|access[_-]?key)\b\s*[:=]\s*)(?P<quote>[\"']?)(?P<value>(?=[A-Za-z+/_-]*\d)[A-Za-z0-9+/_-]{8,})(?P=quote)",
+    "iban": r"\b(?=[A-Z]{2}\d\d(?:[ A-Z]{0,6}\d){8})[A-Z]{2}\d\d(?: ?[A-Z\d]{4}){2,7}(?: ?[A-Z\d]{1,3})?\b",
+    "ipv6": r"(?<![\w:.])(?=[0-9A-Fa-f]{3,4}:)(?=(?:[0-9A-Fa-f]*:){2,7}[0-9A-Fa-f]+(?![\w:]))(?:(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}|(?:[0-9A-Fa-f]{1,4}:){1,6}(?::[0-9A-Fa-f]{1,4}){1,6})(?![\w:])",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)",
     "card": r"(?<![\d.-])(?:\d{13,19}|\d{4}(?:[ -]\d{4}){2}[ -]\d{1,7})(?![\d-])",
     "ssn": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
@@ -150,7 +153,7 @@ class Surrogates:
 
     def _email(self, identity: str) -> str:
         name, _, domain = identity.partition("@")
-        reserved = re.search(r"(?:^|\.)example(?:\.(?:com|net|org))?$", domain)
+        reserved = re.search(r"(?:^|\.)example\.(?:com|net|org)$", domain)
         own, ending = (domain[: reserved.start()], domain[reserved.start() :]) if reserved else (domain, ".example")
         return self.spelled(f"{name}@{own}", f"email{len(name)}{ending}") + ending
 
@@ -158,6 +161,15 @@ class Surrogates:
         number = self.permuted(int.from_bytes(bytes(map(int, identity.split(".")))), 1 << 32, "ip")
         return ".".join(map(str, number.to_bytes(4)))
 
+    def _ipv6(self, identity: str) -> str:
+        return str(ipaddress.IPv6Address(self.permuted(int(ipaddress.IPv6Address(identity)), 1 << 128, "ipv6")))
+
+    def _iban(self, identity: str) -> str:
+        """Country and what the check digits are off by stay."""
+        country, given, body = identity[:2], int(identity[2:4]), identity[4:]
+        moved = self.spelled(body, f"iban{country}")
+        return f"{country}{(given - _iban_check(country, body) + _iban_check(country, moved)) % 100:02}{moved}"
+
     def _card(self, identity: str) -> str:
         """What the check digit is off by stays, so valid numbers stay valid."""
         body = self.spelled(identity[:-1], "card")
@@ -196,16 +208,61 @@ def _check_digit(digits: str) -> int:
     return -total % 10
 
 
+def _iban_check(country: str, body: str) -> int:
+    """The two digits that make an account number valid."""
+    return 98 - int("".join(str(int(x, 36)) for x in body + country) + "00") % 97
+
+
 def _written_like(value: str, surrogate: str, of: Callable[[str], bool]) -> str:
     """Put the signs of ``surrogate`` where ``of`` holds in ``value``, in the case found there."""
     signs = iter(surrogate)
     return "".join((x.upper() if y.isupper() else x) if of(y) and (x := next(signs, "")) else "" if of(y) else y for y in value)
 
 
-def entities(text: str, surrogates: Surrogates) -> Iterator[Entity]:
-    """Entities from left to right; where types compete, the earlier one in the list of patterns wins."""
-    if not surrogates.signs.search(text):
+def _is_unspaced(word: str) -> bool:
+    """Whether names of this script may stand right next to other letters."""
+    return "\u0e00" <= word[0] <= "\u0eff" or "\u3040" <= word[0] <= "\ud7ff"
+
+
+def _mentions(text: str, found: list[Entity]) -> Iterator[Entity]:
+    """Further places of the parts of found names, with the matching parts of their surrogates.
+
+    A part that the text also has in lower case is an everyday word and stays.
+    """
+    parts: dict[str, str] = {}
+    for entity in found:
+        if entity.kind == "person":
+            for old, new in zip(text[entity.start : entity.end].split(), entity.surrogate.split(), strict=False):
+                pairs = [(old, new), *(zip(old.split("-"), new.split("-"), strict=True) if old.count("-") == new.count("-") else ())]
+                for a, b in pairs:
+                    parts.setdefault(a, b)
+                    parts.setdefault(a.upper(), b.upper())
+    if not parts:
         return
+    everyday = {x for x in re.findall(r"[^\W\d_]+", text) if x.islower()}
+    parts = {a: b for a, b in parts.items() if len(a) > 1 and a.lower() not in everyday}
+    spaced, unspaced = [x for x in parts if not _is_unspaced(x)], [x for x in parts if _is_unspaced(x)]
+    forms = [rf"(?<!{_LETTER}){_one_of(spaced)}(?!{_LETTER})"] * bool(spaced) + [_one_of(unspaced)] * bool(unspaced)
+    if forms:
+        search, at = re.compile("|".join(forms)), 0
+        for start, end in [*((x.start, x.end) for x in found), (len(text), len(text))]:
+            for more in search.finditer(text, at, start):
+                yield Entity("person", *more.span(), f"person {unicodedata.normalize('NFC', more[0]).lower()}", parts[more[0]])
+            at = end
+
+
+def entities(text: str, surrogates: Surrogates) -> list[Entity]:
+    """Entities from left to right; where types compete, the earlier one in the list of patterns wins.
+
+    Once a name is found, its parts are replaced wherever they stand in the text.
+    """
+    if not surrogates.signs.search(text):
+        return []
+    found = list(_patterned(text, surrogates))
+    return sorted([*found, *_mentions(text, found)], key=lambda x: x.start)
+
+
+def _patterned(text: str, surrogates: Surrogates) -> Iterator[Entity]:
     for found in surrogates.search.finditer(text):
         kind = found.lastgroup
         part = {"secret": "value", "person": "titled" if found["titled"] else "named"}.get(kind, kind)
@@ -214,6 +271,13 @@ def entities(text: str, surrogates: Surrogates) -> Iterator[Entity]:
             identity = value.lower() if kind == "email" else ".".join(str(int(x)) for x in value.split("."))
             new = surrogates.of(kind, identity)
             new = new.upper() if value.isupper() and kind == "email" else new
+        elif kind == "ipv6":
+            identity = ipaddress.IPv6Address(value).compressed
+            new = surrogates.of(kind, identity)
+            new = new.upper() if value.isupper() else new
+        elif kind == "iban":
+            identity = value.replace(" ", "").lower()
+            new = _written_like(value, surrogates.of(kind, identity), str.isalnum)
         elif kind in ("card", "ssn", "phone"):
             digits = "".join(x for x in value if x in _DIGITS)
             code = re.match(r"\+(\d{1,3}?)(?=[ .(-])", value) if kind == "phone" else None
@@ -231,7 +295,8 @@ def replace_personal_data(docs: DataFrame, *, key: bytes, text: str = "text", fo
 
     ``found`` names a column to add, or to replace, with the type, the place in the old text and the
     surrogate of each entity. Names are found after a title or if they start with one of
-    ``first_names``, which come in groups that replace each other.
+    ``first_names``, which come in groups that replace each other; then their parts are found
+    wherever they stand in that text.
     """
     names = [x for x in docs.columns if x != found]
     listed = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("surrogate", pa.string())]))
@@ -241,7 +306,7 @@ def replace_personal_data(docs: DataFrame, *, key: bytes, text: str = "text", fo
         for batch in pieces(batches, text):
             at, texts, lists = names.index(text), [], []
             for old in batch.column(at).to_pylist():
-                own = list(entities(old, surrogates)) if old else []
+                own = entities(old, surrogates) if old else []
                 texts.append(_replaced(old, own))
                 lists.append([{"kind": x.kind, "start": x.start, "end": x.end, "surrogate": x.surrogate} for x in own])
             columns = [*batch.columns[:at], pa.array(texts, pa.string()), *batch.columns[at + 1 :]]

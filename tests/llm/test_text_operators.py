@@ -160,6 +160,35 @@ def test_names_of_all_scripts_are_found_and_changed():
     assert len({Surrogates(b"k").spelled(x, "last") for x in short}) == len(short)
 
 
+def test_parts_of_found_names_go_too(spark):
+    # Made-up people.
+    text = "William Turner left. Turner said that William was tired; TURNER's car, not Turnerfield. Dr. Anne-Marie Brown has brown hair. Marie! Dr. \u738b\u5c0f\u660e\u3002\u738b\u5c0f\u660e\u8bf4"
+    keyed = Surrogates(b"k")
+    found = entities(text, keyed)
+    assert [text[x.start : x.end] for x in found] == ["William Turner", "Turner", "William", "TURNER", "Anne-Marie Brown", "Marie", "王小明", "王小明"]
+    first, last = found[0].surrogate.split()
+    assert [x.surrogate for x in found[1:4]] == [last, first, last.upper()]
+    new = replace_personal_data(spark.createDataFrame([(text,)], "text string"), key=b"k").first().text
+    assert not re.search(r"William|Turner\b|TURNER|\u738b\u5c0f\u660e", new) and "Turnerfield" in new and "brown hair" in new
+
+
+def test_addresses_and_accounts_stay_distinct_and_valid():
+    # Made-up addresses and accounts.
+    keyed = Surrogates(b"k")
+    mails = ["a@foo.org", "a@foo.org.example", "a@foo.org.example.com", "a@foo.org.example.example"]
+    assert len({entities(x, keyed)[0].surrogate for x in mails}) == len(mails)
+    for value in ("GB29 NWBK 6016 1331 9268 19", "DE89370400440532013000", "NO9386011117947"):
+        (found,) = entities(f"To {value}.", keyed)
+        new = found.surrogate.replace(" ", "")
+        assert found.kind == "iban" and found.surrogate != value and len(found.surrogate) == len(value) and new[:2] == value[:2]
+        assert int("".join(str(int(x, 36)) for x in new[4:] + new[:4])) % 97 == 1
+    for value in ("2001:db8::ff00:42:8329", "fe80::1", "2001:0DB8:0000:0000:0000:FF00:0042:8329"):
+        (found,) = entities(f"host {value}, up", keyed)
+        assert found.kind == "ipv6" and ":" in found.surrogate
+    assert entities("host 2001:db8::1", keyed)[0].surrogate == entities("host 2001:0db8:0:0:0:0:0:1", keyed)[0].surrogate
+    assert not entities("At 12:34:56 std::vector a[1::2] ab::cd 1:2:3", keyed)
+
+
 def test_permutation_is_one_to_one():
     keyed = Surrogates(b"k")
     for size in (2, 7, 100, 1000):
@@ -206,6 +235,26 @@ def test_wrappers_with_the_text_of_a_page_stay():
     assert main_text(f"<body><div class=ad>{'Buy this, and that. ' * 30}</div><div>{text}</div>") == want
 
 
+def test_all_main_text_stays():
+    text = "<p>A paragraph, long enough. It goes on, and on.</p>" * 9
+    want = " ".join(["A paragraph, long enough. It goes on, and on."] * 9)
+    assert main_text(f"<body><h1>Head<b> </b>line</h1><div>{text}</div></body>") == f"Head line {want}"
+    assert main_text(f"<body><h1>Site</h1><article><h1>Title</h1>{text}</article></body>") == f"Title {want}"
+    assert main_text(f"<body><h1><a href='/'>Site</a></h1><div>{text}</div></body>") == want
+    assert main_text(f"<body><div>{text}</div><section><h2>End</h2><p>Short, then.</p></section><div>&copy; me</div></body>").startswith(f"{want} End Short, then.")
+    assert main_text(f"<main><article>{text}</article></main><article><p>Short, then.</p></article>") == f"{want} Short, then."
+    named = '<h2 class="section-header">Part</h2><table><tr><th class="header">Key<td>1</table><p class="related-work">Others did so.</p>'
+    assert main_text(f"<article>{text}{named}<p class=advert>Buy.</p></article>") == f"{want} Part Key 1 Others did so."
+
+
+def test_hidden_text_goes():
+    text = "A paragraph, long enough. It goes on, and on."
+    for hidden in ("<span hidden>no <span>not</span> this</span>", '<a style="color: red; display:none" href="/">no</a>', "<b hidden=''>no<i>no</i>"):
+        assert main_text(f"<article><p>{text}{hidden}</p><p>So.</p></article>") == f"{text} So."
+    for shown in ('<span title="a hidden gem">yes</span>', '<span data-x="display:none">yes</span>', "<i class=x>yes</i>"):
+        assert main_text(f"<article><p>{text} {shown}</p><div title='the hidden one'>So.</div></article>") == f"{text} yes So."
+
+
 def test_urls(spark):
     urls = ["http://a.Example.NET/en/1?x", "https://example.net/en", "http://b.net/", "http://b.net", "http://example.com/de/x#y", "http://x.org/fr/", "no url", None, "http://spam-farm.example.com/fr/3", "HTTP://u://v?w"]
     examples = spark.createDataFrame([("http://spam-links.example.com/buy", 1), ("http://spam.example.org/x", 1), ("http://news.example.com/fr/3", 0), ("http://b.example.org/en/4", 0)], "url string, label int")

@@ -12,6 +12,8 @@ from __future__ import annotations
 
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import reduce
+from itertools import chain
 from typing import Any
 
 import numpy as np
@@ -25,6 +27,8 @@ from pyspark.sql.types import StructType
 ROWS_PER_BATCH = 20_000
 #: Keys that a task holds before it hands on their partial accumulators.
 KEYS_HELD = 100_000
+#: Most tasks whose accumulators meet in the last one of a reducer.
+MERGE_TASKS = 16
 
 
 def _schema(schema: StructType | str) -> StructType:
@@ -109,10 +113,11 @@ def reduce_custom(df: DataFrame, column: str, reducer: Callable[[Any, Any], Any]
                   identity: Any, result_type: str = "bigint", out: str = "result") -> DataFrame:
     """Reduce all rows with a user associative, commutative reducer.
 
-    Nulls are left out.  Each task reduces its rows to one partial; the
-    partials (one per task, plus the identity, so empty input gives the
-    identity) are reduced in one small final task.  A NumPy ufunc such as
-    ``np.add`` runs vectorised.
+    Nulls are left out and empty input gives the identity.  Each task reduces
+    its rows to one partial.  Partials are merged in a tree: first in as many
+    tasks as their size asks for, then in at most ``MERGE_TASKS``, and one
+    task merges what those leave.  A NumPy ufunc such as ``np.add`` runs
+    vectorised.
     """
     out_schema = _schema(f"{out} {result_type}")
     arrow = to_arrow_schema(out_schema)
@@ -132,14 +137,20 @@ def reduce_custom(df: DataFrame, column: str, reducer: Callable[[Any, Any], Any]
         if seen:
             yield pa.RecordBatch.from_pydict({"acc": [pickle.dumps(acc)]})
 
+    def merged(batches: Iterator[pa.RecordBatch]) -> Any:
+        # One accumulator is unpacked at a time.
+        return reduce(reducer, (pickle.loads(blob.as_buffer()) for batch in batches for blob in batch.column("acc")), identity)
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if (first := next(batches, None)) is not None:
+            yield pa.RecordBatch.from_pydict({"acc": [pickle.dumps(merged(chain([first], batches)))]})
+
     def final(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        acc = identity
-        for batch in batches:
-            for blob in batch.column(0).to_pylist():
-                acc = reducer(acc, pickle.loads(blob))
-        yield _batch([(acc,)], arrow)
+        yield _batch([(merged(batches),)], arrow)
 
     partials = df.select(column).mapInArrow(partial, "acc binary")
+    for number in (F.spark_partition_id(), F.spark_partition_id() % MERGE_TASKS):
+        partials = partials.withColumn("task", number).repartition("task").mapInArrow(merge, "acc binary")
     seed = df.sparkSession.range(1).select(F.lit(pickle.dumps(identity)).alias("acc"))
     return partials.unionByName(seed).repartition(1).mapInArrow(final, out_schema)
 

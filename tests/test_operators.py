@@ -172,6 +172,13 @@ def test_reduce_custom_python_and_ufunc(spark):
     assert reduce_custom(df.where("v > 5000"), "v", np.add, 0).first()["result"] == 0
 
 
+def test_reduce_custom_merges_large_partials_in_a_tree(spark):
+    df = spark.range(0, 4000, 1, 40).selectExpr("id % 1000 AS v")
+    distinct = reduce_custom(df.selectExpr("array(v) AS v"), "v", lambda a, b: sorted({*a, *b}), [], "array<bigint>")
+    assert distinct.first().result == list(range(1000))
+    assert distinct._jdf.queryExecution().executedPlan().toString().count("MapInArrow") == 4
+
+
 def test_flat_map_and_tags(spark):
     df = spark.createDataFrame([(1, "a b"), (2, ""), (3, "c")], "id bigint, s string")
     out = flat_map(df, lambda r: [(r["id"], t) for t in r["s"].split()], "id bigint, tok string")

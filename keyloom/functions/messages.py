@@ -49,8 +49,13 @@ def cleaned(value: Column) -> Column:
     The shortest piece ends where the text first recurs in its own double.
     """
     bare = F.regexp_replace(value, r"^[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+\z", "")
-    piece = F.call_function("locate", bare, F.concat(bare, bare), F.lit(2)) - 1
-    return F.when(F.length(bare) == 0, None).when(F.length(bare) >= 10 * piece, F.left(bare, piece)).otherwise(bare)
+
+    def shortest(text: Column) -> Column:
+        piece = F.call_function("locate", text, F.concat(text, text), F.lit(2)) - 1
+        return F.when(F.length(text) == 0, None).when(F.length(text) >= 10 * piece, F.left(text, piece)).otherwise(text)
+
+    # Inside an array's function the trimmed text is worked out once.
+    return F.transform(F.array(bare), shortest)[0]
 
 
 def decode_payloads(df: DataFrame, payload: str = "payload") -> DataFrame:

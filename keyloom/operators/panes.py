@@ -18,6 +18,10 @@ pairs, split into time blocks of ``BLOCK_PANES`` pane lengths:
 
 The assignment is then joined back to the rows on (key, time).  The result
 equals a plain sequential cut (tests check this against one).
+
+All joins here sort and merge.  Spark guesses the size of decoded rows from
+the compressed files, so it would take large tables for small ones, collect
+them and send them to every task.
 """
 
 from __future__ import annotations
@@ -189,7 +193,7 @@ def _assign_starts(times: DataFrame, delay_us: int, block_panes: int) -> DataFra
                              f"k {key_type}, b bigint, entry bigint, inherited bigint"))
     # A join keeps no row order (and may become a broadcast join at run
     # time), so the (key, block) runs are re-sorted within their partitions.
-    located = (blocked.join(resolved, ["k", "b"]).select("k", "b", "t", "entry", "inherited")
+    located = (blocked.join(resolved.hint("merge"), ["k", "b"]).select("k", "b", "t", "entry", "inherited")
                .sortWithinPartitions("k", "b", "t"))
     return located.mapInPandas(lambda it: _cut_blocks(it, delay_us),
                                f"k {key_type}, t bigint, s bigint, n bigint")
@@ -205,7 +209,7 @@ def pane_starts(df: DataFrame, key: str, ts: str, delay_seconds: float,
     delay_us = int(round(delay_seconds * MICROS_PER_SECOND))
     rows = _blocked(df, key, ts, delay_us, block_panes, F.struct("*").alias("row"))
     cut = _assign_starts(rows, delay_us, block_panes).select("k", "t", "s")
-    return rows.join(cut, ["k", "t"]).select("row.*", F.timestamp_micros("s").alias(out))
+    return rows.join(cut.hint("merge"), ["k", "t"]).select("row.*", F.timestamp_micros("s").alias(out))
 
 
 def timed_panes(df: DataFrame, key: str, ts: str, delay_seconds: float,
@@ -227,7 +231,7 @@ def timed_panes(df: DataFrame, key: str, ts: str, delay_seconds: float,
     collect = F.collect_set if distinct_by else F.collect_list
     rows = _blocked(df, key, ts, delay_us, block_panes, member.alias("member"))
     per_time = rows.groupBy("k", "b", "t").agg(collect("member").alias("bag")).where(F.size("bag") > 0)
-    placed = per_time.join(_assign_starts(per_time, delay_us, block_panes), ["k", "t"])
+    placed = per_time.join(_assign_starts(per_time, delay_us, block_panes).hint("merge"), ["k", "t"])
     merged = placed.groupBy("k", "s").agg(F.flatten(F.collect_list("bag")).alias("bag"))
     bags = []
     for name in values:

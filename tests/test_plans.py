@@ -85,3 +85,10 @@ def test_panes_read_their_input_once(spark, tables, report):
     panes = report(spark, tables)
     panes.collect()
     assert _plan(panes).split("== Initial Plan ==")[0].count("FileScan") == 1
+
+
+@pytest.mark.parametrize("report", [ticks.tick_timed_panes, transactions.transaction_digest_replay, transactions.digest_pane_counts])
+def test_panes_never_collect_rows_to_send_them_to_all_tasks(spark, tables, report):
+    panes = report(spark, tables)
+    panes.collect()
+    assert "Broadcast" not in _plan(panes)

@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import mmap
 import tempfile
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import groupby
 from typing import NamedTuple
 
@@ -188,6 +188,44 @@ def _log_probabilities(block: Block, pair_at: np.ndarray, triple_at: np.ndarray,
     return np.log10(alone), np.log10(best)
 
 
+def _questions(content: bytes, common: pa.Array, ranges: int) -> Iterator[tuple[int, bytes]]:
+    """The sequences of a block that each range is asked about. Nothing of the block is held afterwards."""
+    block, learned = _opened(content, common)
+    counts = block.counts(learned)[0]
+    del block, learned
+    for at, used, part in cut(counts, ranges_of(counts, ranges), ranges):
+        yield at, pack_counts(part, used[used < len(common)])
+
+
+def _received(counts: Counts, answers: Iterable[bytes], ranges: int) -> dict[str, np.ndarray]:
+    """The answers of all ranges, in the order of the words, pairs and triples of ``counts``."""
+    dealt, found, got = ranges_of(counts, ranges), [unpack(a) for a in answers], {}
+    for name, order in (("one", np.argsort(dealt.word, kind="stable")), ("two", dealt.pair_order), ("three", dealt.triple_order)):
+        got[name] = np.empty(len(order), np.int64)
+        got[name][order] = np.concatenate([f.pop(name) for f in found])
+    return got
+
+
+class Scores(NamedTuple):
+    """Figures of the documents of a block."""
+
+    tokens: np.ndarray
+    known: np.ndarray
+    base: np.ndarray
+    score: np.ndarray
+
+
+def _block_scores(content: bytes, answers: Iterable[bytes], size: int, common: pa.Array, ranges: int, outcomes: float, prior: float) -> Scores:
+    """Scores the ``size`` documents of a block. Only the scores are held afterwards, so a task holds one block at a time."""
+    block = _opened(content, common)[0]
+    counts, pair_at, triple_at = block.counts()
+    got = _received(counts, answers, ranges)
+    del counts
+    base, best = _log_probabilities(block, pair_at, triple_at, **got, outcomes=outcomes, prior=prior)
+    known = np.bincount(block.text, got["one"][block.ids] > 0, size).astype(np.int64)
+    return Scores(np.bincount(block.text, minlength=size), known, np.bincount(block.text, base, size), np.bincount(block.text, best, size))
+
+
 def _common_words(rows: DataFrame, texts: int = 1000, most: int = 50_000) -> pa.Array:
     """Frequent words of the first ``texts`` rows, which all tasks get, so that these words need not be sent about.
 
@@ -224,10 +262,7 @@ def score_texts(docs: DataFrame, *, learn: Column, carry: Sequence[str] = ("doc_
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, content in arrow_rows(batches):
-            block, learned = _opened(content, common)
-            counts = block.counts(learned)[0]
-            for at, used, part in cut(counts, ranges_of(counts, ranges), ranges):
-                packed = pack_counts(part, used[used < len(common)])
+            for at, packed in _questions(content, common, ranges):
                 yield pa.RecordBatch.from_arrays([pa.array([at], pa.int32()), pa.array([number], pa.int64()), pa.array([packed], pa.binary())], names=["at", "block", "part"])
 
     def reply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -256,19 +291,10 @@ def score_texts(docs: DataFrame, *, learn: Column, carry: Sequence[str] = ("doc_
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
-                block, _ = _opened(batch.column("content")[i].as_py(), common)
-                counts, pair_at, triple_at = block.counts()
-                dealt = ranges_of(counts, ranges)
-                found = [unpack(a["answer"]) for a in batch.column("answers")[i].as_py()]
-                got = {}
-                for name, order in (("one", np.argsort(dealt.word, kind="stable")), ("two", dealt.pair_order), ("three", dealt.triple_order)):
-                    got[name] = np.empty(len(order), np.int64)
-                    got[name][order] = np.concatenate([f[name] for f in found])
-                base, best = _log_probabilities(block, pair_at, triple_at, **got, outcomes=outcomes, prior=prior)
                 documents = batch.column("docs")[i].values
-                size = len(documents)
-                known = np.bincount(block.text, got["one"][block.ids] > 0, size).astype(np.int64)
-                columns = [np.bincount(block.text, minlength=size), known, np.full(size, tokens), np.bincount(block.text, base, size), np.bincount(block.text, best, size)]
+                received = (a["answer"] for a in batch.column("answers")[i].as_py())
+                found = _block_scores(batch.column("content")[i].as_py(), received, len(documents), common, ranges, outcomes, prior)
+                columns = [found.tokens, found.known, np.full(len(documents), tokens), found.base, found.score]
                 yield pa.RecordBatch.from_arrays([documents, *map(pa.array, columns)], names=["carried", *_NEW])
 
     replies = answers.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("at", "answer"))).alias("answers"))

@@ -5,14 +5,17 @@ from __future__ import annotations
 import math
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from keyloom.llm.elias_fano import Ascending
-from keyloom.llm.language_model import score_texts
+from keyloom.llm.language_model import Block, _block_scores, _questions, score_texts
+from keyloom.llm.ngrams import pack
 
 
 @pytest.mark.parametrize("size, top", [(0, 1), (1, 0), (1, 5), (10, 3), (1000, 1), (1000, 10**6), (5000, 2**45), (300, 299)])
@@ -70,3 +73,24 @@ def test_nothing_to_learn_and_no_rows(spark):
     found = score_texts(docs, learn=F.col("doc_id") > 5).collect()
     assert sorted(r.n_tokens for r in found) == [2, 3] and all(r.score == r.base_score == r.train_tokens == 0 for r in found)
     assert score_texts(docs.limit(0), learn=F.lit(True)).collect() == []
+
+
+def test_a_task_holds_one_block_at_a_time():
+    none, draw = pa.array([], pa.large_string()), np.random.default_rng(5)
+    block = Block.of([pa.array([" ".join(f"w{i}" for i in draw.integers(0, 3000, 100_000))])], none)
+    counts = block.counts()[0]
+    content = pack(words=block.words, ids=block.ids, text=np.diff(block.text, prepend=0), learn=np.ones(1, np.int8))
+    answer = pack(one=counts.one, two=np.ones(len(counts.two), np.int64), three=np.ones(len(counts.three), np.int64))
+
+    def peak(blocks: int) -> int:
+        tracemalloc.start()
+        for _ in range(blocks):
+            for _ in _questions(content, none, 1):
+                pass
+            found = _block_scores(content, [answer], 1, none, 1, 1e6, 2.0)
+        most = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert found.tokens.tolist() == [100_001]
+        return most
+
+    assert peak(3) < 1.1 * peak(1)

@@ -12,6 +12,8 @@ import numpy as np
 
 
 _STEP = 1 << 16
+#: Where the ones of each byte stand, in order.
+_PLACES = np.argsort(np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little") == 0, axis=1, kind="stable")
 
 
 def _words(*packed: np.ndarray) -> np.ndarray:
@@ -35,7 +37,8 @@ class Ascending(NamedTuple):
     def of(values: np.ndarray) -> Ascending:
         size, top = len(values), int(values[-1]) if len(values) else 0
         width = max(0, (top // max(size, 1)).bit_length() - 1)
-        low = [np.packbits((values[i : i + _STEP, None] >> np.arange(width) & 1).astype(np.uint8), bitorder="little") for i in range(0, max(size, 1), _STEP)]
+        raw = values.astype("<i8").view(np.uint8).reshape(-1, 8)
+        low = [np.packbits(np.unpackbits(raw[i : i + _STEP], axis=1, count=width, bitorder="little"), bitorder="little") for i in range(0, max(size, 1), _STEP)]
         flags = np.zeros(size + (top >> width) + 1, np.uint8)
         flags[(values >> width) + np.arange(size)] = 1
         high = _words(np.packbits(flags, bitorder="little"))
@@ -47,13 +50,13 @@ class Ascending(NamedTuple):
         word = np.searchsorted(before, rank, "right") - 1
         rest, left = self.high[word] if bit else ~self.high[word], rank - before[word]
         place = word * 64
-        for half in (32, 16, 8, 4, 2, 1):
+        for half in (32, 16, 8):
             below = np.bitwise_count(rest & np.uint64((1 << half) - 1)).astype(np.int64)
             up = left >= below
             left = left - np.where(up, below, 0)
             rest = np.where(up, rest >> np.uint64(half), rest)
             place = place + np.where(up, half, 0)
-        return place
+        return place + _PLACES[(rest & np.uint64(255)).astype(np.int64), left]
 
     def _low(self, at: np.ndarray) -> np.ndarray:
         if not self.width:

@@ -23,12 +23,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from keyloom.llm.elias_fano import Ascending
-from keyloom.llm.ngrams import SHARD_BYTES, Counts, byte_kinds, count_shard, cut, pack, pack_counts, ranges_of, spell, unite, unpack, unpack_counts, word_ranges
+from keyloom.llm.ngrams import Counts, byte_kinds, count_shard, cut, pack, pack_counts, ranges_of, spell, unite, unpack, unpack_counts, word_ranges
 from keyloom.llm.words import arrow_rows, carried, pieces, unpacked
 from keyloom.session import fresh_dir
 
@@ -38,6 +39,8 @@ SPACED_BYTES = byte_kinds([0x20, *range(0x09, 0x0E)])
 END = "\n"
 #: One-byte values are steps of a twentieth of a power of ten, and 0 for what never occurs.
 STEPS = 20
+#: Texts come in pieces of up to 4 MB, so a block has up to 8 MB: a task that scores one needs 20 times that.
+BLOCK_BYTES = 6 << 20
 _NEW = ("n_tokens", "n_known", "train_tokens", "base_score", "score")
 _REPLY = (pa.int64(), pa.int32(), pa.binary(), pa.int64(), pa.int64())
 
@@ -116,15 +119,12 @@ class Trie(NamedTuple):
         take = lambda old: Ascending(old.size, old.width, next(views), next(views), next(views))
         return self._replace(**{name: Level(take(level.starts), take(level.words), next(views)) for name, level in zip(("pairs", "triples"), levels)})
 
-    def answer(self, asked: Counts, ids: np.ndarray, own: np.ndarray) -> bytes:
-        """The counts of the words ``own`` of a block and the codes of its pairs and triples, in their order.
-
-        ``ids`` has the places of its words in this trie.
-        """
-        pairs = self.pairs.find(ids[asked.first], ids[asked.second])
-        triples = self.triples.find(pairs[asked.parent], ids[asked.third])
+    def codes(self, asked: Counts) -> tuple[np.ndarray, np.ndarray]:
+        """The codes of the pairs and triples of ``asked``, whose words are those of this trie."""
+        pairs = self.pairs.find(asked.first, asked.second)
+        triples = self.triples.find(pairs[asked.parent], asked.third)
         codes = lambda level, at: np.where(at >= 0, level.codes[np.maximum(at, 0)] if len(level.codes) else 0, 0).astype(np.uint8)
-        return pack(one=self.one[ids[own]], two=codes(self.pairs, pairs), three=codes(self.triples, triples))
+        return codes(self.pairs, pairs), codes(self.triples, triples)
 
 
 class Block(NamedTuple):
@@ -136,12 +136,15 @@ class Block(NamedTuple):
 
     @staticmethod
     def of(texts: list[pa.Array], common: pa.Array) -> Block:
-        """The ``common`` words come first in the alphabet."""
+        """The ``common`` words come first in the alphabet, then the others in order, as like words compress better side by side."""
         found = [spell(x, SPACED_BYTES) for x in texts]
         coded = pa.concat_arrays([common, *(f.words for f in found), pa.array([END], pa.large_string())]).dictionary_encode()
-        ids = coded.indices.to_numpy().astype(np.int64)[len(common) :]
+        order = np.concatenate([np.arange(len(common)), len(common) + pc.sort_indices(coded.dictionary[len(common) :]).to_numpy().astype(np.int64)])
+        place = np.empty_like(order)
+        place[order] = np.arange(len(order))
+        ids = place[coded.indices.to_numpy()[len(common) :]]
         sizes = np.concatenate([np.bincount(f.text, minlength=len(x)) for f, x in zip(found, texts)])
-        return Block(coded.dictionary, np.insert(ids[:-1], np.cumsum(sizes), ids[-1]), np.repeat(np.arange(len(sizes)), sizes + 1))
+        return Block(coded.dictionary.take(pa.array(order)), np.insert(ids[:-1], np.cumsum(sizes), ids[-1]), np.repeat(np.arange(len(sizes)), sizes + 1))
 
     def counts(self, learn: np.ndarray | None = None) -> tuple[Counts, np.ndarray, np.ndarray]:
         return count_shard(self.words, self.ids, self.text, None if learn is None else learn[self.text].astype(np.float64))
@@ -168,7 +171,7 @@ def _blocks(batches: Iterator[pa.RecordBatch], common: pa.Array, block_bytes: in
         yield flush()
 
 
-def _opened(content: bytes, common: pa.Array) -> tuple[Block, np.ndarray]:
+def _opened(content: bytes | pa.Buffer, common: pa.Array) -> tuple[Block, np.ndarray]:
     found = unpack(content)
     return Block(pa.concat_arrays([common, found["words"]]), found["ids"], np.cumsum(found["text"])), found["learn"]
 
@@ -197,7 +200,7 @@ def _questions(content: bytes, common: pa.Array, ranges: int) -> Iterator[tuple[
         yield at, pack_counts(part, used[used < len(common)])
 
 
-def _received(counts: Counts, answers: Iterable[bytes], ranges: int) -> dict[str, np.ndarray]:
+def _received(counts: Counts, answers: Iterable[bytes | pa.Buffer], ranges: int) -> dict[str, np.ndarray]:
     """The answers of all ranges, in the order of the words, pairs and triples of ``counts``."""
     dealt, found, got = ranges_of(counts, ranges), [unpack(a) for a in answers], {}
     for name, order in (("one", np.argsort(dealt.word, kind="stable")), ("two", dealt.pair_order), ("three", dealt.triple_order)):
@@ -215,7 +218,7 @@ class Scores(NamedTuple):
     score: np.ndarray
 
 
-def _block_scores(content: bytes, answers: Iterable[bytes], size: int, common: pa.Array, ranges: int, outcomes: float, prior: float) -> Scores:
+def _block_scores(content: bytes | pa.Buffer, answers: Iterable[bytes | pa.Buffer], size: int, common: pa.Array, ranges: int, outcomes: float, prior: float) -> Scores:
     """Scores the ``size`` documents of a block. Only the scores are held afterwards, so a task holds one block at a time."""
     block = _opened(content, common)[0]
     counts, pair_at, triple_at = block.counts()
@@ -226,7 +229,7 @@ def _block_scores(content: bytes, answers: Iterable[bytes], size: int, common: p
     return Scores(np.bincount(block.text, minlength=size), known, np.bincount(block.text, base, size), np.bincount(block.text, best, size))
 
 
-def _common_words(rows: DataFrame, texts: int = 1000, most: int = 50_000) -> pa.Array:
+def _common_words(rows: DataFrame, texts: int = 4000, most: int = 100_000) -> pa.Array:
     """Frequent words of the first ``texts`` rows, which all tasks get, so that these words need not be sent about.
 
     Only the size of what is sent depends on the list, not the result.
@@ -236,12 +239,13 @@ def _common_words(rows: DataFrame, texts: int = 1000, most: int = 50_000) -> pa.
             found = spell(batch.column("text"), SPACED_BYTES).words.value_counts()
             yield pa.RecordBatch.from_arrays([found.field("values").cast(pa.string()), found.field("counts")], names=["word", "n"])
 
-    words = rows.select("text").limit(texts).mapInArrow(count, "word string, n long").where(F.length("word") < 30)
+    # In one partition the limit stops reading early; else every partition would send that many texts to a single task.
+    words = rows.select("text").coalesce(1).limit(texts).mapInArrow(count, "word string, n long").where(F.length("word") < 30)
     found = words.groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(most).collect()
     return pa.array([row["word"] for row in found], pa.large_string())
 
 
-def score_texts(docs: DataFrame, *, learn: Column, carry: Sequence[str] = ("doc_id",), text: str = "text", prior: float = 30.0, block_bytes: int = SHARD_BYTES) -> DataFrame:
+def score_texts(docs: DataFrame, *, learn: Column, carry: Sequence[str] = ("doc_id",), text: str = "text", prior: float = 30.0, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """The probability of every text in a model of the texts for which ``learn`` holds.
 
     Returns the ``carry`` columns, ``n_tokens`` (words and one end), ``n_known`` (tokens that the model
@@ -267,14 +271,12 @@ def score_texts(docs: DataFrame, *, learn: Column, carry: Sequence[str] = ("doc_
 
     def reply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def answers(at: int, asked: list[tuple[int, bytes]]) -> Iterator[pa.RecordBatch]:
-            parts = [unpack_counts(packed, common) for _, packed in asked]
-            counts, places = unite(parts)
+            counts, places = unite([unpack_counts(packed, common) for _, packed in asked])
             totals = [int(counts.one.sum()), int((counts.one > 0).sum())]
             mine = word_ranges(counts.words, ranges) == at
-            trie = Trie.of(counts, prior).mapped()
-            del counts
-            for (number, _), part, ids in zip(asked, parts, places):
-                answer = trie.answer(part, ids, np.flatnonzero(mine[ids]))
+            two, three = Trie.of(counts, prior).mapped().codes(counts)  # once for each sequence, however many blocks have it
+            for (number, _), place in zip(asked, places):
+                answer = pack(one=counts.one[place.words[mine[place.words]]], two=two[place.pairs], three=three[place.triples])
                 yield pa.RecordBatch.from_arrays([pa.array([x], t) for x, t in zip((number, at, answer, *totals), _REPLY)], names=["block", "at", "answer", "tokens", "words"])
                 totals = [0, 0]  # each range reports its totals once
 
@@ -292,13 +294,14 @@ def score_texts(docs: DataFrame, *, learn: Column, carry: Sequence[str] = ("doc_
         for batch in batches:
             for i in range(batch.num_rows):
                 documents = batch.column("docs")[i].values
-                received = (a["answer"] for a in batch.column("answers")[i].as_py())
-                found = _block_scores(batch.column("content")[i].as_py(), received, len(documents), common, ranges, outcomes, prior)
+                received = (a.as_buffer() for a in batch.column("answers")[i].values.field("answer"))
+                found = _block_scores(batch.column("content")[i].as_buffer(), received, len(documents), common, ranges, outcomes, prior)
                 columns = [found.tokens, found.known, np.full(len(documents), tokens), found.base, found.score]
                 yield pa.RecordBatch.from_arrays([documents, *map(pa.array, columns)], names=["carried", *_NEW])
 
-    replies = answers.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("at", "answer"))).alias("answers"))
-    scored = blocks.join(replies, "block").select("docs", "content", "answers")
+    # Blocks are large rows, and a task gets all of its rows at once: so they are dealt to as many tasks as there are ranges.
+    replies = answers.repartition(ranges, "block").groupBy("block").agg(F.sort_array(F.collect_list(F.struct("at", "answer"))).alias("answers"))
+    scored = blocks.repartition(ranges, "block").join(replies, "block").select("docs", "content", "answers")
     schema = StructType().add("carried", kind)
     for name in _NEW:
         schema = schema.add(name, "double" if name.endswith("score") else "long")

@@ -104,8 +104,16 @@ def count_shard(words: pa.Array, ids: np.ndarray, piece: np.ndarray, weight: np.
     return counts, pair_of, triple_of
 
 
-def unite(parts: list[Counts]) -> tuple[Counts, list[np.ndarray]]:
-    """One automaton of all sequences of ``parts``, their counts added up, and the places of the words of each part in it."""
+class Places(NamedTuple):
+    """Where the words, pairs and triples of an automaton stand in another."""
+
+    words: np.ndarray
+    pairs: np.ndarray
+    triples: np.ndarray
+
+
+def unite(parts: list[Counts]) -> tuple[Counts, list[Places]]:
+    """One automaton of all sequences of ``parts``, their counts added up, and the places of each part in it."""
     coded = pa.concat_arrays([p.words for p in parts]).dictionary_encode()
     ids = coded.indices.to_numpy().astype(np.int64)
     cuts = np.cumsum([0, *(len(p.words) for p in parts)])
@@ -113,9 +121,10 @@ def unite(parts: list[Counts]) -> tuple[Counts, list[np.ndarray]]:
     pairs = np.cumsum([0, *(len(p.first) for p in parts)])
     joined = lambda columns: np.concatenate(list(columns))
     one = np.bincount(ids, joined(p.one for p in parts), len(coded.dictionary)).astype(np.int64)
-    counts = automaton(coded.dictionary, one, joined(i[p.first] for i, p in zip(own, parts)), joined(i[p.second] for i, p in zip(own, parts)), joined(p.two for p in parts),
-                       joined(p.parent + a for a, p in zip(pairs, parts)), joined(i[p.third] for i, p in zip(own, parts)), joined(p.three for p in parts))[0]
-    return counts, own
+    counts, pair_at, triple_at = automaton(coded.dictionary, one, joined(i[p.first] for i, p in zip(own, parts)), joined(i[p.second] for i, p in zip(own, parts)), joined(p.two for p in parts),
+                       joined(p.parent + a for a, p in zip(pairs, parts)), joined(i[p.third] for i, p in zip(own, parts)), joined(p.three for p in parts))
+    triples = np.cumsum([0, *(len(p.third) for p in parts)])
+    return counts, [Places(i, pair_at[a:b], triple_at[c:d]) for i, a, b, c, d in zip(own, pairs, pairs[1:], triples, triples[1:])]
 
 
 def _word_hashes(words: pa.Array) -> np.ndarray:
@@ -143,7 +152,8 @@ def word_ranges(words: pa.Array, ranges: int) -> np.ndarray:
 
 
 def _place(hashes: np.ndarray, ranges: int) -> np.ndarray:
-    return ((hashes >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)).astype(np.int64)
+    """Small numbers where they do, as NumPy sorts these much faster."""
+    return ((hashes >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)).astype(np.min_scalar_type(ranges))
 
 
 def ranges_of(counts: Counts, ranges: int) -> Ranges:
@@ -185,21 +195,44 @@ _OPTIONS = pa.ipc.IpcWriteOptions(compression="zstd")
 
 
 def pack(**arrays: pa.Array | np.ndarray) -> bytes:
-    """Arrays as compressed bytes; whole numbers from 0 on take as little room as their largest needs."""
-    columns = [x if isinstance(x, pa.Array) else pa.array(x.astype(np.min_scalar_type(int(x.max(initial=0))))) for x in arrays.values()]
-    lists = [pa.LargeListArray.from_arrays(pa.array([0, len(c)], pa.int64()), c) for c in columns]
-    batch = pa.RecordBatch.from_arrays(lists, names=list(arrays))
+    """Texts and whole numbers from 0 on as compressed bytes.
+
+    Texts become their bytes and their lengths. Numbers take as many bytes as their largest needs; the
+    first bytes of all of them come first, then the second ones, as alike bytes compress better.
+    """
+    numbers, columns, widths = {}, [], {}
+    for name, x in arrays.items():
+        if isinstance(x, pa.Array):
+            numbers[f"{name} bytes"], offsets = text_bytes(x) if len(x) else (np.zeros(0, np.uint8), np.zeros(1, np.int64))
+            x = np.diff(offsets)
+        numbers[name] = x
+    for name, x in numbers.items():
+        x = x.astype(np.min_scalar_type(int(x.max(initial=0))))
+        widths[name] = str(x.itemsize)
+        column = pa.array(x.view(np.uint8).reshape(-1, x.itemsize).T.ravel())
+        columns.append(pa.LargeListArray.from_arrays(pa.array([0, len(column)], pa.int64()), column))
+    batch = pa.RecordBatch.from_arrays(columns, names=list(numbers)).replace_schema_metadata(widths)
     sink = pa.BufferOutputStream()
     with pa.ipc.new_stream(sink, batch.schema, options=_OPTIONS) as out:
         out.write_batch(batch)
     return sink.getvalue().to_pybytes()
 
 
-def unpack(packed: bytes) -> dict[str, pa.Array | np.ndarray]:
+def unpack(packed: bytes | pa.Buffer) -> dict[str, pa.Array | np.ndarray]:
     """The arrays of :func:`pack`: texts as they were, numbers with 64 bits."""
     batch = pa.ipc.open_stream(packed).read_next_batch()
-    values = {name: column.values for name, column in zip(batch.schema.names, batch.columns)}
-    return {k: v.to_numpy().astype(np.int64) if pa.types.is_integer(v.type) else v for k, v in values.items()}
+    found, raw = {}, None
+    for name, column in zip(batch.schema.names, batch.columns):
+        width = int(batch.schema.metadata[name.encode()])
+        values = np.ascontiguousarray(column.values.to_numpy().reshape(width, -1).T).view(f"u{width}").ravel()
+        if name.endswith(" bytes"):
+            raw = values
+            continue
+        found[name] = values.astype(np.int64)
+        if raw is not None:
+            offsets = np.concatenate([[0], np.cumsum(found[name])])
+            found[name], raw = pa.Array.from_buffers(pa.large_string(), len(values), [None, pa.py_buffer(offsets), pa.py_buffer(raw)]), None
+    return found
 
 
 def pack_counts(counts: Counts, known: np.ndarray | None = None) -> bytes:

@@ -14,8 +14,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from keyloom.llm.elias_fano import Ascending
-from keyloom.llm.language_model import Block, _block_scores, _questions, score_texts
-from keyloom.llm.ngrams import pack
+from keyloom.llm.language_model import Block, _block_scores, _blocks, _opened, _questions, score_texts
+from keyloom.llm.ngrams import pack, unpack
 
 
 @pytest.mark.parametrize("size, top", [(0, 1), (1, 0), (1, 5), (10, 3), (1000, 1), (1000, 10**6), (5000, 2**45), (300, 299)])
@@ -94,3 +94,33 @@ def test_a_task_holds_one_block_at_a_time():
         return most
 
     assert peak(3) < 1.1 * peak(1)
+
+
+def test_scoring_a_block_takes_little_memory():
+    none, draw = pa.array([], pa.large_string()), np.random.default_rng(6)
+    words = np.array([f"w{i}" for i in range(30_000)])  # made up for the test
+    texts = pa.array([" ".join(words[draw.integers(0, len(words), 50_000)]) for _ in range(45)])
+    rows = pa.RecordBatch.from_arrays([pa.array(range(45)), texts, pa.array([True] * 45)], names=["carried", "text", "learn"])
+    tokens = 0
+    for block in _blocks(iter([rows]), none, score_texts.__kwdefaults__["block_bytes"]):
+        size, content = len(block.column("docs")[0].values), block.column("content")[0].as_py()
+        counts = _opened(content, none)[0].counts()[0]
+        answer = pack(one=counts.one, two=np.ones(len(counts.two), np.int64), three=np.ones(len(counts.three), np.int64))
+        del counts
+        tracemalloc.start()
+        tokens += int(_block_scores(content, [answer], size, none, 1, 1e6, 2.0).tokens.sum())
+        most = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert most < 200e6
+    assert tokens == 45 * 50_001
+
+
+def test_packed_arrays_are_small_and_come_back():
+    ids = np.random.default_rng(7).zipf(1.3, 100_000) % 60_000
+    texts = pa.array(["é", "", "\n", "a\x00b"] * 10, pa.large_string())
+    packed = pack(none=pa.array([], pa.large_string()), texts=texts[1:], ids=ids, empty=np.zeros(0, np.int64), large=np.array([0, 2**40]))
+    found = unpack(packed)
+    assert list(found) == ["none", "texts", "ids", "empty", "large"] and found["none"].to_pylist() == []
+    assert found["texts"].equals(texts[1:]) and (found["ids"] == ids).all() and len(found["empty"]) == 0 and found["large"].tolist() == [0, 2**40]
+    whole = pa.Codec("zstd").compress(ids.astype(np.uint16).tobytes())
+    assert len(packed) < 0.95 * len(whole)

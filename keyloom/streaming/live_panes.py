@@ -66,7 +66,7 @@ class LivePanes:
         marks, waiting = state["marks"], state["waiting"]
         new = batch.select(key, F.col(self.ts).alias("t"), now.alias("seen"), *[F.col(c).alias(n) for n, c in self.values.items()]) \
             .where(F.col(key).isNotNull() & F.col("t").isNotNull()).persist()
-        placed = None
+        placed = over = None
         try:
             if new.isEmpty() and not (self.on_clock and not waiting.isEmpty()):
                 return
@@ -77,12 +77,13 @@ class LivePanes:
                 on_time = known.where("fired_until is null or t >= fired_until").drop("fired_until")
             marks = marks.unionByName(new.groupBy(key).agg(F.max("t").alias("latest")), allowMissingColumns=True) \
                 .groupBy(key).agg(F.max("latest").alias("latest"), F.max("fired_until").alias("fired_until"))
-            placed = pane_starts(waiting.unionByName(on_time), key, "t", self.delay_seconds).persist()
+            # Elements and due panes are both dealt by pane, so firing some and keeping the rest moves no element again.
+            placed = pane_starts(waiting.unionByName(on_time), key, "t", self.delay_seconds).repartition(key, "pane_start").persist()
             starts = placed.groupBy(key, "pane_start").agg(F.min("seen").alias("seen")).join(marks.select(key, "latest"), key)
             due = F.col("latest") >= self._end() + F.lit(self.lateness)
             if self.on_clock:
                 due = due | (now >= F.timestamp_micros(F.unix_micros("seen") + self._delay_us()))
-            over = starts.where(due).select(key, "pane_start")
+            over = starts.where(due).select(key, "pane_start").repartition(key, "pane_start").persist()
             fired = placed.join(over, [key, "pane_start"])
             if late is not None and not late.isEmpty():
                 fired = fired.unionByName(self._in_fired_panes(late, batch_id))
@@ -95,9 +96,9 @@ class LivePanes:
             waiting = placed.join(over, [key, "pane_start"], "left_anti").drop("pane_start")
             self.state.write(spark, batch_id, waiting=waiting, marks=marks)
         finally:
-            new.unpersist()
-            if placed is not None:
-                placed.unpersist()
+            for rows in (new, placed, over):
+                if rows is not None:
+                    rows.unpersist()
 
     def _delay_us(self):
         return F.lit(int(round(self.delay_seconds * MICROS_PER_SECOND)))

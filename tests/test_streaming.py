@@ -12,8 +12,8 @@ from table_checks import assert_same_rows, data_root, duck, rows_of_duck, rows_o
 from keyloom import streaming as S
 from keyloom.plans import contacts, keyed, numbers, text, ticks, transactions
 from keyloom.session import table_path
-from keyloom.streaming import jobs
-from keyloom.streaming.common import run_to_end
+from keyloom.streaming import jobs, live_panes, versions
+from keyloom.streaming.common import run_to_end, write_batch
 
 
 @pytest.fixture(scope="module")
@@ -129,6 +129,25 @@ def test_resumed_tick_panes(spark, tables, scratch):
     assert rows_of_spark(jobs.tick_panes_view(spark, out, ck)) == rows_of_spark(ticks.tick_timed_panes(spark, tables))
 
 
+def _shuffles(plan) -> int:
+    """The shuffles of a plan, without those of the cached rows that it reads."""
+    children = plan.children()
+    return (plan.nodeName() == "Exchange") + sum(_shuffles(children.apply(i)) for i in range(children.size()))
+
+
+def test_elements_are_dealt_by_pane_once(spark, tables, scratch, monkeypatch):
+    shuffles = {}
+
+    def write(rows, root, batch_id):
+        shuffles[os.path.basename(root)] = _shuffles(rows._jdf.queryExecution().executedPlan())
+        write_batch(rows, root, batch_id)
+
+    for module in (live_panes, versions):
+        monkeypatch.setattr(module, "write_batch", write)
+    run_to_end(jobs.run_transaction_digest(spark, table_path(tables, "txn_messages"), os.path.join(scratch, "out"), os.path.join(scratch, "ck")))
+    assert shuffles["panes"] == shuffles["waiting"] == 0
+
+
 def test_resumed_digest_reopens_closed_panes(spark, tables, scratch):
     src, out, ck = (os.path.join(scratch, x) for x in ("src", "out", "ck"))
     for part in (0, 1):

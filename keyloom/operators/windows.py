state_history_pages: number batches and collect them in one shuffle

Symptom: Cutting a history into pages shuffled every message to rank it inside its range and again to collect the page, on top of the shuffle into ranges.
Evidence: Over 389475 messages the query wrote 62 MB of shuffle and read 78 MB, at 1423 CPU seconds a GB. Four shuffles carried whole messages, each about 15 MB.
Fix: group_into_batches takes a row's rank from its place in its sorted range where a group goes on from an earlier range. Rows are then dealt so that each batch is numbered and collected in the same task. Only the groups that go on are broadcast, at most one row per range.
Effect: at 1 GB of input CPU 588 -> 654 s, shuffle 0.64 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 28 -> 36 s, peak JVM execution memory of a task 143 -> 143 MB; at 6 GB of input CPU 2219 -> 2085 s, shuffle 4.89 -> 2.86 GB, spill 0.03 -> 0.88 GB, read 0.81 -> 0.81 GB, longest task 79 -> 75 s, peak JVM execution memory of a task 604 -> 705 MB; with hot keys, at 1 GB of input CPU 584 -> 534 s, shuffle 0.64 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 29 -> 26 s, peak JVM execution memory of a task 143 -> 143 MB.

@@ -49,19 +49,26 @@ def group_into_batches(df: DataFrame, keys: list[str], order: str, batch_size: i
 
     ``order`` may have any sortable type and must be unique within a group.
     Rows are dealt by ranges of key and order, so a hot group spreads over many
-    partitions.  They are ranked within their partition; the running count of
-    the partitions before it, a small table, makes the rank global.  Both read
-    the same checkpoint, since a range may be cut elsewhere on a second run.
+    partitions.  Only the first group of a range can have begun in an earlier
+    one, so the table of continued groups has at most one row per partition and
+    is broadcast at any size of the input.  With it a continued row's place
+    tells its batch.  The other rows, and those that fill the last batch of a
+    group's first range, are numbered together.  The ranges are checkpointed,
+    since they may be cut elsewhere on a second run.
     """
     work_root(df.sparkSession)
-    ranged = df.repartitionByRange(*keys, order).withColumn("__part", F.spark_partition_id())
-    local = Window.partitionBy(*keys, "__part").orderBy(order)
-    ranked = ranged.withColumn("__local", F.row_number().over(local)).checkpoint()
-    counts = ranked.groupBy(*keys, "__part").agg(F.max("__local").alias("__n"))
-    before = Window.partitionBy(*keys).orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(*[F.col(k).alias(f"__key_{k}") for k in keys], F.col("__part").alias("__key___part"),
-                            F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset"))
+    ranged = df.repartitionByRange(*keys, order).sortWithinPartitions(*keys, order) \
+        .withColumns({"__part": F.spark_partition_id(), "__at": F.monotonically_increasing_id()}).checkpoint()
+    runs = ranged.groupBy(*keys, "__part").agg(F.min("__at").alias("__start"), F.count(F.lit(1)).alias("__n"))
+    parts = Window.partitionBy(*keys).orderBy("__part")
+    continued = runs.select(*[F.col(k).alias(f"__key_{k}") for k in keys], F.col("__part").alias("__key___part"), "__start",
+                            F.sum("__n").over(parts.rowsBetween(Window.unboundedPreceding, -1)).alias("__before"),
+                            F.first("__n").over(parts).alias("__first")).where(F.col("__before").isNotNull())
     same = [F.col(k).eqNullSafe(F.col(f"__key_{k}")) for k in (*keys, "__part")]
-    rank = F.col("__offset") + F.col("__local")
-    numbered = ranked.join(offsets, same).withColumn(batch_no, (F.floor((rank - 1) / batch_size) + 1).cast("int"))
-    return numbered.groupBy(*keys, batch_no).agg(F.sort_array(F.collect_list(value or order)).alias(members))
+    batch = F.floor((F.col("__before") + F.col("__at") - F.col("__start")) / batch_size)
+    known = F.when(batch > F.floor((F.col("__first") - 1) / batch_size), batch)
+    placed = ranged.join(F.broadcast(continued), same, "left").select(*df.columns, known.alias("__known"))
+    rank = F.row_number().over(Window.partitionBy(*keys, "__known").orderBy(order))
+    numbered = placed.withColumn(batch_no, (F.coalesce("__known", F.floor((rank - 1) / batch_size)) + 1).cast("int"))
+    # A batch has one value of __known; naming it keeps the rows where they were numbered.
+    return numbered.groupBy(*keys, "__known", batch_no).agg(F.sort_array(F.collect_list(value or order)).alias(members)).drop("__known")

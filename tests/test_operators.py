@@ -279,6 +279,29 @@ def test_batches_of_a_busy_key_are_cut_by_rank(spark, kind):
     assert sorted(map(tuple, got), key=repr) == sorted(want, key=repr)
 
 
+@pytest.mark.parametrize("size", [1, 7, 300, 2500, 9000])
+def test_batches_go_on_across_ranges(spark, size):
+    groups = {"busy": range(0, 4000), None: range(4000, 4900), "rare": range(4900, 4903)}
+    rows = [(k, None if i == 0 else i, i) for k, ids in groups.items() for i in ids]
+    want = [(k, n + 1, list(ids[n * size : n * size + size])) for k, ids in groups.items() for n in range(-(-len(ids) // size))]
+    df = spark.createDataFrame(rows, "k string, at bigint, id bigint").repartition(5)
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(coalesce)
+    spark.conf.set(coalesce, "false")
+    try:
+        batches = group_into_batches(df, ["k"], "at", size, "id", "batch_no", "m")
+        assert sorted(map(tuple, batches.collect()), key=repr) == sorted(want, key=repr)
+        assert group_into_batches(df.where("id < 0"), ["k"], "at", size, "id").isEmpty()
+    finally:
+        spark.conf.set(coalesce, before)
+
+
+def test_batches_are_collected_where_their_rows_are_numbered(spark):
+    df = spark.range(100).select((F.col("id") % 3).alias("k"), "id")
+    collected = group_into_batches(df, ["k"], "id", 10)._jdf.queryExecution().executedPlan().toString().split("row_number()")[0]
+    assert "Exchange" not in collected
+
+
 def test_user_function_from_sql(spark):
     spark.createDataFrame([(1, "a b"), (2, ""), (3, None), (2**60, "c")], "id bigint, line string").createOrReplaceTempView("lines_of_test")
     register_flat_map(spark, "tokens_of_test", lambda i, line: [{"token": t, "twice": 2 * i} for t in (line or "").split()], "twice bigint, token string")

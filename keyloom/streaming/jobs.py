@@ -32,7 +32,7 @@ from keyloom.plans.transactions import DIGEST_BAGS, PANE_DELAY_SECONDS
 from keyloom.session import fresh_dir, table_path
 from keyloom.sources.messages import read_messages
 from keyloom.sources.sinks import write_panes
-from keyloom.streaming.common import read_batches, run_to_end, start, stream_table, write_batch
+from keyloom.streaming.common import BATCH_COLUMN, read_batches, run_to_end, start, stream_table, write_batch
 from keyloom.streaming.live_panes import LivePanes, merged_panes, open_panes, with_heartbeat
 from keyloom.streaming.versions import MergedTable, Versions
 from keyloom.functions.parsing import split_records, int32_value
@@ -360,9 +360,10 @@ def _write_digest_lines(panes: DataFrame, out_root: str, batch_id: int, shards:
 
 
 def _write_closed(panes: DataFrame, out_root: str) -> None:
-    """The panes closed by the end of the input stand beside those of the batches."""
+    """The panes closed by the end of the input stand beside those of the batches; their lines are taken from the written table."""
     write_batch(panes, os.path.join(out_root, "panes"), -1)
-    _write_digest_lines(panes, out_root, -1)
+    written = read_batches(panes.sparkSession, os.path.join(out_root, "panes"), DIGEST_SCHEMA)
+    _write_digest_lines(written.where(F.col(BATCH_COLUMN) == -1), out_root, -1)
 
 
 MESSAGE_TYPES = dict.fromkeys(("state", *DIGEST_BAGS.values()), "string")

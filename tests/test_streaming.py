@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from table_checks import assert_same_rows, data_root, duck, rows_of_duck, rows_of_spark
 from keyloom import streaming as S
+from keyloom.functions.render import render_groups
 from keyloom.plans import contacts, keyed, numbers, text, ticks, transactions
 from keyloom.session import table_path
+from keyloom.sources.sinks import write_panes
 from keyloom.streaming import jobs, live_panes, versions
 from keyloom.streaming.common import run_to_end, write_batch
 
@@ -148,6 +150,22 @@ def test_elements_are_dealt_by_pane_once(spark, tables, scratch, monkeypatch):
     assert shuffles["panes"] == shuffles["waiting"] == 0
 
 
+def test_closed_panes_are_cut_once(spark, tables, scratch, monkeypatch):
+    out, ck = (os.path.join(scratch, x) for x in ("out", "ck"))
+    run_to_end(jobs.run_transaction_digest(spark, table_path(tables, "txn_messages"), out, ck))
+    plans = []
+
+    def write(lines, path, shards):
+        plans.append(lines._jdf.queryExecution().executedPlan().toString())
+        write_panes(lines, path, shards)
+
+    monkeypatch.setattr(jobs, "write_panes", write)
+    jobs.close_digest(spark, out, ck)
+    assert len(plans) == 1 and "MapInPandas" not in plans[0]
+    closed = spark.read.parquet(os.path.join(out, "panes", "batch_id=-1")).select(render_groups("state", *transactions.DIGEST_BAGS))
+    assert sorted(map(tuple, closed.collect())) == sorted(map(tuple, spark.read.text(os.path.join(out, "lines", "batch_id=-1")).collect())) != []
+
+
 def test_resumed_digest_reopens_closed_panes(spark, tables, scratch):
     src, out, ck = (os.path.join(scratch, x) for x in ("src", "out", "ck"))
     for part in (0, 1):
